@@ -1,0 +1,18 @@
+"""Default arguments of the jobs. They are fixed, so that a run is reproducible; a scheduler passes its own."""
+
+from datetime import date
+
+# The last day of the calendar and of every series and ranking.
+REPORT_DATE = date(2025, 6, 30)
+
+# The last night with logged extraction runs, and the night after it, whose replies are landed.
+LAST_LOGGED_NIGHT = date(2025, 7, 4)
+REFRESH_DATE = date(2025, 7, 5)
+
+# The repo that jobs about a single repo look at.
+FEATURED_REPO = "vexmorin/quoltdb"
+
+# Each model learns from the stars before its day.
+RECOMMENDATION_CUTOFF = date(2025, 1, 1)
+FORECAST_CUTOFF = date(2025, 4, 1)
+RETURN_CUTOFF = date(2024, 7, 1)
