@@ -23,7 +23,15 @@ from urllib.parse import quote
 from urllib.request import Request, urlopen
 
 from starloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR
-from starloom.sources.listing import LAST_PAGE_PATTERN, OK, PAGE_CAP, PAGE_SIZE, RATE_LIMITED
+from starloom.sources.listing import (
+    ANONYMOUS_HOURLY_BUDGET,
+    HOURLY_BUDGET,
+    LAST_PAGE_PATTERN,
+    OK,
+    PAGE_CAP,
+    PAGE_SIZE,
+    RATE_LIMITED,
+)
 
 log = logging.getLogger(__name__)
 
