@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.analytics import audiences, networks
+from starloom.analytics import audiences, communities, networks
 from starloom.jobs.defaults import FEATURED_REPO
 from starloom.sources.inputs import read_input
 
@@ -40,3 +40,8 @@ def related_repos_walk(spark: SparkSession, data_dir: str, origin: str = FEATURE
 def audience_core(spark: SparkSession, data_dir: str, min_repos: int = 3, min_users: int = 10) -> DataFrame:
     """Find the engaged core: users with several repos, among repos that have many such users."""
     return networks.engaged_core(read_input(spark, data_dir, "raw_stars"), min_repos, min_users)
+
+
+def repo_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the repos into communities that share an audience."""
+    return communities.find_communities(read_input(spark, data_dir, "raw_stars"))

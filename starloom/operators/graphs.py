@@ -39,14 +39,17 @@ def relabel_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected ``edges`` (``node, target``) a ``label``: one member of its component.
 
-    Each pass moves every node to whichever of itself and its neighbours draws the lowest hash, and contracts
-    the graph accordingly. That shrinks it by a constant factor on average, so even a long chain takes a
-    logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    Each pass moves every node to the smallest of itself and its neighbours, and contracts the graph
+    accordingly. Once that fails to halve the edges, as on an ordered chain, every pass ranks nodes by a
+    fresh hash, which shrinks any graph by a constant factor on average (Bögeholz, Brand and Todor,
+    "In-database connected component analysis"). So the number of passes is logarithmic.
     """
     passes: list[DataFrame] = []
     edges, remaining = materialize_counted(edges.select("node", "target"))
+    halved = True
     while remaining or not passes:
-        draws = (f"struct(xxhash64({end}, {len(passes)}) AS lot, {end} AS id)" for end in ("node", "target"))
+        lot = "0" if halved else f"xxhash64({{}}, {len(passes)})"
+        draws = (f"struct({lot.format(end)} AS lot, {end} AS id)" for end in ("node", "target"))
         labels = materialize(
             edges.selectExpr(f"least({', '.join(draws)}) AS draw", "explode(array(node, target)) AS node")
             .groupBy("node")
@@ -54,9 +57,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         passes.append(labels)
         contracted = relabel_edges(edges, labels).where("node <> target")
-        edges, remaining = materialize_counted(
+        edges, left = materialize_counted(
             contracted.selectExpr("least(node, target) AS node", "greatest(node, target) AS target").distinct()
         )
+        halved, remaining = halved and 2 * left <= remaining, left
 
     labels = passes.pop()
     for earlier in reversed(passes):

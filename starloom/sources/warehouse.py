@@ -193,6 +193,9 @@ class Warehouse:
         name, schema, key = TableSpec(spec) if isinstance(spec, str) else spec
         return StoredTable(self.spark, f"{self.root}/{name}", key, schema)
 
+    def table_names(self) -> list[str]:
+        return [name for name in Folder(self.spark, self.root).children() if self.table(name).exists()]
+
     def read(self, spec: TableSpec | str) -> DataFrame:
         return self.table(spec).read()
 
