@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import utc_day
+from starloom.functions.dates import MICROS_PER_DAY, utc_day
 from starloom.functions.labels import count_label, decimal_label, gap_label, updated_label
 from starloom.models.activity import activity_order
 from starloom.operators.ordering import exact_median, first_per_group, top_overall, with_position
@@ -50,10 +50,12 @@ def headline(stars: DataFrame, activity: DataFrame, binge_days: float = 1.0) ->
 
 def gap_bins(activity: DataFrame, limit_days: int = 730, bins: int = 60) -> DataFrame:
     """The cohort's mean gaps below ``limit_days`` in equal bins. Empty bins have no row."""
+    # In whole microseconds a gap that lies exactly on an edge can't slip into the bin below.
+    bin_number = f"int(bigint(rint({GAP} * {MICROS_PER_DAY})) * {bins} DIV {limit_days * MICROS_PER_DAY})"
     return (
         gap_cohort(activity)
         .where(f"{GAP} < {limit_days}")
-        .groupBy(F.expr(f"CAST(floor({GAP} * {bins} / {limit_days}) AS int) AS bin"))
+        .groupBy(F.expr(f"{bin_number} AS bin"))
         .count()
         .selectExpr(
             "bin",

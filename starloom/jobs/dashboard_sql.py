@@ -30,7 +30,7 @@ FROM (
 """
 
 GAP_BINS = f"""
-SELECT floor(avg_days_between_stars * 60 / 730)::INT AS bin,
+SELECT floor(round(avg_days_between_stars * 86400e6) * 60 / (730 * 86400e6))::INT AS bin,
     bin * 730 / 60 AS bin_start, (bin + 1) * 730 / 60 AS bin_end, count(*) AS user_count
 FROM {_ACTIVITY} WHERE repos_starred_count > 1 AND avg_days_between_stars < 730 GROUP BY bin
 """

@@ -30,15 +30,15 @@ def user_segments(stars: DataFrame, segments: int = 5, seed: int = 1) -> DataFra
             elapsed_days("first_at", "last_at").alias("span_days"),
             elapsed_days("last_at", latest_star).alias("idle_days"),
         ),
-        users=F.count("*"),
-        **{f"{moment}_{index}": F.expr(f"{moment}({axis})") for index, axis in enumerate(_AXES) for moment in ("avg", "stddev_pop")},
+        means=F.expr(f"array({', '.join(f'avg({axis})' for axis in _AXES)})"),
+        spreads=F.expr(f"array({', '.join(f'round(stddev_pop({axis}), 12)' for axis in _AXES)})"),
     )
-    if not measured["users"]:
+    if not any(measured["spreads"]):
         return users.withColumn("segment", F.lit(0))
 
     coordinates = (
-        (F.expr(axis) - measured[f"avg_{index}"]) / spread if (spread := measured[f"stddev_pop_{index}"]) > 1e-12 else F.lit(0.0)
-        for index, axis in enumerate(_AXES)
+        (F.expr(axis) - mean) / spread if spread else F.lit(0.0)
+        for axis, mean, spread in zip(_AXES, measured["means"], measured["spreads"])
     )
     points = users.withColumn("features", array_to_vector(F.array(*coordinates)))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(points)
