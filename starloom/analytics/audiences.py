@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.models.stars import audience_links
-from starloom.operators.cooccurrence import TILE_SIZE, co_members
+from starloom.models.baskets import audience_sizes, user_baskets, user_count
+from starloom.operators.cooccurrence import TILE_SIZE, co_occurring, in_tiles
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import top_per_group
 from starloom.sources.scratch import materialize
@@ -39,13 +39,10 @@ def pair_overlap(stars: DataFrame) -> DataFrame:
     The result itself has a row for every two repos of a user. ``most_similar`` avoids that where the best
     few partners are enough.
     """
-    links = audience_links(stars)
-    members = lookup(links, links.groupBy("repo").agg(F.count("*").alias("users")), "repo")
+    baskets = user_baskets(stars)
     return (
-        co_members(members, ["user_id"], ["repo", "users"])
-        .groupBy("repo_a", "repo_b", "users_a", "users_b")
-        .count()
-        .withColumn("all_users", _user_count(stars))
+        _with_both_sides(_shared_users(baskets), materialize(audience_sizes(baskets)))
+        .withColumn("all_users", user_count(baskets).scalar())
         .selectExpr(
             "repo_a",
             "repo_b",
@@ -58,113 +55,111 @@ def pair_overlap(stars: DataFrame) -> DataFrame:
     )
 
 
-def most_similar(stars: DataFrame, size: int = 10, heavy_above: int = TILE_SIZE) -> DataFrame:
+def most_similar(stars: DataFrame, size: int = 10, tile_size: int = TILE_SIZE) -> DataFrame:
     """For each repo, exactly the ``size`` others whose audience has the highest Jaccard similarity.
 
     The repos of the heaviest users aren't paired up. Among partners that share nothing else with a repo and
     have the same heavy users, the smallest audiences are the most similar, so only those are candidates.
     """
-    heavy = _heaviest_users(stars, MASKED_USERS, heavy_above)
-    members, audiences = _masked_members(stars, heavy)
-    facts = ["repo", "users", "mask"]
-    side_a, side_b = ([f"{name}_{side}" for name in facts] for side in "ab")
-
-    counted = co_members(members.where("bit = 0"), ["user_id"], facts).groupBy(*side_a, *side_b).count()
-    candidates = counted.union(counted.select(*side_b, *side_a, "count"))
-    if heavy:
-        # At most (size + 1) rows for each of the 2 ** MASKED_USERS masks, once for each of its bits.
-        smallest = (
-            top_per_group(audiences.where("mask <> 0"), ["mask"], ["users", "repo"], size + 1)
-            .select(*facts, F.explode(F.lit([1 << index for index in range(len(heavy))])).alias("bit"))
-            .where("mask & bit <> 0")
-            .toDF(*side_b, "bit")
-        )
-        through_heavy = members.select(*facts, "bit").toDF(*side_a, "bit").join(F.broadcast(smallest), "bit")
-        candidates = (
-            candidates.unionByName(through_heavy.where("repo_a <> repo_b").selectExpr(*side_a, *side_b, "0L AS count"))
-            .groupBy(*side_a, *side_b)
-            .agg(F.sum("count").alias("count"))
+    ordinary, audiences, bits = _mask_heaviest_users(user_baskets(stars, tile_size), MASKED_USERS)
+    candidates = _repo_pairs(ordinary).selectExpr("repo_a", "repo_b", "1 AS ordinary_users")
+    if bits:
+        by_bit = audiences.select("*", F.explode(F.lit(bits)).alias("bit")).where("mask & bit <> 0")
+        # At most size + 1 rows for each bit of each of the 2 ** MASKED_USERS masks.
+        smallest = top_per_group(by_bit, ["mask", "bit"], ["users", "repo"], size + 1).selectExpr("bit", "repo AS other")
+        through_heavy = by_bit.join(F.broadcast(smallest), "bit").where("repo <> other")
+        candidates = candidates.union(through_heavy.selectExpr("least(repo, other)", "greatest(repo, other)", "0"))
+
+    counted = candidates.groupBy("repo_a", "repo_b").agg(F.sum("ordinary_users").alias("ordinary_users"))
+    scored = (
+        _with_both_sides(counted, audiences)
+        .selectExpr("*", "ordinary_users + bit_count(mask_a & mask_b) AS shared_users")
+        .selectExpr(
+            "stack(2, repo_a, repo_b, repo_b, repo_a) AS (repo, similar_repo)",
+            "shared_users",
+            "shared_users / (users_a + users_b - shared_users) AS jaccard",
         )
-
-    scored = candidates.selectExpr("*", "count + bit_count(mask_a & mask_b) AS shared_users").selectExpr(
-        "repo_a AS repo",
-        "repo_b AS similar_repo",
-        "shared_users",
-        "shared_users / (users_a + users_b - shared_users) AS jaccard",
     )
     best = top_per_group(scored, ["repo"], [F.desc("jaccard"), F.desc("shared_users"), "similar_repo"], size)
     return best.select("repo", "position", "similar_repo", "shared_users", "jaccard")
 
 
-def association_rules(stars: DataFrame, min_users: int = 10, heavy_above: int = TILE_SIZE) -> DataFrame:
+def association_rules(stars: DataFrame, min_users: int = 10, tile_size: int = TILE_SIZE) -> DataFrame:
     """Rules 'who starred these two also starred that one', from all triples that share ``min_users``.
 
     Triples grow only from frequent pairs, and from their rarest repo, which has the fewest partners. Fewer
     than ``min_users`` heavy users can't make a set frequent alone, so they propose no sets and are only
     added to the counts.
     """
-    members, _ = _masked_members(stars, _heaviest_users(stars, min(MASKED_USERS, min_users - 1), heavy_above))
-    rarest_first = ["users", "repo", "mask"]
-    side_a, side_b, anchor = ([f"{name}_{side}" for name in rarest_first] for side in ("a", "b", "anchor"))
-
-    user_pairs = co_members(members.where(f"bit = 0 AND users >= {min_users}"), ["user_id"], rarest_first)
-    frequent_pairs = materialize(
-        user_pairs.groupBy("repo_a", "repo_b", F.expr("mask_a & mask_b AS mask"))
-        .count()
-        .selectExpr("repo_a", "repo_b", "count + bit_count(mask) AS pair_users")
+    baskets = user_baskets(stars, tile_size)
+    ordinary, audiences, _ = _mask_heaviest_users(baskets, min(MASKED_USERS, min_users - 1))
+    sides = ", ".join(f"struct(users_{side} AS users, repo_{side} AS repo, mask_{side} AS mask)" for side in "ab")
+    frequent = materialize(
+        _with_both_sides(_shared_users(ordinary), audiences)
+        .selectExpr("*", "count + bit_count(mask_a & mask_b) AS pair_users")
         .where(f"pair_users >= {min_users}")
+        .selectExpr("repo_a", "repo_b", "pair_users", f"least({sides}) AS rarer", f"greatest({sides}) AS commoner")
+        .withColumn("pair_id", F.monotonically_increasing_id())
     )
-    partners = materialize(
-        lookup(user_pairs, frequent_pairs, ["repo_a", "repo_b"], "left_semi")
-        .select("user_id", *side_a, *side_b)
-        .toDF("user_id", *anchor, *rarest_first)
-    )
+
+    # Two frequent pairs of one user with the same rarer repo make a triple.
+    anchor = ["user_id", "anchor"]
+    pair_ids = frequent.selectExpr("repo_a", "repo_b", "rarer.repo AS anchor", "pair_id")
+    user_pairs = _repo_pairs(ordinary.where("size(items) > 2 OR tiles > 1"))
+    held = materialize(lookup(user_pairs, pair_ids, ["repo_a", "repo_b"]).select(*anchor, "pair_id"))
+    fans = materialize(in_tiles(held, anchor, "pair_id", tile_size).where("size(items) > 1 OR tiles > 1"))
+    counted = co_occurring(fans, anchor).groupBy("a", "b").count().where(f"count >= {min_users - MASKED_USERS}")
     triples = (
-        co_members(partners, ["user_id", *anchor], rarest_first)
-        .groupBy(*anchor, *side_a, *side_b)
-        .count()
-        .selectExpr("*", "count + bit_count(mask_anchor & mask_a & mask_b) AS users")
+        lookup(counted, frequent.selectExpr("pair_id AS a", "rarer AS x", "commoner AS y"), "a")
+        .transform(lookup, frequent.selectExpr("pair_id AS b", "commoner AS z"), "b")
+        .selectExpr("x", "y", "z", "count + bit_count(x.mask & y.mask & z.mask) AS users")
         .where(f"users >= {min_users}")
     )
-    rules = triples.selectExpr(
-        "users",
-        """stack(3,
-            repo_a, repo_b, repo_anchor, users_anchor,
-            repo_anchor, repo_b, repo_a, users_a,
-            repo_anchor, repo_a, repo_b, users_b
-        ) AS (repo_a, repo_b, then_repo, then_users)""",
+    rules = triples.selectExpr("users", "stack(3, x, y, z, x, z, y, y, z, x) AS (one, other, target)").selectExpr(
+        "least(one.repo, other.repo) AS repo_a", "greatest(one.repo, other.repo) AS repo_b", "target", "users"
     )
     return (
-        lookup(rules, frequent_pairs, ["repo_a", "repo_b"])
-        .withColumn("all_users", _user_count(stars))
+        lookup(rules, frequent, ["repo_a", "repo_b"])
+        .withColumn("all_users", user_count(baskets).scalar())
         .selectExpr(
-            "least(repo_a, repo_b) AS repo_a",
-            "greatest(repo_a, repo_b) AS repo_b",
-            "then_repo",
+            "repo_a",
+            "repo_b",
+            "target.repo AS then_repo",
             "users",
             "users / pair_users AS confidence",
-            "(users / pair_users) / (then_users / all_users) AS lift",
+            "(users / pair_users) / (target.users / all_users) AS lift",
         )
     )
 
 
-def _user_count(stars: DataFrame) -> Column:
-    return stars.agg(F.count_distinct("user_id")).scalar()
+def _repo_pairs(baskets: DataFrame) -> DataFrame:
+    return co_occurring(baskets, ["user_id"]).toDF("user_id", "repo_a", "repo_b")
+
 
+def _shared_users(baskets: DataFrame) -> DataFrame:
+    return _repo_pairs(baskets).groupBy("repo_a", "repo_b").count()
 
-def _heaviest_users(stars: DataFrame, count: int, above: int) -> list[int]:
-    sizes = audience_links(stars).groupBy("user_id").count().where(f"count > {above}")
-    return [row.user_id for row in sizes.orderBy(F.desc("count"), "user_id").take(count)]
 
+def _with_both_sides(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the ``facts`` about each repo of a pair, in columns that end in ``_a`` and ``_b``."""
+    for side in "ab":
+        pairs = lookup(pairs, facts.toDF(*(f"{name}_{side}" for name in facts.columns)), f"repo_{side}")
+    return pairs
 
-def _masked_members(stars: DataFrame, heavy: list[int]) -> tuple[DataFrame, DataFrame]:
-    """The links with their repo's facts, and those facts: its ``users`` and the ``mask`` of its heavy users.
 
-    A link's ``bit`` is its user's place in the masks, or 0 for an ordinary user.
+def _mask_heaviest_users(baskets: DataFrame, count: int) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Give a bit each to the ``count`` users with the most repos, among those who need several tiles.
+
+    Returns the other users' baskets, each repo's ``users`` and the ``mask`` of its heavy ones, and the bits.
     """
-    bit = F.lit(0)
-    for index, user_id in enumerate(heavy):
-        bit = F.when(F.col("user_id") == user_id, 1 << index).otherwise(bit)
-    links = audience_links(stars).withColumn("bit", bit)
-    audiences = links.groupBy("repo").agg(F.expr("count(*) AS users"), F.expr("bit_or(bit) AS mask"))
-    return lookup(links, audiences, "repo"), audiences
+    sizes = baskets.where("tiles > 1").groupBy("user_id").agg(F.expr("sum(size(items)) AS repos"))
+    bits = {row.user_id: 1 << index for index, row in enumerate(sizes.orderBy(F.desc("repos"), "user_id").take(count))}
+    own_bit = F.lit(0)
+    for user_id, bit in bits.items():
+        own_bit = F.when(F.col("user_id") == user_id, bit).otherwise(own_bit)
+    audiences = (
+        baskets.select(own_bit.alias("bit"), F.explode("items").alias("repo"))
+        .groupBy("repo")
+        .agg(F.expr("count(*) AS users"), F.expr("bit_or(bit) AS mask"))
+    )
+    return baskets.where(~F.col("user_id").isin(*bits)), materialize(audiences), list(bits.values())

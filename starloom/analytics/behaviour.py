@@ -1,5 +1,7 @@
 """How users go from star to star. A user's star on a repo counts once here, at its earliest time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,9 +59,8 @@ def audience_origins(stars: DataFrame) -> DataFrame:
 
 def monthly_retention(stars: DataFrame) -> DataFrame:
     """Of the users whose first star fell in a month, how many starred something each month after."""
-    active_months = distinct_stars(stars).select("user_id", F.trunc(utc_day("starred_at"), "month").alias("month"))
     return (
-        active_months.distinct()
+        _active_months(stars)
         .selectExpr("month", "min(month) OVER (PARTITION BY user_id) AS cohort_month")
         .groupBy("cohort_month", (month_number("month") - month_number("cohort_month")).alias("months_since"))
         .agg(F.count("*").alias("active_users"))
@@ -68,6 +69,31 @@ def monthly_retention(stars: DataFrame) -> DataFrame:
     )
 
 
+def growth_accounting(stars: DataFrame, through: date) -> DataFrame:
+    """Each month's active users as new, retained from the month before or returning, and those who lapsed.
+
+    Active users equal those of the month before, plus the new and the returning, minus the lapsed.
+    """
+    by_month = "OVER (PARTITION BY user_id ORDER BY month)"
+    arrival = f"""CASE
+        WHEN lag(month) {by_month} IS NULL THEN 'new'
+        WHEN lag(month) {by_month} = add_months(month, -1) THEN 'retained'
+        ELSE 'returning'
+    END"""
+    kinds = ("new", "retained", "returning", "lapsed")
+    return (
+        _active_months(stars.where(utc_day("starred_at") <= through))
+        .selectExpr("month", f"{arrival} AS arrival", f"lead(month) {by_month} <=> add_months(month, 1) AS stays")
+        .selectExpr("stack(2, month, arrival, add_months(month, 1), IF(stays, NULL, 'lapsed')) AS (date_month, kind)")
+        .where(F.col("date_month") <= through)
+        .groupBy("date_month")
+        .agg(
+            F.expr("count_if(kind <> 'lapsed') AS active_users"),
+            *(F.expr(f"count_if(kind = '{kind}') AS {kind}_users") for kind in kinds),
+        )
+    )
+
+
 def sittings(stars: DataFrame, gap_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """The sessions in which a user starred two repos or more, never pausing longer than ``gap_seconds``."""
     return (
@@ -100,3 +126,8 @@ def survival_curve(changes: DataFrame) -> DataFrame:
     return ages.selectExpr("age_days", "sum(ended) OVER (ORDER BY age_days DESC) AS at_risk", "removed").withColumn(
         "survival", F.product(F.expr("1 - removed / at_risk")).over(Window.orderBy("age_days"))
     )
+
+
+def _active_months(stars: DataFrame) -> DataFrame:
+    """One row per user and UTC ``month`` with a star, so a window over a user is bounded by the calendar."""
+    return distinct_stars(stars).select("user_id", F.trunc(utc_day("starred_at"), "month").alias("month")).distinct()

@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.models.stars import audience_links
+from starloom.models.baskets import links_of_users_with, user_baskets
 from starloom.operators.graphs import connected_components, name_groups
 from starloom.operators.joins import lookup, spread
 from starloom.sources.scratch import materialize, materialize_counted, materialize_measured
@@ -27,10 +27,9 @@ def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int =
     The search ends when modularity improves by less than the relative ``tolerance``. Every community is
     connected by its own edges, and a repo without edges stands alone.
     """
-    all_links = audience_links(stars)
-    connectors = all_links.groupBy("user_id").agg(F.count("*").alias("user_repos")).where("user_repos > 1")
+    baskets = user_baskets(stars)
     links, total_weight = materialize_counted(
-        lookup(all_links, connectors, "user_id").selectExpr("user_id", "user_repos", "repo AS node", "1L AS repos")
+        links_of_users_with(baskets, 2).selectExpr("user_id", "user_repos", "repo AS node", "1L AS repos")
     )
 
     levels: list[DataFrame] = []
@@ -51,7 +50,7 @@ def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int =
     spokes = lookup(placed, hubs, ["user_id", "node"]).selectExpr("repo AS node", "target").where("node <> target")
     pieces = connected_components(spokes.distinct())
 
-    every_repo = all_links.selectExpr("repo AS node").distinct().join(pieces, "node", "left")
+    every_repo = baskets.selectExpr("explode(items) AS node").distinct().join(pieces, "node", "left")
     named = name_groups(every_repo.selectExpr("node", "coalesce(label, node) AS label"))
     return named.toDF("repo", "community", "community_size")
 
@@ -63,7 +62,7 @@ def _edges(links: DataFrame, tile_size: int) -> DataFrame:
     carry the weight of those between tiles. All links keep their weight on average, at a cost linear in their
     number, and the weights become exact as nodes merge on later levels.
     """
-    wide = links.groupBy("user_id").agg(F.expr(f"ceil(count(*) / {tile_size}) AS tiles")).where("tiles > 1")
+    wide = links.where(f"user_repos > {tile_size}").groupBy("user_id").agg(F.expr(f"ceil(count(*) / {tile_size}) AS tiles"))
     tiled = lookup(links, wide, "user_id", "left").fillna({"tiles": 1}).selectExpr("*", "pmod(xxhash64(node, user_id), tiles) AS tile")
     return (
         spread(tiled, "user_id", "tile")

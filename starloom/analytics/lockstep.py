@@ -72,6 +72,23 @@ def rings(pairs: DataFrame) -> DataFrame:
     return name_groups(components).toDF("user_id", "ring_id", "ring_size")
 
 
+def ring_targets(stars: DataFrame, members: DataFrame) -> DataFrame:
+    """The repos that more than half of a ring's ``members`` starred, when, and the ring's share of their stars."""
+    starred = distinct_stars(stars)
+    hits = (
+        lookup(starred, members, "user_id")
+        .groupBy("ring_id", "ring_size", "repo")
+        .agg(
+            F.expr("count(*) AS ring_stars"),
+            F.expr("min(starred_at) AS first_at"),
+            F.expr("max(starred_at) AS last_at"),
+        )
+        .where("2 * ring_stars > ring_size")
+    )
+    totals = starred.groupBy("repo").agg(F.count("starred_at").alias("stars"))
+    return lookup(hits, totals, "repo").selectExpr(*hits.columns, "ring_stars / stars AS share_of_repo")
+
+
 def _stars_in_company(stars: DataFrame, within_seconds: int, min_repos: int) -> DataFrame:
     """Each star that could matter, once for every occupied time slot (``centre``) it is in or next to.
 

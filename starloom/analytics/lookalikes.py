@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.models.stars import audience_links
+from starloom.models.baskets import links_of_users_with, user_baskets
 from starloom.operators.cooccurrence import TILE_SIZE
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_position
@@ -23,16 +23,12 @@ def lookalike_users(
     and every candidate is then counted exactly.
     """
     above, below = Fraction(str(min_jaccard)).as_integer_ratio()
-    links = audience_links(stars)
+    eligible = materialize(links_of_users_with(user_baskets(stars), min_repos).withColumnRenamed("user_repos", "size"))
     # A bit that only one of two users has set proves a repo that only one of them has.
-    users = (
-        links.groupBy("user_id")
-        .agg(F.expr("count(*) AS size"), F.expr("bit_or(shiftleft(1L, int(pmod(xxhash64(repo), 64)))) AS bits"))
-        .where(f"size >= {min_repos}")
-    )
-    eligible = materialize(lookup(links, users, "user_id"))
+    bitmaps = eligible.groupBy("user_id").agg(F.expr("bit_or(shiftleft(1L, int(pmod(xxhash64(repo), 64)))) AS bits"))
     popularity = eligible.groupBy("repo").agg(F.count("*").alias("audience"))
-    ranked = with_position(lookup(eligible, popularity, "repo"), ["user_id"], ["audience", "repo"]).selectExpr(
+    described = lookup(lookup(eligible, bitmaps, "user_id"), popularity, "repo")
+    ranked = with_position(described, ["user_id"], ["audience", "repo"]).selectExpr(
         "repo", "user_id", "size", "bits", "size - position + 1 AS remaining", f"ceil(audience / {tile_size}) AS tiles"
     )
 

@@ -7,9 +7,22 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import MICROS_PER_HOUR, elapsed_micros, utc_day, utc_hour
 from starloom.models.calendar import CALENDAR_START
+from starloom.models.changes import usable_changes
+from starloom.models.snapshots import latest_runs, rows_of_runs
 from starloom.operators.joins import lookup
-from starloom.sources.listing import END_OF_DATA, HOURLY_BUDGET, OK, PAGE_CAP, RATE_LIMITED, announced_pages
-from starloom.sources.raw_store import repo_sizes
+from starloom.sources.listing import (
+    END_OF_DATA,
+    HOURLY_BUDGET,
+    OK,
+    PAGE_CAP,
+    PAGE_SIZE,
+    RATE_LIMITED,
+    announced_pages,
+    distinct_replies,
+    json_type,
+    with_parsed_body,
+)
+from starloom.sources.raw_store import repo_sizes, with_sizes
 
 
 def page_coverage(sources: DataFrame, replies: DataFrame) -> DataFrame:
@@ -57,6 +70,75 @@ def budget_usage(sources: DataFrame, replies: DataFrame, hourly_budget: int = HO
     )
 
 
+def budget_plan(sources: DataFrame, stars: DataFrame, hourly_budget: int = HOURLY_BUDGET) -> DataFrame:
+    """The requests that a full refresh needs per credential if listings keep their size, and the budget hours.
+
+    Even an empty listing takes one request, and none takes more than the page cap.
+    """
+    return (
+        with_sizes(sources, stars)
+        .selectExpr("token_name", f"ceil(row_count / {PAGE_SIZE}) AS pages")
+        .groupBy("token_name")
+        .agg(
+            F.expr("count(*) AS repos"),
+            F.expr(f"count_if(pages >= {PAGE_CAP}) AS repos_at_cap"),
+            F.expr(f"sum(least(greatest(pages, 1), {PAGE_CAP})) AS requests"),
+        )
+        .withColumn("budget_hours", F.col("requests") / hourly_budget)
+    )
+
+
+def field_profile(replies: DataFrame) -> DataFrame:
+    """Every field that items and their users carry, by JSON type, with how often and when it was seen."""
+    items = (
+        distinct_replies(replies.where(F.col("status") == OK))
+        .transform(with_parsed_body, "map<string, variant>")
+        .selectExpr("fetched_at", "explode_outer(items) AS item")
+    )
+    return (
+        items.selectExpr("fetched_at", "stack(2, '', item, 'user.', try_cast(item.user AS map<string, variant>))")
+        .toDF("fetched_at", "prefix", "fields")
+        .selectExpr("fetched_at", "prefix", "explode(fields)")
+        .groupBy(F.expr("prefix || key AS field"), json_type("value").alias("json_type"))
+        .agg(
+            F.expr("count(*) AS items"),
+            F.expr("min(fetched_at) AS first_seen_at"),
+            F.expr("max(fetched_at) AS last_seen_at"),
+        )
+    )
+
+
+def feed_drift(stars: DataFrame, changes: DataFrame, runs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """How each repo's latest complete snapshot differs from ``stars`` plus the feed's changes up to that run.
+
+    ``missed_stars`` are listed but not expected, and ``missed_removals`` are expected but not listed. Where
+    both stay near 0, the feed can stand in for full refreshes.
+    """
+    pair = ["repo", "user_id"]
+    latest = latest_runs(runs)
+    held = stars.selectExpr(*pair, "true AS held")
+    changed = usable_changes(changes).select(*pair, "changed_at", "change_id", "change_type")
+    listed = rows_of_runs(snapshots, latest).selectExpr(*pair, "true AS listed")
+    facts = held.unionByName(changed, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True)
+    last_change = "max(struct(changed_at, change_id, change_type)).change_type"
+    pairs = (
+        lookup(facts.where("user_id IS NOT NULL"), latest, "repo")
+        .where("changed_at IS NULL OR changed_at <= started_at")
+        .groupBy(*pair)
+        .agg(
+            F.expr(f"coalesce({last_change} = 'starred', count(held) > 0) AS expected"),
+            F.expr("count(listed) > 0 AS listed"),
+        )
+    )
+    counts = pairs.groupBy("repo").agg(
+        F.expr("count_if(expected) AS expected_users"),
+        F.expr("count_if(listed) AS listed_users"),
+        F.expr("count_if(listed AND NOT expected) AS missed_stars"),
+        F.expr("count_if(expected AND NOT listed) AS missed_removals"),
+    )
+    return latest.select("repo", "run_id").join(counts, "repo", "left").fillna(0)
+
+
 def freshness(sources: DataFrame, stars: DataFrame, stale_hours: float = 24) -> DataFrame:
     """How far each repo's rows lag behind the newest of all: 'untracked', 'empty', 'stale' or 'fresh'."""
     newest = stars.agg(F.max("extracted_at")).scalar()

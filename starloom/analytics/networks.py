@@ -3,40 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.models.stars import audience_links, star_steps
-from starloom.operators.graphs import iterate, pass_scores
+from starloom.models.baskets import audience_sizes, links_of_users_with, user_baskets
+from starloom.models.stars import star_steps
+from starloom.operators.graphs import Flow, iterate
 from starloom.operators.joins import lookup
-from starloom.session import small_frame
-from starloom.sources.scratch import materialize, materialize_counted
+from starloom.sources.scratch import materialize, materialize_counted, materialize_measured
+
+# Repos are numbered from 0 for the iterations, so this number is free.
+_DEAD_ENDS = -1
 
 
 def attention_rank(stars: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of repos, with an edge from each star of a user to that user's next star.
 
-    Dead ends pass their score to all repos evenly. Their sum is kept in one extra node, the null repo, which
+    Dead ends pass their score to all repos evenly. Their sum is kept in one extra node, which
     gets a copy of whatever reaches a dead end. So an iteration is one join and one sum, with no second pass
     to total the dead ends.
     """
     moves = materialize(star_steps(stars).groupBy("previous_repo", "repo").count())
-    followed = moves.where("previous_repo IS NOT NULL").withColumnRenamed("previous_repo", "node")
-    departures = followed.groupBy("node").agg(F.sum("count").alias("departures"))
-    repos, repo_count = materialize_counted(moves.selectExpr("repo AS node").distinct().join(departures, "node", "left"))
-    even_share = F.lit(1 / max(repo_count, 1))
+    repos, repo_count = materialize_counted(
+        moves.selectExpr("stack(2, previous_repo, count, repo, 0L) AS (repo, count)")
+        .where("repo IS NOT NULL")
+        .groupBy("repo")
+        .agg(F.sum("count").alias("departures"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    even_share = 1 / max(repo_count, 1)
 
-    credited = repos.selectExpr("node AS repo", "explode(IF(departures IS NULL, array(node, NULL), array(node))) AS target")
+    credited = repos.selectExpr("repo", f"explode(IF(departures = 0, array(node, {_DEAD_ENDS}), array(node))) AS target")
     shares = (
-        lookup(followed, repos, "node")
+        lookup(moves, repos.withColumnRenamed("repo", "previous_repo"), "previous_repo")
         .selectExpr("node", "repo", "count / departures AS share")
-        .unionByName(repos.select(F.col("node").alias("repo"), even_share.alias("share")), allowMissingColumns=True)
-    )
-    edges = materialize(
-        lookup(shares, credited, "repo").groupBy("node", "target").agg((F.sum("share") * damping).alias("share"))
+        .union(repos.select(F.lit(_DEAD_ENDS), "repo", F.lit(even_share)))
     )
-    uniform = credited.groupBy(F.col("target").alias("node")).agg(F.sum(even_share).alias("score"))
-    restart = credited.select(F.col("target").alias("node"), (even_share * (1 - damping)).alias("score"))
+    edges, edge_count = materialize_counted(lookup(shares, credited, "repo").selectExpr("node", "target", f"share * {damping}D AS share"))
+    flow = Flow(edges, edge_count, repo_count + 1)
+    uniform = credited.select(F.col("target").alias("node"), F.lit(even_share).alias("score"))
+    restart = uniform.withColumn("score", F.lit(even_share * (1 - damping)))
 
-    scores = iterate(uniform, lambda scores: pass_scores(scores, edges, restart), iterations, cut_every=5)
-    return scores.where("node IS NOT NULL").toDF("repo", "score")
+    start = uniform.groupBy("node").agg(F.sum("score").alias("score"))
+    scores = iterate(start, lambda scores: flow.pass_on(scores, restart), iterations, cut_every=5)
+    return repos.join(scores, "node").select("repo", "score")
 
 
 def walk_scores(stars: DataFrame, origin: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -45,31 +52,30 @@ def walk_scores(stars: DataFrame, origin: str, iterations: int = 10, damping: fl
     Scores move along the links, so repos are never paired. Most users have a single repo and hand everything
     straight back; one of them stands for all such users of the repo. No rows if the origin has no users.
     """
-    links = audience_links(stars)
-    connectors = links.groupBy("user_id").agg(F.count("*").alias("user_repos")).where("user_repos > 1")
-    merged = (
-        lookup(links, connectors, "user_id", "left")
-        .groupBy("repo", "user_repos", F.expr("IF(user_repos IS NULL, NULL, user_id) AS connector"))
-        .agg(F.expr("min(user_id) AS user_id"), F.expr("count(*) AS stands_for"))
-    )
-    audiences = links.groupBy("repo").agg(F.count("*").alias("users"))
-    edges = materialize(
-        lookup(merged, audiences, "repo").selectExpr(
-            "repo", "user_id", "stands_for / users AS to_user", f"{damping}D / coalesce(user_repos, 1) AS to_repo"
-        )
+    baskets = user_baskets(stars)
+    repos, counted = materialize_measured(
+        audience_sizes(baskets).withColumn("node", F.monotonically_increasing_id()),
+        repos=F.count("*"),
+        origin=F.max(F.when(F.col("repo") == origin, F.col("node"))),
     )
-    unreached = edges.selectExpr("repo AS node", "0D AS score")
-    if edges.where(F.col("repo") == origin).isEmpty():
-        return unreached.limit(0).toDF("repo", "score")
+    if counted["origin"] is None:
+        return repos.limit(0).selectExpr("repo", "0D AS score")
 
-    to_users = edges.selectExpr("repo AS node", "user_id AS target", "to_user AS share")
-    to_repos = edges.selectExpr("user_id AS node", "repo AS target", "to_repo AS share")
-    start = small_frame(stars.sparkSession, [(origin, 1.0)], "node string, score double")
-    restart = start.withColumn("score", F.lit(1 - damping))
-    scores = iterate(
-        start, lambda scores: pass_scores(pass_scores(scores, to_users), to_repos, restart), iterations, cut_every=3
+    stand_ins = (
+        links_of_users_with(baskets, 1)
+        .where("user_repos = 1")
+        .groupBy("repo", "user_repos")
+        .agg(F.expr("min(user_id) AS user_id"), F.expr("count(*) AS stands_for"))
     )
-    return scores.unionByName(unreached).groupBy(F.col("node").alias("repo")).agg(F.sum("score").alias("score"))
+    links = links_of_users_with(baskets, 2).selectExpr("*", "1L AS stands_for").unionByName(stand_ins)
+    edges, edge_count = materialize_counted(lookup(links, repos, "repo").drop("repo"))
+    to_users = Flow(edges.selectExpr("node", "user_id AS target", "stands_for / users AS share"), edge_count, counted["repos"])
+    to_repos = Flow(edges.selectExpr("user_id AS node", "node AS target", f"{damping}D / user_repos AS share"), edge_count, edge_count)
+    start = stars.sparkSession.sql(f"VALUES ({counted['origin']}L, 1D) AS start (node, score)")
+    restart = start.withColumn("score", F.lit(1 - damping))
+
+    scores = iterate(start, lambda scores: to_repos.pass_on(to_users.pass_on(scores), restart), iterations, cut_every=3)
+    return repos.join(scores, "node", "left").selectExpr("repo", "coalesce(score, 0) AS score")
 
 
 def engaged_core(stars: DataFrame, min_repos: int = 3, min_users: int = 10) -> DataFrame:
@@ -77,14 +83,14 @@ def engaged_core(stars: DataFrame, min_repos: int = 3, min_users: int = 10) -> D
 
     Users and repos that fall short are peeled off until none does. Each pass reads only what the last kept.
     """
-    links, size = audience_links(stars), None
+    links, size = links_of_users_with(user_baskets(stars), min_repos), None
     while True:
-        kept = _with_enough_links(links.select("user_id", "repo"), "user_id", "user_core_repos", min_repos)
-        kept = _with_enough_links(kept, "repo", "repo_core_users", min_users)
+        kept = _with_enough_links(links.select("user_id", "repo"), "repo", "repo_core_users", min_users)
+        kept = _with_enough_links(kept, "user_id", "user_core_repos", min_repos)
         size_before = size
         links, size = materialize_counted(kept)
         if size in (size_before, 0):
-            return links
+            return links.select("user_id", "repo", "user_core_repos", "repo_core_users")
 
 
 def _with_enough_links(links: DataFrame, key: str, degree: str, minimum: int) -> DataFrame:

@@ -1,8 +1,11 @@
 """Jobs about how users star: what comes next, who returns, binges, removals and accounts in lockstep."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.analytics import behaviour, lockstep
+from starloom.jobs.defaults import REPORT_DATE
 from starloom.sources.inputs import read_input
 
 
@@ -21,6 +24,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.monthly_retention(read_input(spark, data_dir, "raw_stars"))
 
 
+def user_growth_accounting(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """Explain each month's change in active users by those who are new, who return and who lapse."""
+    return behaviour.growth_accounting(read_input(spark, data_dir, "raw_stars"), run_date)
+
+
 def binge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sittings in which a user starred several repos, which a mean gap hides."""
     return behaviour.sittings(read_input(spark, data_dir, "raw_stars"))
@@ -39,3 +47,8 @@ def lockstep_user_pairs(spark: SparkSession, data_dir: str, within_seconds: int
 def lockstep_rings(spark: SparkSession, data_dir: str, within_seconds: int = 300, min_repos: int = 3) -> DataFrame:
     """Group accounts that star in lockstep into whole rings, however long the chain between them."""
     return lockstep.rings(lockstep_user_pairs(spark, data_dir, within_seconds, min_repos))
+
+
+def lockstep_ring_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the repos that each ring of accounts promoted, and how much of their stars it supplied."""
+    return lockstep.ring_targets(read_input(spark, data_dir, "raw_stars"), lockstep_rings(spark, data_dir))

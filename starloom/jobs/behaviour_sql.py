@@ -73,3 +73,26 @@ reached AS (
 )
 SELECT user_id, min(origin) AS ring_id, count(*) AS ring_size FROM reached GROUP BY user_id
 """
+
+RING_TARGETS = f"""
+SELECT ring_id, ring_size, repo, count(*) AS ring_stars, min(starred_at) AS first_at, max(starred_at) AS last_at,
+    count(*) / stars AS share_of_repo
+FROM (SELECT *, count(*) OVER (PARTITION BY repo) AS stars FROM {DISTINCT_STARS})
+JOIN ({LOCKSTEP_RINGS}) USING (user_id)
+GROUP BY ring_id, ring_size, repo, stars HAVING ring_stars > ring_size / 2
+"""
+
+GROWTH_ACCOUNTING = f"""
+WITH active AS (
+    SELECT DISTINCT user_id, date_trunc('month', starred_at AT TIME ZONE 'UTC')::DATE AS date_month
+    FROM {DISTINCT_STARS}
+),
+this_month AS (SELECT *, date_month = min(date_month) OVER (PARTITION BY user_id) AS is_new FROM active),
+last_month AS (SELECT user_id, last_day(date_month) + 1 AS date_month, true AS was_active FROM active)
+SELECT date_month, count(is_new) AS active_users, count(*) FILTER (is_new) AS new_users,
+    count(is_new) FILTER (was_active) AS retained_users,
+    count(*) FILTER (NOT is_new AND was_active IS NULL) AS returning_users,
+    count(*) FILTER (is_new IS NULL) AS lapsed_users
+FROM this_month FULL JOIN last_month USING (user_id, date_month)
+WHERE date_month <= DATE '2025-06-30' GROUP BY date_month
+"""

@@ -33,7 +33,7 @@ def dashboard_report(
 
 def gap_histogram(spark: SparkSession, data_dir: str, limit_days: int = 730, bins: int = 60) -> DataFrame:
     """Show how the mean days between stars are distributed among users with several repos."""
-    return gap_bins(activity_per_user(read_input(spark, data_dir, "raw_stars")), limit_days, bins)
+    return gap_bins(activity_per_user(read_input(spark, data_dir, "raw_stars"), list_repos=False), limit_days, bins)
 
 
 def top_users_leaderboard(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
@@ -57,5 +57,5 @@ def user_drilldown(spark: SparkSession, data_dir: str, login: str | None = None)
 def user_drilldown_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the timeline and card of every login on offer, sorted in each file so that a lookup reads little."""
     stars = read_input(spark, data_dir, "raw_stars")
-    rows = all_drilldowns(stars, activity_per_user(stars)).sortWithinPartitions("user_login")
+    rows = all_drilldowns(stars, activity_per_user(stars, list_repos=False)).sortWithinPartitions("user_login")
     return Warehouse(spark, output_dir).publish("user_drilldowns", rows)

@@ -25,7 +25,7 @@ def approx_rolling_active_users(spark: SparkSession, data_dir: str, run_date: da
 
 def approx_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the whole distribution of users' mean days between stars."""
-    return sketches.gap_percentiles(activity_per_user(read_input(spark, data_dir, "raw_stars")))
+    return sketches.gap_percentiles(activity_per_user(read_input(spark, data_dir, "raw_stars"), list_repos=False))
 
 
 def approx_shared_audience(spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 50) -> DataFrame:

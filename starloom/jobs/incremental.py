@@ -10,7 +10,7 @@ from starloom.models.snapshots import latest_runs, refresh_differences, refreshe
 from starloom.plans.history import update_history
 from starloom.plans.increments import STARS_OVER_TIME, append_newer_stars, update_series
 from starloom.plans.merging import merge_changes, update_user_activity
-from starloom.sources.inputs import read_input
+from starloom.sources.inputs import read_inputs
 from starloom.sources.warehouse import Warehouse
 
 
@@ -47,15 +47,15 @@ def incremental_stars_over_time(
 
 def merge_star_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the feed of given and removed stars to the stored star table, and return all its rows."""
-    stars, changes = (read_input(spark, data_dir, name) for name in ("raw_stars", "star_changes"))
+    stars, changes = read_inputs(spark, data_dir, "raw_stars", "star_changes")
     return merge_changes(Warehouse(spark, output_dir), stars, changes)
 
 
 def incremental_user_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored user table with the feed's new stars, and return the rows of the users concerned."""
-    stars, changes = (read_input(spark, data_dir, name) for name in ("raw_stars", "star_changes"))
+    stars, changes = read_inputs(spark, data_dir, "raw_stars", "star_changes")
     return update_user_activity(Warehouse(spark, output_dir), stars, changes)
 
 
 def _stars_and_runs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_input(spark, data_dir, name) for name in ("raw_stars", "extract_runs", "star_snapshots")]
+    return read_inputs(spark, data_dir, "raw_stars", "extract_runs", "star_snapshots")

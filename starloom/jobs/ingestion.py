@@ -2,18 +2,17 @@
 
 import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs.defaults import FEATURED_REPO, LAST_LOGGED_NIGHT
-from starloom.plans.loading import load_repo, load_snapshots, load_sources, resume_night
+from starloom.plans.loading import load_repo, load_snapshots, load_sources, preview, resume_night
 from starloom.sources.fetching import FETCH_LOG, fetch, listing_outcomes, page_outcomes, replay
 from starloom.sources.host import LISTING_URL, Client, HttpTransport, Pacing
-from starloom.sources.inputs import STAR_COLUMNS, read_input
+from starloom.sources.inputs import STAR_COLUMNS, read_input, read_inputs
 from starloom.sources.listing import HOURLY_BUDGET, OK, decode_items, distinct_replies, with_reject_reason
-from starloom.sources.raw_store import RawStore, UnknownSourceError
+from starloom.sources.raw_store import RawStore, UnknownSourceError, with_sizes
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
@@ -41,11 +40,16 @@ def fetch_paged_listing(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Lands the replies in the ``fetch_log`` table and returns how each page ended and how long it waited.
     """
-    sources, replies = (read_input(spark, data_dir, name) for name in ("tracked_repos", "api_responses"))
+    sources, replies = read_inputs(spark, data_dir, "tracked_repos", "api_responses")
     fetch_log = replay(sources, replies, Client.for_replay())
     return page_outcomes(Warehouse(spark, output_dir).publish(FETCH_LOG, fetch_log))
 
 
+def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, without changing any table, which pages count for each repo and how a load would change its size."""
+    return preview(*read_inputs(spark, data_dir, "tracked_repos", "api_responses", "raw_stars"))
+
+
 def extract_load_all_repos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh every tracked repo's raw table from its landed pages, and return all stored rows.
 
@@ -53,7 +57,7 @@ def extract_load_all_repos(spark: SparkSession, data_dir: str, output_dir: str |
     gives every raw table's row count.
     """
     store = RawStore(Warehouse(spark, output_dir)).start_from(data_dir)
-    load_sources(store, read_input(spark, data_dir, "tracked_repos"), read_input(spark, data_dir, "api_responses"))
+    load_sources(store, *read_inputs(spark, data_dir, "tracked_repos", "api_responses"))
     return store.read()
 
 
@@ -62,13 +66,13 @@ def extract_load_one_repo(
 ) -> DataFrame:
     """Refresh one repo's raw table and leave the others alone. Returns the size of every raw table."""
     store = RawStore(Warehouse(spark, output_dir)).start_from(data_dir)
-    sources = read_input(spark, data_dir, "tracked_repos")
+    sources, replies = read_inputs(spark, data_dir, "tracked_repos", "api_responses")
     try:
-        refreshed = load_repo(store, sources, read_input(spark, data_dir, "api_responses"), repo).first().failure is None
+        refreshed = load_repo(store, sources, replies, repo).first().failure is None
     except UnknownSourceError:
         log.error("%s is not a tracked repo; nothing was loaded", repo)
         refreshed = False
-    return store.with_sizes(sources, how="full").select(
+    return with_sizes(sources, store.read(), how="full").select(
         "repo", ((F.col("repo") == repo) & refreshed).alias("refreshed"), "row_count", "last_extracted_at"
     )
 
@@ -76,7 +80,7 @@ def extract_load_one_repo(
 def raw_full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace each repo's raw rows with its newest complete snapshot, and return all stored rows."""
     store = RawStore(Warehouse(spark, output_dir)).start_from(data_dir)
-    load_snapshots(store, read_input(spark, data_dir, "extract_runs"), read_input(spark, data_dir, "star_snapshots"))
+    load_snapshots(store, *read_inputs(spark, data_dir, "extract_runs", "star_snapshots"))
     return store.read()
 
 
@@ -85,10 +89,8 @@ def resume_stopped_refresh(
 ) -> DataFrame:
     """Finish a night's refresh, extracting only the repos that didn't complete. Returns each repo's outcome."""
     store = RawStore(Warehouse(spark, output_dir)).start_from(data_dir)
-    read = partial(read_input, spark, data_dir)
-    return resume_night(
-        store, read("tracked_repos"), read("extract_runs"), read("star_snapshots"), read("api_responses"), night
-    )
+    inputs = read_inputs(spark, data_dir, "tracked_repos", "extract_runs", "star_snapshots", "api_responses")
+    return resume_night(store, *inputs, night)
 
 
 def quarantine_bad_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

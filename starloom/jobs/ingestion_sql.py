@@ -7,6 +7,14 @@ ANNOUNCED_PAGES = """coalesce(try_cast(regexp_extract(link, '[?&]page=([0-9]+)(&
 # The number of items in a body; null unless it is a JSON array.
 ITEM_COUNT = """CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) END END"""
 
+LANDED_ITEMS = f"""(
+    SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS item_position
+    FROM (
+        SELECT response_id, repo, page, fetched_at, CASE WHEN {ITEM_COUNT} > 0 THEN body -> '$[*]' END AS items
+        FROM (SELECT DISTINCT * FROM api_responses WHERE status = 200)
+    )
+)"""
+
 DECODED_ITEMS = rf"""(
     SELECT response_id, item_position::INT AS item_position, repo, page, fetched_at AS extracted_at,
         CASE WHEN json_type(item, '$.user.login') = 'VARCHAR' THEN item ->> '$.user.login' END AS user_login,
@@ -24,13 +32,7 @@ DECODED_ITEMS = rf"""(
             AND (starred_at IS NOT NULL OR time_text IS NULL),
             false
         ) AS loadable
-    FROM (
-        SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS item_position
-        FROM (
-            SELECT response_id, repo, page, fetched_at, CASE WHEN {ITEM_COUNT} > 0 THEN body -> '$[*]' END AS items
-            FROM (SELECT DISTINCT * FROM api_responses WHERE status = 200)
-        )
-    )
+    FROM {LANDED_ITEMS}
 )"""
 
 # Defines `loaded`, the tracked repos that extract cleanly, and `extracted`, their rows.

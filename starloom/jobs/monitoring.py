@@ -4,29 +4,45 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.analytics.monitoring import budget_usage, freshness, page_coverage, total_breakdown
+from starloom.analytics import monitoring
 from starloom.jobs.defaults import REPORT_DATE
-from starloom.sources.inputs import read_input
+from starloom.sources.inputs import read_input, read_inputs
 from starloom.sources.listing import HOURLY_BUDGET
 
 
 def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the repos whose landed listing has holes or is cut off by the page cap."""
-    return page_coverage(read_input(spark, data_dir, "tracked_repos"), read_input(spark, data_dir, "api_responses"))
+    return monitoring.page_coverage(*read_inputs(spark, data_dir, "tracked_repos", "api_responses"))
 
 
 def token_hourly_usage(spark: SparkSession, data_dir: str, hourly_budget: int = HOURLY_BUDGET) -> DataFrame:
     """Show how much of each credential's hourly request budget the extraction uses."""
-    sources, replies = (read_input(spark, data_dir, name) for name in ("tracked_repos", "api_responses"))
-    return budget_usage(sources, replies, hourly_budget)
+    sources, replies = read_inputs(spark, data_dir, "tracked_repos", "api_responses")
+    return monitoring.budget_usage(sources, replies, hourly_budget)
 
 
 def source_freshness(spark: SparkSession, data_dir: str, stale_hours: float = 24) -> DataFrame:
     """Find the sources that are stale, empty or no longer tracked, which one last-updated figure hides."""
-    sources, stars = (read_input(spark, data_dir, name) for name in ("tracked_repos", "raw_stars"))
-    return freshness(sources, stars, stale_hours)
+    sources, stars = read_inputs(spark, data_dir, "tracked_repos", "raw_stars")
+    return monitoring.freshness(sources, stars, stale_hours)
 
 
 def reconcile_published_totals(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Explain why each repo's total differs from the end of its cumulative series and from its audience."""
-    return total_breakdown(read_input(spark, data_dir, "raw_stars"), run_date)
+    return monitoring.total_breakdown(read_input(spark, data_dir, "raw_stars"), run_date)
+
+
+def request_budget_plan(spark: SparkSession, data_dir: str, hourly_budget: int = HOURLY_BUDGET) -> DataFrame:
+    """Work out before the night how many hours of each credential's budget a full refresh will take."""
+    return monitoring.budget_plan(*read_inputs(spark, data_dir, "tracked_repos", "raw_stars"), hourly_budget)
+
+
+def listing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the fields and JSON types in the landed items, so that a change in the host's format is noticed."""
+    return monitoring.field_profile(read_input(spark, data_dir, "api_responses"))
+
+
+def feed_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each repo the stars and removals that its latest snapshot shows and the change feed missed."""
+    inputs = read_inputs(spark, data_dir, "raw_stars", "star_changes", "extract_runs", "star_snapshots")
+    return monitoring.feed_drift(*inputs)

@@ -1,6 +1,7 @@
 """The results of the monitoring jobs in DuckDB SQL."""
 
-from starloom.jobs.ingestion_sql import ANNOUNCED_PAGES
+from starloom.jobs.ingestion_sql import ANNOUNCED_PAGES, LANDED_ITEMS
+from starloom.jobs.shared_sql import LATEST_RUNS, LINKS, USABLE_CHANGES
 
 PAGE_COVERAGE = f"""
 WITH landed AS (SELECT DISTINCT repo, page, true AS is_landed FROM api_responses WHERE status = 200),
@@ -51,3 +52,42 @@ SELECT repo, count(*) AS total_stars,
     count(*) - count(user_id) AS anonymous_rows
 FROM (SELECT *, (starred_at AT TIME ZONE 'UTC')::DATE AS day FROM raw_stars) GROUP BY repo
 """
+
+BUDGET_PLAN = """
+SELECT token_name, count(*) AS repos, count(*) FILTER (stars > 39900) AS repos_at_cap,
+    sum(least(greatest((stars + 99) // 100, 1), 400))::BIGINT AS requests, requests / 5000 AS budget_hours
+FROM (SELECT repo, token_name, count(extracted_at) AS stars FROM tracked_repos LEFT JOIN raw_stars USING (repo) GROUP BY ALL)
+GROUP BY token_name
+"""
+
+FIELD_PROFILE = f"""
+WITH objects AS (
+    SELECT fetched_at, unnest(['', 'user.']) AS prefix, unnest([item, item -> '$.user']) AS object FROM {LANDED_ITEMS}
+),
+fields AS (
+    SELECT fetched_at, prefix || key AS field, replace(lower(json_type(object -> key)), 'varchar', 'string') AS kind
+    FROM (SELECT *, unnest(json_keys(object)) AS key FROM objects)
+)
+SELECT field, if(kind IN ('bigint', 'ubigint', 'double'), 'number', kind) AS json_type, count(*) AS items,
+    min(fetched_at) AS first_seen_at, max(fetched_at) AS last_seen_at
+FROM fields GROUP BY ALL
+"""
+
+FEED_DRIFT = f"""
+WITH deciding AS (
+    SELECT user_id, repo, change_type FROM {USABLE_CHANGES} JOIN extract_runs USING (repo)
+    WHERE run_id IN (SELECT run_id FROM {LATEST_RUNS}) AND changed_at <= started_at
+    QUALIFY row_number() OVER (PARTITION BY user_id, repo ORDER BY changed_at DESC, change_id DESC) = 1
+),
+expected AS (
+    SELECT user_id, repo, true AS is_expected FROM {LINKS} FULL JOIN deciding USING (user_id, repo)
+    WHERE change_type IS DISTINCT FROM 'unstarred'
+),
+listed AS (
+    SELECT DISTINCT user_id, repo, true AS is_listed
+    FROM star_snapshots JOIN {LATEST_RUNS} USING (run_id, repo) WHERE user_id IS NOT NULL
+)
+SELECT repo, run_id, count(is_expected) AS expected_users, count(is_listed) AS listed_users,
+    count(user_id) - expected_users AS missed_stars, count(user_id) - listed_users AS missed_removals
+FROM {LATEST_RUNS} LEFT JOIN (FROM expected FULL JOIN listed USING (user_id, repo)) USING (repo) GROUP BY repo, run_id
+"""

@@ -24,7 +24,7 @@ from starloom.plans.building import (
 from starloom.plans.refresh import healthy_sources, refresh
 from starloom.session import side_by_side
 from starloom.sources.fetching import FETCH_LOG, landed_replies
-from starloom.sources.inputs import read_input
+from starloom.sources.inputs import read_input, read_inputs
 from starloom.sources.raw_store import RawStore
 from starloom.sources.warehouse import Warehouse
 
@@ -127,7 +127,7 @@ def daily_refresh(
     loaded cleanly. Each has its own section of the warehouse.
     """
     warehouse = Warehouse(spark, output_dir)
-    sources, replies = (read_input(spark, data_dir, name) for name in ("tracked_repos", "api_responses"))
+    sources, replies = read_inputs(spark, data_dir, "tracked_repos", "api_responses")
     stores = side_by_side(
         spark, {run: partial(RawStore(warehouse.section(run)).start_from, data_dir) for run in ("all", "healthy")}
     )

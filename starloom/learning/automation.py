@@ -29,18 +29,17 @@ def account_features(stars: DataFrame) -> DataFrame:
         .groupBy("user_id", "repo")
         .agg(time_slot(F.min("starred_at"), _SLOT_SECONDS).alias("slot"))
     )
+    same_day = f"PARTITION BY repo, floor(slot * {_SLOT_SECONDS} / {SECONDS_PER_DAY})"
     slots = (
         slotted.groupBy("repo", "slot")
         .agg(F.count("*").alias("slot_users"))
-        .selectExpr("*", f"floor(slot * {_SLOT_SECONDS} / {SECONDS_PER_DAY}) AS day")
-    )
-    days = (
-        slots.groupBy("repo", "day")
-        .agg(F.sum("slot_users").alias("day_users"))
-        .selectExpr("*", "sum(day_users) OVER (PARTITION BY repo) AS repo_users")
+        .selectExpr("*", f"sum(slot_users) OVER ({same_day}) AS day_users")
     )
+    repos = slots.groupBy("repo").agg(F.sum("slot_users").alias("repo_users"))
     return (
-        lookup(slotted, lookup(slots, days, ["repo", "day"]), ["repo", "slot"])
+        lookup(slotted, slots.where("day_users > 1"), ["repo", "slot"], "left")
+        .fillna({"slot_users": 1, "day_users": 1})
+        .transform(lookup, repos, "repo")
         .groupBy("user_id")
         .agg(*(F.expr(f"coalesce(double({sql}), 0) AS {name}") for name, sql in FEATURES.items()))
     )

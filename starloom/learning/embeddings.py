@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.models.stars import audience_links
+from starloom.models.baskets import audience_sizes, links_of_users_with, user_baskets
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize, materialize_measured
 
@@ -17,14 +17,15 @@ def repo_vectors(stars: DataFrame, dimensions: int = 32, hops: int = 2) -> DataF
     subtracted. A repo that shares no user gets zeros: it is similar to nothing.
     """
     axes = [f"x{index}" for index in range(dimensions)]
-    all_links = audience_links(stars)
-    connectors = all_links.groupBy("user_id").agg(F.expr("count(*) - 1 AS other_repos")).where("other_repos > 0")
-    links = materialize(lookup(all_links, connectors, "user_id"))
+    baskets = user_baskets(stars)
+    links = materialize(links_of_users_with(baskets, 2))
 
-    held = links.selectExpr("*", *(f"IF(xxhash64(repo, '{axis}') < 0, -1D, 1D) AS {axis}" for axis in axes))
+    hashes = (f"xxhash64(repo, {word}) AS hash{word}" for word in range(0, dimensions, 64))
+    signs = (f"2D * getbit(hash{index - index % 64}, {index % 64}) - 1 AS {axis}" for index, axis in enumerate(axes))
+    held = links.selectExpr("*", *hashes).selectExpr("*", *signs)
     for _ in range(hops):
         users = held.groupBy("user_id").agg(F.expr(f"array({', '.join(f'sum({axis})' for axis in axes)}) AS total"))
-        means = ", ".join(f"avg((total[{index}] - {axis}) / other_repos) AS {axis}" for index, axis in enumerate(axes))
+        means = ", ".join(f"avg((total[{index}] - {axis}) / (user_repos - 1)) AS {axis}" for index, axis in enumerate(axes))
         averaged = lookup(held, users, "user_id").groupBy("repo").agg(F.expr("count(*) AS weight"), F.expr(f"struct({means}) AS mean"))
         vectors, centre = materialize_measured(
             averaged.select("repo", "weight", "mean.*"),
@@ -34,8 +35,7 @@ def repo_vectors(stars: DataFrame, dimensions: int = 32, hops: int = 2) -> DataF
 
     centred = vectors.selectExpr("repo", f"array({', '.join(f'{axis} - {centre[axis]!r}D' for axis in axes)}) AS vector")
     return (
-        all_links.groupBy("repo")
-        .agg(F.count("*").alias("users"))
+        audience_sizes(baskets)
         .join(centred, "repo", "left")
         .selectExpr("*", "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)) AS length")
         .selectExpr(

@@ -36,7 +36,7 @@ class LogisticModel:
         prior = small_frame(examples.sparkSession, [([0.0] * len(features), y) for y in (0.0, 1.0)], "x array<double>, label double")
         with materialized(examples.select(values.alias("x"), F.col(label).cast("double").alias("label"))) as rows:
             training = rows.unionByName(prior).select(array_to_vector("x").alias("features"), "label")
-            fitted = LogisticRegression(regParam=shrinkage, maxIter=50).fit(training)
+            fitted = LogisticRegression(regParam=shrinkage, tol=1e-4).fit(training)
         weights = {name: round(float(weight), _WEIGHT_DECIMALS) for name, weight in zip(features, fitted.coefficients.toArray())}
         return cls(weights, round(fitted.intercept, _WEIGHT_DECIMALS))
 

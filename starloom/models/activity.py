@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import MICROS_PER_DAY, elapsed_micros
 from starloom.operators.joins import lookup
 from starloom.operators.sequences import with_neighbours
+from starloom.sources.scratch import materialize
 
 USER = ("user_login", "user_id")
 
@@ -15,28 +16,30 @@ def activity_order() -> list[Column]:
     return [F.desc("repos_starred_count"), *map(F.asc_nulls_last, ("first_starred_at", "user_id", "user_login"))]
 
 
-def activity_per_user(stars: DataFrame) -> DataFrame:
-    """One row per login and id; null groups like any value.
+def activity_per_user(stars: DataFrame, list_repos: bool = True) -> DataFrame:
+    """One row per login and id; null groups like any value. Without ``list_repos`` no list is ever built.
 
     A row's gap is the time since the previous row of the same ``user_id``, under whichever login, so
     repeated rows add gaps of 0. For an id with one login the gaps add up to the time from its first star to
     its last, and nothing needs sorting. Only the stars of renamed ids are put in order.
     """
-    per_repo = stars.groupBy(*USER, "repo").agg(
-        F.expr("min(starred_at) AS first_at"),
-        F.expr("max(starred_at) AS last_at"),
-        F.expr("count(starred_at) AS timed_rows"),
-    )
+    if list_repos:
+        repo_columns = [
+            "bigint(size(collect_set(repo))) AS repos_starred_count",
+            "array_join(sort_array(collect_set(repo)), ', ') AS repos_starred",
+        ]
+    else:
+        repo_columns = ["count(DISTINCT repo) AS repos_starred_count"]
     totals = (
-        per_repo.unionByName(_gaps_of_renamed_users(stars), allowMissingColumns=True)
+        stars.select(*USER, "repo", "starred_at")
+        .unionByName(_gaps_of_renamed_users(stars), allowMissingColumns=True)
         .groupBy(*USER)
         .agg(
-            F.expr("count(repo) AS repos_starred_count"),
-            F.expr("array_join(sort_array(collect_list(repo)), ', ') AS repos_starred"),
-            F.expr("min(first_at) AS first_starred_at"),
-            F.expr("max(last_at) AS last_starred_at"),
+            *map(F.expr, repo_columns),
+            F.expr("min(starred_at) AS first_starred_at"),
+            F.expr("max(starred_at) AS last_starred_at"),
             F.expr("sum(gap_micros) AS gap_micros"),
-            F.expr("sum(timed_rows) - coalesce(sum(rows_without_gap), 1) AS gaps"),
+            F.expr("count(starred_at) - coalesce(sum(rows_without_gap), 1) AS gaps"),
         )
     )
     gap_micros = F.coalesce("gap_micros", elapsed_micros("first_starred_at", "last_starred_at"))
@@ -45,26 +48,25 @@ def activity_per_user(stars: DataFrame) -> DataFrame:
 
 
 def activity_of(stars: DataFrame, users: DataFrame) -> DataFrame:
-    """The activity rows of the ids in ``users``, computed from their stars alone."""
-    return activity_per_user(lookup(stars, users.select("user_id").distinct(), "user_id", "left_semi"))
+    """The activity rows of the ids in ``users``. All stars are scanned once, and only theirs are shuffled."""
+    ids = materialize(users.select("user_id").distinct())
+    return activity_per_user(materialize(lookup(stars.select(*USER, "repo", "starred_at"), ids, "user_id", "left_semi")))
 
 
 def repo_counts_per_user(stars: DataFrame) -> DataFrame:
     """The activity rows with ``repos_starred_count`` only, which is much cheaper than all of their columns."""
-    pairs = stars.select(*USER, "repo").distinct()
-    return pairs.groupBy(*USER).agg(F.count("repo").alias("repos_starred_count"))
+    return stars.groupBy(*USER).agg(F.count_distinct("repo").alias("repos_starred_count"))
 
 
 def _gaps_of_renamed_users(stars: DataFrame) -> DataFrame:
-    """For ids seen under several logins, the gap that ends at each login's stars of each instant."""
-    timed = stars.where("starred_at IS NOT NULL")
-    logins = timed.select(*USER).distinct()
-    renamed = logins.groupBy("user_id").count().where("count > 1").select("user_id")
-    instants = (
-        lookup(timed, renamed, "user_id", "left_semi").groupBy(*USER, "starred_at").agg(F.min("repo").alias("repo"))
-    )
+    """For ids seen under several logins, the gap that ends at each of their distinct timed rows."""
+    timed = stars.where("starred_at IS NOT NULL").select(*USER, "repo", "starred_at")
+    # Comparing 64-bit hashes keeps the logins themselves out of this shuffle.
+    has_several_logins = F.expr("min(xxhash64(user_login)) < max(xxhash64(user_login)) AS renamed")
+    renamed = materialize(timed.groupBy("user_id").agg(has_several_logins).where("renamed"))
+    their_rows = lookup(timed, renamed, "user_id", "left_semi").distinct()
     ties = ["repo", F.asc_nulls_last("user_login")]
-    return with_neighbours(instants, ["user_id"], "starred_at", ties, ["starred_at"]).select(
+    return with_neighbours(their_rows, ["user_id"], "starred_at", ties, ["starred_at"]).select(
         *USER,
         F.zeroifnull(elapsed_micros("previous.starred_at", "starred_at")).alias("gap_micros"),
         F.expr("IF(previous IS NULL, 1, 0) AS rows_without_gap"),

@@ -11,7 +11,10 @@ from starloom.models.activity import activity_order, activity_per_user
 from starloom.models.series import daily_series
 from starloom.models.totals import repo_totals, users_by_repo_count
 from starloom.operators.checks import Checks
+from starloom.sources.inputs import STAR_SCHEMA
+from starloom.sources.warehouse import TableSpec
 
+STAR_FACTS = TableSpec("star_facts", STAR_SCHEMA)
 STAR_CHECKS = Checks(not_null=("user_login", "user_id", "repo", "starred_at"))
 
 # Each staged source is checked with STAR_CHECKS as well.

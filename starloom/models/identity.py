@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_position
 from starloom.operators.sequences import with_neighbours
+from starloom.sources.scratch import materialize
 
 
 def newest_star_rows(stars: DataFrame) -> DataFrame:
@@ -41,24 +42,23 @@ def newest_star_rows(stars: DataFrame) -> DataFrame:
 def login_versions(stars: DataFrame) -> DataFrame:
     """One row per user and unbroken run of extractions under one login, valid until the next run begins.
 
-    ``shared_login`` marks logins that were ever seen with another id as well.
+    ``shared_login`` marks logins that were ever seen with another id as well. Most users have one login and
+    so one run; only the extractions of the others are put in order.
     """
-    observations = stars.select("user_id", "user_login", "extracted_at").dropna().distinct()
-    run_starts = (
-        with_neighbours(observations, ["user_id"], "extracted_at", ["user_login"], ["user_login"])
-        .where("previous.user_login IS DISTINCT FROM user_login")
-        .selectExpr("user_id", "user_login", "extracted_at AS valid_from")
-    )
-    runs = with_neighbours(run_starts, ["user_id"], "valid_from", ["user_login"], ["valid_from"]).selectExpr(
-        "user_id", "user_login", "valid_from", "next.valid_from AS valid_to"
-    )
-    versions = with_position(runs, ["user_id"], ["valid_from", "user_login"])
-    shared = versions.groupBy("user_login").agg(F.expr("min(user_id) < max(user_id) AS shared")).where("shared")
+    seen = stars.selectExpr("user_id", "user_login", "extracted_at AS valid_from").dropna()
+    logins = materialize(seen.groupBy("user_id", "user_login").agg(F.min("valid_from").alias("valid_from")))
+    renamed = materialize(logins.groupBy("user_id").count().where("count > 1"))
+    only_runs = lookup(logins, renamed, "user_id", "left_anti").selectExpr("*", "1L AS position")
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return with_neighbours(rows, ["user_id"], "valid_from", ["user_login"], ["user_login", "valid_from"])
+
+    their_extractions = in_order(lookup(seen, renamed, "user_id", "left_semi").distinct())
+    run_starts = their_extractions.where("previous.user_login IS DISTINCT FROM user_login").select(seen.columns)
+    runs = in_order(run_starts).selectExpr(*seen.columns, "next.valid_from AS valid_to")
+    versions = with_position(runs, ["user_id"], ["valid_from", "user_login"]).unionByName(only_runs, allowMissingColumns=True)
+
+    shared = logins.groupBy("user_login").count().where("count > 1")
     return lookup(versions, shared, "user_login", "left").selectExpr(
-        "user_id",
-        "CAST(position AS int) AS version",
-        "user_login",
-        "valid_from",
-        "valid_to",
-        "shared IS NOT NULL AS shared_login",
+        "user_id", "int(position) AS version", "user_login", "valid_from", "valid_to", "count IS NOT NULL AS shared_login"
     )

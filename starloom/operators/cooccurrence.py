@@ -6,46 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup, spread
+from starloom.sources.scratch import materialize
 
 TILE_SIZE = 256
 
 
-def co_members(members: DataFrame, group: Sequence[str], item: Sequence[str], tile_size: int = TILE_SIZE) -> DataFrame:
-    """Every two distinct ``item`` tuples of a group, once, as columns ending in ``_a`` (the smaller) and ``_b``.
+def in_tiles(rows: DataFrame, group: Sequence[str], item: str, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Each group's distinct values of ``item`` as sorted arrays: ``group..., tile, tiles, items``.
 
-    Meant to feed an aggregate, which Spark fuses with it, so the pairs are counted as they are produced. A
-    group of more than ``tile_size`` items is hashed into tiles and each two tiles meet in their own cell: no
-    task holds a whole large group or does all its work. The total still grows with the square of a group's
-    size, so callers first remove what can't affect their result.
+    Most groups fit in one tile. A larger one is split by hash into ``tiles`` of about ``tile_size`` items, so
+    no task ever holds it whole. A rough count is enough to choose their number: it affects no result.
     """
-    large = (
-        members.groupBy(*group)
-        .count()
-        .where(f"count > {tile_size}")
-        .selectExpr(*group, f"int(ceil(count / {tile_size})) AS _tiles")
-    )
-    placed = (
-        lookup(members.select(*group, F.struct(*item).alias("_item")), large, group, "left")
-        .selectExpr(*group, "_item", "coalesce(_tiles, 1) AS _tiles")
-        .selectExpr("*", "int(pmod(xxhash64(_item), _tiles)) AS _tile", "explode(sequence(0, _tiles - 1)) AS _other")
-        .selectExpr(
-            *group, "_item", "least(_tile, _other) AS _row", "greatest(_tile, _other) AS _column", "_tile <= _other AS _in_row"
-        )
+    tiles = F.expr(f"int(ceil(approx_count_distinct({item}, 0.2) / {tile_size})) AS tiles")
+    large = materialize(rows.groupBy(*group).agg(tiles).where("tiles > 1"))
+    return (
+        lookup(rows, large, group, "left")
+        .selectExpr(*group, item, "coalesce(tiles, 1) AS tiles")
+        .groupBy(*group, F.expr(f"int(pmod(xxhash64({item}, {', '.join(group)}), tiles)) AS tile"), "tiles")
+        .agg(F.expr(f"sort_array(collect_set({item})) AS items"))
     )
-    cell = [*group, "_row", "_column"]
-    cells = (
-        spread(placed, *cell)
-        .groupBy(*cell)
-        .agg(
-            F.expr("collect_list(_item) FILTER (WHERE _in_row) AS _row_items"),
-            F.expr("collect_list(_item) FILTER (WHERE NOT _in_row) AS _column_items"),
-        )
+
+
+def co_occurring(tiled: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Every two items of a group, once, as ``a < b``. Reads ``tiled`` three times, so materialize it first.
+
+    Meant to feed an aggregate or a filter, which Spark fuses with it, so pairs are consumed as they are
+    produced. Each two tiles of a large group meet in a cell of their own, and the cells are spread over all
+    tasks. The total still grows with the square of a group's size, so callers first remove what can't affect
+    their result.
+    """
+    within = tiled.where("size(items) > 1").selectExpr(*group, "tile", "tile AS other_tile", "items")
+    split = tiled.where("tiles > 1")
+    between = lookup(
+        split.where("tile > 0").selectExpr(*group, "tile", "explode(sequence(0, tile - 1)) AS other_tile", "items"),
+        split.selectExpr(*group, "tile AS other_tile", "items AS other_items").hint("shuffle_hash"),
+        [*group, "other_tile"],
     )
     return (
-        cells.selectExpr(*cell, "_row_items", "IF(_row = _column, _row_items, _column_items) AS _partners")
-        .selectExpr(*cell, "_partners", "explode(_row_items) AS _one")
-        .selectExpr(*cell, "_one", "explode(_partners) AS _two")
-        .where("_row < _column OR _one < _two")
-        .selectExpr(*group, "least(_one, _two) AS a", "greatest(_one, _two) AS b")
-        .selectExpr(*group, *(f"{side}.{name} AS {name}_{side}" for side in "ab" for name in item))
+        spread(within.unionByName(between, allowMissingColumns=True), *group, "tile", "other_tile")
+        .selectExpr("*", "posexplode(items) AS (place, one)")
+        .selectExpr(*group, "one", "explode(coalesce(other_items, slice(items, 1, place))) AS other")
+        .selectExpr(*group, "least(one, other) AS a", "greatest(one, other) AS b")
     )

@@ -1,6 +1,7 @@
 """Iterative graph operators made of joins and aggregates."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize, materialize_counted
 
+# The most rows, of two or three numbers each, that an iteration may broadcast.
+BROADCAST_EDGES = 150_000
+BROADCAST_SCORES = 1_000_000
+
 
 def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, cut_every: int) -> DataFrame:
     """Apply ``step`` repeatedly. Cutting lineage bounds both planning time and what a lost executor costs."""
@@ -17,15 +22,29 @@ def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
     return state
 
 
-def pass_scores(scores: DataFrame, edges: DataFrame, bonus: DataFrame | None = None) -> DataFrame:
-    """Send ``scores`` (``node, score``) along ``edges`` (``node, target, share``) and add up what arrives.
-
-    ``bonus`` holds further scores to add. Nodes that receive nothing have no row.
-    """
-    arriving = lookup(edges, scores, "node").selectExpr("target AS node", "score * share AS score")
-    if bonus is not None:
-        arriving = arriving.unionByName(bonus)
-    return arriving.groupBy("node").agg(F.expr("sum(score) AS score"))
+class Flow(NamedTuple):
+    """Edges (``node, target, share``) between numbered nodes, with upper bounds on the edges and their sources."""
+
+    edges: DataFrame
+    max_edges: int
+    max_sources: int
+
+    def pass_on(self, scores: DataFrame, bonus: DataFrame | None = None) -> DataFrame:
+        """Send ``scores`` (``node, score``) along the edges and add up what arrives, plus any ``bonus`` scores.
+
+        The join is chosen from the bounds, since the planner's estimates mean little inside a loop. Nodes that
+        receive nothing have no row.
+        """
+        if self.max_edges <= BROADCAST_EDGES:
+            joined = scores.join(F.broadcast(self.edges), "node")
+        elif self.max_sources <= BROADCAST_SCORES:
+            joined = self.edges.join(F.broadcast(scores), "node")
+        else:
+            joined = lookup(self.edges, scores.hint("merge"), "node")
+        arriving = joined.selectExpr("target AS node", "score * share AS score")
+        if bonus is not None:
+            arriving = arriving.unionByName(bonus)
+        return arriving.groupBy("node").agg(F.expr("sum(score) AS score"))
 
 
 def relabel_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.models.calendar import calendar
-from starloom.models.catalog import AGGREGATES, CHECKS, STAR_CHECKS
+from starloom.models.catalog import AGGREGATES, CHECKS, STAR_CHECKS, STAR_FACTS
 from starloom.models.stars import staged_stars, star_union
 from starloom.operators.checks import Checks, count_failures, itemize
 from starloom.session import side_by_side, small_frame
@@ -58,7 +58,7 @@ def publish_views(raw: DataFrame, sources: DataFrame) -> DataFrame:
 
 def build_tables(warehouse: Warehouse, stars: DataFrame, run_date: date) -> dict[str, DataFrame]:
     """Publish ``stars`` as the fact table, then the calendar and the aggregates. Returns all six, read back."""
-    facts = warehouse.publish("star_facts", stars)
+    facts = warehouse.publish(STAR_FACTS, stars)
     builders = {"date_series": partial(calendar, warehouse.spark, run_date)}
     builders |= {name: partial(aggregate.build, facts, run_date) for name, aggregate in AGGREGATES.items()}
     steps = {name: partial(_publish, warehouse, name, build) for name, build in builders.items()}
@@ -123,7 +123,7 @@ def build_and_check(
     verdicts |= side_by_side(spark, base_steps)
 
     aggregate_steps = {
-        name: partial(checked_build, name, partial(aggregate.build, warehouse.read("star_facts"), run_date))
+        name: partial(checked_build, name, partial(aggregate.build, warehouse.read(STAR_FACTS), run_date))
         for name, aggregate in AGGREGATES.items()
         if all(verdicts[needed].passed for needed in aggregate.needs)
     }

@@ -64,8 +64,7 @@ def update_series(series: StoredTable, stars: DataFrame, refreshed: DataFrame, t
         changes = compared.unionByName(new_days.withColumn("change_kind", F.lit("insert")).select(compared.columns))
 
     changes = materialize(changes)
-    is_delete = F.col("change_kind") == "delete"
-    series.upsert(with_day_attributes(changes.where(~is_delete)), delete=changes.where(is_delete))
+    series.replace(changes, with_day_attributes(changes.where("change_kind <> 'delete'")))
     return changes
 
 

@@ -13,7 +13,7 @@ from starloom.operators.joins import lookup
 from starloom.operators.ordering import first_per_group
 from starloom.sources.inputs import STAR_COLUMNS
 from starloom.sources.listing import END_OF_DATA, OK, PAGE_CAP, RATE_LIMITED, announced_pages, decode_items
-from starloom.sources.raw_store import RawStore, UnknownSourceError
+from starloom.sources.raw_store import RawStore, UnknownSourceError, with_sizes
 from starloom.sources.scratch import materialize, materialize_measured
 from starloom.sources.warehouse import TableSpec
 
@@ -52,6 +52,10 @@ class Extraction(NamedTuple):
     def failed(self) -> DataFrame:
         return self.outcomes.where("failure IS NOT NULL")
 
+    def with_retry(self, retry: "Extraction") -> "Extraction":
+        """This extraction, with the outcomes and rows of a second try of its failed sources."""
+        return Extraction(self.loaded.unionByName(retry.outcomes), self.stars.unionByName(retry.stars), retry.failed_count)
+
 
 def current_pages(sources: DataFrame, replies: DataFrame) -> DataFrame:
     """The latest reply, refusals aside, to each page of the sources up to the page cap."""
@@ -75,6 +79,15 @@ def extract(sources: DataFrame, replies: DataFrame) -> Extraction:
     return Extraction(outcomes, stars, measured["failed"])
 
 
+def preview(sources: DataFrame, replies: DataFrame, stars: DataFrame) -> DataFrame:
+    """Each source's readable pages, why its load would fail, and its rows before and after that load."""
+    extraction = extract(sources, replies)
+    before = with_sizes(extraction.outcomes, stars).selectExpr("repo", "pages_read", "failure", "row_count AS rows_before")
+    return with_sizes(before, extraction.stars).selectExpr(
+        *before.columns, "IF(failure IS NULL, row_count, rows_before) AS rows_after"
+    )
+
+
 def load_sources(store: RawStore, sources: DataFrame, replies: DataFrame, retries: int = 0) -> DataFrame:
     """Replace the raw table of every source that extracts cleanly; the others keep their rows.
 
@@ -82,19 +95,15 @@ def load_sources(store: RawStore, sources: DataFrame, replies: DataFrame, retrie
     report: why a load failed, if it did, and what the raw table holds now.
     """
     extraction = extract(sources, replies)
-    store.replace(extraction.loaded, extraction.stars)
-    outcomes = extraction.outcomes
     for _ in range(retries):
-        if not extraction.failed_count:
-            break
-        failed_before = extraction.failed_count
-        extraction = extract(extraction.failed, replies)
-        if extraction.failed_count < failed_before:
-            store.replace(extraction.loaded, extraction.stars)
-        outcomes = outcomes.where("failure IS NULL").unionByName(extraction.outcomes)
+        if extraction.failed_count:
+            extraction = extraction.with_retry(extract(extraction.failed, replies))
+    store.replace(extraction.loaded, extraction.stars)
 
+    # The rest of the store is scanned only if a failed repo's old rows have to be counted.
+    held = store.read() if extraction.failed_count else store.table.last_written()
     report = store.warehouse.table(LOAD_REPORT)
-    report.upsert(store.with_sizes(outcomes.drop("pages_read")))
+    report.upsert(with_sizes(extraction.outcomes.drop("pages_read"), held))
     if extraction.failed_count:
         log.warning("%d repos failed to load and keep their old rows; see %s", extraction.failed_count, report.path)
     return report.last_written()
@@ -138,7 +147,7 @@ def resume_night(
     record.upsert(outcomes.withColumn("night", F.lit(night)))
 
     recorded = record.read().where(that_night).join(sources, "repo", "left_semi")
-    return store.with_sizes(recorded.select("repo", "outcome"))
+    return with_sizes(recorded.select("repo", "outcome"), store.read())
 
 
 def _outcomes(sources: DataFrame, items: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def merge_changes(warehouse: Warehouse, initial_stars: DataFrame, changes: DataF
     )
 
     decided = decisions.last_written()
-    stars.upsert(as_star_rows(given_stars(decided)), delete=decided.where("change_type = 'unstarred'"))
+    stars.replace(decided, as_star_rows(given_stars(decided)))
     return stars.read()
 
 

@@ -10,6 +10,7 @@ from starloom.plans.building import FAILED, IS_INCOMPLETE, SKIPPED, SUCCESS, bui
 from starloom.plans.loading import LOAD_REPORT, load_sources
 from starloom.session import small_frame
 from starloom.sources.raw_store import RawStore
+from starloom.sources.scratch import materialize
 
 
 def refresh(store: RawStore, sources: DataFrame, replies: DataFrame, run_date: date, retries: int = 1) -> DataFrame:
@@ -36,4 +37,4 @@ def healthy_sources(store: RawStore, sources: DataFrame) -> DataFrame:
     """The sources whose latest load succeeded with rows that pass the checks of staging."""
     loaded = store.warehouse.read(LOAD_REPORT).where("failure IS NULL")
     incomplete = store.read().where(IS_INCOMPLETE).select("repo").distinct()
-    return sources.join(loaded, "repo", "left_semi").join(incomplete, "repo", "left_anti")
+    return materialize(sources.join(loaded, "repo", "left_semi").join(incomplete, "repo", "left_anti"))

@@ -48,6 +48,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order named."""
+    return [read_input(spark, data_dir, name) for name in names]
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """An input table as a stream of its files. A backlog is worked off in batches of ``batch_bytes``."""
     path = f"{data_dir}/{name}.parquet"

@@ -53,6 +53,23 @@ def distinct_replies(replies: DataFrame) -> DataFrame:
     return first_per_group(replies, ["response_id"], ["fetched_at"])
 
 
+def json_type(value: Column | str) -> Column:
+    """What kind of JSON value a variant holds: 'object', 'array', 'string', 'boolean', 'null' or 'number'."""
+    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    return F.when(kind.isin("object", "array", "string", "boolean"), kind).when(kind == "void", "null").otherwise("number")
+
+
+def with_parsed_body(replies: DataFrame, item_schema: str) -> DataFrame:
+    """Replace ``body`` by ``items``: null unless it is one JSON array, with a null for each item of another shape."""
+    # The parser ignores whatever follows the first value. Inside a wrapper, such text is an error.
+    wrapped = f"try_variant_get(try_parse_json(concat('[', body, ',0]')), '$', 'array<array<{item_schema}>>')"
+    return (
+        replies.withColumn("_wrapped", F.expr(wrapped))
+        .withColumn("items", F.expr("IF(size(_wrapped) = 2, _wrapped[0], NULL)"))
+        .drop("body", "_wrapped")
+    )
+
+
 def decode_items(replies: DataFrame) -> DataFrame:
     """Replace each reply's ``body`` by one row per item. Nothing raises, however broken a body is.
 
@@ -64,13 +81,10 @@ def decode_items(replies: DataFrame) -> DataFrame:
     - ``has_time``: ``starred_at`` is present and not null, though it may not be readable.
     """
     kept = [name for name in replies.columns if name != "body"]
-    # The parser ignores whatever follows the first value. Inside a wrapper, such text is an error.
-    wrapped = f"try_variant_get(try_parse_json(concat('[', body, ',0]')), '$', 'array<array<{ITEM_SCHEMA}>>')"
     items = (
-        replies.selectExpr(*kept, f"{wrapped} AS _wrapped")
-        .selectExpr(*kept, "IF(size(_wrapped) = 2, _wrapped[0], NULL) AS _items")
-        .selectExpr(*kept, "_items", "_items IS NOT NULL AS valid_body")
-        .selectExpr(*kept, "valid_body", "posexplode_outer(_items) AS (_index, _item)")
+        with_parsed_body(replies, ITEM_SCHEMA)
+        .selectExpr("*", "items IS NOT NULL AS valid_body")
+        .selectExpr(*kept, "valid_body", "posexplode_outer(items) AS (_index, _item)")
     )
     readable = " AND ".join(f"schema_of_variant({field}) IN ('{kind}', 'VOID')" for field, kind in _USER_FIELDS.values())
     return items.selectExpr(

@@ -40,11 +40,12 @@ class RawStore:
 
     def replace(self, repos: DataFrame, stars: DataFrame) -> None:
         """Make ``stars`` the only rows of ``repos``. A repo without any becomes empty."""
-        self.table.upsert(stars.select(*STAR_COLUMNS).sortWithinPartitions("repo"), delete=repos)
+        self.table.replace(repos, stars.select(*STAR_COLUMNS).sortWithinPartitions("repo"))
 
-    def with_sizes(self, repos: DataFrame, how: str = "left") -> DataFrame:
-        """Join each repo with its stored ``row_count``, 0 if none, and ``last_extracted_at``."""
-        return repos.join(repo_sizes(self.read()), "repo", how).fillna({"row_count": 0})
+
+def with_sizes(repos: DataFrame, stars: DataFrame, how: str = "left") -> DataFrame:
+    """Join each repo with its ``row_count`` in ``stars``, 0 if none, and its ``last_extracted_at``."""
+    return repos.join(repo_sizes(stars), "repo", how).fillna({"row_count": 0})
 
 
 def repo_sizes(stars: DataFrame) -> DataFrame:

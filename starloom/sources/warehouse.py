@@ -8,18 +8,18 @@ writer at a time.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.session import side_by_side
 from starloom.sources.files import Folder
 from starloom.sources.scratch import new_scratch_path
 
-FULL, APPEND, UPSERT = "full", "append", "upsert"
+FULL, APPEND, UPSERT, REPLACE = "full", "append", "upsert", "replace"
 
 # A table is rewritten as one load when it has this many, or when they add up to this multiple of the first.
 MAX_LOADS = 100
@@ -27,7 +27,8 @@ MAX_GROWTH = 3
 # Below this size the growth of a table is not worth a rewrite.
 SMALL_TABLE_BYTES = 128 << 20
 
-_BOOKKEEPING = [StructField("_deleted", BooleanType()), StructField("_load", StringType())]
+_KEYS = "_replaced/keys"
+_LOAD_NUMBER = "int(left(_load, 10)) AS _number"
 
 
 class Load(NamedTuple):
@@ -82,41 +83,34 @@ class StoredTable:
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows, unless a write with this tag has completed."""
-        self._schema = self._schema or rows.schema
         self._change(rows, APPEND, tag)
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, tag: str = "") -> None:
-        """Drop the stored rows of every key in ``rows`` or ``delete`` and add ``rows``, all in one step.
-
-        Does nothing if a write with this tag has completed.
-        """
-        if not self.key:
-            raise ValueError(f"{self.path} was opened without a key")
-        self._schema = self._schema or rows.schema
-        if delete is not None:
-            markers = delete.select(*self.key, F.lit(True).alias("_deleted"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
+    def upsert(self, rows: DataFrame, tag: str = "") -> None:
+        """Make ``rows`` the only rows of their keys, unless a write with this tag has completed."""
         self._change(rows, UPSERT, tag)
 
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Drop all stored rows of ``keys`` and add ``rows``, in one step. A key without new rows is deleted."""
+        self._change(rows, REPLACE, "", keys.select(*self.key))
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't affect the returned DataFrame."""
         loads = self._current_loads()
-        if not loads:
-            if self._schema is None:
-                raise FileNotFoundError(f"No table has been written to {self.path}")
-            return self._scan([]).drop("_deleted", "_load")
-        upserts = [load for load in loads[1:] if load.kind == UPSERT]
-        if upserts:
-            newest = loads.index(upserts[-1])
-            kept = _without_rewritten(self._scan(loads[:newest]), self._scan(upserts), upserts[-1].key)
-            rows = kept.unionByName(self._scan(loads[newest:]))
-        else:
-            rows = self._scan(loads)
-        return rows.where("_deleted IS NULL").drop("_deleted", "_load")
+        if not loads and self._schema is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        by_key = [load for load in loads[1:] if load.key]
+        if not by_key:
+            return self.read_loads(loads)
+
+        newest, key = loads.index(by_key[-1]), by_key[-1].key
+        superseded = " AND ".join([*(f"old.{column} <=> new.{column}" for column in key), "old._number < new._number"])
+        older = self._scan(loads[:newest]).selectExpr("*", _LOAD_NUMBER).alias("old")
+        kept = older.join(self._rewritten_keys(by_key, key).alias("new"), F.expr(superseded), "left_anti")
+        return kept.drop("_load", "_number").unionByName(self.read_loads(loads[newest:]))
 
     def read_loads(self, loads: Sequence[Load]) -> DataFrame:
         """The rows that the given writes added."""
-        return self._scan(loads).where("_deleted IS NULL").drop("_deleted", "_load")
+        return self._scan(loads).drop("_load")
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write added."""
@@ -140,38 +134,49 @@ class StoredTable:
         loads = self.loads()
         return loads[max((index for index, load in enumerate(loads) if load.kind == FULL), default=0) :]
 
-    def _change(self, rows: DataFrame, kind: str, tag: str) -> None:
+    def _change(self, rows: DataFrame, kind: str, tag: str, keys: DataFrame | None = None) -> None:
+        if kind != APPEND and not self.key:
+            raise ValueError(f"{self.path} was opened without a key")
+        self._schema = self._schema or rows.schema
         if tag and self.has_tag(tag):
             return
         if self._is_fragmented():
             self.compact()
-        self._write(rows, kind, tag)
+        self._write(rows, kind, tag, keys)
 
     def _is_fragmented(self) -> bool:
         loads = self._current_loads()
         if len(loads) >= MAX_LOADS:
             return True
-        if not any(load.kind == UPSERT for load in loads[1:]):
+        if not any(load.key for load in loads[1:]):
             return False
         sizes = [self._folder.bytes_in(load.folder) for load in loads]
         return sum(sizes) > max(MAX_GROWTH * sizes[0], SMALL_TABLE_BYTES)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
-        load = Load(max((attempt.number for attempt in self._attempts()), default=0) + 1, kind, self.key, tag)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{load.folder}")
+    def _write(self, rows: DataFrame, kind: str, tag: str, keys: DataFrame | None = None) -> None:
+        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
+        folder = f"{self.path}/{Load(number, kind, self.key if kind in (UPSERT, REPLACE) else (), tag).folder}"
+        if keys is not None:
+            # Apart from the rows, so that the planner sees how few they are. Scans skip underscored folders.
+            keys.withColumn("_number", F.lit(number)).write.parquet(f"{folder}/{_KEYS}")
+        rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         paths = [f"{self.path}/{load.folder}" for load in loads]
-        self._schema = self._schema or self.spark.read.parquet(paths[0]).drop("_deleted").schema
-        reader = self.spark.read.schema(StructType(self._schema.fields + _BOOKKEEPING))
+        self._schema = self._schema or self.spark.read.parquet(paths[0]).schema
+        reader = self.spark.read.schema(StructType([*self._schema.fields, StructField("_load", StringType())]))
         return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
 
-
-def _without_rewritten(rows: DataFrame, upserted: DataFrame, key: Sequence[str]) -> DataFrame:
-    rewritten = upserted.groupBy(*key).agg(F.max("_load").alias("_load"))
-    same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in key)
-    return rows.alias("old").join(rewritten.alias("new"), F.expr(f"{same_key} AND old._load < new._load"), "left_anti")
+    def _rewritten_keys(self, loads: Sequence[Load], key: Sequence[str]) -> DataFrame:
+        """Each key that one of the loads wrote, with the ``_number`` of the last that did."""
+        parts = []
+        if upserts := [load for load in loads if load.kind == UPSERT]:
+            parts.append(self._scan(upserts).selectExpr(*key, _LOAD_NUMBER))
+        if key_files := [f"{self.path}/{load.folder}/{_KEYS}" for load in loads if load.kind == REPLACE]:
+            schema = StructType([self._schema[column] for column in key]).add("_number", "integer")
+            parts.append(self.spark.read.schema(schema).parquet(*key_files))
+        written = reduce(DataFrame.unionByName, parts)
+        return written if len(loads) == 1 else written.groupBy(*key).agg(F.max("_number").alias("_number"))
 
 
 class TableSpec(NamedTuple):

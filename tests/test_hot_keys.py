@@ -17,8 +17,8 @@ from tests.comparison import assert_matches_sql
 @pytest.mark.parametrize(
     "analysis, statement",
     [
-        (partial(most_similar, heavy_above=2), audiences_sql.MOST_SIMILAR),
-        (partial(association_rules, heavy_above=2), audiences_sql.ASSOCIATION_RULES),
+        (partial(most_similar, tile_size=2), audiences_sql.MOST_SIMILAR),
+        (partial(association_rules, tile_size=2), audiences_sql.ASSOCIATION_RULES),
         (partial(lockstep_pairs, tile_size=2), behaviour_sql.LOCKSTEP_PAIRS),
         (partial(lookalike_users, tile_size=2), estimates_sql.LOOKALIKE_USERS),
     ],

@@ -55,6 +55,9 @@ STATEMENTS = {
     monitoring.token_hourly_usage: monitoring_sql.BUDGET_USAGE,
     monitoring.source_freshness: monitoring_sql.FRESHNESS,
     monitoring.reconcile_published_totals: monitoring_sql.TOTAL_BREAKDOWN,
+    monitoring.request_budget_plan: monitoring_sql.BUDGET_PLAN,
+    monitoring.listing_field_profile: monitoring_sql.FIELD_PROFILE,
+    monitoring.feed_snapshot_drift: monitoring_sql.FEED_DRIFT,
     incremental.snapshot_diff: incremental_sql.REFRESH_DIFFERENCES,
     incremental.star_history: incremental_sql.STAR_PERIODS,
     incremental.incremental_append_load: incremental_sql.APPENDED_STARS,
@@ -80,6 +83,8 @@ STATEMENTS = {
     behaviour.star_survival: behaviour_sql.SURVIVAL_CURVE,
     behaviour.lockstep_user_pairs: behaviour_sql.LOCKSTEP_PAIRS,
     behaviour.lockstep_rings: behaviour_sql.LOCKSTEP_RINGS,
+    behaviour.lockstep_ring_targets: behaviour_sql.RING_TARGETS,
+    behaviour.user_growth_accounting: behaviour_sql.GROWTH_ACCOUNTING,
     estimates.approx_similar_users: estimates_sql.LOOKALIKE_USERS,
     streams.stream_decode_pages: streams_sql.STREAMED_STARS,
     streams.stream_daily_star_counts: streams_sql.DAILY_STAR_COUNTS,

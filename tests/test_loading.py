@@ -6,7 +6,7 @@ import pytest
 
 from starloom.jobs.publishing import stars_per_repo
 from starloom.plans import loading
-from starloom.plans.loading import extract, load_repo, load_snapshots, load_sources, resume_night
+from starloom.plans.loading import extract, load_repo, load_snapshots, load_sources, preview, resume_night
 from starloom.sources.raw_store import RawStore, UnknownSourceError
 from tests.builders import at, frame, item, reply, rows_of, run, source, star
 
@@ -66,6 +66,15 @@ def test_each_raw_table_is_replaced_emptied_or_kept(spark, store, sources):
     assert rows_of(stars_per_repo(spark, store.warehouse.root)) == [("o/a", 2), ("o/c", 1), ("un/tracked", 1)]
 
 
+def test_preview_shows_what_a_load_would_do(spark, store, sources):
+    pages = [reply("o/a", 1, [1, 2], last_page=2), reply("o/a", 2, [3]), reply("o/b", 1, [])]
+    assert rows_of(preview(sources, frame(spark, "api_responses", pages), store.read())) == [
+        ("o/a", 2, None, 1, 3),
+        ("o/b", 0, None, 1, 0),
+        ("o/c", 0, "page 1: no reply", 1, 1),
+    ]
+
+
 def test_loading_one_repo_writes_nothing_of_the_others(spark, store, sources):
     files = {file: file.stat().st_mtime_ns for file in Path(store.table.path).rglob("*.parquet")}
     load_repo(store, sources, frame(spark, "api_responses", [reply("o/a", 1, [1]), reply("o/b", 1, [2])]), "o/a")

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import Checks, count_failures, itemize
-from starloom.operators.cooccurrence import co_members
-from starloom.operators.graphs import connected_components, name_groups
+from starloom.operators.cooccurrence import co_occurring, in_tiles
+from starloom.operators.graphs import BROADCAST_EDGES, BROADCAST_SCORES, Flow, connected_components, name_groups
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import exact_median, top_per_group, with_running_total
 from starloom.operators.sequences import in_sessions, with_neighbours
@@ -71,7 +71,16 @@ def test_tiles_give_every_pair_once(spark, tile_size):
     groups = {"large": range(23), "small": range(2), "single": range(1)}
     members = small_frame(spark, [(key, item) for key in groups for item in groups[key]], "key string, item int")
     expected = sorted((key, *pair) for key in groups for pair in combinations(groups[key], 2))
-    assert rows_of(co_members(members, ["key"], ["item"], tile_size)) == expected
+    assert rows_of(co_occurring(in_tiles(members.union(members), ["key"], "item", tile_size), ["key"])) == expected
+
+
+@pytest.mark.parametrize("bound, broadcasts", [(3, True), (BROADCAST_EDGES + 1, True), (BROADCAST_SCORES + 1, False)])
+def test_scores_flow_the_same_whichever_join_their_size_allows(spark, capsys, bound, broadcasts):
+    edges = small_frame(spark, [(1, 2, 0.25), (1, 3, 0.75), (2, 3, 1.0)], "node long, target long, share double")
+    arrived = Flow(edges, bound, bound).pass_on(small_frame(spark, [(1, 4.0), (2, 2.0)], "node long, score double"))
+    arrived.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcasts
+    assert rows_of(arrived) == [(2, 1.0), (3, 5.0)]
 
 
 def test_components_follow_long_chains(spark):

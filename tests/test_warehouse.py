@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -25,10 +26,11 @@ def test_unwritten_table_is_empty_if_declared_and_missing_otherwise(warehouse):
         warehouse.read("scores")
 
 
-def test_upsert_replaces_all_rows_of_its_keys_and_no_others(warehouse, scores):
+def test_writes_by_key_replace_all_rows_of_their_keys_and_no_others(warehouse, scores):
     table = warehouse.table(SPEC)
     table.overwrite(scores(("a", 1), ("a", 1), ("b", 2), ("b", 2), ("c", 3), (None, 4)))
-    table.upsert(scores(("a", 5), (None, 6)), delete=scores(("a", 0), ("c", 0), ("absent", 0)))
+    table.upsert(scores(("a", 9), (None, 6)))
+    table.replace(keys=scores(("a", 0), ("c", 0), ("absent", 0)), rows=scores(("a", 5)))
     assert rows_of(table.read()) == [("a", 5), ("b", 2), ("b", 2), (None, 6)]
 
     table.append(scores(("a", 7)))
@@ -40,7 +42,7 @@ def test_failed_write_leaves_the_old_rows_and_does_not_block_the_next(spark, war
     table = warehouse.table(SPEC)
     table.overwrite(scores(("a", 1)))
     failing = spark.range(8).selectExpr("IF(id = 7, raise_error('lost input'), 'a') AS name", "int(id) AS score")
-    for write in (table.overwrite, table.upsert, table.append):
+    for write in (table.overwrite, table.upsert, table.append, partial(table.replace, scores(("a", 0)))):
         with pytest.raises(Exception, match="lost input"):
             write(failing)
         assert rows_of(table.read()) == [("a", 1)]
