@@ -9,7 +9,7 @@ from starloom.models.baskets import audience_sizes, user_baskets, user_count
 from starloom.operators.cooccurrence import TILE_SIZE, co_occurring, in_tiles
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import top_per_group
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialized
 
 # How many of the users with the most repos are counted through bit masks instead of through pairs.
 MASKED_USERS = 8
@@ -22,10 +22,12 @@ def owner_totals(stars: DataFrame) -> DataFrame:
         F.expr("sum(count) AS stars"), F.expr("count(user_id) AS users"), F.expr("1L AS repos")
     )
 
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("stars", "users", "repos")]
+
     def roll_up(*keys: str) -> DataFrame:
-        users = pairs.select(*keys, "user_id").distinct().selectExpr(*keys, "IF(user_id IS NULL, 0L, 1L) AS users")
-        parts = per_repo.select(*keys, "stars", "repos").unionByName(users, allowMissingColumns=True)
-        return parts.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("stars", "users", "repos")))
+        additive = per_repo.select(*keys, "stars", "repos")
+        users = pairs.where("user_id IS NOT NULL").select(*keys, "user_id").distinct().selectExpr(*keys, "1L AS users")
+        return additive.unionByName(users, allowMissingColumns=True).groupBy(*keys).agg(*sums)
 
     levels = {"repo": per_repo, "owner": roll_up("owner"), "all": roll_up()}
     labelled = (totals.withColumn("level", F.lit(level)) for level, totals in levels.items())
@@ -64,11 +66,9 @@ def most_similar(stars: DataFrame, size: int = 10, tile_size: int = TILE_SIZE) -
     ordinary, audiences, bits = _mask_heaviest_users(user_baskets(stars, tile_size), MASKED_USERS)
     candidates = _repo_pairs(ordinary).selectExpr("repo_a", "repo_b", "1 AS ordinary_users")
     if bits:
-        by_bit = audiences.select("*", F.explode(F.lit(bits)).alias("bit")).where("mask & bit <> 0")
-        # At most size + 1 rows for each bit of each of the 2 ** MASKED_USERS masks.
-        smallest = top_per_group(by_bit, ["mask", "bit"], ["users", "repo"], size + 1).selectExpr("bit", "repo AS other")
-        through_heavy = by_bit.join(F.broadcast(smallest), "bit").where("repo <> other")
-        candidates = candidates.union(through_heavy.selectExpr("least(repo, other)", "greatest(repo, other)", "0"))
+        candidates = candidates.unionByName(
+            _smallest_partners(audiences, bits, size).withColumn("ordinary_users", F.lit(0))
+        )
 
     counted = candidates.groupBy("repo_a", "repo_b").agg(F.sum("ordinary_users").alias("ordinary_users"))
     scored = (
@@ -87,34 +87,13 @@ def most_similar(stars: DataFrame, size: int = 10, tile_size: int = TILE_SIZE) -
 def association_rules(stars: DataFrame, min_users: int = 10, tile_size: int = TILE_SIZE) -> DataFrame:
     """Rules 'who starred these two also starred that one', from all triples that share ``min_users``.
 
-    Triples grow only from frequent pairs, and from their rarest repo, which has the fewest partners. Fewer
-    than ``min_users`` heavy users can't make a set frequent alone, so they propose no sets and are only
-    added to the counts.
+    Triples grow only from frequent pairs. Fewer than ``min_users`` heavy users can't make a set frequent
+    alone, so they propose no sets and are only added to the counts.
     """
     baskets = user_baskets(stars, tile_size)
     ordinary, audiences, _ = _mask_heaviest_users(baskets, min(MASKED_USERS, min_users - 1))
-    sides = ", ".join(f"struct(users_{side} AS users, repo_{side} AS repo, mask_{side} AS mask)" for side in "ab")
-    frequent = materialize(
-        _with_both_sides(_shared_users(ordinary), audiences)
-        .selectExpr("*", "count + bit_count(mask_a & mask_b) AS pair_users")
-        .where(f"pair_users >= {min_users}")
-        .selectExpr("repo_a", "repo_b", "pair_users", f"least({sides}) AS rarer", f"greatest({sides}) AS commoner")
-        .withColumn("pair_id", F.monotonically_increasing_id())
-    )
-
-    # Two frequent pairs of one user with the same rarer repo make a triple.
-    anchor = ["user_id", "anchor"]
-    pair_ids = frequent.selectExpr("repo_a", "repo_b", "rarer.repo AS anchor", "pair_id")
-    user_pairs = _repo_pairs(ordinary.where("size(items) > 2 OR tiles > 1"))
-    held = materialize(lookup(user_pairs, pair_ids, ["repo_a", "repo_b"]).select(*anchor, "pair_id"))
-    fans = materialize(in_tiles(held, anchor, "pair_id", tile_size).where("size(items) > 1 OR tiles > 1"))
-    counted = co_occurring(fans, anchor).groupBy("a", "b").count().where(f"count >= {min_users - MASKED_USERS}")
-    triples = (
-        lookup(counted, frequent.selectExpr("pair_id AS a", "rarer AS x", "commoner AS y"), "a")
-        .transform(lookup, frequent.selectExpr("pair_id AS b", "commoner AS z"), "b")
-        .selectExpr("x", "y", "z", "count + bit_count(x.mask & y.mask & z.mask) AS users")
-        .where(f"users >= {min_users}")
-    )
+    frequent = _frequent_pairs(ordinary, audiences, min_users)
+    triples = _frequent_triples(ordinary, frequent, min_users, tile_size)
     rules = triples.selectExpr("users", "stack(3, x, y, z, x, z, y, y, z, x) AS (one, other, target)").selectExpr(
         "least(one.repo, other.repo) AS repo_a", "greatest(one.repo, other.repo) AS repo_b", "target", "users"
     )
@@ -132,6 +111,53 @@ def association_rules(stars: DataFrame, min_users: int = 10, tile_size: int = TI
     )
 
 
+def _smallest_partners(audiences: DataFrame, bits: list[int], size: int) -> DataFrame:
+    """Pair each repo with the ``size`` smallest others of every mask that has a heavy user in common with it."""
+    by_bit = audiences.withColumn("bit", F.explode(F.lit(bits))).where("mask & bit <> 0")
+    # At most size + 1 rows for each bit of each of the 2 ** MASKED_USERS masks, so safe to broadcast.
+    smallest = top_per_group(by_bit, ["mask", "bit"], ["users", "repo"], size + 1).selectExpr("bit", "repo AS other")
+    return (
+        by_bit.join(F.broadcast(smallest), "bit")
+        .where("repo <> other")
+        .selectExpr("least(repo, other) AS repo_a", "greatest(repo, other) AS repo_b")
+    )
+
+
+def _frequent_pairs(baskets: DataFrame, audiences: DataFrame, min_users: int) -> DataFrame:
+    """The pairs with ``min_users``, each with a ``pair_id`` and the facts of its ``rarer`` and ``commoner`` repo."""
+    sides = ", ".join(f"struct(users_{side} AS users, repo_{side} AS repo, mask_{side} AS mask)" for side in "ab")
+    return materialize(
+        _with_both_sides(_shared_users(baskets), audiences)
+        .withColumn("pair_users", F.expr("count + bit_count(mask_a & mask_b)"))
+        .where(f"pair_users >= {min_users}")
+        .selectExpr("repo_a", "repo_b", "pair_users", f"least({sides}) AS rarer", f"greatest({sides}) AS commoner")
+        .withColumn("pair_id", F.monotonically_increasing_id())
+    )
+
+
+def _frequent_triples(baskets: DataFrame, frequent: DataFrame, min_users: int, tile_size: int) -> DataFrame:
+    """The repos ``x, y, z`` that share ``min_users``, and their ``users``.
+
+    Two frequent pairs of one user with the same rarer repo make a triple. Growing triples from their rarest
+    repo, which has the fewest frequent partners, keeps the number tried small.
+    """
+    anchor = ["user_id", "anchor"]
+    pair_ids = frequent.selectExpr("repo_a", "repo_b", "rarer.repo AS anchor", "pair_id")
+    user_pairs = _repo_pairs(baskets.where("size(items) > 2 OR tiles > 1"))
+    with materialized(lookup(user_pairs, pair_ids, ["repo_a", "repo_b"]).select(*anchor, "pair_id")) as held:
+        by_anchor = materialize(in_tiles(held, anchor, "pair_id", tile_size).where("size(items) > 1 OR tiles > 1"))
+    return (
+        co_occurring(by_anchor, anchor)
+        .groupBy("a", "b")
+        .count()
+        .where(f"count >= {min_users - MASKED_USERS}")
+        .transform(lookup, frequent.selectExpr("pair_id AS a", "rarer AS x", "commoner AS y"), "a")
+        .transform(lookup, frequent.selectExpr("pair_id AS b", "commoner AS z"), "b")
+        .selectExpr("x", "y", "z", "count + bit_count(x.mask & y.mask & z.mask) AS users")
+        .where(f"users >= {min_users}")
+    )
+
+
 def _repo_pairs(baskets: DataFrame) -> DataFrame:
     return co_occurring(baskets, ["user_id"]).toDF("user_id", "repo_a", "repo_b")
 

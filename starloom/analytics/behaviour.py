@@ -117,7 +117,9 @@ def survival_curve(changes: DataFrame) -> DataFrame:
     feed_end = used.agg(F.max("changed_at")).scalar()
     watched_micros = elapsed_micros("changed_at", F.coalesce("next.changed_at", feed_end))
     ages = (
-        with_neighbours(used.distinct(), ["user_id", "repo"], "changed_at", ["change_id"], ["changed_at", "change_type"])
+        with_neighbours(
+            used.distinct(), ["user_id", "repo"], "changed_at", ["change_id"], ["changed_at", "change_type"]
+        )
         .where("change_type = 'starred'")
         .withColumn("age_days", F.floor(watched_micros / MICROS_PER_DAY).cast("int"))
         .groupBy("age_days")

@@ -1,24 +1,18 @@
-"""Communities of repos that share an audience, by a parallel form of the Louvain method.
+"""Communities of repos that share an audience.
 
 A user with k repos adds 1 / (k - 1) to the edge between each two of them, so every user gives each of their
-repos the same total weight, 1. Nodes move to the neighbouring community that raises modularity most; then
-the communities become the nodes of the next level (Blondel et al., "Fast unfolding of communities").
+repos the same total weight, 1. The search follows the Louvain method (Blondel et al., "Fast unfolding of
+communities in large networks"): nodes are grouped, and the groups become the nodes of the next level.
 """
 
-import math
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.models.baskets import links_of_users_with, user_baskets
 from starloom.operators.graphs import connected_components, name_groups
 from starloom.operators.joins import lookup, spread
-from starloom.sources.scratch import materialize, materialize_counted, materialize_measured
-
-# The share of nodes that may move in one sweep, and the share below which further sweeps are pointless.
-_FIRST_MOVE_SHARE = 0.75
-_LEAST_MOVE_SHARE = 0.15
+from starloom.operators.modularity import group_nodes
+from starloom.sources.scratch import materialize, materialize_counted, materialized
 
 
 def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int = 64) -> DataFrame:
@@ -28,42 +22,41 @@ def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int =
     connected by its own edges, and a repo without edges stands alone.
     """
     baskets = user_baskets(stars)
-    links, total_weight = materialize_counted(
-        links_of_users_with(baskets, 2).selectExpr("user_id", "user_repos", "repo AS node", "1L AS repos")
-    )
-
-    levels: list[DataFrame] = []
-    level_links, improving = links, total_weight > 0
-    while improving:
-        labels, before, after = _move_nodes(materialize(_edges(level_links, tile_size)), total_weight, tolerance)
-        levels.append(labels)
-        improving = after - before > tolerance * abs(after) + 1e-12
-        if improving:
-            merged = lookup(level_links, labels, "node").groupBy("user_id", "user_repos", F.col("label").alias("node"))
-            level_links = materialize(merged.agg(F.sum("repos").alias("repos")))
+    links, total_weight = materialize_counted(links_of_users_with(baskets, 2))
 
-    placed = links.selectExpr("user_id", "node AS repo", "node")
-    for labels in levels:
-        placed = lookup(placed, labels, "node").selectExpr("user_id", "repo", "label AS node")
-    # Simultaneous moves can leave a community in pieces. Separating them only raises modularity.
-    hubs = placed.groupBy("user_id", "node").agg(F.min("repo").alias("target"))
-    spokes = lookup(placed, hubs, ["user_id", "node"]).selectExpr("repo AS node", "target").where("node <> target")
-    pieces = connected_components(spokes.distinct())
+    placed = links.withColumn("node", F.col("repo"))
+    node_links = placed.withColumn("repos", F.lit(1))
+    while total_weight:
+        with materialized(_edges(node_links, tile_size)) as edges:
+            grouping = group_nodes(edges, total_weight, tolerance)
+        placed = lookup(placed, grouping.labels, "node").selectExpr(*links.columns, "label AS node")
+        if not grouping.improved:
+            break
+        node_links = materialize(placed.groupBy("user_id", "user_repos", "node").agg(F.count("*").alias("repos")))
 
-    every_repo = baskets.selectExpr("explode(items) AS node").distinct().join(pieces, "node", "left")
-    named = name_groups(every_repo.selectExpr("node", "coalesce(label, node) AS label"))
-    return named.toDF("repo", "community", "community_size")
+    every_repo = baskets.selectExpr("explode(items) AS node").distinct()
+    labels = every_repo.join(_connected_pieces(placed), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    return name_groups(labels).toDF("repo", "community", "community_size")
 
 
-def _edges(links: DataFrame, tile_size: int) -> DataFrame:
-    """``node, target, weight`` in both directions, with a loop at every node.
+def _edges(node_links: DataFrame, tile_size: int) -> DataFrame:
+    """The graph of one level, from how many ``repos`` each user has in each ``node``.
 
     A user who spans more than ``tile_size`` nodes is split by hash into tiles, and the edges within each tile
     carry the weight of those between tiles. All links keep their weight on average, at a cost linear in their
     number, and the weights become exact as nodes merge on later levels.
     """
-    wide = links.where(f"user_repos > {tile_size}").groupBy("user_id").agg(F.expr(f"ceil(count(*) / {tile_size}) AS tiles"))
-    tiled = lookup(links, wide, "user_id", "left").fillna({"tiles": 1}).selectExpr("*", "pmod(xxhash64(node, user_id), tiles) AS tile")
+    tile_counts = (
+        node_links.where(f"user_repos > {tile_size}")
+        .groupBy("user_id")
+        .agg(F.expr(f"ceil(count(*) / {tile_size}) AS tiles"))
+    )
+    tiled = (
+        lookup(node_links, tile_counts, "user_id", "left")
+        .fillna({"tiles": 1})
+        .withColumn("tile", F.expr("pmod(xxhash64(node, user_id), tiles)"))
+    )
+    repo_pairs = "IF(a.node = b.node, a.repos * (a.repos - 1), a.repos * b.repos * tiles)"
     return (
         spread(tiled, "user_id", "tile")
         .groupBy("user_id", "tile", "user_repos", "tiles")
@@ -71,61 +64,15 @@ def _edges(links: DataFrame, tile_size: int) -> DataFrame:
         .selectExpr("*", "explode(members) AS a")
         .selectExpr("*", "explode(members) AS b")
         .groupBy(F.expr("a.node AS node"), F.expr("b.node AS target"))
-        .agg(F.expr("round(sum(a.repos * IF(a.node = b.node, a.repos - 1, b.repos * tiles) / (user_repos - 1)), 9) AS weight"))
+        .agg(F.expr(f"sum({repo_pairs} / (user_repos - 1)) AS weight"))
     )
 
 
-def _move_nodes(edges: DataFrame, total_weight: int, tolerance: float) -> tuple[DataFrame, float, float]:
-    """The best ``node, label`` found on one level, and the modularity before and after."""
-    labels = materialize(edges.groupBy("node").agg(F.expr("round(sum(weight), 6) AS degree")).selectExpr("*", "node AS label"))
-    best_labels, scores, move_share = labels, [], _FIRST_MOVE_SHARE
-    for sweep in count():
-        wishes, measured = materialize_measured(
-            _best_moves(edges, labels, total_weight), modularity=F.sum("modularity"), possible=F.sum("gain")
-        )
-        modularity, best = measured["modularity"], max(scores, default=-math.inf)
-        scores.append(modularity)
-        if modularity > best:
-            best_labels = wishes
-        if modularity <= best + tolerance * abs(modularity):
-            move_share /= 2
-        if 2 * measured["possible"] / total_weight <= tolerance * max(modularity, 0) or move_share < _LEAST_MOVE_SHARE:
-            return best_labels.select("node", "label"), scores[0], max(scores)
-        labels = _admit(wishes, total_weight, move_share, sweep)
-
+def _connected_pieces(placed: DataFrame) -> DataFrame:
+    """Label the connected parts of each community. Separating them can only raise modularity.
 
-def _best_moves(edges: DataFrame, labels: DataFrame, total_weight: int) -> DataFrame:
-    """Each node's current label and part in the modularity, its best ``wish`` and the ``gain`` of moving there."""
-    communities = labels.groupBy("label").agg(F.expr("round(sum(degree), 6) AS volume"), F.expr("count(*) AS size"))
-    ties = (
-        lookup(edges, labels.selectExpr("node AS target", "label"), "target")
-        .groupBy("node", "label")
-        .agg(F.expr("sum(weight) AS inside"), F.expr("sum(IF(node = target, 0, weight)) AS tie"))
-    )
-    # Of two lone nodes only the lighter may go to the other, or they would swap places.
-    options = (
-        lookup(lookup(ties, communities, "label"), labels.withColumnRenamed("label", "home"), "node")
-        .where("label = home OR size > 1 OR (volume, label) > (degree, home)")
-        .selectExpr("*", f"round(tie - degree * (volume - IF(label = home, degree, 0)) / {total_weight}, 9) AS appeal")
-    )
-    at_home = "FILTER (WHERE label = home)"
-    return options.groupBy("node", "degree", "home").agg(
-        F.expr("max_by(label, struct(appeal, label = home, xxhash64(label))) AS wish"),
-        F.expr(f"max(appeal) - max(appeal) {at_home} AS gain"),
-        F.expr(f"max(size) {at_home} = 1 AS alone"),
-        F.expr(f"max((inside - degree * volume / {total_weight}) / {total_weight}) {at_home} AS modularity"),
-    ).withColumnRenamed("home", "label")
-
-
-def _admit(wishes: DataFrame, total_weight: int, move_share: float, sweep: int) -> DataFrame:
-    """The next ``node, degree, label``. Lone nodes and a random share of the others try to move.
-
-    Nodes that all rush to one community would spoil it for each other. So besides the keenest, it admits only
-    those that would still gain if all the others came too.
+    Joining each user's repos in a community to the smallest of them connects what all their edges would.
     """
-    movers = wishes.selectExpr("*", f"gain > 0 AND (alone OR pmod(xxhash64(node, {sweep}), 1000) < {1000 * move_share}) AS moves")
-    rush = movers.where("moves").groupBy("wish").agg(
-        F.expr("sum(degree) AS arriving"), F.expr("max(struct(gain, node)).node AS keenest")
-    )
-    admitted = f"moves AND (node = keenest OR gain > degree * (arriving - degree) / {total_weight})"
-    return lookup(movers, rush, "wish", "left").selectExpr("node", "degree", f"IF({admitted}, wish, label) AS label")
+    hubs = placed.groupBy("user_id", "node").agg(F.min("repo").alias("target"))
+    spokes = lookup(placed, hubs, ["user_id", "node"]).selectExpr("repo AS node", "target")
+    return connected_components(spokes.where("node <> target").distinct())

@@ -13,6 +13,7 @@ from starloom.models.calendar import CALENDAR_START
 from starloom.models.stars import daily_counts
 from starloom.operators.joins import lookup, spread
 from starloom.operators.ordering import top_per_group, with_running_total
+from starloom.sources.scratch import materialize
 
 _POWERS_OF_TEN = f"array({', '.join(f'{10**exponent}L' for exponent in range(19))})"
 
@@ -38,21 +39,17 @@ def period_totals(stars: DataFrame) -> DataFrame:
         F.struct(F.lit(grain).alias("grain"), F.lit(months).alias("months"), start.alias("period_start"))
         for grain, (months, start) in grains.items()
     ]
-    previous = "OVER (PARTITION BY repo, grain ORDER BY period_start)"
+    by_period = Window.partitionBy("repo", "grain").orderBy("period_start")
+    follows_directly = F.add_months(F.lag("period_start").over(by_period), "months") == F.col("period_start")
     return (
         monthly_counts(stars)
         .repartition("repo")
         .select("repo", "stars", F.inline(F.array(*periods)))
         .groupBy("repo", "grain", "months", "period_start")
         .agg(F.sum("stars").alias("stars"))
-        .selectExpr(
-            "repo",
-            "grain",
-            "period_start",
-            "stars",
-            f"IF(lag(period_start) {previous} = add_months(period_start, -months), lag(stars) {previous}, 0) AS previous_stars",
-        )
-        .selectExpr("*", "try_divide(stars, previous_stars) - 1 AS growth")
+        .withColumn("previous_stars", F.when(follows_directly, F.lag("stars").over(by_period)).otherwise(0))
+        .withColumn("growth", F.try_divide("stars", "previous_stars") - 1)
+        .drop("months")
     )
 
 
@@ -94,7 +91,10 @@ def weekly_leaders(stars: DataFrame, through: date, size: int = 10, start: date
         .selectExpr("*", f"IF(contends, least({quiet_days}, 6), 0) AS quiet_days")
         .selectExpr("*", "explode(sequence(0, quiet_days)) AS later")
         .selectExpr(
-            "repo", "contends", "date_add(starred_date, later) AS starred_date", "IF(later = 0, stars_on_day, 0) AS stars_on_day"
+            "repo",
+            "contends",
+            "date_add(starred_date, later) AS starred_date",
+            "IF(later = 0, stars_on_day, 0) AS stars_on_day",
         )
         .withColumns({"week_stars": _stars_in_days(-6, 0), "previous_week_stars": _stars_in_days(-13, -7)})
         .where(F.col("contends") & F.col("starred_date").between(start, through))
@@ -117,7 +117,7 @@ def spikes(stars: DataFrame, baseline_days: int = 28, factor: int = 5, min_stars
 
 def milestones(stars: DataFrame) -> DataFrame:
     """Each repo's 1st, 10th, 100th and further such stars. Only the days that hold one have their stars sorted."""
-    milestone_days = (
+    milestone_days = materialize(
         daily_counts(stars)
         .selectExpr("*", "sum(stars_on_day) OVER (PARTITION BY repo ORDER BY starred_date) - stars_on_day AS before")
         .where(f"exists({_POWERS_OF_TEN}, m -> m > before AND m <= before + stars_on_day)")
@@ -201,7 +201,9 @@ def launch_quartiles(stars: DataFrame, through: date, weeks: int = 52) -> DataFr
     )
     by_week = "OVER (PARTITION BY repo ORDER BY week)"
     tallies = (
-        weekly.selectExpr("*", f"sum(stars) {by_week} AS total", f"coalesce(lead(week) {by_week} - 1, last_week) AS until")
+        weekly.selectExpr(
+            "*", f"sum(stars) {by_week} AS total", f"coalesce(lead(week) {by_week} - 1, last_week) AS until"
+        )
         .selectExpr("year(launch_day) AS launch_year", "explode(sequence(week, until)) AS age_weeks", "total")
         .groupBy("launch_year", "age_weeks", "total")
         .count()

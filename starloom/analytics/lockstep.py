@@ -7,12 +7,10 @@ from starloom.functions.dates import MICROS_PER_SECOND, elapsed_micros, time_slo
 from starloom.models.stars import distinct_stars
 from starloom.operators.cooccurrence import TILE_SIZE
 from starloom.operators.graphs import connected_components, name_groups
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, tiled_join
 from starloom.operators.ordering import top_per_group
 from starloom.sources.scratch import materialize
 
-_NEARBY_SLOTS = "explode(array(slot - 1, slot, slot + 1)) AS centre"
-
 
 def lockstep_pairs(
     stars: DataFrame, within_seconds: int = 300, min_repos: int = 3, tile_size: int = TILE_SIZE
@@ -26,25 +24,14 @@ def lockstep_pairs(
     if min_repos < 2:
         raise ValueError("Lockstep takes at least two repos")
     nearby = materialize(_stars_in_company(stars, within_seconds, min_repos))
-    own = nearby.where("slot = centre")
+    own = nearby.where("slot = centre").drop("slot")
+    as_partner = ["user_id AS user_b", "repo", "starred_at AS partner_at"]
     coincide = F.abs(elapsed_micros("starred_at", "partner_at")) <= within_seconds * MICROS_PER_SECOND
 
-    held_back = (
-        top_per_group(own, ["user_id"], [F.desc("crowd"), "repo"], min_repos - 1)
-        .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(repo, starred_at))) AS held_back"))
-    )
-    # A crowd that has to be searched all the same is split into tiles, one join key each.
-    tiles = f"ceil(crowd / {tile_size})"
-    searching = (
-        lookup(own, held_back, "user_id")
-        .where("NOT array_contains(held_back.repo, repo)")
-        .selectExpr("user_id AS user_a", "repo", "centre", "starred_at", "held_back", f"explode(sequence(0, {tiles} - 1)) AS tile")
-    )
-    partner = ["user_id AS user_b", "repo", "starred_at AS partner_at"]
-    searched = nearby.selectExpr(*partner, "centre", f"pmod(xxhash64(user_id), {tiles}) AS tile")
+    searching = _holding_back(own, min_repos - 1).withColumnRenamed("user_id", "user_a")
+    searched = nearby.selectExpr(*as_partner, "centre", "crowd")
     candidates = (
-        lookup(searching, searched, ["repo", "centre", "tile"])
+        tiled_join(searching, searched, ["repo", "centre"], "crowd", tile_size)
         .where(coincide & F.expr("user_a < user_b"))
         .groupBy("user_a", "user_b", "held_back")
         .agg(
@@ -54,7 +41,8 @@ def lockstep_pairs(
         )
     )
     return (
-        lookup(candidates.selectExpr("*", "inline(held_back)"), own.selectExpr(*partner), ["user_b", "repo"], "left")
+        candidates.selectExpr("*", "inline(held_back)")
+        .transform(lookup, own.selectExpr(*as_partner), ["user_b", "repo"], "left")
         .withColumn("hit", coincide)
         .groupBy("user_a", "user_b")
         .agg(
@@ -96,8 +84,11 @@ def _stars_in_company(stars: DataFrame, within_seconds: int, min_repos: int) ->
     """
     starred = distinct_stars(stars)
     busy_users = starred.groupBy("user_id").agg(F.count("starred_at").alias("repos")).where(f"repos >= {min_repos}")
-    slotted = lookup(starred, busy_users, "user_id", "left_semi").withColumn("slot", time_slot("starred_at", within_seconds))
-    around = slotted.selectExpr("*", _NEARBY_SLOTS)
+    around = (
+        lookup(starred, busy_users, "user_id", "left_semi")
+        .withColumn("slot", time_slot("starred_at", within_seconds))
+        .withColumn("centre", F.expr("explode(array(slot - 1, slot, slot + 1))"))
+    )
     crowds = (
         around.groupBy("repo", "centre")
         .agg(F.expr("count(*) AS crowd"), F.expr("bool_or(slot = centre) AS occupied"))
@@ -105,3 +96,13 @@ def _stars_in_company(stars: DataFrame, within_seconds: int, min_repos: int) ->
         .drop("occupied")
     )
     return lookup(around, crowds, ["repo", "centre"])
+
+
+def _holding_back(stars: DataFrame, count: int) -> DataFrame:
+    """Each user's stars without the ``count`` most crowded, which every remaining row lists in ``held_back``."""
+    held_back = (
+        top_per_group(stars, ["user_id"], [F.desc("crowd"), "repo"], count)
+        .groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(struct(repo, starred_at))) AS held_back"))
+    )
+    return lookup(stars, held_back, "user_id").where("NOT array_contains(held_back.repo, repo)")

@@ -1,60 +1,40 @@
-"""Users who starred nearly the same repos, found by a set-similarity join with prefix filtering."""
+"""Users who starred nearly the same repos, found by a set-similarity join with prefix filtering.
+
+With each user's repos ordered from rare to popular, two similar users must share one of their first few
+(Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection"). So users meet only in
+their rarest repos, and never just for being in a popular repo's audience.
+"""
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.models.baskets import links_of_users_with, user_baskets
 from starloom.operators.cooccurrence import TILE_SIZE
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, tiled_join
 from starloom.operators.ordering import with_position
 from starloom.sources.scratch import materialize
 
+_PAIR = ("user_id", "other_user_id", "size", "other_size")
+
 
 def lookalike_users(
     stars: DataFrame, min_jaccard: float = 0.6, min_repos: int = 5, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """All pairs of users with ``min_repos`` or more whose repos have at least that Jaccard similarity.
 
-    With each user's repos ordered from rare to popular, two such users must share one of their first few
-    (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection"). So users meet only
-    in their rarest repos, never in the audience of a popular one just for being in it. No pair is missed,
-    and every candidate is then counted exactly.
+    No pair is missed, and every candidate's shared repos are counted exactly.
     """
-    above, below = Fraction(str(min_jaccard)).as_integer_ratio()
-    eligible = materialize(links_of_users_with(user_baskets(stars), min_repos).withColumnRenamed("user_repos", "size"))
-    # A bit that only one of two users has set proves a repo that only one of them has.
-    bitmaps = eligible.groupBy("user_id").agg(F.expr("bit_or(shiftleft(1L, int(pmod(xxhash64(repo), 64)))) AS bits"))
-    popularity = eligible.groupBy("repo").agg(F.count("*").alias("audience"))
-    described = lookup(lookup(eligible, bitmaps, "user_id"), popularity, "repo")
-    ranked = with_position(described, ["user_id"], ["audience", "repo"]).selectExpr(
-        "repo", "user_id", "size", "bits", "size - position + 1 AS remaining", f"ceil(audience / {tile_size}) AS tiles"
-    )
-
-    def similar_enough(shared: str, size: str, other_size: str) -> str:
-        return f"({shared}) * {above + below} >= {above} * ({size} + {other_size})"
-
-    larger = ranked.where(f"remaining * {below} >= {above} * size").selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile")
-    smaller = ranked.where(similar_enough("remaining", "size", "size")).selectExpr(
-        "repo", "pmod(xxhash64(user_id), tiles) AS tile", *(f"{n} AS other_{n}" for n in ("user_id", "size", "bits", "remaining"))
-    )
-    most_shared = "least(remaining, other_remaining, (size + other_size - bit_count(bits ^ other_bits)) DIV 2)"
-    pair = ["user_id", "other_user_id", "size", "other_size"]
-    candidates = (
-        lookup(larger, smaller, ["repo", "tile"])
-        .where("size > other_size OR (size = other_size AND user_id > other_user_id)")
-        .where(similar_enough(most_shared, "size", "other_size"))
-        .select(*pair)
-        .distinct()
-    )
-
-    repos_of_smaller = lookup(candidates, eligible.selectExpr("user_id AS other_user_id", "repo"), "other_user_id")
+    threshold = Fraction(min_jaccard).limit_denominator(10_000)
+    links = materialize(links_of_users_with(user_baskets(stars), min_repos).withColumnRenamed("user_repos", "size"))
     return (
-        lookup(repos_of_smaller, eligible.select("user_id", "repo"), ["user_id", "repo"], "left_semi")
-        .groupBy(*pair)
+        _candidates(_rarest_first(links), threshold, tile_size)
+        .transform(lookup, links.selectExpr("user_id AS other_user_id", "repo"), "other_user_id")
+        .transform(lookup, links.select("user_id", "repo"), ["user_id", "repo"], "left_semi")
+        .groupBy(*_PAIR)
         .count()
-        .where(similar_enough("count", "size", "other_size"))
+        .where(_reaches(threshold, "count", "size", "other_size"))
         .selectExpr(
             "least(user_id, other_user_id) AS user_a",
             "greatest(user_id, other_user_id) AS user_b",
@@ -62,3 +42,34 @@ def lookalike_users(
             "count / (size + other_size - count) AS jaccard",
         )
     )
+
+
+def _rarest_first(links: DataFrame) -> DataFrame:
+    """Add each repo's ``audience``, a bitmap of the user's repos, and how many of them remain from this one on."""
+    audiences = links.groupBy("repo").agg(F.count("*").alias("audience"))
+    bitmaps = links.groupBy("user_id").agg(F.expr("bit_or(shiftleft(1L, int(pmod(xxhash64(repo), 64)))) AS bits"))
+    described = lookup(links, bitmaps, "user_id").transform(lookup, audiences, "repo")
+    ranked = with_position(described, ["user_id"], ["audience", "repo"])
+    return ranked.selectExpr(*described.columns, "size - position + 1 AS remaining")
+
+
+def _candidates(ranked: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
+    """Pairs of a user and a no larger other user who could reach the threshold from their rarest shared repo on."""
+    larger = ranked.where(_reaches(threshold, "remaining", "size", "remaining"))
+    smaller = ranked.where(_reaches(threshold, "remaining", "size", "size")).withColumnsRenamed(
+        {name: f"other_{name}" for name in ("user_id", "size", "bits", "remaining")}
+    )
+    # A bit that only one of the two has set proves a repo that only one of them has.
+    most_shared = "least(remaining, other_remaining, (size + other_size - bit_count(bits ^ other_bits)) DIV 2)"
+    return (
+        tiled_join(larger, smaller, ["repo"], "audience", tile_size)
+        .where("size > other_size OR (size = other_size AND user_id > other_user_id)")
+        .where(_reaches(threshold, most_shared, "size", "other_size"))
+        .select(*_PAIR)
+        .distinct()
+    )
+
+
+def _reaches(threshold: Fraction, shared: str, size: str, other_size: str) -> Column:
+    """Whether sets of these sizes with so much in common are similar enough, in exact whole numbers."""
+    return F.expr(f"{shared} * {threshold.denominator} >= {threshold.numerator} * ({size} + {other_size} - {shared})")

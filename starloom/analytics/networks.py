@@ -7,41 +7,40 @@ from starloom.models.baskets import audience_sizes, links_of_users_with, user_ba
 from starloom.models.stars import star_steps
 from starloom.operators.graphs import Flow, iterate
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize, materialize_counted, materialize_measured
+from starloom.session import small_frame
+from starloom.sources.scratch import materialize, materialize_counted, release
 
-# Repos are numbered from 0 for the iterations, so this number is free.
+# The node that holds the scores of all dead ends. Repos are numbered from 0, so this number is free.
 _DEAD_ENDS = -1
 
 
 def attention_rank(stars: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of repos, with an edge from each star of a user to that user's next star.
 
-    Dead ends pass their score to all repos evenly. Their sum is kept in one extra node, which
-    gets a copy of whatever reaches a dead end. So an iteration is one join and one sum, with no second pass
-    to total the dead ends.
+    Dead ends pass their score to all repos evenly. Their sum is kept in one extra node, which gets a copy of
+    whatever reaches a dead end. So an iteration is one join and one sum, with no second pass for that total.
     """
     moves = materialize(star_steps(stars).groupBy("previous_repo", "repo").count())
-    repos, repo_count = materialize_counted(
-        moves.selectExpr("stack(2, previous_repo, count, repo, 0L) AS (repo, count)")
+    repos, repo_count = _numbered(
+        moves.selectExpr("stack(2, previous_repo, count, repo, 0L) AS (repo, departures)")
         .where("repo IS NOT NULL")
         .groupBy("repo")
-        .agg(F.sum("count").alias("departures"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .agg(F.sum("departures").alias("departures"))
     )
     even_share = 1 / max(repo_count, 1)
 
-    credited = repos.selectExpr("repo", f"explode(IF(departures = 0, array(node, {_DEAD_ENDS}), array(node))) AS target")
-    shares = (
-        lookup(moves, repos.withColumnRenamed("repo", "previous_repo"), "previous_repo")
-        .selectExpr("node", "repo", "count / departures AS share")
-        .union(repos.select(F.lit(_DEAD_ENDS), "repo", F.lit(even_share)))
-    )
-    edges, edge_count = materialize_counted(lookup(shares, credited, "repo").selectExpr("node", "target", f"share * {damping}D AS share"))
-    flow = Flow(edges, edge_count, repo_count + 1)
-    uniform = credited.select(F.col("target").alias("node"), F.lit(even_share).alias("score"))
-    restart = uniform.withColumn("score", F.lit(even_share * (1 - damping)))
+    followed = lookup(moves, repos.withColumnRenamed("repo", "previous_repo"), "previous_repo")
+    scattered = repos.select(F.lit(_DEAD_ENDS), "repo", F.lit(damping * even_share))
+    shares = followed.selectExpr("node", "repo", f"{damping}D * count / departures AS share").union(scattered)
+
+    receivers = f"IF(departures = 0, array(node, {_DEAD_ENDS}), array(node))"
+    targets = repos.selectExpr("repo", f"explode({receivers}) AS target")
+    edges, edge_count = materialize_counted(lookup(shares, targets, "repo").drop("repo"))
+    flow = Flow(edges, edge_count, max_sources=repo_count + 1)
 
+    uniform = targets.select(F.col("target").alias("node"), F.lit(even_share).alias("score"))
     start = uniform.groupBy("node").agg(F.sum("score").alias("score"))
+    restart = uniform.withColumn("score", F.lit(even_share * (1 - damping)))
     scores = iterate(start, lambda scores: flow.pass_on(scores, restart), iterations, cut_every=5)
     return repos.join(scores, "node").select("repo", "score")
 
@@ -49,31 +48,22 @@ def attention_rank(stars: DataFrame, iterations: int = 20, damping: float = 0.85
 def walk_scores(stars: DataFrame, origin: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """How close each repo is to ``origin``: a walk from repo to user to repo that keeps restarting there.
 
-    Scores move along the links, so repos are never paired. Most users have a single repo and hand everything
-    straight back; one of them stands for all such users of the repo. No rows if the origin has no users.
+    Scores move along the links, so repos are never paired. No rows if the origin has no users.
     """
     baskets = user_baskets(stars)
-    repos, counted = materialize_measured(
-        audience_sizes(baskets).withColumn("node", F.monotonically_increasing_id()),
-        repos=F.count("*"),
-        origin=F.max(F.when(F.col("repo") == origin, F.col("node"))),
-    )
-    if counted["origin"] is None:
+    repos, repo_count = _numbered(audience_sizes(baskets))
+    origin_row = repos.where(F.col("repo") == origin).first()
+    if origin_row is None:
         return repos.limit(0).selectExpr("repo", "0D AS score")
 
-    stand_ins = (
-        links_of_users_with(baskets, 1)
-        .where("user_repos = 1")
-        .groupBy("repo", "user_repos")
-        .agg(F.expr("min(user_id) AS user_id"), F.expr("count(*) AS stands_for"))
-    )
-    links = links_of_users_with(baskets, 2).selectExpr("*", "1L AS stands_for").unionByName(stand_ins)
-    edges, edge_count = materialize_counted(lookup(links, repos, "repo").drop("repo"))
-    to_users = Flow(edges.selectExpr("node", "user_id AS target", "stands_for / users AS share"), edge_count, counted["repos"])
-    to_repos = Flow(edges.selectExpr("user_id AS node", "node AS target", f"{damping}D / user_repos AS share"), edge_count, edge_count)
-    start = stars.sparkSession.sql(f"VALUES ({counted['origin']}L, 1D) AS start (node, score)")
-    restart = start.withColumn("score", F.lit(1 - damping))
+    links, link_count = materialize_counted(lookup(_walkable_links(baskets), repos, "repo").drop("repo"))
+    outward = links.selectExpr("node", "user_id AS target", "stands_for / users AS share")
+    inward = links.selectExpr("user_id AS node", "node AS target", f"{damping}D / user_repos AS share")
+    to_users = Flow(outward, link_count, max_sources=repo_count)
+    to_repos = Flow(inward, link_count, max_sources=link_count)
 
+    start = small_frame(stars.sparkSession, [(origin_row.node, 1.0)], "node bigint, score double")
+    restart = start.withColumn("score", F.lit(1 - damping))
     scores = iterate(start, lambda scores: to_repos.pass_on(to_users.pass_on(scores), restart), iterations, cut_every=3)
     return repos.join(scores, "node", "left").selectExpr("repo", "coalesce(score, 0) AS score")
 
@@ -85,13 +75,32 @@ def engaged_core(stars: DataFrame, min_repos: int = 3, min_users: int = 10) -> D
     """
     links, size = links_of_users_with(user_baskets(stars), min_repos), None
     while True:
-        kept = _with_enough_links(links.select("user_id", "repo"), "repo", "repo_core_users", min_users)
-        kept = _with_enough_links(kept, "user_id", "user_core_repos", min_repos)
-        size_before = size
-        links, size = materialize_counted(kept)
-        if size in (size_before, 0):
-            return links.select("user_id", "repo", "user_core_repos", "repo_core_users")
+        of_kept_repos = _with_enough_links(links.select("user_id", "repo"), "repo", "repo_core_users", min_users)
+        kept, kept_size = materialize_counted(
+            _with_enough_links(of_kept_repos, "user_id", "user_core_repos", min_repos)
+        )
+        release(links)
+        if kept_size in (size, 0):
+            return kept.select("user_id", "repo", "user_core_repos", "repo_core_users")
+        links, size = kept, kept_size
+
+
+def _numbered(repos: DataFrame) -> tuple[DataFrame, int]:
+    """The repos with a ``node`` number each, which is cheaper to join on than a name, and their count."""
+    return materialize_counted(repos.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _walkable_links(baskets: DataFrame) -> DataFrame:
+    """All links, except that one of a repo's single-repo users ``stands_for`` them all: they behave alike."""
+    stand_ins = (
+        links_of_users_with(baskets, 1)
+        .where("user_repos = 1")
+        .groupBy("repo", "user_repos")
+        .agg(F.expr("min(user_id) AS user_id"), F.expr("count(*) AS stands_for"))
+    )
+    return links_of_users_with(baskets, 2).withColumn("stands_for", F.lit(1)).unionByName(stand_ins)
 
 
 def _with_enough_links(links: DataFrame, key: str, degree: str, minimum: int) -> DataFrame:
-    return lookup(links, links.groupBy(key).agg(F.count("*").alias(degree)).where(f"{degree} >= {minimum}"), key)
+    degrees = links.groupBy(key).agg(F.count("*").alias(degree))
+    return lookup(links, degrees.where(f"{degree} >= {minimum}"), key)

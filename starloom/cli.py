@@ -66,7 +66,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it"
+        )
     return parser
 
 

@@ -22,7 +22,9 @@ SELECT CASE grouping(owner, repo) WHEN 0 THEN 'repo' WHEN 1 THEN 'owner' ELSE 'a
 FROM (SELECT *, split_part(repo, '/', 1) AS owner FROM raw_stars) GROUP BY ROLLUP (owner, repo)
 """
 
-PAIR_OVERLAP = f"SELECT *, shared_users * {_ALL_USERS} / (users_a * users_b) AS lift FROM {_SHARED} WHERE repo_a < repo_b"
+PAIR_OVERLAP = f"""
+SELECT *, shared_users * {_ALL_USERS} / (users_a * users_b) AS lift FROM {_SHARED} WHERE repo_a < repo_b
+"""
 
 MOST_SIMILAR = f"""
 SELECT repo_a AS repo,

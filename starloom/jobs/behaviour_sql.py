@@ -26,7 +26,9 @@ GROUP BY repo
 """
 
 MONTHLY_RETENTION = f"""
-WITH months AS (SELECT user_id, date_trunc('month', starred_at AT TIME ZONE 'UTC')::DATE AS month FROM {DISTINCT_STARS}),
+WITH months AS (
+    SELECT user_id, date_trunc('month', starred_at AT TIME ZONE 'UTC')::DATE AS month FROM {DISTINCT_STARS}
+),
 cohorts AS (
     SELECT user_id, min(month) AS cohort_month, count(*) OVER (PARTITION BY min(month)) AS cohort_users
     FROM months GROUP BY user_id

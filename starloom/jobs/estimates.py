@@ -28,7 +28,9 @@ def approx_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.gap_percentiles(activity_per_user(read_input(spark, data_dir, "raw_stars"), list_repos=False))
 
 
-def approx_shared_audience(spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 50) -> DataFrame:
+def approx_shared_audience(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 50
+) -> DataFrame:
     """Store an audience sketch per repo, and estimate combined and shared audiences among the largest repos."""
     per_repo = sketches.audience_sketches(read_input(spark, data_dir, "raw_stars"))
     return sketches.shared_audience_estimates(Warehouse(spark, output_dir).publish("audience_sketches", per_repo), size)

@@ -2,10 +2,14 @@
 
 from starloom.jobs.shared_sql import REFRESHED_STARS, STAR_COLUMNS
 
-ANNOUNCED_PAGES = """coalesce(try_cast(regexp_extract(link, '[?&]page=([0-9]+)(&[^>]*)?>; *rel="last"', 1) AS INT), 1)"""
+ANNOUNCED_PAGES = """coalesce(
+    try_cast(regexp_extract(link, '[?&]page=([0-9]+)(&[^>]*)?>; *rel="last"', 1) AS INT), 1
+)"""
 
 # The number of items in a body; null unless it is a JSON array.
-ITEM_COUNT = """CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) END END"""
+ITEM_COUNT = """CASE WHEN json_valid(body) THEN
+    CASE WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) END
+END"""
 
 LANDED_ITEMS = f"""(
     SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS item_position
@@ -18,7 +22,8 @@ LANDED_ITEMS = f"""(
 DECODED_ITEMS = rf"""(
     SELECT response_id, item_position::INT AS item_position, repo, page, fetched_at AS extracted_at,
         CASE WHEN json_type(item, '$.user.login') = 'VARCHAR' THEN item ->> '$.user.login' END AS user_login,
-        CASE WHEN json_type(item, '$.user.id') LIKE '%BIGINT' THEN try_cast(item ->> '$.user.id' AS BIGINT) END AS user_id,
+        CASE WHEN json_type(item, '$.user.id') LIKE '%BIGINT'
+            THEN try_cast(item ->> '$.user.id' AS BIGINT) END AS user_id,
         CASE WHEN json_type(item, '$.user.avatar_url') = 'VARCHAR' THEN item ->> '$.user.avatar_url' END AS avatar_url,
         CASE WHEN json_type(item, '$.user.html_url') = 'VARCHAR' THEN item ->> '$.user.html_url' END AS html_url,
         item ->> '$.starred_at' AS time_text,

@@ -21,14 +21,20 @@ AUTOMATION_MODEL = "automation_model"
 
 
 def recommend_repos(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = RECOMMENDATION_CUTOFF, size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = RECOMMENDATION_CUTOFF,
+    size: int = 10,
 ) -> DataFrame:
     """Learn from the stars before the cutoff which repos each user is likely to star next, and publish them."""
     recommended = recommendations(read_input(spark, data_dir, "raw_stars"), cutoff, size)
     return Warehouse(spark, output_dir).publish("recommendations", recommended)
 
 
-def forecast_repo_stars(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF, months: int = 3) -> DataFrame:
+def forecast_repo_stars(
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF, months: int = 3
+) -> DataFrame:
     """Forecast each repo's new stars for the months from the cutoff, and show them beside what happened."""
     return monthly_forecasts(read_input(spark, data_dir, "raw_stars"), cutoff, months)
 
@@ -67,7 +73,9 @@ def organic_repo_audience(spark: SparkSession, data_dir: str, output_dir: str |
     return automation.discounted_totals(stars, scores)
 
 
-def repo_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None, dimensions: int = 32) -> DataFrame:
+def repo_embeddings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimensions: int = 32
+) -> DataFrame:
     """Publish a vector for each repo, learned from who stars it. The dot product of two is their similarity."""
     vectors = repo_vectors(read_input(spark, data_dir, "raw_stars"), dimensions)
     return Warehouse(spark, output_dir).publish("repo_embeddings", vectors)

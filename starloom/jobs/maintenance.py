@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import small_frame
+from starloom.sources.inputs import read_input
+from starloom.sources.raw_store import RawStore
 from starloom.sources.warehouse import Warehouse
 
 
@@ -14,6 +16,12 @@ def query_warehouse(spark: SparkSession, output_dir: str, sql: str) -> DataFrame
     return spark.sql(sql)
 
 
+def read_raw_table(spark: SparkSession, data_dir: str, output_dir: str, raw_table: str) -> DataFrame:
+    """Read one tracked repo's stored rows by the name of its raw table."""
+    store = RawStore(Warehouse(spark, output_dir))
+    return store.read_raw_table(read_input(spark, data_dir, "tracked_repos"), raw_table)
+
+
 def compact_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
     """Rewrite a table as one plain Parquet folder, and list the older folders that may then be removed."""
     stored = Warehouse(spark, output_dir).table(table)

@@ -56,7 +56,10 @@ FROM (SELECT *, (starred_at AT TIME ZONE 'UTC')::DATE AS day FROM raw_stars) GRO
 BUDGET_PLAN = """
 SELECT token_name, count(*) AS repos, count(*) FILTER (stars > 39900) AS repos_at_cap,
     sum(least(greatest((stars + 99) // 100, 1), 400))::BIGINT AS requests, requests / 5000 AS budget_hours
-FROM (SELECT repo, token_name, count(extracted_at) AS stars FROM tracked_repos LEFT JOIN raw_stars USING (repo) GROUP BY ALL)
+FROM (
+    SELECT repo, token_name, count(extracted_at) AS stars
+    FROM tracked_repos LEFT JOIN raw_stars USING (repo) GROUP BY ALL
+)
 GROUP BY token_name
 """
 

@@ -82,7 +82,9 @@ def build_models(
     """Rebuild the views and the six tables without checks. Returns each table's row count and control total."""
     tables = build_tables(Warehouse(spark, output_dir), publish_views(*_raw_and_sources(spark, data_dir)), run_date)
     figures = (
-        tables[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"coalesce({total}, 0) AS control_total")
+        tables[name].selectExpr(
+            f"'{name}' AS table_name", "count(*) AS row_count", f"coalesce({total}, 0) AS control_total"
+        )
         for name, total in CONTROL_TOTALS.items()
     )
     return reduce(DataFrame.unionByName, figures)
@@ -136,7 +138,9 @@ def daily_refresh(
     return _stack_runs(all=everything, healthy=healthy)
 
 
-def refresh_from_fetch_log(spark: SparkSession, data_dir: str, output_dir: str, run_date: date | None = None) -> DataFrame:
+def refresh_from_fetch_log(
+    spark: SparkSession, data_dir: str, output_dir: str, run_date: date | None = None
+) -> DataFrame:
     """Load, build and check from the replies that the last fetch landed: the second step of a scheduled night.
 
     The calendar ends today unless a run date is given. Writes each task's status to ``refresh_report`` and
@@ -160,7 +164,10 @@ def deduplicate_stars(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish one row per user and repo, the newest extraction. Rows without a user id are quarantined."""
     warehouse = Warehouse(spark, output_dir)
     stars = read_input(spark, data_dir, "raw_stars")
-    outputs = {"deduplicated_stars": newest_star_rows(stars), "quarantine_anonymous_stars": stars.where("user_id IS NULL")}
+    outputs = {
+        "deduplicated_stars": newest_star_rows(stars),
+        "quarantine_anonymous_stars": stars.where("user_id IS NULL"),
+    }
     return warehouse.publish_all(outputs)["deduplicated_stars"]
 
 

@@ -15,7 +15,9 @@ _CHECKS = {
     "stars_per_repo": ("repo total_stars", "repo"),
     "stars_over_time": ("repo starred_date stars_on_day cumulative_stars is_weekend is_weekday", None),
     "audience_overlap": ("repos_starred_count user_count", "repos_starred_count"),
-    "user_activity": ("user_login user_id repos_starred_count repos_starred first_starred_at last_starred_at", "user_id"),
+    "user_activity": (
+        "user_login user_id repos_starred_count repos_starred first_starred_at last_starred_at", "user_id"
+    ),
 }
 
 

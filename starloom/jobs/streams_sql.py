@@ -20,7 +20,8 @@ WITH latest AS (
     SELECT user_id, repo, change_type FROM {USABLE_CHANGES}
     QUALIFY row_number() OVER (PARTITION BY user_id, repo ORDER BY changed_at DESC, change_id DESC) = 1
 )
-SELECT repo, count(at_start) AS starting_users, count(*) FILTER (at_start IS NULL AND change_type = 'starred') AS gained,
+SELECT repo, count(at_start) AS starting_users,
+    count(*) FILTER (at_start IS NULL AND change_type = 'starred') AS gained,
     count(*) FILTER (at_start AND change_type = 'unstarred') AS lost, starting_users + gained - lost AS current_users
 FROM (SELECT *, true AS at_start FROM {LINKS}) FULL JOIN latest USING (user_id, repo) GROUP BY repo
 """
@@ -34,7 +35,8 @@ GROUP BY repo, quarter HAVING users >= 5
 
 LIVE_USER_ACTIVITY = """
 SELECT user_id, first(user_login ORDER BY extracted_at DESC, user_login) FILTER (user_login IS NOT NULL) AS user_login,
-    count(DISTINCT repo) AS repos_starred_count, min(starred_at) AS first_starred_at, max(starred_at) AS last_starred_at,
+    count(DISTINCT repo) AS repos_starred_count,
+    min(starred_at) AS first_starred_at, max(starred_at) AS last_starred_at,
     sum(gap)::DOUBLE / count(gap) / 86400e6 AS avg_days_between_stars
 FROM (
     SELECT *, epoch_us(starred_at) - lag(epoch_us(starred_at)) OVER (PARTITION BY user_id ORDER BY starred_at) AS gap

@@ -1,46 +1,61 @@
-"""A vector for each repo, close to the vectors of repos that the same kind of users star."""
+"""A vector for each repo, close to the vectors of repos that the same kind of users star.
+
+Repos start with random signs and repeatedly take the mean of what their users' other repos hold. That is a
+random projection of where walks from the repo end (Chen et al., "Fast and accurate network embeddings via
+very sparse random projection"), at a cost linear in the links. Each dimension is a column while it is summed.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.models.baskets import audience_sizes, links_of_users_with, user_baskets
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize, materialize_measured
+from starloom.sources.scratch import materialize
+
+_BITS_PER_HASH = 64
 
 
 def repo_vectors(stars: DataFrame, dimensions: int = 32, hops: int = 2) -> DataFrame:
     """Each repo with an audience, its number of ``users`` and a unit-length ``embedding``.
 
-    Repos start with random signs and repeatedly take the mean of what their users' other repos hold. That is
-    a random projection of where walks from the repo end (Chen et al., "Fast and accurate network embeddings
-    via very sparse random projection"), at a cost linear in the links. The part that all walks share is
-    subtracted. A repo that shares no user gets zeros: it is similar to nothing.
+    A repo that shares no user gets zeros: it is similar to nothing.
     """
     axes = [f"x{index}" for index in range(dimensions)]
     baskets = user_baskets(stars)
     links = materialize(links_of_users_with(baskets, 2))
 
-    hashes = (f"xxhash64(repo, {word}) AS hash{word}" for word in range(0, dimensions, 64))
-    signs = (f"2D * getbit(hash{index - index % 64}, {index % 64}) - 1 AS {axis}" for index, axis in enumerate(axes))
-    held = links.selectExpr("*", *hashes).selectExpr("*", *signs)
-    for _ in range(hops):
-        users = held.groupBy("user_id").agg(F.expr(f"array({', '.join(f'sum({axis})' for axis in axes)}) AS total"))
-        means = ", ".join(f"avg((total[{index}] - {axis}) / (user_repos - 1)) AS {axis}" for index, axis in enumerate(axes))
-        averaged = lookup(held, users, "user_id").groupBy("repo").agg(F.expr("count(*) AS weight"), F.expr(f"struct({means}) AS mean"))
-        vectors, centre = materialize_measured(
-            averaged.select("repo", "weight", "mean.*"),
-            **{axis: F.expr(f"coalesce(sum({axis} * weight) / sum(weight), 0)") for axis in axes},
-        )
-        held = lookup(links, vectors.drop("weight"), "repo")
-
-    centred = vectors.selectExpr("repo", f"array({', '.join(f'{axis} - {centre[axis]!r}D' for axis in axes)}) AS vector")
+    vectors = _hop(_with_random_signs(links, axes), axes)
+    for _ in range(hops - 1):
+        vectors = _hop(lookup(links, vectors, "repo"), axes)
+
+    unit_length = "transform(vector, x -> round(x / length, 6))"
     return (
         audience_sizes(baskets)
-        .join(centred, "repo", "left")
-        .selectExpr("*", "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)) AS length")
-        .selectExpr(
-            "repo",
-            "users",
-            f"IF(length > 1e-9, transform(vector, x -> round(x / length, 6)), array_repeat(0D, {dimensions})) AS embedding",
-        )
+        .join(_centred(vectors, axes), "repo", "left")
+        .withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"))
+        .selectExpr("repo", "users", f"IF(length > 1e-9, {unit_length}, array_repeat(0D, {dimensions})) AS embedding")
     )
+
+
+def _with_random_signs(links: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Add 1 or -1 on each axis, read from the bits of the repo's hashes."""
+    places = [divmod(index, _BITS_PER_HASH) for index in range(len(axes))]
+    hashes = (f"xxhash64(repo, {seed}) AS hash{seed}" for seed, bit in places if bit == 0)
+    signs = (f"2D * getbit(hash{seed}, {bit}) - 1 AS {axis}" for (seed, bit), axis in zip(places, axes))
+    return links.selectExpr("*", *hashes).selectExpr(*links.columns, *signs)
+
+
+def _hop(links: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """From links with their repo's vector, each repo's mean over its users of their other repos' mean vector."""
+    user_totals = links.groupBy("user_id").agg(*(F.expr(f"sum({axis}) AS total_{axis}") for axis in axes))
+    means = (F.expr(f"sum((total_{axis} - {axis}) / (user_repos - 1)) / count(*) AS {axis}") for axis in axes)
+    return materialize(lookup(links, user_totals, "user_id").groupBy("repo").agg(F.count("*").alias("weight"), *means))
+
+
+def _centred(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """``repo, vector`` without the part that all walks share, which would make every repo look like every other."""
+    centre = vectors.selectExpr(*(f"coalesce(sum({axis} * weight) / sum(weight), 0)" for axis in axes)).first()
+    offsets = ", ".join(f"{axis} - {mean!r}D" for axis, mean in zip(axes, centre))
+    return vectors.selectExpr("repo", f"array({offsets}) AS vector")

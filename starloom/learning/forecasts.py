@@ -1,5 +1,6 @@
 """Forecasts of each repo's monthly stars by exponential smoothing."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,13 +24,7 @@ def monthly_forecasts(stars: DataFrame, cutoff: date, months: int = 3) -> DataFr
     counts = materialize(
         monthly_counts(stars).withColumn("month", month_number("date_month") - month_number(F.lit(first_month)))
     )
-    past = counts.where("month < 0").withColumn("month", F.col("month") + months)
-    errors = (
-        _forecasts(past, DECAYS, months)
-        .selectExpr(*(f"round(coalesce(sum(abs(levels[{i}] - actual_stars)), 0), 3)" for i in range(len(DECAYS))))
-        .first()
-    )
-    return _forecasts(counts, [DECAYS[errors.index(min(errors))]], months).select(
+    return _forecasts(counts, [_best_decay(counts, months)], months).select(
         "repo",
         F.add_months(F.lit(first_month), "ahead").alias("date_month"),
         "actual_stars",
@@ -37,7 +32,15 @@ def monthly_forecasts(stars: DataFrame, cutoff: date, months: int = 3) -> DataFr
     )
 
 
-def _forecasts(counts: DataFrame, decays: list[float] | tuple[float, ...], months: int) -> DataFrame:
+def _best_decay(counts: DataFrame, months: int) -> float:
+    """The decay with the least absolute error when the cutoff is moved back by ``months``."""
+    past = counts.where("month < 0").withColumn("month", F.col("month") + months)
+    total_errors = (f"round(coalesce(sum(abs(levels[{index}] - actual_stars)), 0), 3)" for index in range(len(DECAYS)))
+    errors = _forecasts(past, DECAYS, months).selectExpr(*total_errors).first()
+    return DECAYS[errors.index(min(errors))]
+
+
+def _forecasts(counts: DataFrame, decays: Sequence[float], months: int) -> DataFrame:
     """Per repo and month ``ahead``: the actual stars, and for each decay the level learned before month 0."""
     # Months without stars have no row, but they count in the weights' total, a geometric series.
     levels = ", ".join(
@@ -48,7 +51,11 @@ def _forecasts(counts: DataFrame, decays: list[float] | tuple[float, ...], month
     actuals = ", ".join(f"sum(IF(month = {ahead}, stars, 0))" for ahead in range(months))
     return (
         counts.groupBy("repo")
-        .agg(F.expr("min(month) < 0 AS known"), F.expr(f"array({levels}) AS levels"), F.expr(f"array({actuals}) AS actuals"))
+        .agg(
+            F.expr("min(month) < 0 AS known"),
+            F.expr(f"array({levels}) AS levels"),
+            F.expr(f"array({actuals}) AS actuals"),
+        )
         .where("known")
         .selectExpr("repo", "levels", "posexplode(actuals) AS (ahead, actual_stars)")
     )

@@ -32,13 +32,16 @@ class LogisticModel:
         One neutral example of each class is added (Laplace's rule), so that the fit is finite even when the
         examples are all of one class or there are none.
         """
-        values = F.array(*(F.col(name).cast("double") for name in features))
-        prior = small_frame(examples.sparkSession, [([0.0] * len(features), y) for y in (0.0, 1.0)], "x array<double>, label double")
-        with materialized(examples.select(values.alias("x"), F.col(label).cast("double").alias("label"))) as rows:
-            training = rows.unionByName(prior).select(array_to_vector("x").alias("features"), "label")
+        point = F.array(*features).cast("array<double>").alias("point")
+        origin = [0.0] * len(features)
+        neutral = small_frame(
+            examples.sparkSession, [(origin, 0.0), (origin, 1.0)], "point array<double>, label double"
+        )
+        with materialized(examples.select(point, F.col(label).cast("double").alias("label"))) as rows:
+            training = rows.unionByName(neutral).select(array_to_vector("point").alias("features"), "label")
             fitted = LogisticRegression(regParam=shrinkage, tol=1e-4).fit(training)
-        weights = {name: round(float(weight), _WEIGHT_DECIMALS) for name, weight in zip(features, fitted.coefficients.toArray())}
-        return cls(weights, round(fitted.intercept, _WEIGHT_DECIMALS))
+        weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
+        return cls(dict(zip(features, weights)), round(fitted.intercept, _WEIGHT_DECIMALS))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LogisticModel":

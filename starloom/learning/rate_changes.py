@@ -34,7 +34,7 @@ def rate_changes(counts: np.ndarray, min_length: int, min_factor: float) -> list
 
     bounds = [0, *splits(0, len(calm)), len(calm)]
     changes = [(at, rate(start, at), rate(at, end)) for start, at, end in zip(bounds, bounds[1:], bounds[2:])]
-    return [(at, before, after) for at, before, after in changes if max(before, after) >= min_factor * min(before, after)]
+    return [(at, *rates) for at, *rates in changes if max(rates) >= min_factor * min(rates)]
 
 
 def _without_spikes(counts: np.ndarray, reach: int) -> np.ndarray:

@@ -9,11 +9,14 @@ from starloom.functions.dates import elapsed_days, utc_midnight
 from starloom.models.stars import star_steps
 from starloom.operators.joins import lookup, spread
 from starloom.operators.ordering import top_per_group, with_position
-from starloom.sources.scratch import materialize, materialize_measured
+from starloom.sources.scratch import materialize_counted, materialize_measured
 
-# A star's heat halves in this many days. It is kept as a whole number, so that sums don't depend on order.
+# A star's heat halves in this many days.
 _HALF_LIFE_DAYS = 180
+
+# Heat and votes are whole numbers in these units, so that their sums don't depend on the order of rows.
 _FRESH_HEAT = 10_000
+_WHOLE_VOTE = 1_000_000_000
 
 # A repo needs this many steps before its own neighbours get half their full weight.
 _SHRINKAGE = 20
@@ -28,45 +31,53 @@ def recommendations(stars: DataFrame, cutoff: date, size: int = 10) -> DataFrame
     that are gaining momentum. Recent popularity adds a little and fills short lists. Learning from
     consecutive stars keeps the work linear: no two users, and no user's repos, are ever paired up.
     """
-    age = elapsed_days("starred_at", utc_midnight(cutoff))
-    steps = star_steps(stars.where(F.col("starred_at") < utc_midnight(cutoff)))
+    heat = 1 + F.floor(_FRESH_HEAT * F.pow(0.5, elapsed_days("starred_at", utc_midnight(cutoff)) / _HALF_LIFE_DAYS))
     past, totals = materialize_measured(
-        steps.select("user_id", "repo", "previous_repo", F.ceil(_FRESH_HEAT * F.pow(0.5, age / _HALF_LIFE_DAYS)).alias("heat")),
+        star_steps(stars.where(F.col("starred_at") < utc_midnight(cutoff))).select(
+            "user_id", "repo", "previous_repo", heat.alias("heat")
+        ),
         stars=F.count("*"),
         heat=F.expr("coalesce(sum(heat), 1)"),
     )
-    # From here on a repo goes by its position in the order of heat, which is compact and breaks ties.
-    popularity = past.groupBy("repo").agg(F.count("*").alias("stars"), F.sum("heat").alias("heat"))
-    repos, measured = materialize_measured(
-        with_position(popularity, [], [F.desc("heat"), "repo"]).selectExpr(
-            "repo",
-            "position AS candidate",
-            f"heat / {totals['heat']} AS popularity",
-            f"heat / {totals['heat']} * {totals['stars']} / stars AS momentum",
-        ),
-        repos=F.count("*"),
+    repos, repo_count = materialize_counted(_ranked_repos(past, totals["stars"], totals["heat"]))
+    score = F.col("votes") / _WHOLE_VOTE + _POPULARITY_WEIGHT * F.col("popularity")
+    scored = lookup(_candidates(past, repos, repo_count, size), repos, "candidate").withColumn("score", score)
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "candidate"], size)
+    return best.select("user_id", "position", "repo", "score")
+
+
+def _ranked_repos(past: DataFrame, all_stars: int, all_heat: int) -> DataFrame:
+    """Each repo's ``popularity`` (its share of heat) and ``momentum`` (that over its share of stars).
+
+    As a ``candidate`` a repo goes by its position in the order of heat, which is compact and breaks ties.
+    """
+    totals = past.groupBy("repo").agg(F.count("*").alias("stars"), F.sum("heat").alias("heat"))
+    return (
+        with_position(totals, [], [F.desc("heat"), "repo"])
+        .withColumn("popularity", F.col("heat") / all_heat)
+        .selectExpr("repo", "position AS candidate", "popularity", f"popularity * {all_stars} / stars AS momentum")
     )
 
+
+def _candidates(past: DataFrame, repos: DataFrame, repo_count: int, size: int) -> DataFrame:
+    """``user_id, candidate, votes`` for the neighbours of each user's repos and the most popular, if unstarred."""
     starred = spread(past.select("user_id", "repo"), "user_id", "repo")
-    votes = lookup(starred, _neighbours(past, repos, size), "repo").select("user_id", "candidate", "vote")
-    already_starred = lookup(starred, repos, "repo").selectExpr("user_id", "candidate", "true AS seen")
+    voted = lookup(starred, _neighbours(past, repos, size), "repo").select("user_id", "candidate", "vote")
+    already_starred = lookup(starred, repos, "repo").selectExpr("user_id", "candidate", "true AS starred")
     # The user's own repos can take up only so many of the first places, so these always leave enough.
-    popular = spread(past.groupBy("user_id").count(), "user_id").selectExpr(
-        "user_id", f"explode(sequence(1L, least(count + {size}, {measured['repos']}))) AS candidate"
-    )
-    candidates = (
-        votes.unionByName(popular, allowMissingColumns=True)
+    first_places = f"explode(sequence(1L, least(count + {size}, {repo_count}))) AS candidate"
+    popular = spread(past.groupBy("user_id").count(), "user_id").selectExpr("user_id", first_places)
+    return (
+        voted.unionByName(popular, allowMissingColumns=True)
         .unionByName(already_starred, allowMissingColumns=True)
         .groupBy("user_id", "candidate")
-        .agg(F.expr("coalesce(sum(vote), 0) AS votes"), F.expr("count(seen) AS times_seen"))
-        .where("times_seen = 0")
+        .agg(F.expr("coalesce(sum(vote), 0) AS votes"), F.expr("count(starred) = 0 AS is_new"))
+        .where("is_new")
     )
-    scored = lookup(candidates, repos, "candidate").withColumn("score", F.expr(f"votes / 1e9 + {_POPULARITY_WEIGHT}D * popularity"))
-    return top_per_group(scored, ["user_id"], [F.desc("score"), "candidate"], size).select("user_id", "position", "repo", "score")
 
 
 def _neighbours(past: DataFrame, repos: DataFrame, size: int) -> DataFrame:
-    """The model: each ``repo``'s strongest neighbours (``candidate``) and its ``vote`` for them, in billionths."""
+    """The model: each ``repo``'s strongest neighbours (``candidate``) and its ``vote`` for them, a whole number."""
     steps = (
         past.where("previous_repo IS NOT NULL")
         .selectExpr("stack(2, previous_repo, repo, repo, previous_repo) AS (origin, repo)")
@@ -75,6 +86,6 @@ def _neighbours(past: DataFrame, repos: DataFrame, size: int) -> DataFrame:
     )
     origins = steps.groupBy("origin").agg(F.sum("count").alias("all_steps"))
     votes = lookup(lookup(steps, origins, "origin"), repos, "repo").selectExpr(
-        "origin AS repo", "candidate", f"ceil(1e9 * momentum * count / (all_steps + {_SHRINKAGE})) AS vote"
+        "origin AS repo", "candidate", f"ceil({_WHOLE_VOTE} * momentum * count / (all_steps + {_SHRINKAGE})) AS vote"
     )
     return top_per_group(votes, ["repo"], [F.desc("vote"), "candidate"], size)

@@ -50,7 +50,8 @@ def activity_per_user(stars: DataFrame, list_repos: bool = True) -> DataFrame:
 def activity_of(stars: DataFrame, users: DataFrame) -> DataFrame:
     """The activity rows of the ids in ``users``. All stars are scanned once, and only theirs are shuffled."""
     ids = materialize(users.select("user_id").distinct())
-    return activity_per_user(materialize(lookup(stars.select(*USER, "repo", "starred_at"), ids, "user_id", "left_semi")))
+    their_stars = lookup(stars.select(*USER, "repo", "starred_at"), ids, "user_id", "left_semi")
+    return activity_per_user(materialize(their_stars))
 
 
 def repo_counts_per_user(stars: DataFrame) -> DataFrame:

@@ -34,5 +34,6 @@ def audience_sizes(baskets: DataFrame) -> DataFrame:
 
 def user_count(baskets: DataFrame) -> DataFrame:
     """The number of users, as one row."""
-    one_row_each = baskets.where("tiles = 1").select("user_id").union(baskets.where("tiles > 1").select("user_id").distinct())
-    return one_row_each.agg(F.count("*").alias("users"))
+    whole = baskets.where("tiles = 1").select("user_id")
+    split = baskets.where("tiles > 1").select("user_id")
+    return whole.union(split.distinct()).agg(F.count("*").alias("users"))

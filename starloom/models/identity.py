@@ -56,9 +56,15 @@ def login_versions(stars: DataFrame) -> DataFrame:
     their_extractions = in_order(lookup(seen, renamed, "user_id", "left_semi").distinct())
     run_starts = their_extractions.where("previous.user_login IS DISTINCT FROM user_login").select(seen.columns)
     runs = in_order(run_starts).selectExpr(*seen.columns, "next.valid_from AS valid_to")
-    versions = with_position(runs, ["user_id"], ["valid_from", "user_login"]).unionByName(only_runs, allowMissingColumns=True)
+    numbered_runs = with_position(runs, ["user_id"], ["valid_from", "user_login"])
+    versions = numbered_runs.unionByName(only_runs, allowMissingColumns=True)
 
     shared = logins.groupBy("user_login").count().where("count > 1")
     return lookup(versions, shared, "user_login", "left").selectExpr(
-        "user_id", "int(position) AS version", "user_login", "valid_from", "valid_to", "count IS NOT NULL AS shared_login"
+        "user_id",
+        "int(position) AS version",
+        "user_login",
+        "valid_from",
+        "valid_to",
+        "count IS NOT NULL AS shared_login",
     )

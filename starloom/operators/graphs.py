@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize, materialize_counted
+from starloom.sources.scratch import materialize, materialize_counted, release
 
 # The most rows, of two or three numbers each, that an iteration may broadcast.
 BROADCAST_EDGES = 150_000
@@ -47,19 +47,11 @@ class Flow(NamedTuple):
         return arriving.groupBy("node").agg(F.expr("sum(score) AS score"))
 
 
-def relabel_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of ``edges`` (``node, target``) by their ``label`` in ``labels`` (``node, label``)."""
-    for end in ("node", "target"):
-        labelled = lookup(edges, labels.selectExpr(f"node AS {end}", "label"), end)
-        edges = labelled.withColumn(end, F.col("label")).drop("label")
-    return edges
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected ``edges`` (``node, target``) a ``label``: one member of its component.
 
-    Each pass moves every node to the smallest of itself and its neighbours, and contracts the graph
-    accordingly. Once that fails to halve the edges, as on an ordered chain, every pass ranks nodes by a
+    Each pass moves every node to the smallest of itself and its neighbours, and merges the nodes that
+    meet. Once that fails to halve the edges, as on an ordered chain, every pass ranks nodes by a
     fresh hash, which shrinks any graph by a constant factor on average (Bögeholz, Brand and Todor,
     "In-database connected component analysis"). So the number of passes is logarithmic.
     """
@@ -75,11 +67,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.expr("min(draw).id AS label"))
         )
         passes.append(labels)
-        contracted = relabel_edges(edges, labels).where("node <> target")
-        edges, left = materialize_counted(
-            contracted.selectExpr("least(node, target) AS node", "greatest(node, target) AS target").distinct()
-        )
-        halved, remaining = halved and 2 * left <= remaining, left
+        merged, left = materialize_counted(_between_labels(edges, labels))
+        release(edges)
+        halved = halved and 2 * left <= remaining
+        edges, remaining = merged, left
 
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -92,3 +83,14 @@ def name_groups(labels: DataFrame) -> DataFrame:
     """Replace each node's ``label`` by the ``smallest`` node of its group and the group's ``size``."""
     groups = labels.groupBy("label").agg(F.expr("min(node) AS smallest"), F.expr("count(*) AS size"))
     return lookup(labels, groups, "label").select("node", "smallest", "size")
+
+
+def _between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct edges that remain when all nodes with the same label become one."""
+    for end in ("node", "target"):
+        edges = lookup(edges, labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
+    return (
+        edges.where("node_label <> target_label")
+        .selectExpr("least(node_label, target_label) AS node", "greatest(node_label, target_label) AS target")
+        .distinct()
+    )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import shuffle_width
+
 
 def lookup(rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` per key to few ``details`` per key. Null keys match each other.
@@ -20,10 +22,23 @@ def lookup(rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how:
     return rows.join(details.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], key_size: str, tile_size: int) -> DataFrame:
+    """Inner join with many rows per key on both sides, where a large key's matches are made by many tasks.
+
+    Such a key can have small input and huge output, which adaptive execution doesn't see. Both sides have the
+    column ``key_size``, the same for all rows of a key and about as large as its number of ``right`` rows.
+    Those rows are hashed into tiles, and each ``left`` row is sent to every tile of its key.
+    """
+    tiles = F.ceil(F.col(key_size) / tile_size)
+    to_every_tile = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    in_one_tile = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles)).drop(key_size)
+    return lookup(to_every_tile, in_one_tile, [*keys, "_tile"]).drop("_tile")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` at the full shuffle width.
 
     For compact rows that the next step multiplies: adaptive execution sizes partitions by their input and
     would hand them all to a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)

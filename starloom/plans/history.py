@@ -24,7 +24,7 @@ def update_history(warehouse: Warehouse, initial_stars: DataFrame, runs: DataFra
     """
     history = warehouse.table(STAR_HISTORY).start_with(lambda: _opening_history(initial_stars))
     accepted = warehouse.table(ACCEPTED_RUNS)
-    last_batch = max((int(load.tag) for load in accepted.loads()), default=0)
+    last_batch = int(accepted.last_tag() or 0)
     if last_batch:
         _merge_batch(history, accepted, snapshots, last_batch)
 
@@ -79,11 +79,15 @@ def changed_periods(history: DataFrame, new_runs: DataFrame, snapshots: DataFram
 
 def _opening_history(stars: DataFrame) -> DataFrame:
     return audience_links(stars).selectExpr(
-        "repo", "user_id", "1 AS version", "CAST(NULL AS timestamp) AS valid_from", "CAST(NULL AS timestamp) AS valid_to"
+        "repo",
+        "user_id",
+        "1 AS version",
+        "CAST(NULL AS timestamp) AS valid_from",
+        "CAST(NULL AS timestamp) AS valid_to",
     )
 
 
 def _merge_batch(history: StoredTable, accepted: StoredTable, snapshots: DataFrame, batch: int) -> None:
-    if not history.has_tag(str(batch)):
+    if history.last_tag() != str(batch):
         runs = accepted.read().where(F.col("batch") == batch)
         history.upsert(changed_periods(history.read(), runs, snapshots), tag=str(batch))

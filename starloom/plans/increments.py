@@ -31,7 +31,7 @@ def append_newer_stars(
     _catch_up(latest, stars)
 
     earlier_runs = Window.partitionBy("repo").orderBy(*RUN_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    thresholds = (
+    thresholds = materialize(
         snapshots.groupBy("run_id", "repo")
         .agg(F.max("starred_at").alias("newest"))
         .join(successful_runs(runs), ["run_id", "repo"])
@@ -70,13 +70,12 @@ def update_series(series: StoredTable, stars: DataFrame, refreshed: DataFrame, t
 
 def _catch_up(latest: StoredTable, stars: StoredTable) -> None:
     """Advance each repo's latest time over the loads it hasn't seen, such as one just before a crash."""
-    seen = max((int(load.tag) for load in latest.loads()), default=0)
+    seen = int(latest.last_tag() or 0)
     unseen = [load for load in stars.loads() if load.number > seen]
     if unseen:
-        times = stars.read_loads(unseen).selectExpr("repo", "starred_at AS latest_starred_at").unionByName(latest.read())
-        latest.overwrite(
-            times.groupBy("repo").agg(F.max("latest_starred_at").alias("latest_starred_at")), tag=str(unseen[-1].number)
-        )
+        times = stars.read_loads(unseen).selectExpr("repo", "starred_at AS latest_starred_at")
+        newest = F.max("latest_starred_at").alias("latest_starred_at")
+        latest.overwrite(times.unionByName(latest.read()).groupBy("repo").agg(newest), tag=str(unseen[-1].number))
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -54,7 +54,9 @@ class Extraction(NamedTuple):
 
     def with_retry(self, retry: "Extraction") -> "Extraction":
         """This extraction, with the outcomes and rows of a second try of its failed sources."""
-        return Extraction(self.loaded.unionByName(retry.outcomes), self.stars.unionByName(retry.stars), retry.failed_count)
+        return Extraction(
+            self.loaded.unionByName(retry.outcomes), self.stars.unionByName(retry.stars), retry.failed_count
+        )
 
 
 def current_pages(sources: DataFrame, replies: DataFrame) -> DataFrame:
@@ -82,7 +84,9 @@ def extract(sources: DataFrame, replies: DataFrame) -> Extraction:
 def preview(sources: DataFrame, replies: DataFrame, stars: DataFrame) -> DataFrame:
     """Each source's readable pages, why its load would fail, and its rows before and after that load."""
     extraction = extract(sources, replies)
-    before = with_sizes(extraction.outcomes, stars).selectExpr("repo", "pages_read", "failure", "row_count AS rows_before")
+    before = with_sizes(extraction.outcomes, stars).selectExpr(
+        "repo", "pages_read", "failure", "row_count AS rows_before"
+    )
     return with_sizes(before, extraction.stars).selectExpr(
         *before.columns, "IF(failure IS NULL, row_count, rows_before) AS rows_after"
     )

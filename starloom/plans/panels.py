@@ -19,7 +19,9 @@ def deliver_panels(published: Warehouse, target: Warehouse, login: str | None =
     panels = {
         "headline": lambda: headline(facts, activity),
         "repo_totals": lambda: in_serving_order("stars_per_repo", published.read("stars_per_repo")),
-        "cumulative_stars": lambda: published.read("stars_over_time").select("repo", "starred_date", "cumulative_stars"),
+        "cumulative_stars": lambda: published.read("stars_over_time").select(
+            "repo", "starred_date", "cumulative_stars"
+        ),
         "overlap": lambda: in_serving_order("audience_overlap", published.read("audience_overlap")).selectExpr(
             "*", "CAST(repos_starred_count AS string) AS label"
         ),

@@ -9,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 Result = TypeVar("Result")
 
 
@@ -21,10 +23,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # Unlike Spark's default INT96, this type has the statistics that let time filters skip files.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Loops and multi-step jobs repeat the same generated code. These let Spark compile it once.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        # Recording the Python line of every column expression takes longer than building it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName("starloom").config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions. Unset, it is Spark's default, or one per core on one machine."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and spark.sparkContext.master.startswith("local"):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit independent Spark actions together, so that one's stragglers don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

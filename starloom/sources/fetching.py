@@ -42,7 +42,8 @@ def replay(sources: DataFrame, replies: DataFrame, client: Client) -> DataFrame:
     )
     usable = first_per_group(marked, ["repo", "page", "refusal_id"], arrival).drop("refusal_id")
     recorded = usable.withColumn("fetched_at", F.unix_micros("fetched_at"))
-    work = lookup(_assign_lanes(sources, client), recorded.hint("merge"), "repo", "left")
+    lanes = _assign_lanes(sources, client)
+    work = lookup(recorded, lanes, "repo").unionByName(lanes, allowMissingColumns=True)
     return _run(work, ["page", *arrival], ReplayTransport, client)
 
 

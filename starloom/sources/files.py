@@ -1,5 +1,7 @@
 """Folder lookups through the session's Hadoop file systems, so that any path Spark can read works."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +9,10 @@ class Folder:
     """A path on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._hadoop_path(path)
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop
+        self._new_path = self._hadoop.fs.Path
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -18,13 +22,15 @@ class Folder:
         return self._files.isFile(self._path)
 
     def holds(self, relative_path: str) -> bool:
-        return self._files.exists(self._hadoop_path(self._path, relative_path))
+        return self._files.exists(self._new_path(self._path, relative_path))
 
     def children(self) -> list[str]:
-        """Sorted names of the entries directly inside; none if the folder doesn't exist."""
+        """Sorted names of the entries directly inside, which must have no commas; none if the folder doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Fetched as one text, "{path,path}", since each single entry would take several calls to the JVM.
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        return sorted(re.findall(r"/([^/,]+)[,}]", self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)))
 
     def bytes_in(self, child: str) -> int:
-        return self._files.getContentSummary(self._hadoop_path(self._path, child)).getLength()
+        return self._files.getContentSummary(self._new_path(self._path, child)).getLength()

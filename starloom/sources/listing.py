@@ -56,7 +56,8 @@ def distinct_replies(replies: DataFrame) -> DataFrame:
 def json_type(value: Column | str) -> Column:
     """What kind of JSON value a variant holds: 'object', 'array', 'string', 'boolean', 'null' or 'number'."""
     kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return F.when(kind.isin("object", "array", "string", "boolean"), kind).when(kind == "void", "null").otherwise("number")
+    is_named_alike = kind.isin("object", "array", "string", "boolean")
+    return F.when(is_named_alike, kind).when(kind == "void", "null").otherwise("number")
 
 
 def with_parsed_body(replies: DataFrame, item_schema: str) -> DataFrame:
@@ -86,7 +87,9 @@ def decode_items(replies: DataFrame) -> DataFrame:
         .selectExpr("*", "items IS NOT NULL AS valid_body")
         .selectExpr(*kept, "valid_body", "posexplode_outer(items) AS (_index, _item)")
     )
-    readable = " AND ".join(f"schema_of_variant({field}) IN ('{kind}', 'VOID')" for field, kind in _USER_FIELDS.values())
+    readable = " AND ".join(
+        f"schema_of_variant({field}) IN ('{kind}', 'VOID')" for field, kind in _USER_FIELDS.values()
+    )
     return items.selectExpr(
         *kept,
         "valid_body",

@@ -6,9 +6,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
-from pathlib import Path
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # All scratch data of this process lies in one new folder of this name. Nothing outside it is ever removed.
 _RUN_FOLDER = f"starloom-{uuid4().hex}"
+_materialized_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def new_scratch_path(spark: SparkSession) -> str:
@@ -30,17 +31,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting lineage this gives the planner their true size, on which it bases its choice between
     broadcast and shuffle joins. ``checkpoint()`` keeps the old estimate, which compounds in loops.
     """
-    return _write_and_scan(rows, new_scratch_path(rows.sparkSession))
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Materialize the rows for the length of a ``with`` block."""
-    path = new_scratch_path(rows.sparkSession)
-    try:
-        yield _write_and_scan(rows, path)
-    finally:
-        _remove_scratch(rows.sparkSession, path)
+    spark = rows.sparkSession
+    path = new_scratch_path(spark)
+    rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized_paths[stored] = path
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -56,14 +52,25 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["row_count"]
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove all that this process has materialized. Results that read from it can't be used afterwards."""
-    _remove_scratch(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
+def release(stored: DataFrame) -> None:
+    """Free the files of a DataFrame that ``materialize`` returned. Any other DataFrame is left alone."""
+    if path := _materialized_paths.pop(stored, None):
+        _remove_scratch(stored.sparkSession, path)
 
 
-def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize the rows for the length of a ``with`` block."""
+    stored = materialize(rows)
+    try:
+        yield stored
+    finally:
+        release(stored)
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove all scratch data of this process. Results that read from it can't be used afterwards."""
+    _remove_scratch(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
 
 
 def _remove_scratch(spark: SparkSession, path: str) -> None:
@@ -84,4 +91,4 @@ def _shared_folder(spark: SparkSession) -> str:
 def _single_machine_folder() -> str:
     folder = tempfile.mkdtemp(prefix="starloom-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file:{Path(folder).as_posix()}"
+    return f"file:{folder}"

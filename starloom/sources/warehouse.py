@@ -21,11 +21,12 @@ from starloom.sources.scratch import new_scratch_path
 
 FULL, APPEND, UPSERT, REPLACE = "full", "append", "upsert", "replace"
 
-# A table is rewritten as one load when it has this many, or when they add up to this multiple of the first.
-MAX_LOADS = 100
+# A table is rewritten as one load once its loads add up to this multiple of the first, so that the cost of
+# rewriting stays in proportion to what was written. However small a load is, it costs like this many bytes.
 MAX_GROWTH = 3
-# Below this size the growth of a table is not worth a rewrite.
-SMALL_TABLE_BYTES = 128 << 20
+LOAD_OVERHEAD_BYTES = 4 << 20
+# Below this cost a rewrite isn't worth a job.
+SMALL_TABLE_BYTES = 100 << 20
 
 _KEYS = "_replaced/keys"
 _LOAD_NUMBER = "int(left(_load, 10)) AS _number"
@@ -61,14 +62,22 @@ class StoredTable:
         self._folder = Folder(spark, path)
 
     def loads(self) -> list[Load]:
-        """The completed writes, oldest first."""
-        return [load for load in self._attempts() if self._folder.holds(f"{load.folder}/_SUCCESS")]
+        """The completed writes that make up the table: the last full one and all after it, oldest first."""
+        current = []
+        for load in reversed(self._attempts()):
+            if self._folder.holds(f"{load.folder}/_SUCCESS"):
+                current.append(load)
+                if load.kind == FULL:
+                    break
+        return current[::-1]
 
     def exists(self) -> bool:
         return bool(self.loads())
 
-    def has_tag(self, tag: str) -> bool:
-        return any(load.tag == tag for load in self.loads())
+    def last_tag(self) -> str:
+        """The tag of the latest write, which tells a restarted job how far it got; empty if there is none."""
+        loads = self.loads()
+        return loads[-1].tag if loads else ""
 
     def start_with(self, initial_rows: Callable[[], DataFrame]) -> "StoredTable":
         """Give the table its first rows unless it exists already."""
@@ -82,11 +91,11 @@ class StoredTable:
         self._write(rows, FULL, tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add rows, unless a write with this tag has completed."""
+        """Add rows, unless the latest write has the same tag."""
         self._change(rows, APPEND, tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Make ``rows`` the only rows of their keys, unless a write with this tag has completed."""
+        """Make ``rows`` the only rows of their keys, unless the latest write has the same tag."""
         self._change(rows, UPSERT, tag)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
@@ -95,7 +104,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't affect the returned DataFrame."""
-        loads = self._current_loads()
+        loads = self.loads()
         if not loads and self._schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         by_key = [load for load in loads[1:] if load.key]
@@ -118,40 +127,35 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one load, so that reading it is a plain scan again."""
-        loads = self._current_loads()
+        loads = self.loads()
         if len(loads) > 1:
             self.overwrite(self.read(), loads[-1].tag)
 
     def superseded_paths(self) -> list[str]:
         """Folders older than the last full write, which a retention policy may remove."""
-        current = self._current_loads()
+        current = self.loads()
         return [f"{self.path}/{load.folder}" for load in self._attempts() if current and load < current[0]]
 
     def _attempts(self) -> list[Load]:
         return [Load.from_folder(name) for name in self._folder.children() if name.startswith("_load=")]
 
-    def _current_loads(self) -> list[Load]:
-        loads = self.loads()
-        return loads[max((index for index, load in enumerate(loads) if load.kind == FULL), default=0) :]
-
     def _change(self, rows: DataFrame, kind: str, tag: str, keys: DataFrame | None = None) -> None:
         if kind != APPEND and not self.key:
             raise ValueError(f"{self.path} was opened without a key")
         self._schema = self._schema or rows.schema
-        if tag and self.has_tag(tag):
+        loads = self.loads()
+        if tag and loads and loads[-1].tag == tag:
             return
-        if self._is_fragmented():
+        if self._is_fragmented(loads):
             self.compact()
         self._write(rows, kind, tag, keys)
 
-    def _is_fragmented(self) -> bool:
-        loads = self._current_loads()
-        if len(loads) >= MAX_LOADS:
-            return True
-        if not any(load.key for load in loads[1:]):
+    def _is_fragmented(self, loads: Sequence[Load]) -> bool:
+        # Measured only each time the number of loads has doubled.
+        if len(loads) <= MAX_GROWTH or len(loads).bit_count() > 1:
             return False
-        sizes = [self._folder.bytes_in(load.folder) for load in loads]
-        return sum(sizes) > max(MAX_GROWTH * sizes[0], SMALL_TABLE_BYTES)
+        costs = [self._folder.bytes_in(load.folder) + LOAD_OVERHEAD_BYTES for load in loads]
+        return sum(costs) > max(MAX_GROWTH * costs[0], SMALL_TABLE_BYTES)
 
     def _write(self, rows: DataFrame, kind: str, tag: str, keys: DataFrame | None = None) -> None:
         number = max((attempt.number for attempt in self._attempts()), default=0) + 1

@@ -34,7 +34,7 @@ def check_feed(streams: Streams, changes: DataFrame) -> None:
     report = streams.warehouse.table(FEED_CHECK_REPORT)
 
     def store(batch: DataFrame, tag: str) -> None:
-        if report.has_tag(tag):
+        if report.last_tag() == tag:
             return
         delivered = batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries"))
         first_day, last_day = batch.agg(F.min("received_date"), F.max("received_date")).first()

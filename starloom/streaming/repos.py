@@ -33,7 +33,7 @@ STAR_BURSTS = TableSpec(
 
 
 def count_daily_changes(streams: Streams, changes: DataFrame) -> None:
-    """Keep stars gained and lost per repo and UTC day. Late and untimed changes go to a side table instead."""
+    """Keep stars gained and lost per repo and UTC day. Late, untimed and unknown changes go to a side table."""
     timely = changes.where(f"{KNOWN_TYPE} AND NOT ({LATE})").select(
         "change_id", "repo", utc_day("changed_at").alias("change_date"), F.expr("change_type = 'starred' AS gains")
     )
@@ -44,9 +44,12 @@ def count_daily_changes(streams: Streams, changes: DataFrame) -> None:
     )
     streams.upsert_into(DAILY_STAR_COUNTS, counts.selectExpr("*", "gained - lost AS net"))
 
-    uncounted = changes.where(f"changed_at IS NULL OR {LATE}").selectExpr(
-        "*", "IF(changed_at IS NULL, 'untimed', 'late') AS reason"
-    )
+    reason = f"""CASE
+        WHEN changed_at IS NULL THEN 'untimed'
+        WHEN {LATE} THEN 'late'
+        WHEN NOT {KNOWN_TYPE} THEN 'unknown_type'
+    END"""
+    uncounted = changes.withColumn("reason", F.expr(reason)).where("reason IS NOT NULL")
     side_table = streams.warehouse.table(UNCOUNTED_CHANGES)
     streams.for_each_batch(UNCOUNTED_CHANGES.name, uncounted, lambda batch, _: side_table.upsert(batch.distinct()))
 
@@ -59,9 +62,10 @@ def track_audiences(streams: Streams, starting_stars: DataFrame, changes: DataFr
     pair = list(LIVE_PAIRS.key)
     pairs = streams.warehouse.table(LIVE_PAIRS)
     totals = streams.warehouse.table(LIVE_REPO_TOTALS)
-    totals.start_with(
-        lambda: _audience_totals(audience_links(starting_stars).selectExpr("repo", "1L AS starting_users", "0L AS gained", "0L AS lost"))
+    starting_pairs = audience_links(starting_stars).selectExpr(
+        "repo", "1 AS starting_users", "0 AS gained", "0 AS lost"
     )
+    totals.start_with(lambda: _audience_totals(starting_pairs))
 
     def store(batch: DataFrame, _tag: str) -> None:
         at_start = lookup(starting_stars.select(*pair), batch.select(*pair), pair, "left_semi").distinct()
@@ -69,7 +73,7 @@ def track_audiences(streams: Streams, starting_stars: DataFrame, changes: DataFr
         pairs.upsert(marked.fillna({"at_start": False}))
 
         flips = pairs.read().selectExpr(
-            "repo", "0L AS starting_users", "bigint(present AND NOT at_start) AS gained", "bigint(at_start AND NOT present) AS lost"
+            "repo", "int(present AND NOT at_start) AS gained", "int(at_start AND NOT present) AS lost"
         )
         parts = flips.unionByName(totals.read().select("repo", "starting_users"), allowMissingColumns=True)
         totals.upsert(_audience_totals(lookup(parts, batch.select("repo").distinct(), "repo", "left_semi")))
@@ -96,5 +100,5 @@ def alert_on_bursts(
 
 
 def _audience_totals(parts: DataFrame) -> DataFrame:
-    sums = parts.groupBy("repo").agg(*(F.expr(f"sum({name}) AS {name}") for name in ("starting_users", "gained", "lost")))
-    return sums.selectExpr("*", "starting_users + gained - lost AS current_users")
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("starting_users", "gained", "lost"))
+    return parts.groupBy("repo").agg(*sums).withColumn("current_users", F.expr("starting_users + gained - lost"))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.session import SHUFFLE_PARTITIONS, shuffle_width
 from starloom.sources.scratch import materialized
 from starloom.sources.warehouse import TableSpec, Warehouse
 
@@ -64,7 +65,8 @@ class Streams:
 
     def _start(self, name: str, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None]) -> None:
         writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**self._trigger)
-        with _defaults(rows.sparkSession, STATE_SETTINGS):
+        spark = rows.sparkSession
+        with _defaults(spark, STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_width(spark))}):
             self.queries.append(writer.start(checkpointLocation=f"{self.warehouse.root}/checkpoints/{name}"))
 
 

@@ -68,7 +68,11 @@ def detect_binges(streams: Streams, changes: DataFrame, gap_seconds: int = SECON
         sessions = (
             in_sessions(their_stars, "user_id", "changed_at", gap_seconds, min_events=2)
             .groupBy("user_id", "session_start")
-            .agg(F.expr("max(changed_at) AS session_end"), F.expr("count(*) AS stars"), F.expr("count(DISTINCT repo) AS repos"))
+            .agg(
+                F.expr("max(changed_at) AS session_end"),
+                F.expr("count(*) AS stars"),
+                F.expr("count(DISTINCT repo) AS repos"),
+            )
         )
         streams.warehouse.table(LIVE_BINGES).upsert(sessions.where("repos > 1"))
 
@@ -88,9 +92,10 @@ def match_quick_unstars(streams: Streams, changes: DataFrame, within_seconds: in
         return first_arrivals(named, [id_name]).withColumn("slot", time_slot(time_name, within_seconds))
 
     given = side("starred", "star_change_id", "starred_at")
-    removed = side("unstarred", "unstar_change_id", "unstarred_at").withColumn("slot", F.expr("explode(array(slot - 1, slot))"))
+    removed = side("unstarred", "unstar_change_id", "unstarred_at")
+    in_reach = removed.withColumn("slot", F.expr("explode(array(slot - 1, slot))"))
     pairs = (
-        given.join(removed, ["user_id", "repo", "slot"])
+        given.join(in_reach, ["user_id", "repo", "slot"])
         .select("star_change_id", "unstar_change_id", "user_id", "repo", "starred_at", "unstarred_at")
         .withColumn("held_seconds", elapsed_micros("starred_at", "unstarred_at") / MICROS_PER_SECOND)
         .where(f"held_seconds BETWEEN 0 AND {within_seconds}")

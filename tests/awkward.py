@@ -65,7 +65,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     return {
         "tracked_repos": [source(repo, random.choice([None, "one", "One"])) for repo in listed],
         "raw_stars": _with_copies(random, stars),
-        "api_responses": _with_copies(random, [row for repo in [*listed, "un/tracked"] for row in _listing(random, repo)]),
+        "api_responses": _with_copies(
+            random, [row for repo in [*listed, "un/tracked"] for row in _listing(random, repo)]
+        ),
         "extract_runs": runs,
         "star_snapshots": _with_copies(random, snapshots),
         "star_changes": _with_copies(random, [_change(random) for _ in range(700)]),
@@ -78,7 +80,9 @@ def _sometimes_null(random: Random, value):
 
 
 def _instant(random: Random, anchors: list[str]) -> datetime:
-    return at(random.choice(anchors), seconds=random.choice(_OFFSETS) + random.choice([0, 0, 0, random.randrange(10**6)]))
+    return at(
+        random.choice(anchors), seconds=random.choice(_OFFSETS) + random.choice([0, 0, 0, random.randrange(10**6)])
+    )
 
 
 def _user(random: Random) -> dict:

@@ -62,18 +62,18 @@ def repo_graph(links: Links) -> Graph:
     return dict(graph)
 
 
-def contract(graph: Graph, community: dict[str, str]) -> Graph:
-    contracted = defaultdict(Counter)
+def merge_nodes(graph: Graph, community: dict[str, str]) -> Graph:
+    merged = defaultdict(Counter)
     for node, edges in graph.items():
         for other, weight in edges.items():
-            contracted[community[node]][community[other]] += weight
-    return dict(contracted)
+            merged[community[node]][community[other]] += weight
+    return dict(merged)
 
 
-def modularity(contracted: Graph) -> float:
+def modularity(merged: Graph) -> float:
     """Of the division in which each node of the graph is one community."""
-    total = sum(edges.total() for edges in contracted.values())
-    return sum(edges[node] / total - (edges.total() / total) ** 2 for node, edges in contracted.items())
+    total = sum(edges.total() for edges in merged.values())
+    return sum(edges[node] / total - (edges.total() / total) ** 2 for node, edges in merged.items())
 
 
 def louvain_modularity(graph: Graph) -> float:
@@ -93,8 +93,8 @@ def louvain_modularity(graph: Graph) -> float:
             community[node] = max(appeal, key=appeal.get)
             volume[community[node]] += degree[node]
             moved |= community[node] != home
-    contracted = contract(graph, community)
-    return modularity(graph) if len(contracted) == len(graph) else louvain_modularity(contracted)
+    merged = merge_nodes(graph, community)
+    return modularity(graph) if len(merged) == len(graph) else louvain_modularity(merged)
 
 
 def is_connected(graph: Graph, nodes: set[str]) -> bool:

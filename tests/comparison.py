@@ -47,7 +47,7 @@ def _type_name(kind: pa.DataType) -> str:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)]
+    exact = [f.name for f in table.schema if not pa.types.is_floating(f.type) and not pa.types.is_nested(f.type)]
     ordered = table.sort_by([(name, "ascending") for name in exact])
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in ordered.columns]
     return list(zip(*(column.to_pylist() for column in columns)))

@@ -38,12 +38,16 @@ def build(spark, warehouse, sources):
 
 def test_bad_staging_skips_its_dependants_and_keeps_their_earlier_version(warehouse, build):
     assert build(CLEAN) == {}
-    assert rows_of(warehouse.read(CHECK_REPORT).groupBy("test", "passed").count()) == [("not_null", True, 50), ("unique", True, 4)]
+    assert rows_of(warehouse.read(CHECK_REPORT).groupBy("test", "passed").count()) == [
+        ("not_null", True, 50), ("unique", True, 4)
+    ]
 
     skipped = dict.fromkeys(["star_union", "star_facts", *AGGREGATES], "skipped")
     assert build([*CLEAN, star(3, "o/b", None)]) == {"staging:o/b": "failed"} | skipped
     assert rows_of(warehouse.read("stars_per_repo")) == [("o/a", 2), ("o/b", 1)]
-    assert rows_of(warehouse.read(CHECK_REPORT).where("NOT passed")) == [("staging:o/b", "starred_at", "not_null", 1, False)]
+    assert rows_of(warehouse.read(CHECK_REPORT).where("NOT passed")) == [
+        ("staging:o/b", "starred_at", "not_null", 1, False)
+    ]
 
 
 def test_renamed_user_fails_only_the_user_table_and_checking_changes_nothing(spark, warehouse, sources, build):

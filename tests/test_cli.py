@@ -13,12 +13,13 @@ def test_every_job_is_described():
 
 def test_options_reach_the_job_and_its_table_can_be_queried(spark, tmp_path, warehouse):
     data_dir = write_inputs(tmp_path, raw_stars=[star(1, "o/a", at("2024-01-01"))])
+    output = ["--output-dir", warehouse.root]
     for run_date in ("2024-01-09", "2024-01-03"):
-        assert run(spark, "stars_over_time", "--data-dir", data_dir, "--output-dir", warehouse.root, "--run-date", run_date) == 0
+        assert run(spark, "stars_over_time", "--data-dir", data_dir, *output, "--run-date", run_date) == 0
 
     sql = "SELECT count(*) AS days FROM stars_over_time"
-    run(spark, "query_warehouse", "--output-dir", warehouse.root, "--sql", sql, "--save", tmp_path / "days")
-    run(spark, "compact_table", "--output-dir", warehouse.root, "--table", "stars_over_time", "--save", tmp_path / "old")
+    run(spark, "query_warehouse", *output, "--sql", sql, "--save", tmp_path / "days")
+    run(spark, "compact_table", *output, "--table", "stars_over_time", "--save", tmp_path / "old")
     assert rows_of(spark.read.parquet(str(tmp_path / "days"))) == [(3,)]
     assert spark.read.parquet(str(tmp_path / "old")).count() == 1
 

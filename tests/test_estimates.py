@@ -22,7 +22,8 @@ def assert_close(estimated, data_dir: str, statement: str, exact_columns: int) -
     def keyed(rows):
         return {tuple(row[:exact_columns]): row[exact_columns:] for row in rows}
 
-    actual, expected = keyed(rows_of(estimated)), keyed(list(row.values()) for row in run_sql(data_dir, statement).to_pylist())
+    actual = keyed(rows_of(estimated))
+    expected = keyed(list(row.values()) for row in run_sql(data_dir, statement).to_pylist())
     assert actual.keys() == expected.keys()
     for key, exact_values in expected.items():
         for estimate, exact in zip(actual[key], exact_values, strict=True):

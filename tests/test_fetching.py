@@ -12,7 +12,15 @@ from starloom.jobs.ingestion import fetch_paged_listing
 from starloom.jobs.publishing import refresh_from_fetch_log
 from starloom.sources import host
 from starloom.sources.fetching import fetch, listing_outcomes
-from starloom.sources.host import Client, CountingClock, EnvironmentCredentials, HttpTransport, Pacing, PageRequest, Reply
+from starloom.sources.host import (
+    Client,
+    CountingClock,
+    EnvironmentCredentials,
+    HttpTransport,
+    Pacing,
+    PageRequest,
+    Reply,
+)
 from tests.builders import at, frame, item, reply, rows_of, source, write_inputs
 
 PAGE = json.dumps([item(1)])
@@ -52,10 +60,14 @@ def test_endless_refusals_are_given_up():
 def test_pages_of_100_are_read_up_to_the_cap():
     scripted = ScriptedHost(answer(last_page=450), answer(last_page=2))
     scripted.serve()
-    assert [(request.page, request.per_page) for request in scripted.requests] == [(page, 100) for page in range(1, 401)]
+    assert [(request.page, request.per_page) for request in scripted.requests] == [
+        (page, 100) for page in range(1, 401)
+    ]
 
 
-@pytest.mark.parametrize("ending", [None, answer(422), answer(502), answer(body="[]"), answer(body="{}"), answer(body="[NaN]")])
+@pytest.mark.parametrize(
+    "ending", [None, answer(422), answer(502), answer(body="[]"), answer(body="{}"), answer(body="[NaN]")]
+)
 def test_listing_stops_at_a_page_without_items(ending):
     assert [row["page"] for row in ScriptedHost(answer(last_page=5), ending).serve()] == [1, 2]
 
@@ -124,7 +136,9 @@ def test_repos_that_fall_back_to_the_shared_credential_share_its_budget(spark):
 
 
 def test_a_night_runs_from_the_landed_replies(spark, tmp_path, warehouse):
-    replies = [reply("o/a", 1, status=429), reply("o/a", 1, [1, 2], last_page=2), reply("o/a", 2, [3]), reply("o/b", 1, [1])]
+    replies = [
+        reply("o/a", 1, status=429), reply("o/a", 1, [1, 2], last_page=2), reply("o/a", 2, [3]), reply("o/b", 1, [1])
+    ]
     data_dir = write_inputs(tmp_path, tracked_repos=[source("o/a"), source("o/b")], api_responses=replies)
     fetch_paged_listing(spark, data_dir, warehouse.root)
     tasks = refresh_from_fetch_log(spark, data_dir, warehouse.root, at("2024-01-09").date())

@@ -42,7 +42,9 @@ def test_viral_moment_and_popular_repo_are_not_paired_up(spark):
 
 def test_repos_of_a_user_who_starred_everything_are_not_paired_up(spark):
     # User -1 is the only one whom any of the 30,000 repos share.
-    stars = spark.range(300_000).selectExpr("IF(id % 10 = 0, -1, id) AS user_id", "format_string('o/%05d', id DIV 10) AS repo")
+    stars = spark.range(300_000).selectExpr(
+        "IF(id % 10 = 0, -1, id) AS user_id", "format_string('o/%05d', id DIV 10) AS repo"
+    )
     assert association_rules(stars).isEmpty()
     favourites = most_similar(stars, size=1).groupBy("similar_repo", "jaccard").count()
     assert rows_of(favourites) == [("o/00000", 1 / 19, 29_999), ("o/00001", 1 / 19, 1)]

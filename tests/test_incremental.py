@@ -50,17 +50,23 @@ def test_history_merged_night_by_night(spark, warehouse, inputs):
         incremental.star_history(spark, inputs(extract_runs=runs_through("2025-07-03")), warehouse.root)
     everything = inputs()
     for _ in range(2):
-        assert_matches_sql(incremental.star_history(spark, everything, warehouse.root), everything, incremental_sql.STAR_PERIODS)
+        assert_matches_sql(
+            incremental.star_history(spark, everything, warehouse.root), everything, incremental_sql.STAR_PERIODS
+        )
 
 
 def test_restarted_append_adds_no_row_twice(spark, warehouse, inputs):
     older = [row for row in TABLES["raw_stars"] if row["starred_at"] and row["starred_at"] < at("2020-01-01")]
     everything = inputs(raw_stars=older)
-    incremental.incremental_append_load(spark, inputs(raw_stars=older, extract_runs=runs_through("2025-07-02")), warehouse.root)
+    incremental.incremental_append_load(
+        spark, inputs(raw_stars=older, extract_runs=runs_through("2025-07-02")), warehouse.root
+    )
     with crash_when_writing(LATEST_LOADED):
         incremental.incremental_append_load(spark, everything, warehouse.root)
     assert incremental.incremental_append_load(spark, everything, warehouse.root).isEmpty()
-    assert_matches_sql(warehouse.read(APPENDED_STARS).where("run_id IS NOT NULL"), everything, incremental_sql.APPENDED_STARS)
+    assert_matches_sql(
+        warehouse.read(APPENDED_STARS).where("run_id IS NOT NULL"), everything, incremental_sql.APPENDED_STARS
+    )
 
 
 def test_feed_merged_in_overlapping_unordered_pieces(spark, warehouse, inputs):
@@ -69,9 +75,13 @@ def test_feed_merged_in_overlapping_unordered_pieces(spark, warehouse, inputs):
     incremental.merge_star_changes(spark, second, warehouse.root)
     with crash_when_writing(MERGED_STARS):
         incremental.merge_star_changes(spark, first, warehouse.root)
-    assert_matches_sql(incremental.merge_star_changes(spark, first, warehouse.root), inputs(), incremental_sql.MERGED_STARS)
+    assert_matches_sql(
+        incremental.merge_star_changes(spark, first, warehouse.root), inputs(), incremental_sql.MERGED_STARS
+    )
 
-    unusable = {(c["change_id"],) for c in changes if None in (c["user_id"], c["changed_at"]) or c["change_type"] == "Starred"}
+    unusable = {
+        (c["change_id"],) for c in changes if None in (c["user_id"], c["changed_at"]) or c["change_type"] == "Starred"
+    }
     assert rows_of(warehouse.read(UNUSABLE_CHANGES), "change_id") == sorted(unusable)
 
 
@@ -93,7 +103,9 @@ def test_updated_series_equals_a_rebuild_and_needs_no_second_update(spark, wareh
     everything = inputs()
     incremental.incremental_stars_over_time(spark, everything, warehouse.root)
     assert incremental.incremental_stars_over_time(spark, everything, warehouse.root).isEmpty()
-    assert_matches_sql(warehouse.read(STARS_OVER_TIME), everything, "FROM " + series(REFRESHED_STARS, "DATE '2025-07-04'"))
+    assert_matches_sql(
+        warehouse.read(STARS_OVER_TIME), everything, "FROM " + series(REFRESHED_STARS, "DATE '2025-07-04'")
+    )
 
 
 def test_series_can_be_rolled_back_to_an_earlier_day(spark, warehouse):

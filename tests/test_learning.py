@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.jobs import learning
 from starloom.jobs.defaults import FORECAST_CUTOFF, RECOMMENDATION_CUTOFF, RETURN_CUTOFF
-from starloom.jobs.shared_sql import DISTINCT_STARS
+from starloom.jobs.shared_sql import DISTINCT_STARS, LINKS
 from starloom.learning import automation
 from starloom.learning.embeddings import repo_vectors
 from starloom.learning.forecasts import monthly_forecasts
@@ -59,7 +59,9 @@ def test_recommendations_beat_popularity(spark, sample_dir):
     sizes = Counter(repo for repos in past.values() for repo in repos)
     popular = sorted(sizes, key=lambda repo: (-sizes[repo], repo))
     tested = past.keys() & later.keys()
-    baseline_hits = sum(bool(later[user] & set([repo for repo in popular if repo not in past[user]][:10])) for user in tested)
+    baseline_hits = sum(
+        bool(later[user] & set([repo for repo in popular if repo not in past[user]][:10])) for user in tested
+    )
     assert sum(bool(later[user] & recommended[user]) for user in tested) > 1.3 * baseline_hits
 
 
@@ -68,7 +70,9 @@ def test_recommendations_are_complete_on_awkward_rows(spark, awkward_dir):
 
 
 def test_recommendations_run_out_with_the_known_repos(spark):
-    stars = frame(spark, "raw_stars", [star(1, "o/a"), star(1, "o/b"), star(2, "o/a"), star(3, "o/later", at("2025-01-01"))])
+    stars = frame(
+        spark, "raw_stars", [star(1, "o/a"), star(1, "o/b"), star(2, "o/a"), star(3, "o/later", at("2025-01-01"))]
+    )
     assert rows_of(recommendations(stars, RECOMMENDATION_CUTOFF), "user_id", "repo") == [(2, "o/b")]
 
 
@@ -137,7 +141,9 @@ def test_automated_accounts_are_recognised_without_the_held_out_verdicts(spark,
     held_out = users[users.label_use == "test"]
     assert area_under_curve(held_out.is_automated, held_out.probability) > 0.95
 
-    flipped = read_input(spark, sample_dir, "account_labels").selectExpr("user_id", "is_automated <> (user_id % 5 = 0) AS is_automated")
+    flipped = read_input(spark, sample_dir, "account_labels").selectExpr(
+        "user_id", "is_automated <> (user_id % 5 = 0) AS is_automated"
+    )
     features = automation.account_features(read_input(spark, sample_dir, "raw_stars"))
     stored = LogisticModel.from_table(warehouse.read(learning.AUTOMATION_MODEL))
     assert automation.train(automation.with_labels(features, flipped)) == stored
@@ -153,14 +159,16 @@ def test_every_account_is_scored_and_the_stored_model_scores_the_same(spark, awk
     assert_matches_sql(scored.drop("probability"), awkward_dir, facts)
 
     probability, expected = dict(rows_of(scored, "user_id", "probability")), Counter()
-    for link in run_sql(awkward_dir, "SELECT DISTINCT user_id, repo FROM raw_stars WHERE user_id IS NOT NULL").to_pylist():
+    for link in run_sql(awkward_dir, f"FROM {LINKS}").to_pylist():
         expected[link["repo"]] += 1 - probability[link["user_id"]]
     discounted = learning.organic_repo_audience(spark, awkward_dir, warehouse.root)
     assert dict(rows_of(discounted, "repo", "organic_users")) == pytest.approx(expected)
 
 
 def test_account_without_times_has_all_features(spark):
-    [features] = rows_of(automation.account_features(frame(spark, "raw_stars", [star(1, "o/a", None, user_login=None)])))
+    [features] = rows_of(
+        automation.account_features(frame(spark, "raw_stars", [star(1, "o/a", None, user_login=None)]))
+    )
     assert None not in features
 
 
@@ -171,7 +179,9 @@ def test_embeddings_put_repos_of_one_topic_together(spark):
         for user in range(800)
         for _ in range(3)
     ]
-    vectors = dict(rows_of(repo_vectors(frame(spark, "raw_stars", [*stars, star(-1, "all/alone")])), "repo", "embedding"))
+    vectors = dict(
+        rows_of(repo_vectors(frame(spark, "raw_stars", [*stars, star(-1, "all/alone")])), "repo", "embedding")
+    )
     assert vectors.pop("all/alone") == [0] * 32
     matrix, topics = np.array(list(vectors.values())), np.array([repo[0] for repo in vectors])
     similarity, same_topic = matrix @ matrix.T, topics[:, None] == topics
@@ -192,7 +202,9 @@ def test_a_lasting_change_is_a_turning_point_and_a_spike_is_not(spark):
         for week, count in enumerate(counts)
         for user in range(count)
     ]
-    found = turning_points(frame(spark, "raw_stars", [*stars, star(1, "no/time", None)]), at("2024-01-03", weeks=80).date())
+    found = turning_points(
+        frame(spark, "raw_stars", [*stars, star(1, "no/time", None)]), at("2024-01-03", weeks=80).date()
+    )
     assert rows_of(found) == [
         ("fades/out", at("2024-01-01", weeks=30).date(), "down", 8, 0),
         ("takes/off", at("2024-01-01", weeks=40).date(), "up", 2, 10),

@@ -33,7 +33,9 @@ def test_only_iso_times_with_a_zone_are_instants(spark):
         "2024-01-05T10:00Z": at("2024-01-05 10:00"),
         "2024-01-05T10:00:00+05:30": at("2024-01-05 04:30"),
         "2024-01-05T10:00:00,5-0800": at("2024-01-05 18:00:00.5"),
-    } | dict.fromkeys(["2024-01-05T10:00:00", "2024-01-05", "2023-02-29T10:00:00Z", "2024-01-05T10:00:00Z\n", "now", ""])
+    }
+    expected |= dict.fromkeys(["2024-01-05T10:00:00", "2023-02-29T10:00:00Z", "2024-01-05T10:00:00Z\n"])
+    expected |= dict.fromkeys(["2024-01-05", "now", ""])
     assert evaluate(spark, parse_instant, expected) == expected
 
 

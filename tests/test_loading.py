@@ -26,7 +26,12 @@ def store(spark, warehouse) -> RawStore:
 
 def test_where_listings_end_and_why_they_fail(spark):
     def listing(repo, **second_page):
-        return [reply(repo, 1, [1], last_page=3), reply(repo, 2, [2]) | second_page, reply(repo, 3, [3]), reply(repo, 4, [4])]
+        return [
+            reply(repo, 1, [1], last_page=3),
+            reply(repo, 2, [2]) | second_page,
+            reply(repo, 3, [3]),
+            reply(repo, 4, [4]),
+        ]
 
     # The broken bodies are made up for the test.
     cases = {
@@ -41,9 +46,13 @@ def test_where_listings_end_and_why_they_fail(spark):
         "junk time": ({"body": json.dumps([item(2, "soon")])}, "page 2: bad time", []),
     }
     replies = [page for repo, (second_page, *_) in cases.items() for page in listing(repo, **second_page)]
-    extraction = extract(frame(spark, "tracked_repos", list(map(source, cases))), frame(spark, "api_responses", replies))
+    extraction = extract(
+        frame(spark, "tracked_repos", list(map(source, cases))), frame(spark, "api_responses", replies)
+    )
     assert dict(rows_of(extraction.outcomes, "repo", "failure")) == {repo: case[1] for repo, case in cases.items()}
-    assert rows_of(extraction.stars, "repo", "user_id") == sorted((repo, user) for repo in cases for user in cases[repo][2])
+    assert rows_of(extraction.stars, "repo", "user_id") == sorted(
+        (repo, user) for repo in cases for user in cases[repo][2]
+    )
 
 
 def test_listing_is_cut_at_the_page_cap(spark, sources):
@@ -89,7 +98,9 @@ def test_untracked_repo_is_rejected_before_pages_are_read(store, sources):
 
 def test_retry_loads_only_the_repos_that_failed(spark, store, sources, monkeypatch):
     attempts = [[reply("o/a", 1, [1])], [reply("o/a", 1, [9]), reply("o/b", 1, [2])]]
-    monkeypatch.setattr(loading, "extract", lambda wanted, _: extract(wanted, frame(spark, "api_responses", attempts.pop(0))))
+    monkeypatch.setattr(
+        loading, "extract", lambda wanted, _: extract(wanted, frame(spark, "api_responses", attempts.pop(0)))
+    )
     report = load_sources(store, sources, replies=None, retries=1)
     assert rows_of(report, "repo", "failure") == [("o/a", None), ("o/b", None), ("o/c", "page 1: no reply")]
     assert rows_of(store.read(), "repo", "user_id")[:3] == [("o/a", 1), ("o/b", 2), ("o/c", 0)]
@@ -97,7 +108,9 @@ def test_retry_loads_only_the_repos_that_failed(spark, store, sources, monkeypat
 
 def test_snapshot_refresh_whose_input_fails_keeps_the_old_rows(spark, store):
     before = rows_of(store.read())
-    snapshots = store.read().selectExpr("* EXCEPT (user_id)", "1L AS run_id", "bigint(raise_error('lost input')) AS user_id")
+    snapshots = store.read().selectExpr(
+        "* EXCEPT (user_id)", "1L AS run_id", "bigint(raise_error('lost input')) AS user_id"
+    )
     with pytest.raises(Exception, match="lost input"):
         load_snapshots(store, frame(spark, "extract_runs", [run(1, "o/a", at("2025-07-02"))]), snapshots)
     assert rows_of(store.read()) == before
@@ -108,7 +121,9 @@ def test_resuming_again_redoes_only_what_failed(spark, store, sources):
     snapshots = frame(spark, "star_snapshots", [star(1, "o/a", run_id=1), star(7, "o/b", run_id=2)])
 
     def resume(*replies):
-        outcomes = resume_night(store, sources, runs, snapshots, frame(spark, "api_responses", replies), date(2025, 7, 4))
+        outcomes = resume_night(
+            store, sources, runs, snapshots, frame(spark, "api_responses", replies), date(2025, 7, 4)
+        )
         return rows_of(outcomes.join(store.read(), "repo"), "repo", "outcome", "user_id")
 
     finished = [("o/a", "done_before", 1), ("o/b", "loaded", 2)]

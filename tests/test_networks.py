@@ -15,7 +15,13 @@ from tests.comparison import run_sql
 @pytest.fixture(scope="module", params=["awkward_dir", "sample_dir"])
 def stars(request) -> list[dict]:
     """The folder's stars, plus a dead end, a repo on its own and two that only share with each other."""
-    extra = [star(-7, FEATURED_REPO), star(-7, "dead/end", at("2025-01-01")), star(-8, "all/alone"), star(-9, "x/1"), star(-9, "x/2")]
+    extra = [
+        star(-7, FEATURED_REPO),
+        star(-7, "dead/end", at("2025-01-01")),
+        star(-8, "all/alone"),
+        star(-9, "x/1"),
+        star(-9, "x/2"),
+    ]
     return run_sql(request.getfixturevalue(request.param), "FROM raw_stars").to_pylist() + extra
 
 
@@ -37,7 +43,8 @@ def test_walk(spark, data_dir, stars):
 
 
 def test_core(spark, data_dir, stars):
-    assert rows_of(audiences.audience_core(spark, data_dir)) == brute_force.engaged_core(brute_force.links_of(stars), 3, 10)
+    expected = brute_force.engaged_core(brute_force.links_of(stars), 3, 10)
+    assert rows_of(audiences.audience_core(spark, data_dir)) == expected
 
 
 def test_communities_are_connected_and_close_to_sequential_louvain(spark, data_dir, stars):
@@ -51,14 +58,16 @@ def test_communities_are_connected_and_close_to_sequential_louvain(spark, data_d
     assert [repo for repo, *_ in rows] == sorted({repo for _, repo in links})
     assert all((community, size) == (min(members[community]), len(members[community])) for _, community, size in rows)
     assert all(brute_force.is_connected(graph, repos) for repos in members.values())
-    reached = brute_force.modularity(brute_force.contract(graph, {repo: community for repo, community, _ in rows}))
+    reached = brute_force.modularity(brute_force.merge_nodes(graph, {repo: community for repo, community, _ in rows}))
     assert reached >= 0.9 * brute_force.louvain_modularity(graph)
 
 
 def test_user_who_starred_everything_does_not_blur_communities(spark):
     repos = [f"{topic}/{number}" for topic in "abc" for number in range(5)]
-    stars = [star(ord(repo[0]) * 10 + fan, repo) for repo in repos for fan in range(3)] + [star(0, repo) for repo in repos]
-    assert rows_of(find_communities(frame(spark, "raw_stars", stars), tile_size=5)) == [(r, f"{r[0]}/0", 5) for r in repos]
+    stars = [star(ord(repo[0]) * 10 + fan, repo) for repo in repos for fan in range(3)]
+    stars += [star(0, repo) for repo in repos]
+    found = find_communities(frame(spark, "raw_stars", stars), tile_size=5)
+    assert rows_of(found) == [(repo, f"{repo[0]}/0", 5) for repo in repos]
 
 
 def test_walk_from_a_repo_without_known_users_is_empty(spark):

@@ -34,9 +34,13 @@ def skewed_groups(draw, count=300) -> dict:
 def test_running_totals_continue_across_ranges(spark):
     groups = skewed_groups(lambda random: random.randrange(1, 5))
     rows = [(key, place, weight) for key, weights in groups.items() for place, weight in enumerate(weights)]
-    totals = with_running_total(small_frame(spark, rows, "key string, place int, weight int"), ["key"], ["place"], "weight")
+    totals = with_running_total(
+        small_frame(spark, rows, "key string, place int, weight int"), ["key"], ["place"], "weight"
+    )
     assert set(rows_of(totals, "key", "place", "running_total", "group_total")) == {
-        (key, place, total, sum(weights)) for key, weights in groups.items() for place, total in enumerate(accumulate(weights))
+        (key, place, total, sum(weights))
+        for key, weights in groups.items()
+        for place, total in enumerate(accumulate(weights))
     }
 
 
@@ -55,14 +59,20 @@ def test_neighbours_are_found_within_and_across_hours(spark):
     for group in groups.values():
         ids = [None, *(event_id for _, event_id in sorted(group)), None]
         expected.update(zip(ids, ids[1:], ids[2:]))
-    linked = with_neighbours(events, ["key"], "time", ["id"], ["id"]).selectExpr("previous.id AS a", "id", "next.id AS b")
+    linked = with_neighbours(events, ["key"], "time", ["id"], ["id"]).selectExpr(
+        "previous.id AS a", "id", "next.id AS b"
+    )
     assert set(rows_of(linked)) == expected
 
 
 def test_session_survives_a_pause_of_exactly_the_gap(spark):
     seconds = [0, 60, 120, 180.000001, 200, 400]
-    events = small_frame(spark, [(1, at("2024-01-01", seconds=second)) for second in seconds], "key int, time timestamp")
-    starts = [start for _, start in rows_of(in_sessions(events, "key", "time", 60, min_events=2), "time", "session_start")]
+    events = small_frame(
+        spark, [(1, at("2024-01-01", seconds=second)) for second in seconds], "key int, time timestamp"
+    )
+    starts = [
+        start for _, start in rows_of(in_sessions(events, "key", "time", 60, min_events=2), "time", "session_start")
+    ]
     assert starts == [at("2024-01-01")] * 3 + [at("2024-01-01", seconds=180.000001)] * 2
 
 
@@ -85,8 +95,12 @@ def test_scores_flow_the_same_whichever_join_their_size_allows(spark, capsys, bo
 
 def test_components_follow_long_chains(spark):
     shuffled = Random(5).sample(range(1000, 1060), 60)
-    edges = small_frame(spark, [*pairwise(range(150)), *pairwise(shuffled), (-1, -2), (-2, -1)], "node long, target long")
-    expected = [(node, group[0], len(group)) for group in (range(-2, 0), range(150), range(1000, 1060)) for node in group]
+    edges = small_frame(
+        spark, [*pairwise(range(150)), *pairwise(shuffled), (-1, -2), (-2, -1)], "node long, target long"
+    )
+    expected = [
+        (node, group[0], len(group)) for group in (range(-2, 0), range(150), range(1000, 1060)) for node in group
+    ]
     assert rows_of(name_groups(connected_components(edges))) == expected
 
 

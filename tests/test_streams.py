@@ -83,6 +83,10 @@ def test_late_and_untimed_changes_go_to_the_side_table(spark, tmp_path, warehous
 def test_broken_replies_are_quarantined(spark, tmp_path, warehouse):
     # The broken bodies are made up for the test.
     bodies = ["[]", "<html>", '[{"user": {"id": 1}}, {"user": {}}]']
-    data_dir = write_inputs(tmp_path, api_responses=[reply("o/a", page, body=body) for page, body in enumerate(bodies, 1)])
+    data_dir = write_inputs(
+        tmp_path, api_responses=[reply("o/a", page, body=body) for page, body in enumerate(bodies, 1)]
+    )
     assert rows_of(streams.stream_decode_pages(spark, data_dir, warehouse.root), "user_id", "user_login") == [(1, None)]
-    assert rows_of(warehouse.read(pages.STREAMED_REJECTS), "page", "item_position", "reason") == [(2, 0, "bad_body"), (3, 2, "no_id")]
+    assert rows_of(warehouse.read(pages.STREAMED_REJECTS), "page", "item_position", "reason") == [
+        (2, 0, "bad_body"), (3, 2, "no_id")
+    ]

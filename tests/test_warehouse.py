@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.session import small_frame
 from starloom.sources import warehouse as storage
-from starloom.sources.scratch import materialize, materialize_counted, materialized, new_scratch_path
+from starloom.sources.scratch import materialize, materialize_counted, materialized, new_scratch_path, release
 from starloom.sources.warehouse import TableSpec
 from tests.builders import rows_of
 
@@ -63,13 +63,13 @@ def test_reader_is_unaffected_by_a_later_overwrite(warehouse, scores):
 
 
 def test_many_small_writes_are_compacted_without_removing_files(warehouse, scores, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_LOADS", 3)
+    monkeypatch.setattr(storage, "SMALL_TABLE_BYTES", 0)
     table = warehouse.table(SPEC)
-    for score, name in enumerate("abab"):
+    for score, name in enumerate("cabab"):
         table.upsert(scores((name, score)))
-    assert [load.kind for load in table.loads()] == ["upsert"] * 3 + ["full", "upsert"]
-    assert rows_of(table.read()) == [("a", 2), ("b", 3)]
-    assert [Path(path).exists() for path in table.superseded_paths()] == [True] * 3
+    assert [load.kind for load in table.loads()] == ["full", "upsert"]
+    assert rows_of(table.read()) == [("a", 3), ("b", 4), ("c", 0)]
+    assert [Path(path).exists() for path in table.superseded_paths()] == [True] * 4
 
 
 def test_scratch_data_goes_to_the_configured_folder(spark):
@@ -89,6 +89,11 @@ def test_temporary_scratch_data_is_removed(spark):
     assert not file.exists()
 
 
+def test_releasing_leaves_other_tables_alone(warehouse, scores):
+    release(warehouse.publish(SPEC, scores(("a", 1))))
+    assert rows_of(warehouse.read(SPEC)) == [("a", 1)]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -79,13 +79,17 @@ def test_series_has_no_gaps_and_no_opening_balance(published):
 
 
 def test_headline(panels):
-    assert rows_of(panels["headline"]) == [(at("2024-01-09 12:00"), 5, 4, 1, 1.125, 2, "January 09, 2024 07:00 ET", "5", "1")]
+    assert rows_of(panels["headline"]) == [
+        (at("2024-01-09 12:00"), 5, 4, 1, 1.125, 2, "January 09, 2024 07:00 ET", "5", "1")
+    ]
 
 
 def test_user_panels(panels):
     assert rows_of(panels["gap_histogram"], "bin", "user_count") == [(0, 3)]
     assert rows_of(panels["login_choices"]) == [(1, "ann"), (2, "bob"), (3, "dee"), (4, "eve")]
-    assert rows_of(panels["drilldown"], "position", "repo", "gap_label") == [(n, f"o/{name}", "1.0") for n, name in enumerate("abcde", 1)]
+    assert rows_of(panels["drilldown"], "position", "repo", "gap_label") == [
+        (n, f"o/{name}", "1.0") for n, name in enumerate("abcde", 1)
+    ]
     assert rows_of(panels["leaderboard"], "position", "user_login", "avg_days_between_stars") == [
         (1, "ann", 1.0),
         (2, "eve", 730.0),
@@ -101,9 +105,13 @@ def test_drilldown_matches_the_login_exactly_and_shows_no_zero_gap(published):
 
 
 def test_gap_across_a_rename_belongs_to_the_later_login(spark):
-    stars = [star(9, "o/a", at("2024-01-01"), user_login="old"), *[star(9, "o/b", at("2024-01-04"), user_login="new")] * 2]
+    stars = [
+        star(9, "o/a", at("2024-01-01"), user_login="old"), *[star(9, "o/b", at("2024-01-04"), user_login="new")] * 2
+    ]
     activity = activity_per_user(frame(spark, "raw_stars", stars))
-    assert rows_of(activity, "user_login", "repos_starred_count", "avg_days_between_stars") == [("new", 1, 1.5), ("old", 1, None)]
+    assert rows_of(activity, "user_login", "repos_starred_count", "avg_days_between_stars") == [
+        ("new", 1, 1.5), ("old", 1, None)
+    ]
 
 
 def test_a_gap_on_a_bin_edge_falls_in_the_bin_that_starts_there(spark):
@@ -121,7 +129,8 @@ def test_calendar_at_the_turns_of_weeks_and_half_years(spark):
         (date(2024, 12, 30), 2024, 1, 1, "Monday", date(2024, 7, 1), False),
     ]
     days = calendar(spark, date(2024, 12, 30)).where(F.col("date_day").isin([row[0] for row in expected]))
-    assert rows_of(days, "date_day", "year", "week_of_year", "day_of_week", "day_name", "date_half", "is_weekend") == expected
+    columns = ["date_day", "year", "week_of_year", "day_of_week", "day_name", "date_half", "is_weekend"]
+    assert rows_of(days, *columns) == expected
     assert calendar(spark, date(2012, 12, 31)).isEmpty()
 
 
