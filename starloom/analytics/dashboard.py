@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import MICROS_PER_DAY, utc_day
 from starloom.functions.labels import count_label, decimal_label, gap_label, updated_label
 from starloom.models.activity import activity_order
+from starloom.operators.joins import lookup
 from starloom.operators.ordering import exact_median, first_per_group, top_overall, with_position
+from starloom.sources.scratch import materialize
 
 GAP = "avg_days_between_stars"
 
@@ -101,7 +103,8 @@ def drilldown(stars: DataFrame, activity: DataFrame, login: str | None) -> DataF
     """Every star row of a login in time order, each with the login's card. No rows for an unknown login."""
     is_chosen = F.col("user_login") == F.lit(login)
     own_stars = stars.where(is_chosen).select("user_login", "repo", "starred_at")
-    timeline = with_position(own_stars, [], [F.asc_nulls_last("starred_at"), "repo"])
+    told_apart = materialize(own_stars.withColumn("row_id", F.monotonically_increasing_id()))
+    timeline = with_position(told_apart, [], [F.asc_nulls_last("starred_at"), "repo", "row_id"])
     one_card = login_cards(activity.where(is_chosen))
     return timeline.join(F.broadcast(one_card), "user_login").select(
         "position",
@@ -119,12 +122,12 @@ def all_drilldowns(stars: DataFrame, activity: DataFrame) -> DataFrame:
 
     Copies of a star travel as one row with a count and are repeated only in the finished lists.
     """
-    cards = login_cards(multi_repo_users(activity).where("user_login IS NOT NULL"))
-    distinct_rows = stars.where("user_login IS NOT NULL").groupBy("user_login", "repo", "starred_at").count()
+    cards = materialize(login_cards(multi_repo_users(activity).where("user_login IS NOT NULL")))
+    distinct_rows = stars.groupBy("user_login", "repo", "starred_at").count()
     timelines = (
-        distinct_rows.groupBy("user_login")
+        lookup(distinct_rows, cards, "user_login", "left_semi")
+        .groupBy("user_login")
         .agg(F.expr("sort_array(collect_list(struct(starred_at IS NULL, starred_at, repo, count))) AS entries"))
-        .where("size(entries) > 1")
         .selectExpr(
             "user_login",
             "flatten(transform(entries, e -> array_repeat(e.repo, int(e.count)))) AS timeline_repos",

@@ -1,5 +1,7 @@
 """Repos and users as a network: where attention flows, what lies close, and what forms the core."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from starloom.operators.joins import lookup
 from starloom.session import small_frame
 from starloom.sources.scratch import materialize, materialize_counted, release
 
+log = logging.getLogger(__name__)
+
 # The node that holds the scores of all dead ends. Repos are numbered from 0, so this number is free.
 _DEAD_ENDS = -1
 
@@ -80,6 +84,7 @@ def engaged_core(stars: DataFrame, min_repos: int = 3, min_users: int = 10) -> D
             _with_enough_links(of_kept_repos, "user_id", "user_core_repos", min_repos)
         )
         release(links)
+        log.info("%d links left in the core", kept_size)
         if kept_size in (size, 0):
             return kept.select("user_id", "repo", "user_core_repos", "repo_core_users")
         links, size = kept, kept_size

@@ -23,10 +23,11 @@ from starloom.jobs import (
     monitoring,
     publishing,
     streams,
+    tracing,
 )
 from starloom.plans.building import ChecksFailedError
 from starloom.session import build_session
-from starloom.sources.scratch import clear_scratch
+from starloom.sources.scratch import scratch_cleared_afterwards
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,7 @@ JOB_MODULES = (
     ingestion,
     publishing,
     dashboard,
+    tracing,
     monitoring,
     incremental,
     growth,
@@ -93,11 +95,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    with build_session() as spark:
-        try:
-            return run(spark, options)
-        finally:
-            clear_scratch(spark)
+    with build_session() as spark, scratch_cleared_afterwards(spark):
+        return run(spark, options)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -42,6 +42,11 @@ def wall_clock(instant: Column | str, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
+def local_day(instant: Column | str, zone: str) -> Column:
+    """The date of an instant in ``zone``."""
+    return utc_day(instant) if zone == "UTC" else wall_clock(instant, zone).cast("date")
+
+
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     """Whole microseconds from one instant to another."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -59,16 +59,25 @@ def repo_counts_per_user(stars: DataFrame) -> DataFrame:
     return stars.groupBy(*USER).agg(F.count_distinct("repo").alias("repos_starred_count"))
 
 
+def star_gaps(stars: DataFrame) -> DataFrame:
+    """Each distinct timed star with the time of the same id's previous one, or null, and its number of ``copies``.
+
+    Stars of one instant are ordered by repo, then login. A further copy follows its first at a gap of 0.
+    """
+    star = [*USER, "repo", "starred_at"]
+    counted = stars.where("starred_at IS NOT NULL").groupBy(*star).agg(F.count("*").alias("copies"))
+    ties = ["repo", F.asc_nulls_last("user_login")]
+    ordered = with_neighbours(counted, ["user_id"], "starred_at", ties, ["starred_at"])
+    return ordered.selectExpr(*star, "previous.starred_at AS prev_starred_at", "copies")
+
+
 def _gaps_of_renamed_users(stars: DataFrame) -> DataFrame:
-    """For ids seen under several logins, the gap that ends at each of their distinct timed rows."""
-    timed = stars.where("starred_at IS NOT NULL").select(*USER, "repo", "starred_at")
+    """For ids seen under several logins, the gap that ends at each of their distinct timed stars."""
     # Comparing 64-bit hashes keeps the logins themselves out of this shuffle.
     has_several_logins = F.expr("min(xxhash64(user_login)) < max(xxhash64(user_login)) AS renamed")
-    renamed = materialize(timed.groupBy("user_id").agg(has_several_logins).where("renamed"))
-    their_rows = lookup(timed, renamed, "user_id", "left_semi").distinct()
-    ties = ["repo", F.asc_nulls_last("user_login")]
-    return with_neighbours(their_rows, ["user_id"], "starred_at", ties, ["starred_at"]).select(
+    renamed = materialize(stars.groupBy("user_id").agg(has_several_logins).where("renamed"))
+    return star_gaps(lookup(stars, renamed, "user_id", "left_semi")).select(
         *USER,
-        F.zeroifnull(elapsed_micros("previous.starred_at", "starred_at")).alias("gap_micros"),
-        F.expr("IF(previous IS NULL, 1, 0) AS rows_without_gap"),
+        F.zeroifnull(elapsed_micros("prev_starred_at", "starred_at")).alias("gap_micros"),
+        F.expr("IF(prev_starred_at IS NULL, 1, 0) AS rows_without_gap"),
     )

@@ -9,24 +9,24 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import day_name, is_weekend, utc_day
+from starloom.functions.dates import day_name, is_weekend, local_day
 from starloom.models.calendar import CALENDAR_START
 from starloom.operators.joins import spread
 
 
-def daily_series(stars: DataFrame, through: date, start: date = CALENDAR_START) -> DataFrame:
-    """One row per repo and day, from the later of ``start`` and its first star through ``through``.
+def daily_series(stars: DataFrame, through: date, start: date = CALENDAR_START, zone: str = "UTC") -> DataFrame:
+    """One row per repo and day in ``zone``, from the later of ``start`` and its first star through ``through``.
 
     Stars outside those days or without a time are not counted: there is no opening balance.
     """
-    return expand_steps(series_steps(stars, through, start))
+    return expand_steps(series_steps(stars, through, start, zone))
 
 
-def series_steps(stars: DataFrame, through: date, start: date = CALENDAR_START) -> DataFrame:
+def series_steps(stars: DataFrame, through: date, start: date = CALENDAR_START, zone: str = "UTC") -> DataFrame:
     """One row per stretch of days (``first_day`` to ``last_day``) in which a repo's total stays the same."""
     # An earlier star adds nothing, but it makes the repo's series begin with the calendar.
     steps = (
-        stars.select("repo", utc_day("starred_at").alias("day"))
+        stars.select("repo", local_day("starred_at", zone).alias("day"))
         .where(F.col("day") <= through)
         .groupBy("repo", F.greatest("day", F.lit(start)).alias("first_day"))
         .agg(F.count_if(F.col("day") >= start).alias("stars_on_first_day"))

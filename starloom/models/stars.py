@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import utc_day
+from starloom.functions.dates import local_day
 from starloom.operators.joins import lookup
 from starloom.operators.sequences import with_neighbours
 from starloom.sources.inputs import STAR_COLUMNS
@@ -25,14 +25,14 @@ def star_union(staged: DataFrame) -> DataFrame:
     return staged.select(*STAR_COLUMNS)
 
 
-def daily_counts(stars: DataFrame) -> DataFrame:
-    """Rows per repo and UTC day, for days that have any: ``repo, starred_date, stars_on_day``.
+def daily_counts(stars: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Rows per repo and day in ``zone``, for days that have any: ``repo, starred_date, stars_on_day``.
 
     However popular a repo is, it has at most one such row per day, so windows over them stay small.
     """
     return (
         stars.where("starred_at IS NOT NULL")
-        .groupBy("repo", utc_day("starred_at").alias("starred_date"))
+        .groupBy("repo", local_day("starred_at", zone).alias("starred_date"))
         .agg(F.count("*").alias("stars_on_day"))
     )
 

@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import utc_day
+
 
 def repo_totals(stars: DataFrame) -> DataFrame:
     """Each repo's ``total_stars``: its rows, not its distinct users."""
     return stars.groupBy("repo").agg(F.count("*").alias("total_stars"))
 
 
+def first_star_days(stars: DataFrame) -> DataFrame:
+    """Each repo's ``first_star_date`` in UTC; null if none of its stars has a time."""
+    return stars.groupBy("repo").agg(utc_day(F.min("starred_at")).alias("first_star_date"))
+
+
 def repos_per_user(stars: DataFrame) -> DataFrame:
     """Each ``user_id``'s number of distinct repos. All rows without an id form one user."""
     pairs = stars.select("user_id", "repo").distinct()

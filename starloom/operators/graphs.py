@@ -1,5 +1,6 @@
 """Iterative graph operators made of joins and aggregates."""
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize, materialize_counted, release
 
+log = logging.getLogger(__name__)
+
 # The most rows, of two or three numbers each, that an iteration may broadcast.
 BROADCAST_EDGES = 150_000
 BROADCAST_SCORES = 1_000_000
@@ -71,6 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         release(edges)
         halved = halved and 2 * left <= remaining
         edges, remaining = merged, left
+        log.info("Components, pass %d: %d edges left", len(passes), remaining)
 
     labels = passes.pop()
     for earlier in reversed(passes):

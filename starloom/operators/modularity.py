@@ -3,6 +3,7 @@
 Sums are rounded before they are compared, so that the order of a distributed sum doesn't decide a tie.
 """
 
+import logging
 import math
 from itertools import count
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 # The share of nodes that may move in one sweep. It is halved after each sweep that doesn't help enough.
 _FIRST_MOVE_SHARE = 0.75
 _LEAST_MOVE_SHARE = 0.15
@@ -43,6 +46,7 @@ def group_nodes(edges: DataFrame, total_weight: float, tolerance: float) -> Grou
         )
         modularity, best = measured["modularity"], max(history, default=-math.inf)
         history.append(modularity)
+        log.info("Sweep %d: modularity %.4f", sweep, modularity)
         if modularity > best:
             best_labels = wishes
         if not _improves(best, modularity, tolerance):

@@ -11,6 +11,7 @@ from starloom.operators.joins import lookup
 from starloom.operators.ordering import first_per_group
 from starloom.session import side_by_side
 from starloom.sources.inputs import SCHEMAS, STAR_SCHEMA
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import TableSpec, Warehouse
 
 PAIR = ("user_id", "repo")
@@ -18,7 +19,7 @@ PAIR = ("user_id", "repo")
 MERGED_STARS = TableSpec("merged_stars", STAR_SCHEMA, key=PAIR)
 DECIDING_CHANGES = TableSpec("deciding_changes", SCHEMAS["star_changes"], key=PAIR)
 UNUSABLE_CHANGES = TableSpec("quarantine_unusable_changes", SCHEMAS["star_changes"], key=("change_id",))
-ADDED_STARS = TableSpec("added_stars", SCHEMAS["star_changes"], key=("change_id",))
+OFFERED_STARS = TableSpec("offered_stars", SCHEMAS["star_changes"], key=("change_id",))
 USER_ACTIVITY = TableSpec("user_activity", key=("user_id",))
 
 
@@ -52,21 +53,22 @@ def merge_changes(warehouse: Warehouse, initial_stars: DataFrame, changes: DataF
 def update_user_activity(warehouse: Warehouse, stars: DataFrame, changes: DataFrame) -> DataFrame:
     """Add the feed's new stars to the user table built from ``stars``; return the rows of the users concerned.
 
-    A new star may be older than a stored one or bring a new login, so those users are recomputed from all
-    their stars, including the ones that earlier feeds added. Other users' rows are not rewritten.
+    A star is new if ``stars`` lacks its user and repo. It may be older than a stored one or bring a new login,
+    so those users are recomputed from all their stars, including the ones that earlier feeds added. Other
+    users' rows are not rewritten.
     """
     activity = warehouse.table(USER_ACTIVITY)
-    added = warehouse.table(ADDED_STARS)
-
-    offered = given_stars(changes).distinct()
-    held = lookup(stars.select(*PAIR), offered.select(*PAIR).distinct(), PAIR, "left_semi").distinct()
+    offered = warehouse.table(OFFERED_STARS)
     side_by_side(
         warehouse.spark,
         {
             "start": partial(activity.start_with, lambda: activity_per_user(stars)),
-            "add": partial(added.upsert, lookup(offered, held, PAIR, "left_anti")),
+            "record": partial(offered.upsert, given_stars(changes).distinct()),
         },
     )
 
-    activity.upsert(activity_of(stars.unionByName(as_star_rows(added.read())), users=added.last_written()))
+    held = materialize(lookup(stars, offered.read().select(*PAIR), PAIR, "left_semi").select(*PAIR).distinct())
+    all_new = lookup(offered.read(), held, PAIR, "left_anti")
+    just_added = lookup(offered.last_written(), held, PAIR, "left_anti")
+    activity.upsert(activity_of(stars.unionByName(as_star_rows(all_new)), users=just_added))
     return activity.last_written()

@@ -68,9 +68,14 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         release(stored)
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove all scratch data of this process. Results that read from it can't be used afterwards."""
-    _remove_scratch(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
+@contextmanager
+def scratch_cleared_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch data of this process when the block ends. Results that read from it end with it."""
+    run_folder = f"{_shared_folder(spark)}/{_RUN_FOLDER}"
+    try:
+        yield
+    finally:
+        _remove_scratch(spark, run_folder)
 
 
 def _remove_scratch(spark: SparkSession, path: str) -> None:

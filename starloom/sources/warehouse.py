@@ -7,6 +7,7 @@ against keys that were written again later. Stored files are never changed or de
 writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from starloom.session import side_by_side
 from starloom.sources.files import Folder
 from starloom.sources.scratch import new_scratch_path
 
+log = logging.getLogger(__name__)
+
 FULL, APPEND, UPSERT, REPLACE = "full", "append", "upsert", "replace"
 
 # A table is rewritten as one load once its loads add up to this multiple of the first, so that the cost of
@@ -164,6 +167,7 @@ class StoredTable:
             # Apart from the rows, so that the planner sees how few they are. Scans skip underscored folders.
             keys.withColumn("_number", F.lit(number)).write.parquet(f"{folder}/{_KEYS}")
         rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        log.info("Wrote %s", folder)
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         paths = [f"{self.path}/{load.folder}" for load in loads]

@@ -17,6 +17,7 @@ DAILY_STAR_COUNTS = TableSpec(
     key=("repo", "change_date"),
 )
 UNCOUNTED_CHANGES = TableSpec("uncounted_changes", f"{SCHEMAS['star_changes']}, reason string", key=("change_id",))
+STARTING_PAIRS = TableSpec("live_starting_pairs", "user_id bigint, repo string")
 LIVE_PAIRS = TableSpec(
     "live_pairs", "user_id bigint, repo string, present boolean, at_start boolean", key=("user_id", "repo")
 )
@@ -55,20 +56,19 @@ def count_daily_changes(streams: Streams, changes: DataFrame) -> None:
 
 
 def track_audiences(streams: Streams, starting_stars: DataFrame, changes: DataFrame) -> None:
-    """Keep each repo's audience size, from the fixed ``starting_stars`` and each pair's latest change.
+    """Keep each repo's audience size, from the ``starting_stars`` and each pair's latest change.
 
-    Only pairs that the feed has touched have state. A batch recounts those of the repos it concerns.
+    The starting pairs are stored at the first start, so later loads don't move the baseline of a resumed
+    stream. Only pairs that the feed has touched have state. A batch recounts those of the repos it concerns.
     """
     pair = list(LIVE_PAIRS.key)
+    starting = streams.warehouse.table(STARTING_PAIRS).start_with(lambda: audience_links(starting_stars)).read()
+    unchanged = starting.selectExpr("repo", "1 AS starting_users", "0 AS gained", "0 AS lost")
+    totals = streams.warehouse.table(LIVE_REPO_TOTALS).start_with(lambda: _audience_totals(unchanged))
     pairs = streams.warehouse.table(LIVE_PAIRS)
-    totals = streams.warehouse.table(LIVE_REPO_TOTALS)
-    starting_pairs = audience_links(starting_stars).selectExpr(
-        "repo", "1 AS starting_users", "0 AS gained", "0 AS lost"
-    )
-    totals.start_with(lambda: _audience_totals(starting_pairs))
 
     def store(batch: DataFrame, _tag: str) -> None:
-        at_start = lookup(starting_stars.select(*pair), batch.select(*pair), pair, "left_semi").distinct()
+        at_start = starting.join(batch, pair, "left_semi")
         marked = batch.join(at_start.withColumn("at_start", F.lit(True)), pair, "left")
         pairs.upsert(marked.fillna({"at_start": False}))
 

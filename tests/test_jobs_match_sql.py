@@ -23,6 +23,8 @@ from starloom.jobs import (
     publishing_sql,
     streams,
     streams_sql,
+    tracing,
+    tracing_sql,
 )
 from tests.comparison import assert_matches_sql
 
@@ -51,6 +53,12 @@ STATEMENTS = {
     dashboard.multi_repo_logins: dashboard_sql.LOGIN_CHOICES,
     dashboard.user_drilldown: dashboard_sql.DEFAULT_DRILLDOWN,
     dashboard.user_drilldown_all: dashboard_sql.ALL_DRILLDOWNS,
+    tracing.extracted_stars: tracing_sql.EXTRACTED_STARS,
+    tracing.daily_star_totals: tracing_sql.DAILY_STAR_TOTALS,
+    tracing.first_star_dates: tracing_sql.FIRST_STAR_DATES,
+    tracing.user_repo_counts: tracing_sql.USER_REPO_COUNTS,
+    tracing.previous_star_times: tracing_sql.STAR_GAPS,
+    tracing.gap_cohort_users: tracing_sql.GAP_COHORT,
     monitoring.listing_completeness: monitoring_sql.PAGE_COVERAGE,
     monitoring.token_hourly_usage: monitoring_sql.BUDGET_USAGE,
     monitoring.source_freshness: monitoring_sql.FRESHNESS,

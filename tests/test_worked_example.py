@@ -78,6 +78,12 @@ def test_series_has_no_gaps_and_no_opening_balance(published):
     }
 
 
+def test_series_can_follow_another_time_zone(spark):
+    stars = frame(spark, "raw_stars", [star(1, "o/a", at("2024-01-08 00:00"))])
+    series = daily_series(stars, through=date(2024, 1, 8), zone="America/New_York")
+    assert rows_of(series, "starred_date", "stars_on_day") == [(date(2024, 1, 7), 1), (date(2024, 1, 8), 0)]
+
+
 def test_headline(panels):
     assert rows_of(panels["headline"]) == [
         (at("2024-01-09 12:00"), 5, 4, 1, 1.125, 2, "January 09, 2024 07:00 ET", "5", "1")
