@@ -8,9 +8,9 @@ from starloom.jobs.defaults import LAST_LOGGED_NIGHT, REPORT_DATE
 from starloom.models.series import daily_series
 from starloom.models.snapshots import latest_runs, refresh_differences, refreshed_stars
 from starloom.plans.history import update_history
-from starloom.plans.increments import STARS_OVER_TIME, append_newer_stars, update_series
-from starloom.plans.merging import merge_changes, update_user_activity
-from starloom.sources.inputs import read_inputs
+from starloom.plans.increments import APPENDED_STARS, STARS_OVER_TIME, append_newer_stars, update_series
+from starloom.plans.merging import MERGED_STARS, merge_changes, update_user_activity
+from starloom.sources.inputs import read_input, read_inputs, start_from_input
 from starloom.sources.warehouse import Warehouse
 
 
@@ -26,7 +26,9 @@ def star_history(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def incremental_append_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append only the stars that are newer than what each repo already holds, and return them."""
-    return append_newer_stars(Warehouse(spark, output_dir), *_stars_and_runs(spark, data_dir))
+    warehouse = Warehouse(spark, output_dir)
+    start_from_input(warehouse.table(APPENDED_STARS), data_dir, "raw_stars")
+    return append_newer_stars(warehouse, *read_inputs(spark, data_dir, "extract_runs", "star_snapshots"))
 
 
 def incremental_stars_over_time(
@@ -47,8 +49,9 @@ def incremental_stars_over_time(
 
 def merge_star_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the feed of given and removed stars to the stored star table, and return all its rows."""
-    stars, changes = read_inputs(spark, data_dir, "raw_stars", "star_changes")
-    return merge_changes(Warehouse(spark, output_dir), stars, changes)
+    warehouse = Warehouse(spark, output_dir)
+    start_from_input(warehouse.table(MERGED_STARS), data_dir, "raw_stars")
+    return merge_changes(warehouse, read_input(spark, data_dir, "star_changes"))
 
 
 def incremental_user_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that build and check the published tables, one at a time or all together."""
 
 from datetime import date, datetime, timezone
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from starloom.plans.building import (
     set_aside_incomplete,
 )
 from starloom.plans.refresh import healthy_sources, refresh
-from starloom.session import side_by_side
 from starloom.sources.fetching import FETCH_LOG, landed_replies
 from starloom.sources.inputs import read_input, read_inputs
 from starloom.sources.raw_store import RawStore
@@ -130,9 +129,7 @@ def daily_refresh(
     """
     warehouse = Warehouse(spark, output_dir)
     sources, replies = read_inputs(spark, data_dir, "tracked_repos", "api_responses")
-    stores = side_by_side(
-        spark, {run: partial(RawStore(warehouse.section(run)).start_from, data_dir) for run in ("all", "healthy")}
-    )
+    stores = {run: RawStore(warehouse.section(run)).start_from(data_dir) for run in ("all", "healthy")}
     everything = refresh(stores["all"], sources, replies, run_date)
     healthy = refresh(stores["healthy"], healthy_sources(stores["all"], sources), replies, run_date)
     return _stack_runs(all=everything, healthy=healthy)
@@ -178,8 +175,8 @@ def login_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return Warehouse(spark, output_dir).publish("login_history", login_versions(sightings))
 
 
-def _raw_and_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "raw_stars"), read_input(spark, data_dir, "tracked_repos")
+def _raw_and_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_inputs(spark, data_dir, "raw_stars", "tracked_repos")
 
 
 def _publish_aggregate(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starloom.models.snapshots import RUN_ORDER, rows_of_runs, successful_runs
 from starloom.models.stars import audience_links
 from starloom.operators.joins import lookup
-from starloom.sources.warehouse import StoredTable, TableSpec, Warehouse
+from starloom.sources.tables import StoredTable
+from starloom.sources.warehouse import TableSpec, Warehouse
 
 STAR_HISTORY = TableSpec(
     "star_history",

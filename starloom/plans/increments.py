@@ -10,23 +10,21 @@ from starloom.models.snapshots import RUN_ORDER, rows_of_runs, successful_runs
 from starloom.operators.joins import lookup
 from starloom.sources.inputs import SCHEMAS
 from starloom.sources.scratch import materialize
-from starloom.sources.warehouse import StoredTable, TableSpec, Warehouse
+from starloom.sources.tables import StoredTable
+from starloom.sources.warehouse import TableSpec, Warehouse
 
 APPENDED_STARS = TableSpec("appended_stars", SCHEMAS["star_snapshots"])
 LATEST_LOADED = TableSpec("latest_loaded", "repo string, latest_starred_at timestamp", key=("repo",))
 STARS_OVER_TIME = TableSpec("stars_over_time", key=("repo", "starred_date"))
 
 
-def append_newer_stars(
-    warehouse: Warehouse, initial_stars: DataFrame, runs: DataFrame, snapshots: DataFrame
-) -> DataFrame:
+def append_newer_stars(warehouse: Warehouse, runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Append from each successful run the stars newer than any its repo held before it; return those rows.
 
     After a run, a repo's latest time is the later of its old one and the run's newest star, whatever was
     appended. So every run's threshold follows from one summary per run, and all runs load in one pass.
     """
     stars = warehouse.table(APPENDED_STARS)
-    stars.start_with(lambda: initial_stars.selectExpr("CAST(NULL AS bigint) AS run_id", "*"))
     latest = warehouse.table(LATEST_LOADED)
     _catch_up(latest, stars)
 

@@ -23,7 +23,7 @@ OFFERED_STARS = TableSpec("offered_stars", SCHEMAS["star_changes"], key=("change
 USER_ACTIVITY = TableSpec("user_activity", key=("user_id",))
 
 
-def merge_changes(warehouse: Warehouse, initial_stars: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Let each user and repo's latest usable change insert, update or delete its star; return all stars.
 
     The deciding change of every pair is stored before the stars are, so a piece of the feed that comes late
@@ -33,13 +33,14 @@ def merge_changes(warehouse: Warehouse, initial_stars: DataFrame, changes: DataF
     decisions = warehouse.table(DECIDING_CHANGES)
 
     contenders = usable_changes(changes)
-    earlier = lookup(decisions.read(), contenders.select(*PAIR).distinct(), PAIR, "left_semi")
-    deciding = first_per_group(contenders.unionByName(earlier), PAIR, [F.desc("changed_at"), F.desc("change_id")])
+    if decisions.exists():
+        earlier = lookup(decisions.read(), contenders.select(*PAIR).distinct(), PAIR, "left_semi")
+        contenders = contenders.unionByName(earlier)
+    deciding = first_per_group(contenders, PAIR, [F.desc("changed_at"), F.desc("change_id")])
     unusable = changes.where(f"NOT ({USABLE})").distinct()
     side_by_side(
         warehouse.spark,
         {
-            "start": partial(stars.start_with, lambda: initial_stars),
             "decide": partial(decisions.upsert, deciding),
             "set aside": partial(warehouse.table(UNUSABLE_CHANGES).upsert, unusable),
         },

@@ -1,6 +1,7 @@
-"""Folder lookups through the session's Hadoop file systems, so that any path Spark can read works."""
+"""Folder access through the session's Hadoop file systems, so that any path Spark can read works."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -10,17 +11,24 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop
-        self._new_path = self._hadoop.fs.Path
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with its file system, valid from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def holds(self, relative_path: str) -> bool:
         return self._files.exists(self._new_path(self._path, relative_path))
 
@@ -29,8 +37,15 @@ class Folder:
         if not self.exists():
             return []
         # Fetched as one text, "{path,path}", since each single entry would take several calls to the JVM.
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        return sorted(re.findall(r"/([^/,]+)[,}]", self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)))
-
-    def bytes_in(self, child: str) -> int:
-        return self._files.getContentSummary(self._new_path(self._path, child)).getLength()
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(r"/([^/,]+)[,}]", text))
+
+    def write_text(self, relative_path: str, text: str) -> None:
+        """Create a small file. Fails if it exists."""
+        with closing(self._files.create(self._new_path(self._path, relative_path), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_text(self, relative_path: str) -> str:
+        with closing(self._files.open(self._new_path(self._path, relative_path))) as stream:
+            return stream.readAllBytes().decode()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.files import Folder
+from starloom.sources.tables import StoredTable
 from starloom.sources.warehouse import TableSpec, Warehouse
 
 STAR_COLUMNS = ("user_login", "user_id", "repo", "starred_at", "avatar_url", "html_url", "extracted_at")
@@ -31,18 +32,13 @@ SCHEMAS = {
 }
 
 
-def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the folder holds that input table."""
-    return Folder(spark, f"{data_dir}/{name}.parquet").exists()
-
-
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a batch.
 
     Where the folder is also a warehouse that stores a table of that name, the stored table is the current
     one. So jobs that are given the same folder for input and output build on each other's loads.
     """
-    stored = Warehouse(spark, data_dir).table(TableSpec(name, SCHEMAS[name]))
+    stored = _stored_version(spark, data_dir, name)
     if stored.exists():
         return stored.read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -60,3 +56,21 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
         # The file source takes folders and patterns but not a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def start_from_input(table: StoredTable, data_dir: str, name: str) -> StoredTable:
+    """Give a new table the rows of an input table, if the folder has it. An existing table stays as it is.
+
+    Parquet input is used where it lies, so that starting a table costs nothing however large it is.
+    """
+    if not table.exists():
+        stored = _stored_version(table.spark, data_dir, name)
+        if stored.exists():
+            table.overwrite(table.read().unionByName(stored.read(), allowMissingColumns=True))
+        elif Folder(table.spark, f"{data_dir}/{name}.parquet").exists():
+            table.adopt(f"{data_dir}/{name}.parquet")
+    return table
+
+
+def _stored_version(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    return Warehouse(spark, data_dir).table(TableSpec(name, SCHEMAS[name]))

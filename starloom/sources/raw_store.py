@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.inputs import STAR_COLUMNS, STAR_SCHEMA, has_input, read_input
+from starloom.sources.inputs import STAR_COLUMNS, STAR_SCHEMA, start_from_input
 from starloom.sources.warehouse import TableSpec, Warehouse
 
 RAW_STARS = TableSpec("raw_stars", STAR_SCHEMA, key=("repo",))
@@ -21,10 +21,8 @@ class RawStore:
         self.table = warehouse.table(RAW_STARS)
 
     def start_from(self, data_dir: str) -> "RawStore":
-        """Fill a new store with the ``raw_stars`` input, if there is one. An existing store stays as it is."""
-        spark = self.warehouse.spark
-        if has_input(spark, data_dir, "raw_stars"):
-            self.table.start_with(lambda: read_input(spark, data_dir, "raw_stars"))
+        """Start a new store as the ``raw_stars`` input, if there is one. An existing store stays as it is."""
+        start_from_input(self.table, data_dir, "raw_stars")
         return self
 
     def read(self) -> DataFrame:

@@ -1,190 +1,15 @@
-"""Stored Parquet tables that a failed or repeated write cannot damage.
+"""The warehouse: a folder of named stored tables."""
 
-Overwriting a Parquet folder deletes the old rows before the new ones exist, and a folder per repo means
-millions of tiny files. So every write goes to a new numbered subfolder, a *load*, and counts once Spark has
-put its ``_SUCCESS`` marker there. Reading is a scan of the loads since the last full one, with an anti-join
-against keys that were written again later. Stored files are never changed or deleted. A table has one
-writer at a time.
-"""
-
-import logging
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.session import side_by_side
 from starloom.sources.files import Folder
 from starloom.sources.scratch import new_scratch_path
-
-log = logging.getLogger(__name__)
-
-FULL, APPEND, UPSERT, REPLACE = "full", "append", "upsert", "replace"
-
-# A table is rewritten as one load once its loads add up to this multiple of the first, so that the cost of
-# rewriting stays in proportion to what was written. However small a load is, it costs like this many bytes.
-MAX_GROWTH = 3
-LOAD_OVERHEAD_BYTES = 4 << 20
-# Below this cost a rewrite isn't worth a job.
-SMALL_TABLE_BYTES = 100 << 20
-
-_KEYS = "_replaced/keys"
-_LOAD_NUMBER = "int(left(_load, 10)) AS _number"
-
-
-class Load(NamedTuple):
-    """One write to a table, as its folder's name records it. A tag names the input that it came from."""
-
-    number: int
-    kind: str
-    key: tuple[str, ...]
-    tag: str
-
-    @classmethod
-    def from_folder(cls, name: str) -> "Load":
-        number, method, tag = name.removeprefix("_load=").split("-", 2)
-        kind, *key = method.split(".")
-        return cls(int(number), kind, tuple(key), tag)
-
-    @property
-    def folder(self) -> str:
-        return f"_load={self.number:010d}-{'.'.join((self.kind, *self.key))}-{self.tag}"
-
-
-class StoredTable:
-    """A table that can be replaced whole, appended to, or replaced by ``key``. A key may have many rows."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None):
-        self.spark = spark
-        self.path = path
-        self.key = tuple(key)
-        self._schema = StructType.fromDDL(schema) if schema else None
-        self._folder = Folder(spark, path)
-
-    def loads(self) -> list[Load]:
-        """The completed writes that make up the table: the last full one and all after it, oldest first."""
-        current = []
-        for load in reversed(self._attempts()):
-            if self._folder.holds(f"{load.folder}/_SUCCESS"):
-                current.append(load)
-                if load.kind == FULL:
-                    break
-        return current[::-1]
-
-    def exists(self) -> bool:
-        return bool(self.loads())
-
-    def last_tag(self) -> str:
-        """The tag of the latest write, which tells a restarted job how far it got; empty if there is none."""
-        loads = self.loads()
-        return loads[-1].tag if loads else ""
-
-    def start_with(self, initial_rows: Callable[[], DataFrame]) -> "StoredTable":
-        """Give the table its first rows unless it exists already."""
-        if not self.exists():
-            self.overwrite(initial_rows())
-        return self
-
-    def overwrite(self, rows: DataFrame, tag: str = "") -> None:
-        """Replace all rows."""
-        self._schema = rows.schema
-        self._write(rows, FULL, tag)
-
-    def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add rows, unless the latest write has the same tag."""
-        self._change(rows, APPEND, tag)
-
-    def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Make ``rows`` the only rows of their keys, unless the latest write has the same tag."""
-        self._change(rows, UPSERT, tag)
-
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Drop all stored rows of ``keys`` and add ``rows``, in one step. A key without new rows is deleted."""
-        self._change(rows, REPLACE, "", keys.select(*self.key))
-
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't affect the returned DataFrame."""
-        loads = self.loads()
-        if not loads and self._schema is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        by_key = [load for load in loads[1:] if load.key]
-        if not by_key:
-            return self.read_loads(loads)
-
-        newest, key = loads.index(by_key[-1]), by_key[-1].key
-        superseded = " AND ".join([*(f"old.{column} <=> new.{column}" for column in key), "old._number < new._number"])
-        older = self._scan(loads[:newest]).selectExpr("*", _LOAD_NUMBER).alias("old")
-        kept = older.join(self._rewritten_keys(by_key, key).alias("new"), F.expr(superseded), "left_anti")
-        return kept.drop("_load", "_number").unionByName(self.read_loads(loads[newest:]))
-
-    def read_loads(self, loads: Sequence[Load]) -> DataFrame:
-        """The rows that the given writes added."""
-        return self._scan(loads).drop("_load")
-
-    def last_written(self) -> DataFrame:
-        """The rows that the latest write added."""
-        return self.read_loads(self.loads()[-1:])
-
-    def compact(self) -> None:
-        """Rewrite the table as one load, so that reading it is a plain scan again."""
-        loads = self.loads()
-        if len(loads) > 1:
-            self.overwrite(self.read(), loads[-1].tag)
-
-    def superseded_paths(self) -> list[str]:
-        """Folders older than the last full write, which a retention policy may remove."""
-        current = self.loads()
-        return [f"{self.path}/{load.folder}" for load in self._attempts() if current and load < current[0]]
-
-    def _attempts(self) -> list[Load]:
-        return [Load.from_folder(name) for name in self._folder.children() if name.startswith("_load=")]
-
-    def _change(self, rows: DataFrame, kind: str, tag: str, keys: DataFrame | None = None) -> None:
-        if kind != APPEND and not self.key:
-            raise ValueError(f"{self.path} was opened without a key")
-        self._schema = self._schema or rows.schema
-        loads = self.loads()
-        if tag and loads and loads[-1].tag == tag:
-            return
-        if self._is_fragmented(loads):
-            self.compact()
-        self._write(rows, kind, tag, keys)
-
-    def _is_fragmented(self, loads: Sequence[Load]) -> bool:
-        # Measured only each time the number of loads has doubled.
-        if len(loads) <= MAX_GROWTH or len(loads).bit_count() > 1:
-            return False
-        costs = [self._folder.bytes_in(load.folder) + LOAD_OVERHEAD_BYTES for load in loads]
-        return sum(costs) > max(MAX_GROWTH * costs[0], SMALL_TABLE_BYTES)
-
-    def _write(self, rows: DataFrame, kind: str, tag: str, keys: DataFrame | None = None) -> None:
-        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
-        folder = f"{self.path}/{Load(number, kind, self.key if kind in (UPSERT, REPLACE) else (), tag).folder}"
-        if keys is not None:
-            # Apart from the rows, so that the planner sees how few they are. Scans skip underscored folders.
-            keys.withColumn("_number", F.lit(number)).write.parquet(f"{folder}/{_KEYS}")
-        rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        log.info("Wrote %s", folder)
-
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        paths = [f"{self.path}/{load.folder}" for load in loads]
-        self._schema = self._schema or self.spark.read.parquet(paths[0]).schema
-        reader = self.spark.read.schema(StructType([*self._schema.fields, StructField("_load", StringType())]))
-        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
-
-    def _rewritten_keys(self, loads: Sequence[Load], key: Sequence[str]) -> DataFrame:
-        """Each key that one of the loads wrote, with the ``_number`` of the last that did."""
-        parts = []
-        if upserts := [load for load in loads if load.kind == UPSERT]:
-            parts.append(self._scan(upserts).selectExpr(*key, _LOAD_NUMBER))
-        if key_files := [f"{self.path}/{load.folder}/{_KEYS}" for load in loads if load.kind == REPLACE]:
-            schema = StructType([self._schema[column] for column in key]).add("_number", "integer")
-            parts.append(self.spark.read.schema(schema).parquet(*key_files))
-        written = reduce(DataFrame.unionByName, parts)
-        return written if len(loads) == 1 else written.groupBy(*key).agg(F.max("_number").alias("_number"))
+from starloom.sources.tables import StoredTable
 
 
 class TableSpec(NamedTuple):
@@ -203,13 +28,16 @@ class Warehouse:
         self.root = str(root).rstrip("/") if root else new_scratch_path(spark)
 
     def table(self, spec: TableSpec | str) -> StoredTable:
+        """The table of that name, which need not exist yet. Its name alone is enough to read or overwrite it."""
         name, schema, key = TableSpec(spec) if isinstance(spec, str) else spec
         return StoredTable(self.spark, f"{self.root}/{name}", key, schema)
 
     def table_names(self) -> list[str]:
+        """The tables that have been written."""
         return [name for name in Folder(self.spark, self.root).children() if self.table(name).exists()]
 
     def read(self, spec: TableSpec | str) -> DataFrame:
+        """A table's current rows."""
         return self.table(spec).read()
 
     def publish(self, spec: TableSpec | str, rows: DataFrame) -> DataFrame:

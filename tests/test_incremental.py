@@ -6,14 +6,16 @@ from datetime import date
 import pytest
 
 from starloom.jobs import incremental, incremental_sql
+from starloom.jobs.ingestion import raw_full_refresh
 from starloom.jobs.shared_sql import REFRESHED_STARS, series
 from starloom.models.series import daily_series
 from starloom.plans.history import STAR_HISTORY
 from starloom.plans.increments import APPENDED_STARS, LATEST_LOADED, STARS_OVER_TIME, update_series
 from starloom.plans.merging import MERGED_STARS, UNUSABLE_CHANGES, USER_ACTIVITY
-from starloom.sources.warehouse import StoredTable, TableSpec
+from starloom.sources.tables import StoredTable
+from starloom.sources.warehouse import TableSpec, Warehouse
 from tests.awkward import awkward_tables
-from tests.builders import at, frame, rows_of, star, write_inputs
+from tests.builders import at, frame, rows_of, run, star, write_inputs
 from tests.comparison import assert_matches_sql
 
 TABLES = awkward_tables(seed=2)
@@ -41,7 +43,7 @@ def crash_when_writing(spec: TableSpec):
 
 
 def runs_through(day: str) -> list[dict]:
-    return [run for run in TABLES["extract_runs"] if run["started_at"] <= at(day)]
+    return [row for row in TABLES["extract_runs"] if row["started_at"] <= at(day)]
 
 
 def test_history_merged_night_by_night(spark, warehouse, inputs):
@@ -69,6 +71,19 @@ def test_restarted_append_adds_no_row_twice(spark, warehouse, inputs):
     )
 
 
+def test_append_starts_from_the_rows_that_a_load_left_in_the_same_folder(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path,
+        raw_stars=[star(1, "o/a", at("2024-01-01"))],
+        extract_runs=[run(1, "o/a", at("2025-07-02"))],
+        star_snapshots=[star(2, "o/a", at("2024-01-02"), run_id=1), star(3, "o/a", at("2024-01-03"), run_id=2)],
+    )
+    raw_full_refresh(spark, folder, folder)
+    write_inputs(tmp_path, extract_runs=[run(2, "o/a", at("2025-07-03"))])
+    incremental.incremental_append_load(spark, folder, folder)
+    assert rows_of(Warehouse(spark, folder).read(APPENDED_STARS.name), "user_id", "run_id") == [(2, None), (3, 2)]
+
+
 def test_feed_merged_in_overlapping_unordered_pieces(spark, warehouse, inputs):
     changes = TABLES["star_changes"]
     first, second = inputs(star_changes=changes[:500]), inputs(star_changes=changes[300:])

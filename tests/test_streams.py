@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.jobs import streams, streams_sql
 from starloom.sources.inputs import stream_input
-from starloom.sources.warehouse import StoredTable
+from starloom.sources.tables import StoredTable
 from starloom.streaming import pages, quality, repos, users
 from starloom.streaming.runner import STATE_SETTINGS, Streams
 from tests.awkward import awkward_tables

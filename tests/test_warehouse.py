@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.session import small_frame
-from starloom.sources import warehouse as storage
+from starloom.sources import tables
 from starloom.sources.scratch import materialize, materialize_counted, materialized, new_scratch_path, release
 from starloom.sources.warehouse import TableSpec
 from tests.builders import rows_of
@@ -50,6 +50,27 @@ def test_failed_write_leaves_the_old_rows_and_does_not_block_the_next(spark, war
     assert rows_of(table.read()) == [("a", 2)]
 
 
+def test_adopted_data_is_neither_copied_nor_changed(warehouse, scores, tmp_path):
+    original = tmp_path / "original data"
+    scores(("a", 1), ("b", 2)).write.parquet(str(original))
+    files = {file: file.read_bytes() for file in original.iterdir()}
+    table = warehouse.table(SPEC)
+    table.adopt(str(original))
+    assert rows_of(warehouse.read("scores")) == [("a", 1), ("b", 2)]
+    assert not list(Path(table.path).rglob("*.parquet"))
+
+    table.upsert(scores(("a", 3)))
+    table.compact()
+    assert rows_of(table.read()) == [("a", 3), ("b", 2)]
+    assert all(table.path in path for path in [*table.read().inputFiles(), *table.superseded_paths()])
+    assert files == {file: file.read_bytes() for file in original.iterdir()}
+
+
+def test_rows_of_another_shape_are_refused(warehouse, scores):
+    with pytest.raises(ValueError, match="score:int"):
+        warehouse.table(SPEC).append(scores(("a", 1)).withColumn("score", F.lit("high")))
+
+
 def test_tagged_write_happens_once(warehouse, scores):
     for _ in range(2):
         warehouse.table(SPEC).append(scores(("a", 1)), tag="batch-1")
@@ -63,7 +84,7 @@ def test_reader_is_unaffected_by_a_later_overwrite(warehouse, scores):
 
 
 def test_many_small_writes_are_compacted_without_removing_files(warehouse, scores, monkeypatch):
-    monkeypatch.setattr(storage, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
     table = warehouse.table(SPEC)
     for score, name in enumerate("cabab"):
         table.upsert(scores((name, score)))
