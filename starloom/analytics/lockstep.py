@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.bitmaps import most_shared, set_bitmap
 from starloom.functions.dates import MICROS_PER_SECOND, elapsed_micros, time_slot
 from starloom.models.stars import distinct_stars
 from starloom.operators.cooccurrence import TILE_SIZE
@@ -29,10 +30,11 @@ def lockstep_pairs(
     coincide = F.abs(elapsed_micros("starred_at", "partner_at")) <= within_seconds * MICROS_PER_SECOND
 
     searching = _holding_back(own, min_repos - 1).withColumnRenamed("user_id", "user_a")
-    searched = nearby.selectExpr(*as_partner, "centre", "crowd")
+    searched = nearby.selectExpr(*as_partner, "centre", "crowd", "size AS partner_size", "bits AS partner_bits")
     candidates = (
         tiled_join(searching, searched, ["repo", "centre"], "crowd", tile_size)
         .where(coincide & F.expr("user_a < user_b"))
+        .where(most_shared("size", "bits", "partner_size", "partner_bits") >= min_repos)
         .groupBy("user_a", "user_b", "held_back")
         .agg(
             F.expr("count(*) AS repos"),
@@ -80,12 +82,13 @@ def ring_targets(stars: DataFrame, members: DataFrame) -> DataFrame:
 def _stars_in_company(stars: DataFrame, within_seconds: int, min_repos: int) -> DataFrame:
     """Each star that could matter, once for every occupied time slot (``centre``) it is in or next to.
 
-    ``crowd`` counts the repo's stars around that slot. Lone stars and users with too few are left out.
+    ``crowd`` counts the repo's stars around that slot; ``size`` and ``bits`` summarize the user's repos. Lone
+    stars and users with too few are left out.
     """
     starred = distinct_stars(stars)
-    busy_users = starred.groupBy("user_id").agg(F.count("starred_at").alias("repos")).where(f"repos >= {min_repos}")
+    users = starred.groupBy("user_id").agg(F.count("starred_at").alias("size"), set_bitmap("repo").alias("bits"))
     around = (
-        lookup(starred, busy_users, "user_id", "left_semi")
+        lookup(starred, users.where(f"size >= {min_repos}"), "user_id")
         .withColumn("slot", time_slot("starred_at", within_seconds))
         .withColumn("centre", F.expr("explode(array(slot - 1, slot, slot + 1))"))
     )

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.bitmaps import most_shared, set_bitmap
 from starloom.models.baskets import links_of_users_with, user_baskets
 from starloom.operators.cooccurrence import TILE_SIZE
 from starloom.operators.joins import lookup, tiled_join
@@ -47,7 +48,7 @@ def lookalike_users(
 def _rarest_first(links: DataFrame) -> DataFrame:
     """Add each repo's ``audience``, a bitmap of the user's repos, and how many of them remain from this one on."""
     audiences = links.groupBy("repo").agg(F.count("*").alias("audience"))
-    bitmaps = links.groupBy("user_id").agg(F.expr("bit_or(shiftleft(1L, int(pmod(xxhash64(repo), 64)))) AS bits"))
+    bitmaps = links.groupBy("user_id").agg(set_bitmap("repo").alias("bits"))
     described = lookup(links, bitmaps, "user_id").transform(lookup, audiences, "repo")
     ranked = with_position(described, ["user_id"], ["audience", "repo"])
     return ranked.selectExpr(*described.columns, "size - position + 1 AS remaining")
@@ -59,12 +60,12 @@ def _candidates(ranked: DataFrame, threshold: Fraction, tile_size: int) -> DataF
     smaller = ranked.where(_reaches(threshold, "remaining", "size", "size")).withColumnsRenamed(
         {name: f"other_{name}" for name in ("user_id", "size", "bits", "remaining")}
     )
-    # A bit that only one of the two has set proves a repo that only one of them has.
-    most_shared = "least(remaining, other_remaining, (size + other_size - bit_count(bits ^ other_bits)) DIV 2)"
+    by_bitmaps = most_shared("size", "bits", "other_size", "other_bits")
     return (
         tiled_join(larger, smaller, ["repo"], "audience", tile_size)
         .where("size > other_size OR (size = other_size AND user_id > other_user_id)")
-        .where(_reaches(threshold, most_shared, "size", "other_size"))
+        .withColumn("at_most", F.least("remaining", "other_remaining", by_bitmaps))
+        .where(_reaches(threshold, "at_most", "size", "other_size"))
         .select(*_PAIR)
         .distinct()
     )

@@ -53,22 +53,16 @@ class Flow(NamedTuple):
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected ``edges`` (``node, target``) a ``label``: one member of its component.
 
-    Each pass moves every node to the smallest of itself and its neighbours, and merges the nodes that
-    meet. Once that fails to halve the edges, as on an ordered chain, every pass ranks nodes by a
-    fresh hash, which shrinks any graph by a constant factor on average (Bögeholz, Brand and Todor,
-    "In-database connected component analysis"). So the number of passes is logarithmic.
+    Each pass moves every node to the smallest of itself and its neighbours, and merges the nodes that meet.
+    Once that fails to halve the edges, as on an ordered chain, every pass ranks nodes by a fresh hash, which
+    shrinks any graph by a constant factor on average (Bögeholz, Brand and Todor, "In-database connected
+    component analysis"). So the number of passes is logarithmic.
     """
     passes: list[DataFrame] = []
     edges, remaining = materialize_counted(edges.select("node", "target"))
     halved = True
     while remaining or not passes:
-        lot = "0" if halved else f"xxhash64({{}}, {len(passes)})"
-        draws = (f"struct({lot.format(end)} AS lot, {end} AS id)" for end in ("node", "target"))
-        labels = materialize(
-            edges.selectExpr(f"least({', '.join(draws)}) AS draw", "explode(array(node, target)) AS node")
-            .groupBy("node")
-            .agg(F.expr("min(draw).id AS label"))
-        )
+        labels = materialize(_lowest_neighbours(edges, seed=None if halved else len(passes)))
         passes.append(labels)
         merged, left = materialize_counted(_between_labels(edges, labels))
         release(edges)
@@ -89,6 +83,16 @@ def name_groups(labels: DataFrame) -> DataFrame:
     return lookup(labels, groups, "label").select("node", "smallest", "size")
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Label each node with the first of itself and its neighbours: by a seeded hash, or without a seed by value."""
+    ranks = (
+        F.struct((F.lit(0) if seed is None else F.xxhash64(end, F.lit(seed))).alias("lot"), F.col(end).alias("id"))
+        for end in ("node", "target")
+    )
+    ends = edges.select(F.least(*ranks).alias("rank"), F.explode(F.array("node", "target")).alias("node"))
+    return ends.groupBy("node").agg(F.expr("min(rank).id AS label"))
+
+
 def _between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct edges that remain when all nodes with the same label become one."""
     for end in ("node", "target"):

@@ -28,6 +28,8 @@ INCOMPLETE_STARS = "quarantine_incomplete_stars"
 # True for the rows that would fail the checks of staging.
 IS_INCOMPLETE = " OR ".join(f"{column} IS NULL" for column in STAR_CHECKS.not_null)
 
+_COUNTS_SCHEMA = "relation string, failures array<bigint>, row_count bigint"
+
 
 class ChecksFailedError(RuntimeError):
     """Raised on request, so that a scheduler sees bad data as a failed job."""
@@ -129,18 +131,15 @@ def build_and_check(
     }
     verdicts |= side_by_side(spark, aggregate_steps)
 
-    models = small_frame(
-        spark,
-        [(name, *verdict) for name, verdict in verdicts.items()],
-        "relation string, failures array<bigint>, row_count bigint",
-    )
-    reports = [itemize(staging, STAR_CHECKS)] + [
-        itemize(models.where(F.col("relation") == name), CHECKS[name])
-        for name, verdict in verdicts.items()
-        if verdict.failures is not None
-    ]
-    warehouse.table(CHECK_REPORT).overwrite(reduce(DataFrame.unionByName, reports))
-    return staging.unionByName(models).selectExpr(
+    models = small_frame(spark, [(name, *verdict) for name, verdict in verdicts.items()], _COUNTS_SCHEMA)
+    built = (name for name, verdict in verdicts.items() if verdict.failures is not None)
+    reports = (itemize(models.where(F.col("relation") == name), CHECKS[name]) for name in built)
+    warehouse.table(CHECK_REPORT).overwrite(reduce(DataFrame.unionByName, reports, itemize(staging, STAR_CHECKS)))
+    return _statuses(staging.unionByName(models))
+
+
+def _statuses(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr(
         "relation AS model",
         f"""CASE
             WHEN failures IS NULL THEN '{SKIPPED}'
@@ -155,7 +154,8 @@ def build_and_check(
 def _staging_counts(raw: DataFrame, sources: DataFrame) -> DataFrame:
     """``relation, failures, row_count`` of every source, even an empty one. Counted before joining."""
     counted = count_failures(raw, STAR_CHECKS, by=["repo"])
-    return sources.select("repo").join(counted, "repo", "left").selectExpr(
+    every_source = sources.join(counted, "repo", "left")
+    return every_source.selectExpr(
         "concat('staging:', repo) AS relation",
         f"coalesce(failures, array_repeat(0L, {len(STAR_CHECKS.tests())})) AS failures",
         "coalesce(row_count, 0) AS row_count",
