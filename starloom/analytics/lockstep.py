@@ -24,7 +24,7 @@ def lockstep_pairs(
     """
     if min_repos < 2:
         raise ValueError("Lockstep takes at least two repos")
-    nearby = materialize(_stars_in_company(stars, within_seconds, min_repos))
+    nearby = _of_users_often_in_company(_stars_in_company(stars, within_seconds, min_repos), min_repos)
     own = nearby.where("slot = centre").drop("slot")
     as_partner = ["user_id AS user_b", "repo", "starred_at AS partner_at"]
     coincide = F.abs(elapsed_micros("starred_at", "partner_at")) <= within_seconds * MICROS_PER_SECOND
@@ -82,13 +82,12 @@ def ring_targets(stars: DataFrame, members: DataFrame) -> DataFrame:
 def _stars_in_company(stars: DataFrame, within_seconds: int, min_repos: int) -> DataFrame:
     """Each star that could matter, once for every occupied time slot (``centre``) it is in or next to.
 
-    ``crowd`` counts the repo's stars around that slot; ``size`` and ``bits`` summarize the user's repos. Lone
-    stars and users with too few are left out.
+    ``crowd`` counts the repo's stars around that slot. Lone stars and users with too few are left out.
     """
     starred = distinct_stars(stars)
-    users = starred.groupBy("user_id").agg(F.count("starred_at").alias("size"), set_bitmap("repo").alias("bits"))
+    busy_users = starred.groupBy("user_id").agg(F.count("starred_at").alias("repos")).where(f"repos >= {min_repos}")
     around = (
-        lookup(starred, users.where(f"size >= {min_repos}"), "user_id")
+        lookup(starred, busy_users, "user_id", "left_semi")
         .withColumn("slot", time_slot("starred_at", within_seconds))
         .withColumn("centre", F.expr("explode(array(slot - 1, slot, slot + 1))"))
     )
@@ -98,7 +97,17 @@ def _stars_in_company(stars: DataFrame, within_seconds: int, min_repos: int) ->
         .where("occupied AND crowd > 1")
         .drop("occupied")
     )
-    return lookup(around, crowds, ["repo", "centre"])
+    return materialize(lookup(around, crowds, ["repo", "centre"]))
+
+
+def _of_users_often_in_company(nearby: DataFrame, min_repos: int) -> DataFrame:
+    """Keep the users who still have ``min_repos`` stars, and add the ``size`` and bitmap of those stars' repos."""
+    users = (
+        nearby.where("slot = centre")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("size"), set_bitmap("repo").alias("bits"))
+    )
+    return materialize(lookup(nearby, users.where(f"size >= {min_repos}"), "user_id"))
 
 
 def _holding_back(stars: DataFrame, count: int) -> DataFrame:

@@ -11,4 +11,7 @@ def set_bitmap(member: str) -> Column:
 
 def most_shared(size: str, bitmap: str, other_size: str, other_bitmap: str) -> Column:
     """An upper bound on two sets' common members: a bit that only one has proves a member that only one has."""
-    return F.expr(f"({size} + {other_size} - bit_count({bitmap} ^ {other_bitmap})) DIV 2")
+    return F.least(
+        F.expr(f"{size} - bit_count({bitmap} & ~{other_bitmap})"),
+        F.expr(f"{other_size} - bit_count({other_bitmap} & ~{bitmap})"),
+    )

@@ -32,7 +32,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], key_size:
     tiles = F.ceil(F.col(key_size) / tile_size)
     to_every_tile = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     in_one_tile = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles)).drop(key_size)
-    return lookup(to_every_tile, in_one_tile, [*keys, "_tile"]).drop("_tile")
+    cell = [*keys, "_tile"]
+    return spread(to_every_tile, *cell).join(spread(in_one_tile, *cell).hint("merge"), cell).drop("_tile")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

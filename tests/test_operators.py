@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.operators.checks import Checks, count_failures, itemize
 from starloom.operators.cooccurrence import co_occurring, in_tiles
 from starloom.operators.graphs import BROADCAST_EDGES, BROADCAST_SCORES, Flow, connected_components, name_groups
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, tiled_join
 from starloom.operators.ordering import exact_median, top_per_group, with_running_total
 from starloom.operators.sequences import in_sessions, with_neighbours
 from starloom.session import small_frame
@@ -84,6 +84,14 @@ def test_tiles_give_every_pair_once(spark, tile_size):
     assert rows_of(co_occurring(in_tiles(members.union(members), ["key"], "item", tile_size), ["key"])) == expected
 
 
+def test_tiled_join_equals_a_plain_join(spark):
+    groups = {"large": range(11), "small": [0, 0]}
+    rows = [(key, len(values), value) for key, values in groups.items() for value in values]
+    left = small_frame(spark, rows, "key string, size int, a int")
+    right = left.withColumnRenamed("a", "b")
+    assert rows_of(tiled_join(left, right, ["key"], "size", 3)) == rows_of(left.join(right, ["key", "size"]))
+
+
 @pytest.mark.parametrize("bound, broadcasts", [(3, True), (BROADCAST_EDGES + 1, True), (BROADCAST_SCORES + 1, False)])
 def test_scores_flow_the_same_whichever_join_their_size_allows(spark, capsys, bound, broadcasts):
     edges = small_frame(spark, [(1, 2, 0.25), (1, 3, 0.75), (2, 3, 1.0)], "node long, target long, share double")
