@@ -144,6 +144,12 @@ SELECT repo, page, response_id, status, coalesce(refusals, 0) AS refusals, coale
 FROM due LEFT JOIN endings USING (repo, page) LEFT JOIN waits USING (repo, page)
 """
 
+LISTING_OUTCOMES = f"""
+SELECT repo, count(*) AS pages, last(status ORDER BY page) AS last_status,
+    sum(refusals)::BIGINT AS refusals, sum(wait_seconds)::BIGINT AS wait_seconds
+FROM ({PAGE_OUTCOMES}) GROUP BY repo
+"""
+
 REJECTED_ITEMS = f"""
 SELECT DISTINCT response_id, 0 AS item_position, repo, page, 'bad_body' AS reason
 FROM api_responses WHERE status = 200 AND {ITEM_COUNT} IS NULL

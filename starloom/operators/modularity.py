@@ -53,7 +53,7 @@ def group_nodes(edges: DataFrame, total_weight: float, tolerance: float) -> Grou
             move_share /= 2
         if measured["left_to_gain"] <= tolerance * max(modularity, 0) or move_share < _LEAST_MOVE_SHARE:
             break
-        labels = _move(wishes, total_weight, move_share, seed=sweep)
+        labels = materialize(_move(wishes, total_weight, move_share, seed=sweep))
 
     return Grouping(best_labels.select("node", "label"), _improves(history[0], max(history), tolerance))
 

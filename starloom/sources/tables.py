@@ -184,10 +184,12 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, tag: str, keys: DataFrame | None = None) -> None:
         load = self._next_load(kind, tag)
         path = self._path_of(load)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if keys is not None:
             # Apart from the rows, so that the planner sees how few they are.
             keys.withColumn("_number", F.lit(load.number)).write.parquet(f"{path}/{_REPLACED_KEYS}")
-        rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+            writer = writer.mode("append")
+        writer.parquet(path)
         log.info("Wrote %s", path)
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:

@@ -8,10 +8,11 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
-from starloom.jobs.ingestion import fetch_paged_listing
+from starloom.jobs.ingestion import fetch_live_listing, fetch_paged_listing
+from starloom.jobs.ingestion_sql import LISTING_OUTCOMES
 from starloom.jobs.publishing import refresh_from_fetch_log
 from starloom.sources import host
-from starloom.sources.fetching import fetch, listing_outcomes
+from starloom.sources.fetching import fetch, listing_outcomes, replay
 from starloom.sources.host import (
     Client,
     CountingClock,
@@ -21,7 +22,9 @@ from starloom.sources.host import (
     PageRequest,
     Reply,
 )
+from starloom.sources.inputs import read_inputs
 from tests.builders import at, frame, item, reply, rows_of, source, write_inputs
+from tests.comparison import assert_matches_sql
 
 PAGE = json.dumps([item(1)])
 
@@ -135,6 +138,18 @@ def test_repos_that_fall_back_to_the_shared_credential_share_its_budget(spark):
     assert rows_of(listing_outcomes(fetch_log), "pages", "last_status") == [(2, 200)] * 12
 
 
+def test_pacing_changes_no_outcome(spark, awkward_dir):
+    sources, replies = read_inputs(spark, awkward_dir, "tracked_repos", "api_responses")
+    fetch_log = replay(sources, replies, Client.for_replay(Pacing(hourly_budget=4, anonymous_budget=4)))
+    assert_matches_sql(listing_outcomes(fetch_log), awkward_dir, LISTING_OUTCOMES)
+
+
+def test_live_fetch_reports_repos_whose_host_gives_no_reply(spark, tmp_path):
+    # An unknown scheme fails in the executors' HTTP transport before any connection is made.
+    data_dir = write_inputs(tmp_path, tracked_repos=[source("o/a")])
+    assert rows_of(fetch_live_listing(spark, data_dir, listing_url="nowhere://{repo}")) == [("o/a", 1, None, 0, 0)]
+
+
 def test_a_night_runs_from_the_landed_replies(spark, tmp_path, warehouse):
     replies = [
         reply("o/a", 1, status=429), reply("o/a", 1, [1, 2], last_page=2), reply("o/a", 2, [3]), reply("o/b", 1, [1])

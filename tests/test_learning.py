@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.jobs import learning
+from starloom.jobs import learning, learning_sql
 from starloom.jobs.defaults import FORECAST_CUTOFF, RECOMMENDATION_CUTOFF, RETURN_CUTOFF
-from starloom.jobs.shared_sql import DISTINCT_STARS, LINKS
+from starloom.jobs.shared_sql import DATED_STARS, DISTINCT_STARS, LINKS
 from starloom.learning import automation
 from starloom.learning.embeddings import repo_vectors
 from starloom.learning.forecasts import monthly_forecasts
@@ -91,24 +91,18 @@ def test_later_stars_change_no_prediction(spark, awkward_dir, model, cutoff, col
 
 
 def test_forecasts_beat_repeating_the_last_month(spark, sample_dir):
-    monthly = run_sql(sample_dir, "SELECT repo, date_trunc('month', starred_at)::DATE AS month FROM raw_stars")
-    counts = Counter(zip(*monthly.to_pydict().values()))
-    rows = rows_of(learning.forecast_repo_stars(spark, sample_dir))
-    known = sorted({repo for repo, month in counts if month and month < FORECAST_CUTOFF})
-    months = [date(2025, month, 1) for month in (4, 5, 6)]
-    assert [row[:3] for row in rows] == [(repo, month, counts[repo, month]) for repo in known for month in months]
-    baseline_error = sum(abs(actual - counts[repo, date(2025, 3, 1)]) for repo, _, actual, _ in rows)
-    assert sum(abs(actual - forecast) for *_, actual, forecast in rows) < baseline_error
+    forecasts = learning.forecast_repo_stars(spark, sample_dir)
+    assert_matches_sql(forecasts.drop("forecast_stars"), sample_dir, learning_sql.ACTUAL_MONTHLY_STARS)
+    dated = run_sql(sample_dir, f"FROM {DATED_STARS}").to_pylist()
+    in_march = Counter(row["repo"] for row in dated if row["day"].replace(day=1) == date(2025, 3, 1))
+    rows = rows_of(forecasts, "repo", "actual_stars", "forecast_stars")
+    baseline_error = sum(abs(actual - in_march[repo]) for repo, actual, _ in rows)
+    assert sum(abs(actual - forecast) for _, actual, forecast in rows) < baseline_error
 
 
 def test_return_probabilities_rank_and_are_calibrated(spark, sample_dir):
     predicted = learning.predict_returning_users(spark, sample_dir)
-    facts = f"""
-        SELECT user_id, count(*) FILTER (starred_at < '2024-07-01') AS past_repos,
-            bool_or(starred_at >= '2024-07-01' AND starred_at < '2025-07-01') AS returned
-        FROM {DISTINCT_STARS} GROUP BY user_id HAVING past_repos > 0
-    """
-    assert_matches_sql(predicted.drop("probability"), sample_dir, facts)
+    assert_matches_sql(predicted.drop("probability"), sample_dir, learning_sql.RETURNED_USERS)
     users = predicted.toArrow().to_pandas()
     assert area_under_curve(users.returned, users.probability) > 0.65
     assert users.probability.mean() == pytest.approx(users.returned.mean(), rel=0.25)
@@ -116,12 +110,7 @@ def test_return_probabilities_rank_and_are_calibrated(spark, sample_dir):
 
 def test_segments_are_compact(spark, sample_dir):
     segmented = learning.segment_users(spark, sample_dir)
-    facts = f"""
-        SELECT user_id, count(*) AS repos, (max(micros) - min(micros)) / 86400e6 AS span_days,
-            (max(max(micros)) OVER () - max(micros)) / 86400e6 AS idle_days
-        FROM (SELECT user_id, epoch_us(starred_at) AS micros FROM {DISTINCT_STARS}) GROUP BY user_id
-    """
-    assert_matches_sql(segmented.drop("segment"), sample_dir, facts)
+    assert_matches_sql(segmented.drop("segment"), sample_dir, learning_sql.SEGMENT_FIGURES)
     users = segmented.toArrow().to_pandas()
     points = np.column_stack([np.log(users.repos), np.log1p(users.span_days), np.log1p(users.idle_days)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -151,12 +140,7 @@ def test_automated_accounts_are_recognised_without_the_held_out_verdicts(spark,
 
 def test_every_account_is_scored_and_the_stored_model_scores_the_same(spark, awkward_dir, warehouse):
     scored = learning.classify_automated_accounts(spark, awkward_dir, warehouse.root)
-    facts = """
-        SELECT DISTINCT user_id, is_automated,
-            if(is_automated IS NULL, 'none', if(user_id % 5 = 0, 'test', 'train')) AS label_use
-        FROM raw_stars LEFT JOIN account_labels USING (user_id) WHERE user_id IS NOT NULL
-    """
-    assert_matches_sql(scored.drop("probability"), awkward_dir, facts)
+    assert_matches_sql(scored.drop("probability"), awkward_dir, learning_sql.LABEL_USES)
 
     probability, expected = dict(rows_of(scored, "user_id", "probability")), Counter()
     for link in run_sql(awkward_dir, f"FROM {LINKS}").to_pylist():
