@@ -115,13 +115,12 @@ def survival_curve(changes: DataFrame) -> DataFrame:
     """
     used = usable_changes(changes).select("user_id", "repo", "changed_at", "change_id", "change_type")
     feed_end = used.agg(F.max("changed_at")).scalar()
-    watched_micros = elapsed_micros("changed_at", F.coalesce("next.changed_at", feed_end))
+    carried = ["changed_at", "change_type"]
     ages = (
-        with_neighbours(
-            used.distinct(), ["user_id", "repo"], "changed_at", ["change_id"], ["changed_at", "change_type"]
-        )
+        with_neighbours(used.distinct(), ["user_id", "repo"], "changed_at", ["change_id"], carried)
         .where("change_type = 'starred'")
-        .withColumn("age_days", F.floor(watched_micros / MICROS_PER_DAY).cast("int"))
+        .withColumn("watched_micros", elapsed_micros("changed_at", F.coalesce("next.changed_at", feed_end)))
+        .withColumn("age_days", F.expr(f"int(watched_micros DIV {MICROS_PER_DAY})"))
         .groupBy("age_days")
         .agg(F.expr("count(*) AS ended"), F.expr("count_if(next.change_type = 'unstarred') AS removed"))
     )
