@@ -24,7 +24,8 @@ def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int =
     baskets = user_baskets(stars)
     links, total_weight = materialize_counted(links_of_users_with(baskets, 2))
 
-    placed = links.withColumn("node", F.col("repo"))
+    # Numbers are cheaper to join on than names. Two repos with the same hash would merely move together.
+    placed = links.withColumn("node", F.xxhash64("repo"))
     node_links = placed.withColumn("repos", F.lit(1))
     while total_weight:
         with materialized(_edges(node_links, tile_size)) as edges:

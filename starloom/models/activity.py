@@ -33,7 +33,7 @@ def activity_per_user(stars: DataFrame, list_repos: bool = True) -> DataFrame:
     totals = (
         stars.select(*USER, "repo", "starred_at")
         .unionByName(_gaps_of_renamed_users(stars), allowMissingColumns=True)
-        .groupBy(*USER)
+        .groupBy("user_id", "user_login")
         .agg(
             *map(F.expr, repo_columns),
             F.expr("min(starred_at) AS first_starred_at"),
@@ -44,7 +44,8 @@ def activity_per_user(stars: DataFrame, list_repos: bool = True) -> DataFrame:
     )
     gap_micros = F.coalesce("gap_micros", elapsed_micros("first_starred_at", "last_starred_at"))
     mean_gap = F.when(F.col("gaps") > 0, gap_micros / F.col("gaps") / MICROS_PER_DAY)
-    return totals.withColumn("avg_days_between_stars", mean_gap).drop("gap_micros", "gaps")
+    figures = totals.drop(*USER, "gap_micros", "gaps").columns
+    return totals.select(*USER, *figures, mean_gap.alias("avg_days_between_stars"))
 
 
 def activity_of(stars: DataFrame, users: DataFrame) -> DataFrame:
