@@ -6,6 +6,7 @@ therefore grows with the distinct keys seen, and is kept in RocksDB rather than
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The settings are on the session only while a query starts, so threads take turns at that.
+_starting = Lock()
+
 
 class Streams:
     """Streaming queries that write to one warehouse and keep their checkpoints in it.
@@ -66,7 +70,7 @@ class Streams:
     def _start(self, name: str, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None]) -> None:
         writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**self._trigger)
         spark = rows.sparkSession
-        with _defaults(spark, STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_width(spark))}):
+        with _starting, _defaults(spark, STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_width(spark))}):
             self.queries.append(writer.start(checkpointLocation=f"{self.warehouse.root}/checkpoints/{name}"))
 
 

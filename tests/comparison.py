@@ -24,7 +24,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """Same columns, types and rows, in any row order."""
-    assert_same_table(result.toArrow(), run_sql(data_dir, statement))
+    try:
+        assert_same_table(result.toArrow(), run_sql(data_dir, statement))
+    except AssertionError as error:
+        error.add_note(f"Input tables: {data_dir}")
+        raise
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -1,8 +1,9 @@
 import os
+from functools import partial
 
 import pytest
 
-from starloom.session import build_session
+from starloom.session import build_session, side_by_side
 from starloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import write_inputs
@@ -40,6 +41,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture
+def on_both_datasets(spark, awkward_dir, sample_dir):
+    """Run a check with each folder. Small jobs mostly wait for planning, so they run at the same time."""
+    return lambda check: side_by_side(spark, {folder: partial(check, folder) for folder in (awkward_dir, sample_dir)})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

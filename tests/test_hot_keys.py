@@ -13,7 +13,6 @@ from tests.builders import rows_of
 from tests.comparison import assert_matches_sql
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 @pytest.mark.parametrize(
     "analysis, statement",
     [
@@ -24,9 +23,11 @@ from tests.comparison import assert_matches_sql
     ],
     ids=["most_similar", "association_rules", "lockstep_pairs", "lookalike_users"],
 )
-def test_result_is_the_same_when_everything_counts_as_hot(spark, request, tables, analysis, statement):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(analysis(read_input(spark, data_dir, "raw_stars")), data_dir, statement)
+def test_result_is_the_same_when_everything_counts_as_hot(spark, on_both_datasets, analysis, statement):
+    def check(data_dir):
+        assert_matches_sql(analysis(read_input(spark, data_dir, "raw_stars")), data_dir, statement)
+
+    on_both_datasets(check)
 
 
 def test_viral_moment_and_popular_repo_are_not_paired_up(spark):

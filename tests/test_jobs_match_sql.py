@@ -105,8 +105,6 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+def test_job_matches_its_statement(spark, on_both_datasets, job):
+    on_both_datasets(lambda data_dir: assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job]))
