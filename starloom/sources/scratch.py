@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # All scratch data of this process lies in one new folder of this name. Nothing outside it is ever removed.
 _RUN_FOLDER = f"starloom-{uuid4().hex}"
@@ -68,6 +69,17 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         release(stored)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def scratch_cleared_afterwards(spark: SparkSession) -> Iterator[None]:
     """Remove all scratch data of this process when the block ends. Results that read from it end with it."""
