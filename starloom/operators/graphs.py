@@ -19,9 +19,13 @@ BROADCAST_SCORES = 1_000_000
 
 def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, cut_every: int) -> DataFrame:
     """Apply ``step`` repeatedly. Cutting lineage bounds both planning time and what a lost executor costs."""
-    state = start
+    state, stored = start, []
     for done in range(times):
-        state = step(materialize(state) if done and done % cut_every == 0 else state)
+        if done and done % cut_every == 0:
+            state = materialize(state)
+            release(*stored)
+            stored = [state]
+        state = step(state)
     return state
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize, materialize_measured
+from starloom.sources.scratch import materialize, materialize_measured, release
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def group_nodes(edges: DataFrame, total_weight: float, tolerance: float) -> Grou
     """
     degrees = edges.groupBy("node").agg(F.expr("round(sum(weight), 6) AS degree"))
     labels = materialize(degrees.withColumn("label", F.col("node")))
-    best_labels, history, move_share = labels, [], _FIRST_MOVE_SHARE
+    best_labels, history, move_share = degrees, [], _FIRST_MOVE_SHARE
 
     for sweep in count():
         wishes, measured = materialize_measured(
@@ -48,13 +48,16 @@ def group_nodes(edges: DataFrame, total_weight: float, tolerance: float) -> Grou
         history.append(modularity)
         log.info("Sweep %d: modularity %.4f", sweep, modularity)
         if modularity > best:
-            best_labels = wishes
+            best_labels, labels = labels, best_labels
+        release(labels)
         if not _improves(best, modularity, tolerance):
             move_share /= 2
         if measured["left_to_gain"] <= tolerance * max(modularity, 0) or move_share < _LEAST_MOVE_SHARE:
             break
         labels = materialize(_move(wishes, total_weight, move_share, seed=sweep))
+        release(wishes)
 
+    release(wishes)
     return Grouping(best_labels.select("node", "label"), _improves(history[0], max(history), tolerance))
 
 

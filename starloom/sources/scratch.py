@@ -53,10 +53,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["row_count"]
 
 
-def release(stored: DataFrame) -> None:
-    """Free the files of a DataFrame that ``materialize`` returned. Any other DataFrame is left alone."""
-    if path := _materialized_paths.pop(stored, None):
-        _remove_scratch(stored.sparkSession, path)
+def release(*frames: DataFrame) -> None:
+    """Free the files of DataFrames that ``materialize`` returned. Any other DataFrame is left alone."""
+    for stored in frames:
+        if path := _materialized_paths.pop(stored, None):
+            _remove_scratch(stored.sparkSession, path)
 
 
 @contextmanager
