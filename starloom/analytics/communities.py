@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.models.baskets import links_of_users_with, user_baskets
+from starloom.operators.cooccurrence import TILE_SIZE, co_occurring, in_tiles
 from starloom.operators.graphs import connected_components, name_groups
-from starloom.operators.joins import lookup, spread
+from starloom.operators.joins import lookup
 from starloom.operators.modularity import group_nodes
-from starloom.sources.scratch import materialize, materialize_counted, materialized
+from starloom.sources.scratch import materialize, materialize_counted, materialized, release
 
 
-def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int = 64) -> DataFrame:
+def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each repo with an audience, its ``community`` (named after its smallest repo) and that one's size.
 
     The search ends when modularity improves by less than the relative ``tolerance``. Every community is
@@ -28,8 +29,9 @@ def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int =
     placed = links.withColumn("node", F.xxhash64("repo"))
     node_links = placed.withColumn("repos", F.lit(1))
     while total_weight:
-        with materialized(_edges(node_links, tile_size)) as edges:
-            grouping = group_nodes(edges, total_weight, tolerance)
+        edges = weighted_edges(node_links, tile_size)
+        grouping = group_nodes(edges, total_weight, tolerance)
+        release(edges, node_links)
         placed = lookup(placed, grouping.labels, "node").selectExpr(*links.columns, "label AS node")
         if not grouping.improved:
             break
@@ -40,33 +42,23 @@ def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int =
     return name_groups(labels).toDF("repo", "community", "community_size")
 
 
-def _edges(node_links: DataFrame, tile_size: int) -> DataFrame:
-    """The graph of one level, from how many ``repos`` each user has in each ``node``.
+def weighted_edges(node_links: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """The exact graph of one level, from how many ``repos`` each user has in each ``node``. It is materialized.
 
-    A user who spans more than ``tile_size`` nodes is split by hash into tiles, and the edges within each tile
-    carry the weight of those between tiles. All links keep their weight on average, at a cost linear in their
-    number, and the weights become exact as nodes merge on later levels.
+    Every edge is there in both directions, and every node has a loop. The pairs of a user who spans more than
+    ``tile_size`` nodes are made by many tasks.
     """
-    tile_counts = (
-        node_links.where(f"user_repos > {tile_size}")
-        .groupBy("user_id")
-        .agg(F.expr(f"ceil(count(*) / {tile_size}) AS tiles"))
-    )
-    tiled = (
-        lookup(node_links, tile_counts, "user_id", "left")
-        .fillna({"tiles": 1})
-        .withColumn("tile", F.expr("pmod(xxhash64(node, user_id), tiles)"))
-    )
-    repo_pairs = "IF(a.node = b.node, a.repos * (a.repos - 1), a.repos * b.repos * tiles)"
-    return (
-        spread(tiled, "user_id", "tile")
-        .groupBy("user_id", "tile", "user_repos", "tiles")
-        .agg(F.expr("collect_list(struct(node, repos)) AS members"))
-        .selectExpr("*", "explode(members) AS a")
-        .selectExpr("*", "explode(members) AS b")
-        .groupBy(F.expr("a.node AS node"), F.expr("b.node AS target"))
-        .agg(F.expr(f"sum({repo_pairs} / (user_repos - 1)) AS weight"))
-    )
+    user = ["user_id", "user_repos"]
+    loops = node_links.groupBy("node").agg(F.expr("sum(repos * (repos - 1) / (user_repos - 1)) AS weight"))
+    members = node_links.selectExpr(*user, "struct(node, repos) AS member")
+    with materialized(in_tiles(members, user, "member", tile_size)) as tiled:
+        between = (
+            co_occurring(tiled, user)
+            .groupBy(F.expr("a.node AS one"), F.expr("b.node AS other"))
+            .agg(F.expr("sum(a.repos * b.repos / (user_repos - 1)) AS weight"))
+            .selectExpr("stack(2, one, other, other, one) AS (node, target)", "weight")
+        )
+        return materialize(between.unionByName(loops.withColumn("target", F.col("node"))))
 
 
 def _connected_pieces(placed: DataFrame) -> DataFrame:
