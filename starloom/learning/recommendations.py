@@ -1,6 +1,7 @@
 """Which repos each user is likely to star next, from what other users starred one after the other."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from starloom.functions.dates import elapsed_days, utc_midnight
 from starloom.models.stars import star_steps
 from starloom.operators.joins import lookup, spread
 from starloom.operators.ordering import top_per_group, with_position
-from starloom.sources.scratch import materialize_counted, materialize_measured
+from starloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # A star's heat halves in this many days.
 _HALF_LIFE_DAYS = 180
@@ -24,12 +25,36 @@ _SHRINKAGE = 20
 _POPULARITY_WEIGHT = 0.25
 
 
+class Model(NamedTuple):
+    """Who ``starred`` what (``user_id, repo``), the ``repos`` (``repo, candidate, bonus``) and all their ``votes``.
+
+    As a ``candidate`` a repo goes by its position in the order of heat, which is compact and breaks ties. The
+    votes (``repo, candidate, vote``) are positive whole numbers.
+    """
+
+    starred: DataFrame
+    repos: DataFrame
+    repo_count: int
+    votes: DataFrame
+
+
 def recommendations(stars: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
     """For each user with a star before ``cutoff``, the ``size`` best known repos that they hadn't starred.
 
-    Each of a user's repos votes for the repos most often starred right before or after it, favouring those
-    that are gaining momentum. Recent popularity adds a little and fills short lists. Learning from
-    consecutive stars keeps the work linear: no two users, and no user's repos, are ever paired up.
+    A repo's score is the sum of the votes of all the user's repos for it, plus a bonus for its popularity. The lists
+    are exactly those that scoring every repo would give, but only contenders are scored.
+    """
+    model = learn(stars, cutoff)
+    asked = lookup(spread(_contenders(model, size), "user_id", "candidate"), model.starred, "user_id")
+    votes = lookup(asked, model.votes, ["repo", "candidate"], "left").drop("repo")
+    best = top_per_group(_points(model, votes), ["user_id"], [F.desc("points"), "candidate"], size)
+    return best.select("user_id", "position", "repo", (F.col("points") / _WHOLE_VOTE).alias("score"))
+
+
+def learn(stars: DataFrame, cutoff: date) -> Model:
+    """Let each repo vote for the repos starred right before or after it, favouring those that gain momentum.
+
+    Learning from consecutive stars keeps the work linear: no two users, and no user's repos, are ever paired up.
     """
     heat = 1 + F.floor(_FRESH_HEAT * F.pow(0.5, elapsed_days("starred_at", utc_midnight(cutoff)) / _HALF_LIFE_DAYS))
     past, totals = materialize_measured(
@@ -40,44 +65,21 @@ def recommendations(stars: DataFrame, cutoff: date, size: int = 10) -> DataFrame
         heat=F.expr("coalesce(sum(heat), 1)"),
     )
     repos, repo_count = materialize_counted(_ranked_repos(past, totals["stars"], totals["heat"]))
-    score = F.col("votes") / _WHOLE_VOTE + _POPULARITY_WEIGHT * F.col("popularity")
-    scored = lookup(_candidates(past, repos, repo_count, size), repos, "candidate").withColumn("score", score)
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "candidate"], size)
-    return best.select("user_id", "position", "repo", "score")
+    return Model(past.select("user_id", "repo"), repos, repo_count, materialize(_votes(past, repos)))
 
 
 def _ranked_repos(past: DataFrame, all_stars: int, all_heat: int) -> DataFrame:
-    """Each repo's ``popularity`` (its share of heat) and ``momentum`` (that over its share of stars).
-
-    As a ``candidate`` a repo goes by its position in the order of heat, which is compact and breaks ties.
-    """
+    """Each repo's ``bonus`` (from its share of heat) and ``momentum`` (that share over its share of stars)."""
     totals = past.groupBy("repo").agg(F.count("*").alias("stars"), F.sum("heat").alias("heat"))
-    return (
-        with_position(totals, [], [F.desc("heat"), "repo"])
-        .withColumn("popularity", F.col("heat") / all_heat)
-        .selectExpr("repo", "position AS candidate", "popularity", f"popularity * {all_stars} / stars AS momentum")
-    )
-
-
-def _candidates(past: DataFrame, repos: DataFrame, repo_count: int, size: int) -> DataFrame:
-    """``user_id, candidate, votes`` for the neighbours of each user's repos and the most popular, if unstarred."""
-    starred = spread(past.select("user_id", "repo"), "user_id", "repo")
-    voted = lookup(starred, _neighbours(past, repos, size), "repo").select("user_id", "candidate", "vote")
-    already_starred = lookup(starred, repos, "repo").selectExpr("user_id", "candidate", "true AS starred")
-    # The user's own repos can take up only so many of the first places, so these always leave enough.
-    first_places = f"explode(sequence(1L, least(count + {size}, {repo_count}))) AS candidate"
-    popular = spread(past.groupBy("user_id").count(), "user_id").selectExpr("user_id", first_places)
-    return (
-        voted.unionByName(popular, allowMissingColumns=True)
-        .unionByName(already_starred, allowMissingColumns=True)
-        .groupBy("user_id", "candidate")
-        .agg(F.expr("coalesce(sum(vote), 0) AS votes"), F.expr("count(starred) = 0 AS is_new"))
-        .where("is_new")
+    return with_position(totals, [], [F.desc("heat"), "repo"]).selectExpr(
+        "repo",
+        "position AS candidate",
+        f"floor(heat / {all_heat} * {_POPULARITY_WEIGHT * _WHOLE_VOTE}) AS bonus",
+        f"heat / {all_heat} * {all_stars} / stars AS momentum",
     )
 
 
-def _neighbours(past: DataFrame, repos: DataFrame, size: int) -> DataFrame:
-    """The model: each ``repo``'s strongest neighbours (``candidate``) and its ``vote`` for them, a whole number."""
+def _votes(past: DataFrame, repos: DataFrame) -> DataFrame:
     steps = (
         past.where("previous_repo IS NOT NULL")
         .selectExpr("stack(2, previous_repo, repo, repo, previous_repo) AS (origin, repo)")
@@ -85,7 +87,57 @@ def _neighbours(past: DataFrame, repos: DataFrame, size: int) -> DataFrame:
         .count()
     )
     origins = steps.groupBy("origin").agg(F.sum("count").alias("all_steps"))
-    votes = lookup(lookup(steps, origins, "origin"), repos, "repo").selectExpr(
+    return lookup(lookup(steps, origins, "origin"), repos, "repo").selectExpr(
         "origin AS repo", "candidate", f"ceil({_WHOLE_VOTE} * momentum * count / (all_steps + {_SHRINKAGE})) AS vote"
     )
-    return top_per_group(votes, ["repo"], [F.desc("vote"), "candidate"], size)
+
+
+def _contenders(model: Model, size: int) -> DataFrame:
+    """``user_id, candidate`` for a set of unstarred repos that certainly holds each user's ``size`` best.
+
+    The strongest few votes of each repo already prove a ``bar`` that the user's last choice reaches. Votes so weak
+    that one from each of the user's repos would add up to less than a ``slack`` are then left unread. A candidate
+    contends if the votes that were read bring it within that slack of the bar, which a candidate without any
+    and outside the most popular cannot do.
+    """
+    sizes = spread(model.starred.groupBy("user_id").agg(F.count("*").alias("repos")), "user_id")
+    # The user's own repos can take up only so many of the first places, so these always leave enough.
+    popular = sizes.selectExpr("user_id", f"explode(sequence(1L, least(repos + {size}, {model.repo_count}))) candidate")
+
+    def proven(votes: DataFrame) -> DataFrame:
+        voted = votes.select("user_id", "candidate", "vote")
+        return _points(model, voted.unionByName(popular, allowMissingColumns=True))
+
+    strongest = top_per_group(model.votes, ["repo"], [F.desc("vote"), "candidate"], size)
+    leaders = top_per_group(proven(lookup(model.starred, strongest, "repo")), ["user_id"], [F.desc("points")], size)
+    unlisted_bonus = model.repos.where(F.col("candidate") > size).agg(F.zeroifnull(F.max("bonus"))).scalar()
+    bars = materialize(
+        leaders.groupBy("user_id")
+        .agg(F.min("points").alias("bar"))
+        .join(sizes, "user_id")
+        .withColumn("slack", F.greatest(F.floor((F.col("bar") - unlisted_bonus) / 2), F.lit(0)))
+    )
+
+    # Votes are filed by their number of binary digits, so that a join reaches only those that are strong enough.
+    filed = model.votes.withColumn("digits", F.length(F.bin("vote")))
+    most_digits = filed.groupBy("repo").agg(F.max("digits").alias("most"))
+    wanted = (
+        lookup(lookup(model.starred, bars, "user_id"), most_digits, "repo")
+        .withColumn("least", F.expr("length(bin(slack DIV repos))"))
+        .where("least <= most")
+        .selectExpr("user_id", "repo", "explode(sequence(least, most)) AS digits")
+    )
+    read = lookup(spread(wanted, "user_id", "repo"), filed, ["repo", "digits"])
+    return lookup(proven(read), bars, "user_id").where("points + slack >= bar").select("user_id", "candidate")
+
+
+def _points(model: Model, votes: DataFrame) -> DataFrame:
+    """For each ``user_id`` and unstarred ``candidate`` in ``votes``, its ``repo`` and ``points``: votes plus bonus."""
+    own = lookup(model.starred, model.repos, "repo").selectExpr("user_id", "candidate", "true AS starred")
+    totals = (
+        votes.unionByName(own, allowMissingColumns=True)
+        .groupBy("user_id", "candidate")
+        .agg(F.expr("coalesce(sum(vote), 0) AS votes"), F.expr("count(starred) = 0 AS is_new"))
+        .where("is_new")
+    )
+    return lookup(totals, model.repos, "candidate").selectExpr("user_id", "candidate", "repo", "votes + bonus AS points")
