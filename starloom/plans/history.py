@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.models.snapshots import RUN_ORDER, rows_of_runs, successful_runs
 from starloom.models.stars import audience_links
 from starloom.operators.joins import lookup
+from starloom.sources.scratch import materialized
 from starloom.sources.tables import StoredTable
 from starloom.sources.warehouse import TableSpec, Warehouse
 
@@ -18,10 +19,12 @@ ACCEPTED_RUNS = TableSpec("star_history_runs", "repo string, run_id bigint, star
 
 
 def update_history(warehouse: Warehouse, initial_stars: DataFrame, runs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Merge the successful runs that are newer than their repo's last merged run; return the whole history.
+    """Merge the successful runs that haven't been merged, in whatever order they come; return the whole history.
 
     New runs are first recorded as a numbered batch, and the history's write is tagged with that number. So
     a run offered twice is merged once, and a batch whose merge was cut short is finished on the next call.
+    A repo that gets a run older than one already merged is rebuilt, for which ``snapshots`` must still hold all
+    its runs.
     """
     history = warehouse.table(STAR_HISTORY).start_with(lambda: _opening_history(initial_stars))
     accepted = warehouse.table(ACCEPTED_RUNS)
@@ -29,12 +32,7 @@ def update_history(warehouse: Warehouse, initial_stars: DataFrame, runs: DataFra
     if last_batch:
         _merge_batch(history, accepted, snapshots, last_batch)
 
-    merged_through = accepted.read().groupBy("repo").agg(F.max(F.struct(*RUN_ORDER)).alias("last_run"))
-    new_runs = (
-        lookup(successful_runs(runs), merged_through, "repo", "left")
-        .where(F.col("last_run").isNull() | (F.struct(*RUN_ORDER) > F.col("last_run")))
-        .drop("last_run")
-    )
+    new_runs = successful_runs(runs).join(accepted.read(), "run_id", "left_anti")
     accepted.append(new_runs.withColumn("batch", F.lit(last_batch + 1)), tag=str(last_batch + 1))
     _merge_batch(history, accepted, snapshots, last_batch + 1)
     return history.read()
@@ -89,6 +87,17 @@ def _opening_history(stars: DataFrame) -> DataFrame:
 
 
 def _merge_batch(history: StoredTable, accepted: StoredTable, snapshots: DataFrame, batch: int) -> None:
-    if history.last_tag() != str(batch):
-        runs = accepted.read().where(F.col("batch") == batch)
-        history.upsert(changed_periods(history.read(), runs, snapshots), tag=str(batch))
+    if history.last_tag() == str(batch):
+        return
+    runs, stored, order = accepted.read(), history.read(), f"struct({', '.join(RUN_ORDER)})"
+    is_late = f"min({order}) FILTER (WHERE batch = {batch}) < max({order}) FILTER (WHERE batch < {batch})"
+    with materialized(runs.groupBy("repo").agg(F.expr(f"{is_late} AS rebuilt")).where("rebuilt")) as rebuilt:
+        due = runs.join(rebuilt, "repo", "left").where(f"rebuilt OR batch = {batch}").drop("rebuilt")
+        # A rebuilt repo starts again from its opening periods. A further listing never joins two periods, so every
+        # stored version of that repo is written anew.
+        start = (
+            lookup(stored, rebuilt, "repo", "left")
+            .where("rebuilt IS NULL OR valid_from IS NULL")
+            .withColumn("valid_to", F.expr("IF(rebuilt, NULL, valid_to)"))
+        )
+        history.upsert(changed_periods(start, due, snapshots), tag=str(batch))
