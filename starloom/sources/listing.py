@@ -9,6 +9,7 @@ from starloom.operators.ordering import first_per_group
 PAGE_SIZE = 100
 PAGE_CAP = 400
 OK = 200
+UNAUTHORIZED = 401
 END_OF_DATA = 422
 RATE_LIMITED = (403, 429)
 
@@ -31,8 +32,10 @@ _USER_FIELDS = {
     "html_url": ("_item.user.html_url", "STRING"),
 }
 
-# An ISO 8601 date and time with Z or an offset. Seconds and their fraction are optional.
-_INSTANT_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# An ISO 8601 date and time with Z or an offset. Separators, seconds and their fraction are optional.
+_INSTANT_PATTERN = r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+_USUAL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)\z"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _LARGEST_INT = 2**31 - 1
 
 
@@ -44,8 +47,8 @@ def announced_pages(link: Column | str) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """The instant that ISO 8601 text names; null for anything else, including times without a zone."""
-    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
-    return F.when(text.rlike(_INSTANT_PATTERN), F.replace(with_seconds, F.lit(","), F.lit(".")).try_cast("timestamp"))
+    in_full = F.replace(F.regexp_replace(text, _INSTANT_PATTERN, "$1-$2-$3T$4:$5:$6.$7$8"), F.lit(":."), F.lit(":00."))
+    return F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_INSTANT_PATTERN), in_full).try_cast("timestamp")
 
 
 def distinct_replies(replies: DataFrame) -> DataFrame:
@@ -62,11 +65,15 @@ def json_type(value: Column | str) -> Column:
 
 def with_parsed_body(replies: DataFrame, item_schema: str) -> DataFrame:
     """Replace ``body`` by ``items``: null unless it is one JSON array, with a null for each item of another shape."""
-    # The parser ignores whatever follows the first value. Inside a wrapper, such text is an error.
-    wrapped = f"try_variant_get(try_parse_json(concat('[', body, ',0]')), '$', 'array<array<{item_schema}>>')"
+    # The parsers ignore whatever follows the first value. Inside a wrapper, such text is an error.
+    wrapped = "concat('[', body, ',[]]')"
+    at_once = f"try_variant_get(try_parse_json({wrapped}), '$', 'array<array<{item_schema}>>')"
+    # That parser also refuses valid JSON in which a key repeats. Such a body is read item by item.
+    item_texts = f"from_json({wrapped}, 'array<array<string>>', {_STRICT_JSON})"
+    by_item = f"transform({item_texts}, texts -> transform(texts, text -> from_json(text, '{item_schema}')))"
     return (
-        replies.withColumn("_wrapped", F.expr(wrapped))
-        .withColumn("items", F.expr("IF(size(_wrapped) = 2, _wrapped[0], NULL)"))
+        replies.withColumn("_wrapped", F.expr(f"coalesce({at_once}, {by_item})"))
+        .withColumn("items", F.expr("IF(size(_wrapped) = 2 AND size(get(_wrapped, 1)) = 0, _wrapped[0], NULL)"))
         .drop("body", "_wrapped")
     )
 
@@ -77,7 +84,7 @@ def decode_items(replies: DataFrame) -> DataFrame:
     Items have an ``item_position`` from 1; a reply without items keeps one row at position 0. Besides the
     star's typed fields, which are null where they can't be read, each row says what was wrong:
 
-    - ``valid_body``: the body is one well-formed JSON array, in whose objects no key repeats.
+    - ``valid_body``: the body is one well-formed JSON array. Of a repeated key, the last value counts.
     - ``user_readable``: all four user fields are present, each with its proper type or null.
     - ``has_time``: ``starred_at`` is present and not null, though it may not be readable.
     """

@@ -2,12 +2,14 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from starloom.jobs.ingestion import quarantine_bad_items
+from starloom.jobs.ingestion import extract_load_all_repos, quarantine_bad_items
+from starloom.jobs.streams import stream_decode_pages
 from starloom.session import small_frame
 from starloom.sources.listing import announced_pages, decode_items, parse_instant
-from tests.builders import at, frame, item, reply, rows_of, write_inputs
+from tests.builders import at, frame, item, reply, rows_of, source, write_inputs
 
 
 def evaluate(spark, function, texts) -> dict:
@@ -33,25 +35,30 @@ def test_only_iso_times_with_a_zone_are_instants(spark):
         "2024-01-05T10:00Z": at("2024-01-05 10:00"),
         "2024-01-05T10:00:00+05:30": at("2024-01-05 04:30"),
         "2024-01-05T10:00:00,5-0800": at("2024-01-05 18:00:00.5"),
+        "20240105T100000Z": at("2024-01-05 10:00"),
+        "20240105T1000+01": at("2024-01-05 09:00"),
+        "20240105T100000.25+0530": at("2024-01-05 04:30:00.25"),
     }
     expected |= dict.fromkeys(["2024-01-05T10:00:00", "2023-02-29T10:00:00Z", "2024-01-05T10:00:00Z\n"])
-    expected |= dict.fromkeys(["2024-01-05", "now", ""])
+    expected |= dict.fromkeys(["2024-01-05", "20240105T100000", "20241305T100000Z", "now", ""])
     assert evaluate(spark, parse_instant, expected) == expected
 
 
 def test_a_body_must_be_exactly_one_json_array(spark):
-    valid = ["[]", " [\n]\n", "[1, null, []]"]
+    valid = ["[]", " [\n]\n", "[1, null, []]", '[{"x": 1, "x": 2}]']
     invalid = [None, "", "null", "{}", '"[]"', "[", "[]]", "[] x", "[],[]", "[1,]", "[NaN]", "[{'user': 1}]"]
+    invalid += ['[{"x": 1, "x": 2}', '[{"x": 1, "x": 2}] x', '[{"x": 1, "x": 2}, oops]', '{"x": 1, "x": 2}']
     replies = [reply("o/a", page, body=body) for page, body in enumerate(valid + invalid)]
     decoded = decode_items(frame(spark, "api_responses", replies))
     assert list(dict(rows_of(decoded, "page", "valid_body")).values()) == [True] * len(valid) + [False] * len(invalid)
 
 
-def test_null_fields_are_readable_but_absent_and_mistyped_ones_are_not(spark):
+@pytest.mark.parametrize("other_fields", ["", '"x": 1, "x": 2, '])
+def test_null_fields_are_readable_but_absent_and_mistyped_ones_are_not(spark, other_fields):
     user = item(1)["user"]
     users = [user | {"login": 'é "\U0001f600" '}, dict.fromkeys(user), {"login": "a", "id": 1}]
     users += [user | {"id": wrong} for wrong in ("1", 1.5, True, 2**63)]
-    body = json.dumps([{"user": each} for each in users])
+    body = json.dumps([{"user": each} for each in users]).replace('"user"', f'{other_fields}"user"')
     decoded = decode_items(frame(spark, "api_responses", [reply("o/a", 1, body=body)]))
     assert rows_of(decoded, "item_position", "user_login", "user_id", "user_readable") == [
         (1, 'é "\U0001f600" ', 1, True),
@@ -66,3 +73,12 @@ def test_every_item_is_either_decoded_or_quarantined(spark, tmp_path, warehouse)
     rejects = quarantine_bad_items(spark, write_inputs(tmp_path, api_responses=[page, page]), warehouse.root)
     assert rows_of(rejects, "item_position", "reason") == [(2, "bad_user"), (3, "no_time"), (4, "bad_time")]
     assert rows_of(warehouse.read("decoded_stars"), "item_position", "user_id") == [(1, 1), (5, 4)]
+
+
+def test_a_repeated_ignored_key_and_a_time_without_separators_load_in_batch_and_stream(spark, tmp_path):
+    body = json.dumps([item(1, "20240105T100000Z"), item(2)]).replace('"login"', '"x": 1, "x": 2, "login"')
+    tables = {"tracked_repos": [source("o/a")], "api_responses": [reply("o/a", 1, body=body)]}
+    data_dir = write_inputs(tmp_path, **tables)
+    assert quarantine_bad_items(spark, data_dir).isEmpty()
+    for job in (extract_load_all_repos, stream_decode_pages):
+        assert rows_of(job(spark, data_dir), "user_id", "starred_at") == [(1, at("2024-01-05 10")), (2, at("2024-01-01"))]
