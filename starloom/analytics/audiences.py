@@ -5,15 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.models.baskets import audience_sizes, user_baskets, user_count
+from starloom.models.baskets import audience_sizes, links_of_users_with, user_baskets, user_count
+from starloom.models.circles import Circles, find_circles
 from starloom.operators.cooccurrence import TILE_SIZE, co_occurring, in_tiles
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, spread
 from starloom.operators.ordering import top_per_group
 from starloom.sources.scratch import materialize, materialized
 
-# How many of the users with the most repos are counted through bit masks instead of through pairs.
-MASKED_USERS = 8
-
 
 def owner_totals(stars: DataFrame) -> DataFrame:
     """Stars, exact distinct users and repos, for each repo, for each owner and overall."""
@@ -60,20 +58,12 @@ def pair_overlap(stars: DataFrame) -> DataFrame:
 def most_similar(stars: DataFrame, size: int = 10, tile_size: int = TILE_SIZE) -> DataFrame:
     """For each repo, exactly the ``size`` others whose audience has the highest Jaccard similarity.
 
-    The repos of the heaviest users aren't paired up. Among partners that share nothing else with a repo and
-    have the same heavy users, the smallest audiences are the most similar, so only those are candidates.
+    The repos of heavy users aren't paired up. Among partners that share the same number of heavy users with a repo
+    and nothing else, the smallest audiences are the most similar, so only those are candidates.
     """
-    ordinary, audiences, bits = _mask_heaviest_users(user_baskets(stars, tile_size), MASKED_USERS)
-    candidates = _repo_pairs(ordinary).selectExpr("repo_a", "repo_b", "1 AS ordinary_users")
-    if bits:
-        candidates = candidates.unionByName(
-            _smallest_partners(audiences, bits, size).withColumn("ordinary_users", F.lit(0))
-        )
-
-    counted = candidates.groupBy("repo_a", "repo_b").agg(F.sum("ordinary_users").alias("ordinary_users"))
+    circles = find_circles(user_baskets(stars, tile_size), tile_size)
     scored = (
-        _with_both_sides(counted, audiences)
-        .selectExpr("*", "ordinary_users + bit_count(mask_a & mask_b) AS shared_users")
+        _count_shared(circles, None if circles.overlaps is None else _smallest_partners(circles, size))
         .selectExpr(
             "stack(2, repo_a, repo_b, repo_b, repo_a) AS (repo, similar_repo)",
             "shared_users",
@@ -87,13 +77,13 @@ def most_similar(stars: DataFrame, size: int = 10, tile_size: int = TILE_SIZE) -
 def association_rules(stars: DataFrame, min_users: int = 10, tile_size: int = TILE_SIZE) -> DataFrame:
     """Rules 'who starred these two also starred that one', from all triples that share ``min_users``.
 
-    Triples grow only from frequent pairs. Fewer than ``min_users`` heavy users can't make a set frequent
-    alone, so they propose no sets and are only added to the counts.
+    Repos with fewer users are removed before any are paired, and triples grow only from frequent pairs.
     """
     baskets = user_baskets(stars, tile_size)
-    ordinary, audiences, _ = _mask_heaviest_users(baskets, min(MASKED_USERS, min_users - 1))
-    frequent = _frequent_pairs(ordinary, audiences, min_users)
-    triples = _frequent_triples(ordinary, frequent, min_users, tile_size)
+    large_repos = audience_sizes(baskets).where(f"users >= {min_users}")
+    links = materialize(lookup(links_of_users_with(baskets, 2), large_repos, "repo"))
+    frequent = _frequent_pairs(links, min_users, tile_size)
+    triples = _frequent_triples(links.where("user_repos > 2"), frequent, min_users, tile_size)
     rules = triples.selectExpr("users", "stack(3, x, y, z, x, z, y, y, z, x) AS (one, other, target)").selectExpr(
         "least(one.repo, other.repo) AS repo_a", "greatest(one.repo, other.repo) AS repo_b", "target", "users"
     )
@@ -111,50 +101,65 @@ def association_rules(stars: DataFrame, min_users: int = 10, tile_size: int = TI
     )
 
 
-def _smallest_partners(audiences: DataFrame, bits: list[int], size: int) -> DataFrame:
-    """Pair each repo with the ``size`` smallest others of every mask that has a heavy user in common with it."""
-    by_bit = audiences.withColumn("bit", F.explode(F.lit(bits))).where("mask & bit <> 0")
-    # At most size + 1 rows for each bit of each of the 2 ** MASKED_USERS masks, so safe to broadcast.
-    smallest = top_per_group(by_bit, ["mask", "bit"], ["users", "repo"], size + 1).selectExpr("bit", "repo AS other")
+def _count_shared(circles: Circles, proposed: DataFrame | None) -> DataFrame:
+    """The exact ``shared_users`` of the ``proposed`` pairs and of all pairs that share an ordinary user."""
+    candidates = _repo_pairs(circles.ordinary)
+    if proposed is not None:
+        candidates = candidates.unionByName(proposed, allowMissingColumns=True)
+    counted = candidates.groupBy("repo_a", "repo_b").agg(F.count("user_id").alias("ordinary_users"))
+    completed = circles.with_heavy_users(_with_both_sides(counted, circles.repos))
+    return completed.withColumn("shared_users", F.expr("ordinary_users + heavy_users"))
+
+
+def _smallest_partners(circles: Circles, size: int) -> DataFrame:
+    """Pair each repo with the ``size`` smallest others for every number of heavy users that it shares with any."""
+    members, by_size = circles.repos.where("circle IS NOT NULL"), ["users", "other"]
+    smallest = top_per_group(members.toDF("other", "users", "circle_b"), ["circle_b"], by_size, size + 1)
+    best = top_per_group(lookup(circles.overlaps, smallest, "circle_b"), ["circle_a", "heavy_users"], by_size, size + 1)
     return (
-        by_bit.join(F.broadcast(smallest), "bit")
+        lookup(members.selectExpr("repo", "circle AS circle_a"), best, "circle_a")
         .where("repo <> other")
         .selectExpr("least(repo, other) AS repo_a", "greatest(repo, other) AS repo_b")
     )
 
 
-def _frequent_pairs(baskets: DataFrame, audiences: DataFrame, min_users: int) -> DataFrame:
+def _frequent_pairs(links: DataFrame, min_users: int, tile_size: int) -> DataFrame:
     """The pairs with ``min_users``, each with a ``pair_id`` and the facts of its ``rarer`` and ``commoner`` repo."""
-    sides = ", ".join(f"struct(users_{side} AS users, repo_{side} AS repo, mask_{side} AS mask)" for side in "ab")
+    circles = find_circles(user_baskets(links, tile_size), tile_size)
+    by_heavy_users_alone = None
+    if circles.overlaps is not None:
+        pairs = circles.overlaps.where(f"heavy_users >= {min_users}")
+        for side in "ab":
+            members = circles.repos.selectExpr(f"repo AS repo_{side}", f"circle AS circle_{side}")
+            pairs = lookup(spread(pairs, *pairs.columns), members, f"circle_{side}")
+        by_heavy_users_alone = pairs.where("repo_a < repo_b").select("repo_a", "repo_b")
+    counted = _count_shared(circles, by_heavy_users_alone).selectExpr("repo_a", "repo_b", "shared_users AS pair_users")
+    sides = ", ".join(f"struct(users_{side} AS users, repo_{side} AS repo)" for side in "ab")
     return materialize(
-        _with_both_sides(_shared_users(baskets), audiences)
-        .withColumn("pair_users", F.expr("count + bit_count(mask_a & mask_b)"))
-        .where(f"pair_users >= {min_users}")
+        _with_both_sides(counted.where(f"pair_users >= {min_users}"), links.select("repo", "users").distinct())
         .selectExpr("repo_a", "repo_b", "pair_users", f"least({sides}) AS rarer", f"greatest({sides}) AS commoner")
         .withColumn("pair_id", F.monotonically_increasing_id())
     )
 
 
-def _frequent_triples(baskets: DataFrame, frequent: DataFrame, min_users: int, tile_size: int) -> DataFrame:
+def _frequent_triples(links: DataFrame, frequent: DataFrame, min_users: int, tile_size: int) -> DataFrame:
     """The repos ``x, y, z`` that share ``min_users``, and their ``users``.
 
     Two frequent pairs of one user with the same rarer repo make a triple. Growing triples from their rarest
     repo, which has the fewest frequent partners, keeps the number tried small.
     """
     anchor = ["user_id", "anchor"]
-    pair_ids = frequent.selectExpr("repo_a", "repo_b", "rarer.repo AS anchor", "pair_id")
-    user_pairs = _repo_pairs(baskets.where("size(items) > 2 OR tiles > 1"))
-    with materialized(lookup(user_pairs, pair_ids, ["repo_a", "repo_b"]).select(*anchor, "pair_id")) as held:
+    pair_ids = frequent.selectExpr("rarer.repo AS anchor", "commoner.repo AS repo", "pair_id")
+    possible = lookup(links.selectExpr("user_id", "repo AS anchor"), pair_ids, "anchor")
+    with materialized(lookup(possible, links, ["user_id", "repo"], "left_semi").drop("repo")) as held:
         by_anchor = materialize(in_tiles(held, anchor, "pair_id", tile_size).where("size(items) > 1 OR tiles > 1"))
     return (
         co_occurring(by_anchor, anchor)
         .groupBy("a", "b")
-        .count()
-        .where(f"count >= {min_users - MASKED_USERS}")
+        .agg(F.count("*").alias("users"))
+        .where(f"users >= {min_users}")
         .transform(lookup, frequent.selectExpr("pair_id AS a", "rarer AS x", "commoner AS y"), "a")
         .transform(lookup, frequent.selectExpr("pair_id AS b", "commoner AS z"), "b")
-        .selectExpr("x", "y", "z", "count + bit_count(x.mask & y.mask & z.mask) AS users")
-        .where(f"users >= {min_users}")
     )
 
 
@@ -171,21 +176,3 @@ def _with_both_sides(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = lookup(pairs, facts.toDF(*(f"{name}_{side}" for name in facts.columns)), f"repo_{side}")
     return pairs
-
-
-def _mask_heaviest_users(baskets: DataFrame, count: int) -> tuple[DataFrame, DataFrame, list[int]]:
-    """Give a bit each to the ``count`` users with the most repos, among those who need several tiles.
-
-    Returns the other users' baskets, each repo's ``users`` and the ``mask`` of its heavy ones, and the bits.
-    """
-    sizes = baskets.where("tiles > 1").groupBy("user_id").agg(F.expr("sum(size(items)) AS repos"))
-    bits = {row.user_id: 1 << index for index, row in enumerate(sizes.orderBy(F.desc("repos"), "user_id").take(count))}
-    own_bit = F.lit(0)
-    for user_id, bit in bits.items():
-        own_bit = F.when(F.col("user_id") == user_id, bit).otherwise(own_bit)
-    audiences = (
-        baskets.select(own_bit.alias("bit"), F.explode("items").alias("repo"))
-        .groupBy("repo")
-        .agg(F.expr("count(*) AS users"), F.expr("bit_or(bit) AS mask"))
-    )
-    return baskets.where(~F.col("user_id").isin(*bits)), materialize(audiences), list(bits.values())

@@ -1,5 +1,8 @@
 """Accounts that keep starring the same repos at nearly the same moment, a sign of bought stars."""
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,13 @@ from starloom.operators.cooccurrence import TILE_SIZE
 from starloom.operators.graphs import connected_components, name_groups
 from starloom.operators.joins import lookup, tiled_join
 from starloom.operators.ordering import top_per_group
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_measured
+
+_CELL = ["repo", "centre"]
+# The stars per crowded cell whose users search in one sweep, and the share of meetings that a sweep may leave if
+# another is to follow. Neither affects the result.
+_SCOUTS = 6
+_WORTHWHILE_SHARE = 0.8
 
 
 def lockstep_pairs(
@@ -22,44 +31,31 @@ def lockstep_pairs(
     their ``min_repos - 1`` most crowded stars and still meet every true partner on one of the rest. The stars
     held back are then only looked up for the pairs already found.
     """
-    if min_repos < 2:
-        raise ValueError("Lockstep takes at least two repos")
-    nearby = _of_users_often_in_company(_stars_in_company(stars, within_seconds, min_repos), min_repos)
-    own = nearby.where("slot = centre").drop("slot")
-    as_partner = ["user_id AS user_b", "repo", "starred_at AS partner_at"]
-    coincide = F.abs(elapsed_micros("starred_at", "partner_at")) <= within_seconds * MICROS_PER_SECOND
-
-    searching = _holding_back(own, min_repos - 1).withColumnRenamed("user_id", "user_a")
-    searched = nearby.selectExpr(*as_partner, "centre", "crowd", "size AS partner_size", "bits AS partner_bits")
-    candidates = (
-        tiled_join(searching, searched, ["repo", "centre"], "crowd", tile_size)
-        .where(coincide & F.expr("user_a < user_b"))
-        .where(most_shared("size", "bits", "partner_size", "partner_bits") >= min_repos)
-        .groupBy("user_a", "user_b", "held_back")
-        .agg(
-            F.expr("count(*) AS repos"),
-            F.expr("min(least(starred_at, partner_at)) AS first_at"),
-            F.expr("max(greatest(starred_at, partner_at)) AS last_at"),
-        )
-    )
-    return (
-        candidates.selectExpr("*", "inline(held_back)")
-        .transform(lookup, own.selectExpr(*as_partner), ["user_b", "repo"], "left")
-        .withColumn("hit", coincide)
-        .groupBy("user_a", "user_b")
-        .agg(
-            F.expr("max(repos) + count_if(hit) AS repos"),
-            F.expr("min(IF(hit, least(first_at, starred_at, partner_at), first_at)) AS first_at"),
-            F.expr("max(IF(hit, greatest(last_at, starred_at, partner_at), last_at)) AS last_at"),
-        )
-        .where(f"repos >= {min_repos}")
-    )
+    search = _Search(stars, within_seconds, min_repos, tile_size)
+    return search.pairs(search.searching, search.searched, _CELL, "user_a < user_b")
 
 
-def rings(pairs: DataFrame) -> DataFrame:
-    """Each user of ``pairs`` with their connected component, named after its smallest user."""
-    components = connected_components(pairs.selectExpr("user_a AS node", "user_b AS target"))
-    return name_groups(components).toDF("user_id", "ring_id", "ring_size")
+def rings(stars: DataFrame, within_seconds: int = 300, min_repos: int = 3, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Each user of the ``lockstep_pairs`` with their connected component, named after its smallest user.
+
+    A ring's pairs are not all listed. In each cell, a repo's stars around one time slot, the users of the largest
+    known component need not meet each other. While many other meetings remain, a few scouts per cell search first,
+    which joins most of a large ring at a cost linear in its size. Then all remaining meetings are checked.
+    """
+    search = _Search(stars, within_seconds, min_repos, tile_size)
+    labels, before = search.searched.selectExpr("user_b AS node", "user_b AS label").limit(0), math.inf
+    for sweep in count():
+        searching, searched, meetings, searchers = _across_components(search, labels)
+        is_last = meetings <= tile_size * searchers or meetings > _WORTHWHILE_SHARE * before
+        if not is_last:
+            lot = F.xxhash64("user_a", F.lit(sweep))
+            scouts = top_per_group(searching.where(f"outside AND crowd > {tile_size}"), _CELL, [lot], _SCOUTS)
+            searching = lookup(searching, scouts.select("user_a").distinct(), "user_a", "left_semi")
+        wanted = "label_a <> label_b AND user_a < user_b" if is_last else "label_a <> label_b"
+        found = search.pairs(searching, searched, [*_CELL, "to_outside"], wanted).select("user_a", "user_b")
+        labels, before = materialize(connected_components(found.union(labels).toDF("node", "target"))), meetings
+        if is_last:
+            return name_groups(labels).toDF("user_id", "ring_id", "ring_size")
 
 
 def ring_targets(stars: DataFrame, members: DataFrame) -> DataFrame:
@@ -79,6 +75,82 @@ def ring_targets(stars: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(hits, totals, "repo").selectExpr(*hits.columns, "ring_stars / stars AS share_of_repo")
 
 
+class _Search:
+    """The stars that look for partners (``searching``, of ``user_a``) and that they can meet (``searched``)."""
+
+    def __init__(self, stars: DataFrame, within_seconds: int, min_repos: int, tile_size: int):
+        if min_repos < 2:
+            raise ValueError("Lockstep takes at least two repos")
+        nearby = _of_users_often_in_company(_stars_in_company(stars, within_seconds, min_repos), min_repos)
+        own = nearby.where("slot = centre").drop("slot")
+        as_partner = ["user_id AS user_b", "repo", "starred_at AS partner_at"]
+        summary = ["size AS partner_size", "bits AS partner_bits"]
+        self.searching = _holding_back(own, min_repos - 1).withColumnRenamed("user_id", "user_a")
+        self.searched = nearby.selectExpr(*as_partner, "centre", "crowd", *summary)
+        self._partner_stars = own.selectExpr(*as_partner)
+        self._coincide = F.abs(elapsed_micros("starred_at", "partner_at")) <= within_seconds * MICROS_PER_SECOND
+        self._min_repos, self._tile_size = min_repos, tile_size
+
+    def pairs(self, searching: DataFrame, searched: DataFrame, keys: list[str], wanted: str) -> DataFrame:
+        """The pairs in lockstep among the stars that meet on ``keys`` and pass the filter ``wanted``."""
+        candidates = (
+            tiled_join(searching, searched, keys, "crowd", self._tile_size)
+            .where(self._coincide & F.expr(wanted))
+            .where(most_shared("size", "bits", "partner_size", "partner_bits") >= self._min_repos)
+            .groupBy("user_a", "user_b", "held_back")
+            .agg(
+                F.expr("count(*) AS repos"),
+                F.expr("min(least(starred_at, partner_at)) AS first_at"),
+                F.expr("max(greatest(starred_at, partner_at)) AS last_at"),
+            )
+        )
+        return (
+            candidates.selectExpr("*", "inline(held_back)")
+            .transform(lookup, self._partner_stars, ["user_b", "repo"], "left")
+            .withColumn("hit", self._coincide)
+            .groupBy("user_a", "user_b")
+            .agg(
+                F.expr("max(repos) + count_if(hit) AS repos"),
+                F.expr("min(IF(hit, least(first_at, starred_at, partner_at), first_at)) AS first_at"),
+                F.expr("max(IF(hit, greatest(last_at, starred_at, partner_at), last_at)) AS last_at"),
+            )
+            .where(f"repos >= {self._min_repos}")
+        )
+
+
+def _across_components(search: _Search, labels: DataFrame) -> tuple[DataFrame, DataFrame, float, int]:
+    """Key both sides so that two members of a cell's largest component don't meet.
+
+    Searched stars are filed by whether they lie outside that component (``to_outside``). A searching star from
+    inside goes only to those. Returns both sides, the number of meetings left and that of searching rows.
+    """
+
+    def labelled(stars: DataFrame, side: str) -> DataFrame:
+        known = lookup(stars.drop("crowd"), labels.toDF(f"user_{side}", "label"), f"user_{side}", "left")
+        return known.withColumn(f"label_{side}", F.coalesce("label", f"user_{side}")).drop("label")
+
+    searched = labelled(search.searched, "b")
+    cells = materialize(
+        searched.groupBy(*_CELL, "label_b")
+        .count()
+        .groupBy(_CELL)
+        .agg(F.expr("max(struct(count, label_b AS label)) AS largest"), F.expr("sum(count) - max(count) AS others"))
+    )
+    crowd = F.expr("IF(to_outside, others, largest.count)")
+    searched = lookup(searched, cells, _CELL).withColumn("to_outside", F.expr("label_b <> largest.label"))
+    searching, measured = materialize_measured(
+        lookup(labelled(search.searching, "a"), cells, _CELL)
+        .selectExpr("*", "label_a <> largest.label AS outside", "explode(array(true, false)) AS to_outside")
+        .withColumn("crowd", crowd)
+        .where("(outside OR to_outside) AND crowd > 0")
+        .drop("largest", "others"),
+        meetings=F.expr("coalesce(sum(double(crowd)), 0)"),
+        searchers=F.count("*"),
+    )
+    searched = searched.withColumn("crowd", crowd).drop("largest", "others")
+    return searching, searched, measured["meetings"], measured["searchers"]
+
+
 def _stars_in_company(stars: DataFrame, within_seconds: int, min_repos: int) -> DataFrame:
     """Each star that could matter, once for every occupied time slot (``centre``) it is in or next to.
 
