@@ -117,7 +117,7 @@ def survival_curve(changes: DataFrame) -> DataFrame:
     feed_end = used.agg(F.max("changed_at")).scalar()
     carried = ["changed_at", "change_type"]
     ages = (
-        with_neighbours(used.distinct(), ["user_id", "repo"], "changed_at", ["change_id"], carried)
+        with_neighbours(used.distinct(), ["user_id", "repo"], ["changed_at", "change_id"], carried)
         .where("change_type = 'starred'")
         .withColumn("watched_micros", elapsed_micros("changed_at", F.coalesce("next.changed_at", feed_end)))
         .withColumn("age_days", F.expr(f"int(watched_micros DIV {MICROS_PER_DAY})"))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import MICROS_PER_DAY, utc_day
 from starloom.functions.labels import count_label, decimal_label, gap_label, updated_label
-from starloom.models.activity import activity_order
-from starloom.operators.joins import lookup
-from starloom.operators.ordering import exact_median, first_per_group, top_overall, with_position
+from starloom.models.activity import activity_of, activity_order, repo_counts_per_user
+from starloom.operators.joins import lookup, repeat_rows
+from starloom.operators.ordering import exact_median, first_per_group, top_overall, with_position, with_running_total
 from starloom.sources.scratch import materialize
 
 GAP = "avg_days_between_stars"
@@ -81,6 +81,12 @@ def leaderboard(activity: DataFrame, size: int = 50) -> DataFrame:
     )
 
 
+def leaderboard_from_stars(stars: DataFrame, size: int = 50) -> DataFrame:
+    """The leaderboard without an activity table. Users are ranked first, and only the winners get lists and gaps."""
+    winners = materialize(top_overall(multi_repo_users(repo_counts_per_user(stars)), activity_order(), size))
+    return leaderboard(activity_of(stars, winners), size)
+
+
 def login_choices(activity: DataFrame) -> DataFrame:
     """The logins of users with several repos, numbered in code point order. A shared login appears twice."""
     users = multi_repo_users(activity).select("user_login", "user_id")
@@ -103,8 +109,9 @@ def drilldown(stars: DataFrame, activity: DataFrame, login: str | None) -> DataF
     """Every star row of a login in time order, each with the login's card. No rows for an unknown login."""
     is_chosen = F.col("user_login") == F.lit(login)
     own_stars = stars.where(is_chosen).select("user_login", "repo", "starred_at")
-    told_apart = materialize(own_stars.withColumn("row_id", F.monotonically_increasing_id()))
-    timeline = with_position(told_apart, [], [F.asc_nulls_last("starred_at"), "repo", "row_id"])
+    counted = own_stars.groupBy(own_stars.columns).agg(F.count("*").alias("copies"))
+    ordered = with_running_total(counted, [], [F.asc_nulls_last("starred_at"), "repo"], "copies")
+    timeline = repeat_rows(ordered, "copies").withColumn("position", F.expr("running_total - copies + copy"))
     one_card = login_cards(activity.where(is_chosen))
     return timeline.join(F.broadcast(one_card), "user_login").select(
         "position",

@@ -1,7 +1,7 @@
 """The results of the tracing jobs in DuckDB SQL."""
 
 from starloom.jobs.ingestion_sql import EXTRACTION
-from starloom.jobs.shared_sql import DAILY_COUNTS, DATED_STARS, activity
+from starloom.jobs.shared_sql import DAILY_COUNTS, activity
 
 EXTRACTED_STARS = f"WITH {EXTRACTION} SELECT * FROM extracted"
 
@@ -13,11 +13,11 @@ SELECT repo, (min(starred_at) AT TIME ZONE 'UTC')::DATE AS first_star_date FROM
 
 USER_REPO_COUNTS = "SELECT user_id, count(DISTINCT repo) AS repos_starred_count FROM raw_stars GROUP BY user_id"
 
-STAR_GAPS = f"""
-SELECT user_login, user_id, repo, starred_at,
-    lag(starred_at) OVER (PARTITION BY user_id ORDER BY starred_at, repo, user_login NULLS LAST) AS prev_starred_at,
-    count(*) AS copies
-FROM {DATED_STARS} GROUP BY user_login, user_id, repo, starred_at
+STAR_GAPS = """
+SELECT user_login, user_id, repo, starred_at, lag(starred_at) OVER (
+    PARTITION BY user_id ORDER BY starred_at NULLS LAST, repo, user_login NULLS LAST
+) AS prev_starred_at
+FROM raw_stars
 """
 
 GAP_COHORT = f"""

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import MICROS_PER_DAY, elapsed_micros
-from starloom.operators.joins import lookup
+from starloom.functions.dates import MICROS_PER_DAY, SECONDS_PER_HOUR, elapsed_micros, time_slot
+from starloom.operators.joins import lookup, repeat_rows, with_key_in
 from starloom.operators.sequences import with_neighbours
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_counted
 
 USER = ("user_login", "user_id")
 
@@ -30,55 +30,71 @@ def activity_per_user(stars: DataFrame, list_repos: bool = True) -> DataFrame:
         ]
     else:
         repo_columns = ["count(DISTINCT repo) AS repos_starred_count"]
-    totals = (
-        stars.select(*USER, "repo", "starred_at")
-        .unionByName(_gaps_of_renamed_users(stars), allowMissingColumns=True)
-        .groupBy("user_id", "user_login")
-        .agg(
+    totals = materialize(
+        stars.groupBy("user_id", "user_login").agg(
             *map(F.expr, repo_columns),
             F.expr("min(starred_at) AS first_starred_at"),
             F.expr("max(starred_at) AS last_starred_at"),
-            F.expr("sum(gap_micros) AS gap_micros"),
-            F.expr("count(starred_at) - coalesce(sum(rows_without_gap), 1) AS gaps"),
+            F.expr("count(starred_at) AS timed_rows"),
         )
     )
-    gap_micros = F.coalesce("gap_micros", elapsed_micros("first_starred_at", "last_starred_at"))
-    mean_gap = F.when(F.col("gaps") > 0, gap_micros / F.col("gaps") / MICROS_PER_DAY)
-    figures = totals.drop(*USER, "gap_micros", "gaps").columns
+    figures = totals.drop(*USER, "timed_rows").columns
+    gap_micros, gaps = elapsed_micros("first_starred_at", "last_starred_at"), F.col("timed_rows") - 1
+
+    renamed, any_renamed = materialize_counted(totals.groupBy("user_id").count().where("count > 1").drop("count"))
+    if any_renamed:
+        totals = lookup(totals, _gaps_by_login(lookup(stars, renamed, "user_id", "left_semi")), USER, "left")
+        gap_micros, gaps = F.coalesce("gap_micros", gap_micros), F.coalesce("gaps", gaps)
+    mean_gap = F.when(gaps > 0, gap_micros / gaps / MICROS_PER_DAY)
     return totals.select(*USER, *figures, mean_gap.alias("avg_days_between_stars"))
 
 
 def activity_of(stars: DataFrame, users: DataFrame) -> DataFrame:
-    """The activity rows of the ids in ``users``. All stars are scanned once, and only theirs are shuffled."""
-    ids = materialize(users.select("user_id").distinct())
-    their_stars = lookup(stars.select(*USER, "repo", "starred_at"), ids, "user_id", "left_semi")
-    return activity_per_user(materialize(their_stars))
+    """The activity rows of the ids in ``users``."""
+    return activity_per_user(stars_of(stars, users))
+
+
+def stars_of(stars: DataFrame, users: DataFrame) -> DataFrame:
+    """User, repo and time of the stars of the ids in ``users``, materialized. Only those stars are shuffled."""
+    return materialize(with_key_in(stars.select(*USER, "repo", "starred_at"), users, "user_id"))
 
 
 def repo_counts_per_user(stars: DataFrame) -> DataFrame:
-    """The activity rows with ``repos_starred_count`` only, which is much cheaper than all of their columns."""
-    return stars.groupBy(*USER).agg(F.count_distinct("repo").alias("repos_starred_count"))
+    """The activity rows with only the columns of their serving order, which is much cheaper than all of them."""
+    return stars.groupBy(*USER).agg(
+        F.count_distinct("repo").alias("repos_starred_count"), F.min("starred_at").alias("first_starred_at")
+    )
 
 
 def star_gaps(stars: DataFrame) -> DataFrame:
-    """Each distinct timed star with the time of the same id's previous one, or null, and its number of ``copies``.
+    """Every star row with the time of the same id's previous row, or null.
 
-    Stars of one instant are ordered by repo, then login. A further copy follows its first at a gap of 0.
+    Rows are ordered by time, repo and login, nulls last. Copies are ordered as one row and then repeated. Of an id's
+    untimed rows only the first follows a timed one.
     """
     star = [*USER, "repo", "starred_at"]
-    counted = stars.where("starred_at IS NOT NULL").groupBy(*star).agg(F.count("*").alias("copies"))
-    ties = ["repo", F.asc_nulls_last("user_login")]
-    ordered = with_neighbours(counted, ["user_id"], "starred_at", ties, ["starred_at"])
-    return ordered.selectExpr(*star, "previous.starred_at AS prev_starred_at", "copies")
-
-
-def _gaps_of_renamed_users(stars: DataFrame) -> DataFrame:
-    """For ids seen under several logins, the gap that ends at each of their distinct timed stars."""
-    # Comparing 64-bit hashes keeps the logins themselves out of this shuffle.
-    has_several_logins = F.expr("min(xxhash64(user_login)) < max(xxhash64(user_login)) AS renamed")
-    renamed = materialize(stars.groupBy("user_id").agg(has_several_logins).where("renamed"))
-    return star_gaps(lookup(stars, renamed, "user_id", "left_semi")).select(
+    counted = stars.groupBy(*star).agg(F.count("*").alias("copies"))
+    order = [F.asc_nulls_last(name) for name in ("starred_at", "repo", "user_login")]
+    ordered = with_neighbours(counted, ["user_id"], order, ["starred_at"])
+    previous_time = "IF(copy = 1, previous.starred_at, starred_at) AS prev_starred_at"
+    return repeat_rows(ordered, "copies").selectExpr(*star, previous_time)
+
+
+def _gaps_by_login(stars: DataFrame) -> DataFrame:
+    """The number of ``gaps`` of each id and login with a timed star, and their total ``gap_micros``.
+
+    Of the rows that share an instant, only the first has a gap other than 0. So only instants are put in order,
+    and as the host gives whole seconds an hour has no more than 3,600 of them.
+    """
+    timed = stars.where("starred_at IS NOT NULL")
+    first_login = F.expr("min(struct(repo, user_login IS NULL, user_login)).user_login AS user_login")
+    instants = timed.groupBy("user_id", "starred_at").agg(first_login)
+    hour = time_slot("starred_at", SECONDS_PER_HOUR)
+    openers = with_neighbours(instants, ["user_id"], ["starred_at"], ["starred_at"], chunk=hour).select(
         *USER,
-        F.zeroifnull(elapsed_micros("prev_starred_at", "starred_at")).alias("gap_micros"),
-        F.expr("IF(prev_starred_at IS NULL, 1, 0) AS rows_without_gap"),
+        elapsed_micros("previous.starred_at", "starred_at").alias("gap_micros"),
+        F.expr("IF(previous IS NULL, -1, 0) AS gaps"),
     )
+    every_row = timed.selectExpr(*USER, "0L AS gap_micros", "1 AS gaps")
+    sums = (F.sum(name).alias(name) for name in ("gap_micros", "gaps"))
+    return every_row.unionByName(openers).groupBy(*USER).agg(*sums)

@@ -51,7 +51,7 @@ def login_versions(stars: DataFrame) -> DataFrame:
     only_runs = lookup(logins, renamed, "user_id", "left_anti").selectExpr("*", "1L AS position")
 
     def in_order(rows: DataFrame) -> DataFrame:
-        return with_neighbours(rows, ["user_id"], "valid_from", ["user_login"], ["user_login", "valid_from"])
+        return with_neighbours(rows, ["user_id"], ["valid_from", "user_login"], ["user_login", "valid_from"])
 
     their_extractions = in_order(lookup(seen, renamed, "user_id", "left_semi").distinct())
     run_starts = their_extractions.where("previous.user_login IS DISTINCT FROM user_login").select(seen.columns)

@@ -53,7 +53,7 @@ def distinct_stars(stars: DataFrame) -> DataFrame:
 
 def star_steps(stars: DataFrame) -> DataFrame:
     """The distinct stars, each with the same user's ``previous_repo`` and ``previous_at``, or nulls."""
-    stepped = with_neighbours(distinct_stars(stars), ["user_id"], "starred_at", ["repo"], ["repo", "starred_at"])
+    stepped = with_neighbours(distinct_stars(stars), ["user_id"], ["starred_at", "repo"], ["repo", "starred_at"])
     return stepped.selectExpr(
         "user_id", "repo", "starred_at", "previous.repo AS previous_repo", "previous.starred_at AS previous_at"
     )

@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import shuffle_width
 
+# The most keys that are collected into a filter.
+PUSHED_KEYS = 200
+_COPIES_AT_ONCE = 100_000
+
 
 def lookup(rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` per key to few ``details`` per key. Null keys match each other.
@@ -22,6 +26,22 @@ def lookup(rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how:
     return rows.join(details.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def with_key_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key``, which may be null, occurs in ``wanted``. That may be evaluated twice.
+
+    A few keys become a filter, with which a scan skips the files and row groups that hold none of them.
+    """
+    keys = wanted.select(key).distinct()
+    values = [value for (value,) in keys.take(PUSHED_KEYS + 1)]
+    return rows.where(is_one_of(key, values)) if len(values) <= PUSHED_KEYS else lookup(rows, keys, key, "left_semi")
+
+
+def is_one_of(column: str, values: Sequence) -> Column:
+    """Like ``isin``, but None matches null."""
+    among_known = F.col(column).isin([value for value in values if value is not None])
+    return among_known | F.isnull(column) if None in values else among_known
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], key_size: str, tile_size: int) -> DataFrame:
     """Inner join with many rows per key on both sides, where a large key's matches are made by many tasks.
 
@@ -43,3 +63,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     would hand them all to a few tasks.
     """
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Repeat each row as often as its positive column ``times`` says, and number each ``copy`` from 1.
+
+    A flood of copies is made in portions, so that no array grows with it.
+    """
+    return (
+        rows.selectExpr("*", f"explode(sequence(1L, {times}, {_COPIES_AT_ONCE})) AS _first")
+        .selectExpr("*", f"explode(sequence(_first, least(_first + {_COPIES_AT_ONCE - 1}, {times}))) AS copy")
+        .drop("_first")
+    )

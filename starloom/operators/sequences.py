@@ -10,27 +10,31 @@ from starloom.operators.joins import lookup
 
 
 def with_neighbours(
-    events: DataFrame, keys: Sequence[str], instant: str, ties: Sequence[Column | str], carry: Sequence[str]
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    carry: Sequence[str],
+    chunk: Column | None = None,
 ) -> DataFrame:
     """Add ``previous`` and ``next``: structs of the ``carry`` columns of the key's adjacent events, or null.
 
-    Events are ordered by the non-null ``instant``, then ``ties``, which together must be unique in a key.
-    Most find their neighbours within their own hour. Only the first and last event of each hour meet the
-    key's other hours, so that second window is bounded by the calendar and not by the key's events.
+    ``order`` must be unique in a key. Most events find their neighbours within their own chunk: a range of even
+    size, unless the caller knows a cheaper ``chunk`` of bounded size that follows the order. Only the first and
+    last event of each chunk meet the key's other chunks, so neither window grows with the key's events.
     """
-    order = [instant, *ties]
+    if chunk is None:
+        events, chunk = events.repartitionByRange(*keys, *order), F.spark_partition_id()
+    chunked = events.withColumn("_chunk", chunk)
     event = F.struct(*carry)
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy(*order)
-    marked = events.withColumn("_hour", time_slot(instant, SECONDS_PER_HOUR)).withColumns(
-        {"_before": F.lag(event).over(in_hour), "_after": F.lead(event).over(in_hour)}
-    )
-    hour_unless_outermost = F.expr("IF(_before IS NULL OR _after IS NULL, NULL, _hour)")
-    across_hours = Window.partitionBy(*keys, hour_unless_outermost).orderBy(*order)
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    marked = chunked.withColumns({"_before": F.lag(event).over(in_chunk), "_after": F.lead(event).over(in_chunk)})
+    chunk_unless_outermost = F.expr("IF(_before IS NULL OR _after IS NULL, NULL, _chunk)")
+    across_chunks = Window.partitionBy(*keys, chunk_unless_outermost).orderBy(*order)
     neighbours = {
-        "previous": F.coalesce("_before", F.lag(event).over(across_hours)),
-        "next": F.coalesce("_after", F.lead(event).over(across_hours)),
+        "previous": F.coalesce("_before", F.lag(event).over(across_chunks)),
+        "next": F.coalesce("_after", F.lead(event).over(across_chunks)),
     }
-    return marked.withColumns(neighbours).drop("_hour", "_before", "_after")
+    return marked.withColumns(neighbours).drop("_chunk", "_before", "_after")
 
 
 def in_sessions(events: DataFrame, key: str, instant: str, gap_seconds: int, min_events: int = 1) -> DataFrame:

@@ -1,13 +1,16 @@
 """The shortcuts for hot users, repos and moments change no result, and they do avoid the quadratic work."""
 
+from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.analytics.audiences import association_rules, most_similar
-from starloom.analytics.lockstep import lockstep_pairs
+from starloom.analytics.lockstep import lockstep_pairs, rings
 from starloom.analytics.lookalikes import lookalike_users
 from starloom.jobs import audiences_sql, behaviour_sql, estimates_sql
+from starloom.models.stars import star_steps
 from starloom.sources.inputs import read_input
 from tests.builders import rows_of
 from tests.comparison import assert_matches_sql
@@ -19,9 +22,10 @@ from tests.comparison import assert_matches_sql
         (partial(most_similar, tile_size=2), audiences_sql.MOST_SIMILAR),
         (partial(association_rules, tile_size=2), audiences_sql.ASSOCIATION_RULES),
         (partial(lockstep_pairs, tile_size=2), behaviour_sql.LOCKSTEP_PAIRS),
+        (partial(rings, tile_size=1), behaviour_sql.LOCKSTEP_RINGS),
         (partial(lookalike_users, tile_size=2), estimates_sql.LOOKALIKE_USERS),
     ],
-    ids=["most_similar", "association_rules", "lockstep_pairs", "lookalike_users"],
+    ids=["most_similar", "association_rules", "lockstep_pairs", "rings", "lookalike_users"],
 )
 def test_result_is_the_same_when_everything_counts_as_hot(spark, on_both_datasets, analysis, statement):
     def check(data_dir):
@@ -49,3 +53,33 @@ def test_repos_of_a_user_who_starred_everything_are_not_paired_up(spark):
     assert association_rules(stars).isEmpty()
     favourites = most_similar(stars, size=1).groupBy("similar_repo", "jaccard").count()
     assert rows_of(favourites) == [("o/00000", 1 / 19, 29_999), ("o/00001", 1 / 19, 1)]
+
+
+def test_repos_of_fifty_heavy_users_are_not_paired_up(spark):
+    # Each of 50 users has 20,000 repos, 4,000 further on than the last, which would make ten billion pairs.
+    stars = spark.range(1_000_000).selectExpr(
+        "id % 50 AS user_id", "format_string('o/%06d', id % 50 * 4000 + id DIV 50) AS repo"
+    )
+    assert association_rules(stars).isEmpty()
+    favourites = most_similar(stars, size=1).selectExpr(
+        "jaccard", "int(right(similar_repo, 6)) - int(right(repo, 6)) DIV 4000 * 4000 AS place"
+    )
+    assert rows_of(favourites.groupBy("jaccard", "place").count()) == [(1.0, 0, 54 * 3999), (1.0, 1, 54)]
+
+
+def test_a_ring_of_20000_accounts_is_found_without_its_pairs(spark):
+    # The ring stars five repos, each within 400 seconds. As many other users join in on only two of them.
+    stars = spark.range(200_000).selectExpr(
+        "id DIV 5 AS user_id",
+        "IF(id < 100000 OR id % 5 < 2, concat('o/', id % 5), concat('own/', id)) AS repo",
+        "timestamp_seconds(1700000000 + id % 5 * 9000 + pmod(hash(id), 400)) AS starred_at",
+    )
+    assert rows_of(rings(stars).groupBy("ring_id", "ring_size").count()) == [(0, 20_000, 20_000)]
+
+
+def test_stars_of_one_user_in_one_second_are_ordered_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    stars = spark.range(20_000).selectExpr("1L AS user_id", "id AS repo", "timestamp_seconds(0) AS starred_at")
+    steps = rows_of(star_steps(stars).select("repo", "previous_repo", F.spark_partition_id()))
+    assert [previous for _, previous, _ in steps] == [None, *range(19_999)]
+    assert max(Counter(task for *_, task in steps).values()) < 4_000

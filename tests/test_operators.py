@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import time_slot
 from starloom.operators.checks import Checks, count_failures, itemize
 from starloom.operators.cooccurrence import co_occurring, in_tiles
 from starloom.operators.graphs import BROADCAST_EDGES, BROADCAST_SCORES, Flow, connected_components, name_groups
@@ -51,7 +52,9 @@ def test_exact_median_lies_midway_and_ignores_nulls(spark):
     assert set(rows_of(medians)) == {(key, statistics.median(values), len(values)) for key, values in groups.items()}
 
 
-def test_neighbours_are_found_within_and_across_hours(spark):
+@pytest.mark.parametrize("by_hour", [False, True])
+def test_neighbours_are_found_within_and_across_chunks(spark, configure, by_hour):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     groups = skewed_groups(lambda random: (at("1969-12-31 20:00", minutes=20 * random.randrange(30)), random.random()))
     rows = [(key, *event) for key, events in groups.items() for event in events]
     events = small_frame(spark, rows, "key string, time timestamp, id double")
@@ -59,7 +62,8 @@ def test_neighbours_are_found_within_and_across_hours(spark):
     for group in groups.values():
         ids = [None, *(event_id for _, event_id in sorted(group)), None]
         expected.update(zip(ids, ids[1:], ids[2:]))
-    linked = with_neighbours(events, ["key"], "time", ["id"], ["id"]).selectExpr(
+    chunk = time_slot("time", 3600) if by_hour else None
+    linked = with_neighbours(events, ["key"], ["time", "id"], ["id"], chunk).selectExpr(
         "previous.id AS a", "id", "next.id AS b"
     )
     assert set(rows_of(linked)) == expected
