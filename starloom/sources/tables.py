@@ -110,9 +110,9 @@ class StoredTable:
         """Make ``rows`` the only rows of their keys, unless the latest write has the same tag."""
         self._change(rows, UPSERT, tag)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, tag: str = "") -> None:
         """Drop all stored rows of ``keys`` and add ``rows``, in one step. A key without new rows is deleted."""
-        self._change(rows, REPLACE, "", keys.select(*self.key))
+        self._change(rows, REPLACE, tag, keys.select(*self.key))
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't affect the returned DataFrame."""
@@ -129,6 +129,10 @@ class StoredTable:
         kept = older.join(rewritten, F.expr(f"{same_key} AND old._number < new._number"), "left_anti")
         return kept.drop("_number").unionByName(self.read_loads(loads[newest:]))
 
+    def stream(self) -> DataFrame:
+        """The rows of the last full write as a stream, which delivers them all in its first batch."""
+        return self.spark.readStream.schema(self.read().schema).parquet(self._rows_path(self.loads()[0]))
+
     def read_loads(self, loads: Sequence[Load]) -> DataFrame:
         """The rows that the given writes added."""
         return self._scan(loads).drop("_number")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.sources.inputs import STAR_COLUMNS, STAR_SCHEMA
 from starloom.sources.listing import OK, decode_items
 from starloom.sources.warehouse import TableSpec
-from starloom.streaming.runner import Streams, first_arrivals
+from starloom.streaming.runner import Streams
 
 STREAMED_STARS = TableSpec("streamed_stars", f"response_id bigint, item_position int, {STAR_SCHEMA}")
 STREAMED_REJECTS = TableSpec(
@@ -17,7 +17,7 @@ STREAMED_REJECTS = TableSpec(
 def decode_replies(streams: Streams, replies: DataFrame) -> None:
     """Append the items of each successful reply once. Broken bodies and items without an id are quarantined."""
     successful = replies.where(F.col("status") == OK).select("response_id", "repo", "page", "fetched_at", "body")
-    items = decode_items(first_arrivals(successful, ["response_id"]))
+    items = decode_items(successful.dropDuplicates(["response_id"]))
 
     def store(batch: DataFrame, tag: str) -> None:
         stars = batch.where("user_id IS NOT NULL").select("response_id", "item_position", *STAR_COLUMNS)

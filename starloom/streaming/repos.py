@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import utc_day
 from starloom.models.changes import KNOWN_TYPE, LATE, given_stars, usable_changes
 from starloom.models.stars import audience_links
-from starloom.operators.joins import lookup
+from starloom.operators.joins import with_key_in
 from starloom.sources.inputs import SCHEMAS
 from starloom.sources.warehouse import TableSpec
-from starloom.streaming.runner import Streams, first_arrivals
+from starloom.streaming.runner import Streams
 
 DAILY_STAR_COUNTS = TableSpec(
     "daily_star_counts",
@@ -18,8 +18,8 @@ DAILY_STAR_COUNTS = TableSpec(
 )
 UNCOUNTED_CHANGES = TableSpec("uncounted_changes", f"{SCHEMAS['star_changes']}, reason string", key=("change_id",))
 STARTING_PAIRS = TableSpec("live_starting_pairs", "user_id bigint, repo string")
-LIVE_PAIRS = TableSpec(
-    "live_pairs", "user_id bigint, repo string, present boolean, at_start boolean", key=("user_id", "repo")
+PAIR_VERDICTS = TableSpec(
+    "live_pair_verdicts", "user_id bigint, repo string, present boolean, first_touch bigint, last_touch bigint"
 )
 LIVE_REPO_TOTALS = TableSpec(
     "live_repo_totals",
@@ -39,7 +39,7 @@ def count_daily_changes(streams: Streams, changes: DataFrame) -> None:
         "change_id", "repo", utc_day("changed_at").alias("change_date"), F.expr("change_type = 'starred' AS gains")
     )
     counts = (
-        first_arrivals(timely, ["change_id"])
+        timely.dropDuplicates(["change_id"])
         .groupBy("repo", "change_date")
         .agg(F.expr("count_if(gains) AS gained"), F.expr("count_if(NOT gains) AS lost"))
     )
@@ -59,27 +59,47 @@ def track_audiences(streams: Streams, starting_stars: DataFrame, changes: DataFr
     """Keep each repo's audience size, from the ``starting_stars`` and each pair's latest change.
 
     The starting pairs are stored at the first start, so later loads don't move the baseline of a resumed
-    stream. Only pairs that the feed has touched have state. A batch recounts those of the repos it concerns.
+    stream, and are fed into its state once. A batch then adds to the totals only what its own pairs change. For a
+    pair that the feed has touched before, it reads the earlier verdict from the files that can hold it.
     """
-    pair = list(LIVE_PAIRS.key)
-    starting = streams.warehouse.table(STARTING_PAIRS).start_with(lambda: audience_links(starting_stars)).read()
-    unchanged = starting.selectExpr("repo", "1 AS starting_users", "0 AS gained", "0 AS lost")
+    pair = ["user_id", "repo"]
+    starting = streams.warehouse.table(STARTING_PAIRS).start_with(lambda: audience_links(starting_stars))
+    unchanged = starting.read().selectExpr("repo", "1 AS starting_users", "0 AS gained", "0 AS lost")
     totals = streams.warehouse.table(LIVE_REPO_TOTALS).start_with(lambda: _audience_totals(unchanged))
-    pairs = streams.warehouse.table(LIVE_PAIRS)
-
-    def store(batch: DataFrame, _tag: str) -> None:
-        at_start = starting.join(batch, pair, "left_semi")
-        marked = batch.join(at_start.withColumn("at_start", F.lit(True)), pair, "left")
-        pairs.upsert(marked.fillna({"at_start": False}))
-
-        flips = pairs.read().selectExpr(
-            "repo", "int(present AND NOT at_start) AS gained", "int(at_start AND NOT present) AS lost"
+    verdicts = streams.warehouse.table(PAIR_VERDICTS)
+
+    def store(batch: DataFrame, tag: str) -> None:
+        returning = batch.where("first_touch < last_touch")
+        earlier = (
+            with_key_in(verdicts.read(), returning, "first_touch")
+            .join(returning, pair, "left_semi")
+            .groupBy(pair)
+            .agg(F.max_by("present", "last_touch").alias("was_present"))
         )
-        parts = flips.unionByName(totals.read().select("repo", "starting_users"), allowMissingColumns=True)
-        totals.upsert(_audience_totals(lookup(parts, batch.select("repo").distinct(), "repo", "left_semi")))
-
-    latest = F.expr("max(struct(changed_at, change_id, change_type = 'starred' AS present)).present AS present")
-    streams.for_each_batch(LIVE_REPO_TOTALS.name, usable_changes(changes).groupBy(*pair).agg(latest), store, "update")
+        deltas = (
+            batch.join(earlier, pair, "left")
+            .withColumn("step", F.expr("int(present) - int(coalesce(was_present, at_start))"))
+            .selectExpr("repo", "IF(at_start, 0, step) AS gained", "IF(at_start, -step, 0) AS lost")
+        )
+        before = with_key_in(totals.read(), batch, "repo")
+        # The totals go first: a replay that has yet to write them must still find the earlier verdicts.
+        totals.upsert(_audience_totals(before.unionByName(deltas, allowMissingColumns=True)), tag)
+        verdicts.append(batch.drop("at_start").sortWithinPartitions("first_touch"), tag)
+
+    batch_time = "unix_micros(current_timestamp()) AS touch"
+    touches = usable_changes(changes).selectExpr(*pair, "changed_at", "change_id", "change_type", batch_time)
+    latest = "max(struct(changed_at, change_id, change_type = 'starred' AS present))"
+    pairs = (
+        touches.unionByName(starting.stream(), allowMissingColumns=True)
+        .groupBy(pair)
+        .agg(
+            F.expr(f"{latest}.present AS present"),
+            F.expr("bool_or(touch IS NULL) AS at_start"),
+            F.expr("min(touch) AS first_touch"),
+            F.expr("max(touch) AS last_touch"),
+        )
+    )
+    streams.for_each_batch(LIVE_REPO_TOTALS.name, pairs.where("present IS NOT NULL"), store, "update")
 
 
 def alert_on_bursts(
@@ -92,7 +112,7 @@ def alert_on_bursts(
         .selectExpr("repo", "user_id", "window.start AS window_start", "window.end AS window_end")
     )
     counts = (
-        first_arrivals(sightings, ["repo", "user_id", "window_start"])
+        sightings.dropDuplicates(["repo", "user_id", "window_start"])
         .groupBy("repo", "window_start", "window_end")
         .agg(F.count("*").alias("users"))
     )

@@ -7,8 +7,9 @@ from starloom.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, SECONDS_
 from starloom.models.changes import given_stars, usable_changes
 from starloom.operators.joins import lookup
 from starloom.operators.sequences import in_sessions
+from starloom.sources.scratch import materialize_measured, materialized, release
 from starloom.sources.warehouse import TableSpec
-from starloom.streaming.runner import Streams, first_arrivals
+from starloom.streaming.runner import Streams
 
 LIVE_USER_ACTIVITY = TableSpec(
     "live_user_activity",
@@ -16,11 +17,11 @@ LIVE_USER_ACTIVITY = TableSpec(
     "last_starred_at timestamp, avg_days_between_stars double",
     key=("user_id",),
 )
-GIVEN_STARS = TableSpec("given_stars", "user_id bigint, repo string, changed_at timestamp")
+GIVEN_STARS = TableSpec("given_stars", "user_id bigint, repo string, changed_at timestamp, slot bigint")
 LIVE_BINGES = TableSpec(
     "live_binges",
     "user_id bigint, session_start timestamp, session_end timestamp, stars bigint, repos bigint",
-    key=("user_id",),
+    key=("user_id", "session_start"),
 )
 QUICK_UNSTARS = TableSpec(
     "quick_unstars",
@@ -36,7 +37,7 @@ def summarize_users(streams: Streams, stars: DataFrame) -> None:
     gaps follows from the first time, the last time and the number of times, in whatever order they came.
     """
     known = stars.where("user_id IS NOT NULL")
-    new_repos = first_arrivals(known.select("user_id", "repo"), ["user_id", "repo"])
+    new_repos = known.select("user_id", "repo").dropDuplicates()
     newest_login = "min(struct(-unix_micros(extracted_at), user_login)) FILTER (WHERE user_login IS NOT NULL)"
     summaries = (
         known.select("user_id", "user_login", "starred_at", "extracted_at")
@@ -58,26 +59,49 @@ def detect_binges(streams: Streams, changes: DataFrame, gap_seconds: int = SECON
     """Keep the sessions in which a user starred at least two repos, open sessions included.
 
     Spark's session windows can't retract a row, but a late star may bridge two sessions that are already
-    stored. So each batch recomputes the sessions of its users and replaces all their rows.
+    stored. So each batch recomputes, from a log of stars, the sessions that its own stars fall in, and replaces
+    every stored session that began at one of their stars.
     """
     log = streams.warehouse.table(GIVEN_STARS)
 
     def store(batch: DataFrame, tag: str) -> None:
-        log.append(batch, tag)
-        their_stars = lookup(log.read(), batch.select("user_id").distinct(), "user_id", "left_semi")
-        sessions = (
-            in_sessions(their_stars, "user_id", "changed_at", gap_seconds, min_events=2)
-            .groupBy("user_id", "session_start")
-            .agg(
-                F.expr("max(changed_at) AS session_end"),
-                F.expr("count(*) AS stars"),
-                F.expr("count(DISTINCT repo) AS repos"),
-            )
+        log.append(batch.repartitionByRange("slot", "user_id").sortWithinPartitions("slot"), tag)
+        stars = _stars_of_touched_sessions(log.read(), batch, gap_seconds)
+        sessions = stars.groupBy("user_id", "session_start").agg(
+            F.expr("max(changed_at) AS session_end"),
+            F.expr("count(*) AS stars"),
+            F.expr("count(DISTINCT repo) AS repos"),
         )
-        streams.warehouse.table(LIVE_BINGES).upsert(sessions.where("repos > 1"))
+        earlier_starts = stars.selectExpr("user_id", "changed_at AS session_start").distinct()
+        streams.warehouse.table(LIVE_BINGES).replace(earlier_starts, sessions.where("repos > 1"))
+        release(stars)
+
+    stars = given_stars(changes).select("change_id", "user_id", "repo", "changed_at").dropDuplicates(["change_id"])
+    slotted = stars.drop("change_id").withColumn("slot", time_slot("changed_at", gap_seconds))
+    streams.for_each_batch(LIVE_BINGES.name, slotted, store)
+
 
-    stars = given_stars(changes).select("change_id", "user_id", "repo", "changed_at")
-    streams.for_each_batch(LIVE_BINGES.name, first_arrivals(stars, ["change_id"]).drop("change_id"), store)
+def _stars_of_touched_sessions(log: DataFrame, batch: DataFrame, gap_seconds: int) -> DataFrame:
+    """The logged stars, with their ``session_start``, of the sessions that hold a star of the batch. Materialized.
+
+    Only the log's time slots near the batch are read, and more only while such a session reaches their edge.
+    """
+    # There are no more slots than the calendar has gaps, so they can be collected.
+    occupied, known, reach = {row.slot for row in batch.select("slot").distinct().collect()}, set(), 2
+    users = batch.select("user_id").distinct()
+    while True:
+        known |= {slot + step for slot in occupied for step in range(-reach, reach + 1)}
+        nearby = lookup(log.where(F.col("slot").isin(known)), users, "user_id", "left_semi")
+        with materialized(in_sessions(nearby, "user_id", "changed_at", gap_seconds, min_events=2)) as sessions:
+            touched = lookup(sessions, batch, ["user_id", "changed_at"], "left_semi").select(*LIVE_BINGES.key)
+            stars, measured = materialize_measured(
+                lookup(sessions, touched.distinct(), LIVE_BINGES.key, "left_semi"), slots=F.collect_set("slot")
+            )
+        occupied = {slot for slot in measured["slots"] if not {slot - 1, slot + 1} <= known}
+        if not occupied:
+            return stars
+        release(stars)
+        reach *= 2
 
 
 def match_quick_unstars(streams: Streams, changes: DataFrame, within_seconds: int = SECONDS_PER_DAY) -> None:
@@ -89,7 +113,7 @@ def match_quick_unstars(streams: Streams, changes: DataFrame, within_seconds: in
     def side(change_type: str, id_name: str, time_name: str) -> DataFrame:
         rows = usable_changes(changes).where(F.col("change_type") == change_type)
         named = rows.selectExpr(f"change_id AS {id_name}", "user_id", "repo", f"changed_at AS {time_name}")
-        return first_arrivals(named, [id_name]).withColumn("slot", time_slot(time_name, within_seconds))
+        return named.dropDuplicates([id_name]).withColumn("slot", time_slot(time_name, within_seconds))
 
     given = side("starred", "star_change_id", "starred_at")
     removed = side("unstarred", "unstar_change_id", "unstarred_at")

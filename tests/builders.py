@@ -83,6 +83,15 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def make_rows_unreadable(folder: Path) -> None:
+    """Corrupt on purpose the rows of a folder's Parquet files, so that only a scan that skips them succeeds."""
+    for path in folder.rglob("*.parquet"):
+        content = path.read_bytes()
+        footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4] + b"\xff" * (footer_start - 4) + content[footer_start:])
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last, with instants in UTC."""
     table = (result.select(*columns) if columns else result).toArrow()

@@ -11,7 +11,7 @@ from starloom.sources.tables import StoredTable
 from starloom.streaming import pages, quality, repos, users
 from starloom.streaming.runner import STATE_SETTINGS, Streams
 from tests.awkward import awkward_tables
-from tests.builders import at, change, reply, rows_of, write_inputs
+from tests.builders import at, change, make_rows_unreadable, reply, rows_of, star, write_inputs
 from tests.comparison import assert_matches_sql
 
 TABLES = awkward_tables(seed=3)
@@ -71,6 +71,30 @@ def test_late_star_bridges_two_sessions_of_a_running_stream(spark, tmp_path, war
         query.stop()
 
 
+def test_a_new_star_extends_a_long_binge_without_reading_older_history(spark, tmp_path, warehouse):
+    def deliver(days):
+        changes = [change("starred", 1, f"o/{day}", at("2025-01-01", days=day)) for day in days]
+        return streams.stream_binge_sessions(spark, write_inputs(tmp_path, star_changes=changes), warehouse.root)
+
+    deliver([0, 1])
+    make_rows_unreadable(Path(warehouse.table(users.GIVEN_STARS).path))
+    deliver(range(100, 109))
+    assert rows_of(deliver([109]), "session_start", "stars") == [(at("2025-01-01"), 2), (at("2025-04-11"), 10)]
+
+
+def test_a_change_updates_the_totals_without_reading_other_pairs(spark, tmp_path, warehouse):
+    def deliver(change_type, user_id, day):
+        data_dir = write_inputs(tmp_path, star_changes=[change(change_type, user_id, "o/a", at("2025-07-01", days=day))])
+        return rows_of(streams.stream_live_repo_totals(spark, data_dir, warehouse.root))
+
+    write_inputs(tmp_path, raw_stars=[star(user_id, "o/a") for user_id in (1, 2, 3)])
+    assert deliver("starred", 4, 1) == [("o/a", 3, 1, 0, 4)]
+    for spec in (repos.STARTING_PAIRS, repos.PAIR_VERDICTS):
+        make_rows_unreadable(Path(warehouse.table(spec).path))
+    assert deliver("unstarred", 1, 2) == [("o/a", 3, 1, 1, 3)]
+    assert deliver("starred", 1, 3) == [("o/a", 3, 1, 0, 4)]
+
+
 def test_late_and_untimed_changes_go_to_the_side_table(spark, tmp_path, warehouse):
     in_time, late = (
         change("starred", 1, "o/a", at("2025-07-01"), received_at=at("2025-07-02", seconds=extra)) for extra in (0, 1)
