@@ -4,12 +4,12 @@ The series is a step function, so it is computed on the steps: each day with sta
 and how long that total lasts, and expands into those days. The dense rows are never joined or shuffled.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import day_name, is_weekend, local_day
+from starloom.functions.dates import day_name, is_weekend, local_day, utc_midnight
 from starloom.models.calendar import CALENDAR_START
 from starloom.operators.joins import spread
 
@@ -40,15 +40,13 @@ def series_steps(stars: DataFrame, through: date, start: date = CALENDAR_START,
     )
 
 
-def steps_after(steps: DataFrame, day: date) -> DataFrame:
-    """The parts of the steps that lie after ``day``."""
-    is_cut = F.col("first_day") <= day
-    return steps.withColumns(
-        {
-            "first_day": F.when(is_cut, F.date_add(F.lit(day), 1)).otherwise(F.col("first_day")),
-            "stars_on_first_day": F.when(is_cut, 0).otherwise(F.col("stars_on_first_day")),
-        }
-    )
+def steps_after(last_rows: DataFrame, stars: DataFrame, day: date, through: date) -> DataFrame:
+    """The steps that continue a series in UTC from its ``last_rows``, those of ``day``. No earlier star is read."""
+    start = day + timedelta(days=1)
+    later = stars.where(F.col("starred_at") >= utc_midnight(start)).select("repo", "starred_at")
+    steps = series_steps(later.union(last_rows.select("repo", utc_midnight(day))), through, start)
+    opened = steps.join(last_rows.selectExpr("repo", "cumulative_stars AS opening"), "repo", "left")
+    return opened.withColumn("cumulative_stars", F.expr("cumulative_stars + zeroifnull(opening)")).drop("opening")
 
 
 def expand_steps(steps: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Applying new extraction runs to stored tables without rebuilding them."""
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.models.series import expand_steps, series_steps, steps_after, with_day_attributes
+from starloom.models.calendar import CALENDAR_START
+from starloom.models.series import daily_series, expand_steps, steps_after, with_day_attributes
 from starloom.models.snapshots import RUN_ORDER, rows_of_runs, successful_runs
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, with_key_in
 from starloom.sources.inputs import SCHEMAS
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import StoredTable
@@ -42,30 +44,47 @@ def append_newer_stars(warehouse: Warehouse, runs: DataFrame, snapshots: DataFra
     return stars.last_written()
 
 
+def start_series(series: StoredTable, stars: DataFrame, through: date) -> None:
+    """Store the daily series of ``stars`` through a day, unless the table exists."""
+    if not series.exists():
+        series.overwrite(daily_series(stars, through), _series_tag(through))
+
+
 def update_series(series: StoredTable, stars: DataFrame, refreshed: DataFrame, through: date) -> DataFrame:
     """Bring the stored daily series in line with ``stars`` through a day, and return the rows that changed.
 
     Only the ``refreshed`` repos may differ from what the series was built on, so only they are compared day
-    by day. The other repos just gain the days since the series ended.
+    by day. The other repos go on from their last total, and only their stars since then are read.
     """
-    stored = series.read()
-    stored_through = stored.agg(F.max("starred_date")).first()[0]
-    steps = series_steps(stars, through)
-    if stored_through is None or stored_through > through:
-        changes = _differences(stored, expand_steps(steps))
+    stored, stored_through = series.read(), _last_day(series)
+    if stored_through is None or not CALENDAR_START <= stored_through <= through:
+        changes = _differences(stored, daily_series(stars, through))
     else:
-        repos = refreshed.select("repo")
-        compared = _differences(
-            lookup(stored, repos, "repo", "left_semi"), expand_steps(lookup(steps, repos, "repo", "left_semi"))
-        )
-        new_days = expand_steps(steps_after(lookup(steps, repos, "repo", "left_anti"), stored_through))
-        changes = compared.unionByName(new_days.withColumn("change_kind", F.lit("insert")).select(compared.columns))
+        repos = materialize(refreshed.select("repo"))
+        rebuilt = daily_series(with_key_in(stars, repos, "repo"), through)
+        changes = _differences(with_key_in(stored, repos, "repo"), rebuilt)
+        if stored_through < through:
+            last_rows = stored.where(F.col("starred_date") == stored_through)
+            steps = lookup(steps_after(last_rows, stars, stored_through, through), repos, "repo", "left_anti")
+            new_days = expand_steps(steps).withColumn("change_kind", F.lit("insert"))
+            changes = changes.unionByName(new_days.select(changes.columns))
 
     changes = materialize(changes)
-    series.replace(changes, with_day_attributes(changes.where("change_kind <> 'delete'")))
+    series.replace(changes, with_day_attributes(changes.where("change_kind <> 'delete'")), _series_tag(through))
     return changes
 
 
+def _series_tag(through: date) -> str:
+    """Names the series' last day. It differs from write to write, since a repeated tag would mean a replay."""
+    return f"{through}_{uuid4().hex[:8]}"
+
+
+def _last_day(series: StoredTable) -> date | None:
+    if tag := series.last_tag():
+        return date.fromisoformat(tag.partition("_")[0])
+    return series.read().agg(F.max("starred_date")).first()[0]
+
+
 def _catch_up(latest: StoredTable, stars: StoredTable) -> None:
     """Advance each repo's latest time over the loads it hasn't seen, such as one just before a crash."""
     seen = int(latest.last_tag() or 0)
