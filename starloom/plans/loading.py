@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_day
 from starloom.models.snapshots import latest_runs, rows_of_runs
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, with_key_in
 from starloom.operators.ordering import first_per_group
 from starloom.sources.inputs import STAR_COLUMNS
-from starloom.sources.listing import END_OF_DATA, OK, PAGE_CAP, RATE_LIMITED, announced_pages, decode_items
+from starloom.sources.listing import (
+    END_OF_DATA,
+    OK,
+    PAGE_CAP,
+    RATE_LIMITED,
+    UNAUTHORIZED,
+    announced_pages,
+    decode_items,
+)
 from starloom.sources.raw_store import RawStore, UnknownSourceError, with_sizes
 from starloom.sources.scratch import materialize, materialize_measured
 from starloom.sources.warehouse import TableSpec
@@ -21,7 +29,7 @@ log = logging.getLogger(__name__)
 
 LOAD_REPORT = TableSpec(
     "load_report",
-    "repo string, raw_table string, failure string, row_count bigint, last_extracted_at timestamp",
+    "repo string, raw_table string, failure string, capped boolean, row_count bigint, last_extracted_at timestamp",
     key=("repo",),
 )
 NIGHT_OUTCOMES = TableSpec("night_outcomes", "night date, repo string, outcome string", key=("night", "repo"))
@@ -29,6 +37,7 @@ NIGHT_OUTCOMES = TableSpec("night_outcomes", "night date, repo string, outcome s
 # Why reading stops at a page. Anything but 'end' fails the repo.
 _STOP_REASON = f"""CASE
     WHEN status = {END_OF_DATA} THEN 'end'
+    WHEN status = {UNAUTHORIZED} THEN 'credential rejected'
     WHEN status <> {OK} THEN concat('status ', status)
     WHEN NOT valid_body THEN 'bad body'
     WHEN item_position = 0 THEN 'end'
@@ -52,11 +61,10 @@ class Extraction(NamedTuple):
     def failed(self) -> DataFrame:
         return self.outcomes.where("failure IS NOT NULL")
 
-    def with_retry(self, retry: "Extraction") -> "Extraction":
-        """This extraction, with the outcomes and rows of a second try of its failed sources."""
-        return Extraction(
-            self.loaded.unionByName(retry.outcomes), self.stars.unionByName(retry.stars), retry.failed_count
-        )
+    def of(self, sources: DataFrame) -> "Extraction":
+        """The part that concerns ``sources``, which must all have loaded."""
+        outcomes, stars = (lookup(rows, sources.select("repo"), "repo", "left_semi") for rows in self[:2])
+        return Extraction(outcomes, stars, failed_count=0)
 
 
 def current_pages(sources: DataFrame, replies: DataFrame) -> DataFrame:
@@ -92,33 +100,44 @@ def preview(sources: DataFrame, replies: DataFrame, stars: DataFrame) -> DataFra
     )
 
 
-def load_sources(store: RawStore, sources: DataFrame, replies: DataFrame, retries: int = 0) -> DataFrame:
-    """Replace the raw table of every source that extracts cleanly; the others keep their rows.
+def load_sources(store: RawStore, sources: DataFrame, replies: DataFrame) -> DataFrame:
+    """Extract the sources from the replies and ``store_extraction``."""
+    return store_extraction(store, extract(sources, replies))
+
 
-    Failed sources are extracted again up to ``retries`` times. Returns the sources' rows of the stored load
-    report: why a load failed, if it did, and what the raw table holds now.
+def store_extraction(store: RawStore, extraction: Extraction) -> DataFrame:
+    """Replace the raw table of every source that extracted cleanly; the others keep their rows.
+
+    Returns the sources' rows of the stored load report: why a load failed, if it did, whether the page cap cut
+    the listing off, and what the raw table holds now.
     """
-    extraction = extract(sources, replies)
-    for _ in range(retries):
-        if extraction.failed_count:
-            extraction = extraction.with_retry(extract(extraction.failed, replies))
+    before = store.read()
     store.replace(extraction.loaded, extraction.stars)
+    held = store.table.last_written()
+    if extraction.failed_count:
+        held = held.unionByName(with_key_in(before, extraction.failed, "repo"))
+        log.warning("%d repos failed to load and keep their old rows; see the load report", extraction.failed_count)
+    return report_loads(store, extraction.outcomes, held)
 
-    # The rest of the store is scanned only if a failed repo's old rows have to be counted.
-    held = store.read() if extraction.failed_count else store.table.last_written()
+
+def report_loads(store: RawStore, outcomes: DataFrame, held: DataFrame) -> DataFrame:
+    """Record ``outcomes`` (``repo, raw_table, failure, capped``) with each repo's size in ``held``, and return them."""
     report = store.warehouse.table(LOAD_REPORT)
-    report.upsert(with_sizes(extraction.outcomes.drop("pages_read"), held))
-    if extraction.failed_count:
-        log.warning("%d repos failed to load and keep their old rows; see %s", extraction.failed_count, report.path)
+    report.upsert(with_sizes(outcomes.select("repo", "raw_table", "failure", "capped"), held))
     return report.last_written()
 
 
+def named_source(sources: DataFrame, repo: str) -> DataFrame:
+    """The source of exactly that name. Raises if there is none."""
+    named = sources.where(F.col("repo") == repo)
+    if named.isEmpty():
+        raise UnknownSourceError(repo)
+    return named
+
+
 def load_repo(store: RawStore, sources: DataFrame, replies: DataFrame, repo: str) -> DataFrame:
     """Load one source. A repo that isn't among ``sources`` is rejected before any page is read."""
-    is_named = F.col("repo") == repo
-    if sources.where(is_named).isEmpty():
-        raise UnknownSourceError(repo)
-    return load_sources(store, sources.where(is_named), replies.where(is_named))
+    return load_sources(store, named_source(sources, repo), replies.where(F.col("repo") == repo))
 
 
 def load_snapshots(store: RawStore, runs: DataFrame, snapshots: DataFrame) -> None:
@@ -170,6 +189,7 @@ def _outcomes(sources: DataFrame, items: DataFrame) -> DataFrame:
             "repo",
             "raw_table",
             "pages_read",
+            f"pages_read = {PAGE_CAP} AND announced > {PAGE_CAP} AS capped",
             """CASE
                 WHEN pages_read = last_page THEN NULL
                 WHEN pages_read + 1 = hole THEN concat('page ', hole, ': no reply')

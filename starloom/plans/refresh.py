@@ -7,34 +7,43 @@ from pyspark.sql import functions as F
 
 from starloom.models.catalog import PUBLISHED_TABLES
 from starloom.plans.building import FAILED, IS_INCOMPLETE, SKIPPED, SUCCESS, build_and_check
-from starloom.plans.loading import LOAD_REPORT, load_sources
-from starloom.session import small_frame
+from starloom.plans.loading import Extraction, store_extraction
+from starloom.session import retried, small_frame
 from starloom.sources.raw_store import RawStore
 from starloom.sources.scratch import materialize
 
+# How often a task that raises is tried again.
+RETRIES = 1
 
-def refresh(store: RawStore, sources: DataFrame, replies: DataFrame, run_date: date, retries: int = 1) -> DataFrame:
-    """Run one day's refresh in the store's warehouse and return ``task, status, row_count`` for each task.
 
-    The tasks are one load per source and the six tables. A failed load is tried again, as is a build that
-    raises. Running a day again gives the same tables.
+def refresh(store: RawStore, sources: DataFrame, extraction: Extraction, run_date: date) -> DataFrame:
+    """Store the sources' extraction and ``build_after_loads``. Running a day again gives the same tables.
+
+    A load that raises is tried again. One whose replies are bad would fail in the same way, so its retry belongs to
+    the fetch: see ``plans.downloading``.
+    """
+    report = retried(lambda: store_extraction(store, extraction), RETRIES)
+    return build_after_loads(store, sources, report, run_date)
+
+
+def build_after_loads(store: RawStore, sources: DataFrame, report: DataFrame, run_date: date) -> DataFrame:
+    """Build and check the six tables unless the load ``report`` has a failure.
+
+    Returns ``task, status, row_count`` for one load per source and for each table.
     """
-    warehouse = store.warehouse
-    report = load_sources(store, sources, replies, retries)
     loads = report.selectExpr(
         "concat('load:', repo) AS task", f"IF(failure IS NULL, '{SUCCESS}', '{FAILED}') AS status", "row_count"
     )
     if report.where("failure IS NOT NULL").isEmpty():
-        models = build_and_check(warehouse, store.read(), sources, run_date, retries)
+        models = build_and_check(store.warehouse, store.read(), sources, run_date, RETRIES)
         tables = models.where(F.col("model").isin(*PUBLISHED_TABLES)).selectExpr("model AS task", "status", "row_count")
     else:
         skipped = [(name, SKIPPED, None) for name in PUBLISHED_TABLES]
-        tables = small_frame(warehouse.spark, skipped, "task string, status string, row_count bigint")
+        tables = small_frame(store.warehouse.spark, skipped, "task string, status string, row_count bigint")
     return loads.unionByName(tables)
 
 
-def healthy_sources(store: RawStore, sources: DataFrame) -> DataFrame:
-    """The sources whose latest load succeeded with rows that pass the checks of staging."""
-    loaded = store.warehouse.read(LOAD_REPORT).where("failure IS NULL")
-    incomplete = store.read().where(IS_INCOMPLETE).select("repo").distinct()
-    return materialize(sources.join(loaded, "repo", "left_semi").join(incomplete, "repo", "left_anti"))
+def healthy_sources(sources: DataFrame, extraction: Extraction) -> DataFrame:
+    """The sources that extracted cleanly, with rows that pass the checks of staging."""
+    incomplete = extraction.stars.where(IS_INCOMPLETE).select("repo").distinct()
+    return materialize(sources.join(extraction.loaded, "repo", "left_semi").join(incomplete, "repo", "left_anti"))

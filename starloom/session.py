@@ -1,15 +1,22 @@
 """The Spark session that the command line uses, and helpers for working within any session."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# What a step raises when Spark or the storage fails it, as opposed to a mistake in the code.
+STEP_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
 Result = TypeVar("Result")
 
@@ -46,6 +53,16 @@ def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], Result]])
         return {name: future.result() for name, future in running.items()}
 
 
+def retried(step: Callable[[], Result], retries: int) -> Result:
+    """Run a step that is safe to repeat, and again up to ``retries`` times while it fails."""
+    for _ in range(retries):
+        try:
+            return step()
+        except STEP_ERRORS:
+            log.warning("A step failed; trying again", exc_info=True)
+    return step()
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a DataFrame. Arrow puts them in the plan, so reading them starts no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -1,36 +1,77 @@
 """The paged source: executors read the listings, and every request becomes a row of the fetch log.
 
-The fetch log has the columns of ``api_responses`` and ``wait_seconds``. A request that got no reply has nulls
-for the reply. Evaluating the log makes the requests, so land it before anything else reads it.
+The fetch log has the columns of ``api_responses``, the wait that followed each request, and the name and lane of
+the credential that paid for it. A request that got no reply has nulls for the reply. Evaluating the log makes the
+requests, so land it before anything else reads it.
 """
 
 from collections.abc import Callable, Iterator
 from itertools import islice
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom.functions.dates import SECONDS_PER_HOUR
 from starloom.operators.joins import lookup, spread
 from starloom.operators.ordering import first_per_group
 from starloom.sources import host
-from starloom.sources.host import Client, ReplayTransport, Transport
-from starloom.sources.inputs import SCHEMAS
+from starloom.sources.files import Folder
+from starloom.sources.host import Client, HttpTransport, ReplayTransport, Transport
+from starloom.sources.inputs import SCHEMAS, read_input
 from starloom.sources.listing import PAGE_CAP, RATE_LIMITED
+from starloom.sources.warehouse import TableSpec, Warehouse
 
 # The code that tasks run travels with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(host)
 
-FETCH_LOG = "fetch_log"
+_LANE = ("token_name", "lane")
+_REQUEST_SCHEMA = f"{SCHEMAS['api_responses']}, wait_seconds bigint, token_name string, lane bigint"
+FETCH_LOG = TableSpec("fetch_log", f"{_REQUEST_SCHEMA}, run int, attempt int", key=("repo",))
 _LOG_BATCH_ROWS = 256
 
 
-def fetch(sources: DataFrame, transport: Transport, client: Client) -> DataFrame:
-    """The fetch log of one pass over the listing of every source (``repo, token_name``)."""
-    return _run(_assign_lanes(sources, client), [], lambda _: transport, client)
+class Host(Protocol):
+    """Where listings come from, and the ``client`` whose rules and clock apply."""
+
+    client: Client
+
+    def fetch(self, sources: DataFrame, earlier: DataFrame) -> DataFrame:
+        """One pass over the sources' listings, given the fetch log so far with a column ``same_run``."""
+
+
+class LiveHost(NamedTuple):
+    """A host behind a transport. The requests of the last hour count against each credential's budget."""
+
+    transport: Transport
+    client: Client
+
+    def fetch(self, sources: DataFrame, earlier: DataFrame) -> DataFrame:
+        recent = earlier.where(F.unix_seconds("fetched_at") >= self.client.clock.now() - SECONDS_PER_HOUR)
+        return fetch(sources, self.transport, self.client, recent)
+
+
+class RecordedHost(NamedTuple):
+    """Recorded replies standing in for the host. Each answers once in a run."""
+
+    replies: DataFrame
+    client: Client
+
+    def fetch(self, sources: DataFrame, earlier: DataFrame) -> DataFrame:
+        consumed = earlier.where("same_run").select("response_id")
+        return replay(sources, lookup(self.replies, consumed, "response_id", "left_anti"), self.client)
+
+
+def fetch(sources: DataFrame, transport: Transport, client: Client, recent: DataFrame | None = None) -> DataFrame:
+    """The fetch log of one pass over the listing of every source (``repo, token_name``), after ``recent`` requests."""
+    work = _assign_lanes(sources, client)
+    if recent is not None:
+        work = lookup(work, recent.groupBy(*_LANE).count(), _LANE, "left").withColumn("spent", F.zeroifnull("count"))
+    return _run(work, [], lambda _: transport, client)
 
 
 def replay(sources: DataFrame, replies: DataFrame, client: Client) -> DataFrame:
@@ -47,9 +88,33 @@ def replay(sources: DataFrame, replies: DataFrame, client: Client) -> DataFrame:
     return _run(work, ["page", *arrival], ReplayTransport, client)
 
 
+def choose_host(spark: SparkSession, data_dir: str, live: bool) -> Host:
+    """The live host, or else the folder's ``api_responses`` in its place."""
+    if live:
+        return LiveHost(HttpTransport(), Client())
+    return RecordedHost(read_input(spark, data_dir, "api_responses"), Client.for_replay())
+
+
 def landed_replies(fetch_log: DataFrame) -> DataFrame:
     """The replies in a fetch log, in the form of ``api_responses``."""
-    return fetch_log.where("response_id IS NOT NULL").drop("wait_seconds")
+    return fetch_log.where("response_id IS NOT NULL").select(StructType.fromDDL(SCHEMAS["api_responses"]).names)
+
+
+def read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's landed replies: those in its fetch log, and those in ``api_responses`` for all other repos."""
+    fetch_log = Warehouse(spark, data_dir).table(FETCH_LOG)
+    if not fetch_log.exists():
+        return read_input(spark, data_dir, "api_responses")
+    fetched = landed_replies(fetch_log.read())
+    if not Folder(spark, f"{data_dir}/api_responses.parquet").exists():
+        return fetched
+    asked_for = fetch_log.read().select("repo").distinct()
+    return fetched.unionByName(lookup(read_input(spark, data_dir, "api_responses"), asked_for, "repo", "left_anti"))
+
+
+def sources_and_replies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """A folder's tracked repos and landed replies."""
+    return read_input(spark, data_dir, "tracked_repos"), read_replies(spark, data_dir)
 
 
 def page_outcomes(fetch_log: DataFrame) -> DataFrame:
@@ -78,8 +143,9 @@ def listing_outcomes(fetch_log: DataFrame) -> DataFrame:
 
 
 def _assign_lanes(sources: DataFrame, client: Client) -> DataFrame:
+    unspent = F.lit(0).alias("spent")
     if client.pacing is None:
-        return sources.select("repo", "token_name", F.xxhash64("repo").alias("lane"))
+        return sources.select("repo", "token_name", F.xxhash64("repo").alias("lane"), unspent)
 
     # Repos whose own credential is missing use the shared one, and must share its budget too.
     @F.arrow_udf("string")
@@ -87,19 +153,20 @@ def _assign_lanes(sources: DataFrame, client: Client) -> DataFrame:
         return pa.array([name if client.credentials(name) else None for name in names.to_pylist()], pa.string())
 
     lane = F.pmod(F.xxhash64("repo"), F.lit(client.pacing.lanes))
-    return sources.select("repo", credential_in_use("token_name").alias("token_name"), lane.alias("lane"))
+    return sources.select("repo", credential_in_use("token_name").alias("token_name"), lane.alias("lane"), unspent)
 
 
 def _run(
     work: DataFrame, order: list[str], connect: Callable[[Iterator[dict]], Transport], client: Client
 ) -> DataFrame:
-    schema = StructType.fromDDL(f"{SCHEMAS['api_responses']}, wait_seconds bigint")
+    schema = StructType.fromDDL(_REQUEST_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_rows = client.work_through((row for batch in batches for row in batch.to_pylist()), connect)
+        queue = (row for batch in batches for row in batch.to_pylist())
+        log_rows = client.work_through(queue, connect, repeated=TaskContext.get().attemptNumber() > 0)
         while chunk := list(islice(log_rows, _LOG_BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    queued = spread(work, "token_name", "lane").sortWithinPartitions("token_name", "lane", "repo", *order)
+    queued = spread(work, *_LANE).sortWithinPartitions(*_LANE, "repo", *order)
     return queued.mapInArrow(fetch_partition, schema)

@@ -6,7 +6,6 @@ waiting rules serve the live host, recorded replies and tests.
 
 import json
 import logging
-import math
 import os
 import re
 import secrets
@@ -14,6 +13,7 @@ import time
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from email.message import Message
 from http.client import HTTPException
 from itertools import groupby
 from operator import itemgetter
@@ -31,6 +31,7 @@ from starloom.sources.listing import (
     PAGE_CAP,
     PAGE_SIZE,
     RATE_LIMITED,
+    UNAUTHORIZED,
 )
 
 log = logging.getLogger(__name__)
@@ -68,12 +69,12 @@ class Reply(NamedTuple):
 
 class Transport(Protocol):
     def send(self, request: PageRequest) -> Reply | None:
-        """The host's reply, whatever its status; None if none came."""
+        """The host's reply, whatever its status; None, or an ``OSError`` such as a timeout, if none came."""
 
 
 class Clock(Protocol):
     def now(self) -> float:
-        """Seconds since some fixed moment."""
+        """Seconds since 1970."""
 
     def sleep(self, seconds: float) -> None:
         """Let that much time pass."""
@@ -83,7 +84,7 @@ class SystemClock:
     """Real time."""
 
     def now(self) -> float:
-        return time.monotonic()
+        return time.time()
 
     def sleep(self, seconds: float) -> None:
         time.sleep(seconds)
@@ -92,11 +93,12 @@ class SystemClock:
 class CountingClock:
     """Adds waits up without sleeping."""
 
-    def __init__(self) -> None:
+    def __init__(self, start: float = 0.0) -> None:
+        self._start = start
         self.waited = 0.0
 
     def now(self) -> float:
-        return self.waited
+        return self._start + self.waited
 
     def sleep(self, seconds: float) -> None:
         self.waited += seconds
@@ -118,7 +120,11 @@ class EnvironmentCredentials:
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """The live host."""
+    """The live host.
+
+    It answers 403 both when a budget is spent and when a credential may not read a repo. The second case, which no
+    wait would mend, is reported as 401.
+    """
 
     listing_url: str = LISTING_URL
 
@@ -130,12 +136,14 @@ class HttpTransport:
         try:
             with self._open(call) as answer:
                 reset = answer.headers.get("X-RateLimit-Reset", "")
+                body = answer.read().decode("utf-8", errors="replace")
+                is_denied = answer.status == 403 and not _names_a_limit(answer.headers, body)
                 return Reply(
                     response_id=secrets.randbits(63),
-                    status=answer.status,
+                    status=UNAUTHORIZED if is_denied else answer.status,
                     link=answer.headers.get("Link"),
                     rate_limit_reset=int(reset) if reset.isdecimal() else None,
-                    body=answer.read().decode("utf-8", errors="replace"),
+                    body=body,
                     fetched_at=time.time_ns() // 1_000,
                 )
         except (OSError, HTTPException) as error:
@@ -162,11 +170,11 @@ class ReplayTransport:
 
 
 class HourlyBudget:
-    """Holds requests back so that no hour has more than ``limit`` of them."""
+    """Holds requests back so that no hour has more than ``limit`` of them, of which ``spent`` were just made."""
 
-    def __init__(self, limit: int, clock: Clock):
+    def __init__(self, limit: int, clock: Clock, spent: int = 0):
         self._clock = clock
-        self._sent: deque[float] = deque(maxlen=limit)
+        self._sent = deque([clock.now()] * min(spent, limit), maxlen=limit)
 
     def spend(self) -> None:
         if len(self._sent) == self._sent.maxlen:
@@ -198,55 +206,74 @@ class Pacing:
 class Client:
     """The rules for reading listings: which credential, how fast, and how long to wait.
 
-    A page refused ``patience`` times in a row is given up, since a revoked credential is refused for ever.
+    Rate limits are waited out however often they come. A rejected credential ends the listing with an error.
     """
 
     credentials: Callable[[str | None], str | None] = EnvironmentCredentials()
     clock: Clock = field(default_factory=SystemClock)
     pacing: Pacing | None = Pacing()
-    patience: float = 10
 
     @classmethod
     def for_replay(cls, pacing: Pacing | None = None) -> "Client":
-        """Counts waits without sleeping and never gives up, since a recording ends by itself."""
-        return cls(clock=CountingClock(), pacing=pacing, patience=math.inf)
+        """Counts waits without sleeping."""
+        return cls(clock=CountingClock(time.time()), pacing=pacing)
 
-    def work_through(self, queue: Iterator[dict], connect: Callable[[Iterator[dict]], Transport]) -> Iterator[dict]:
+    def work_through(
+        self, queue: Iterator[dict], connect: Callable[[Iterator[dict]], Transport], repeated: bool = False
+    ) -> Iterator[dict]:
         """Read the listings of a queue sorted by ``token_name, lane, repo``, yielding one row per request.
 
-        ``connect`` gets a repo's rows of the queue and returns the transport for it.
+        ``connect`` gets a repo's rows of the queue and returns the transport for it. The rows say how many requests
+        their lane has ``spent`` in the last hour. If the work is ``repeated`` after a lost task, whose requests
+        nobody counted, the whole budget is taken as spent.
         """
         warned = False
-        for (token_name, _), lane_rows in groupby(queue, itemgetter("token_name", "lane")):
+        for (token_name, lane, spent), lane_rows in groupby(queue, itemgetter("token_name", "lane", "spent")):
             token = self.credentials(token_name) or self.credentials(None)
             if not token and not warned:
                 log.warning("No credential is set; the host allows %d requests an hour", ANONYMOUS_HOURLY_BUDGET)
                 warned = True
-            budget = self.pacing and HourlyBudget(self.pacing.lane_budget(token), self.clock)
+            limit = self.pacing and self.pacing.lane_budget(token)
+            budget = limit and HourlyBudget(limit, self.clock, limit if repeated else spent)
             for repo, repo_rows in groupby(lane_rows, itemgetter("repo")):
-                yield from self._read_listing(repo, token, connect(repo_rows), budget)
+                for row in self._read_listing(repo, token, connect(repo_rows), budget):
+                    yield row | {"token_name": token_name, "lane": lane}
 
     def _read_listing(
         self, repo: str, token: str | None, transport: Transport, budget: HourlyBudget | None
     ) -> Iterator[dict]:
-        page, last_page, refusals = 1, 1, 0
-        while page <= last_page and refusals < self.patience:
+        page, last_page = 1, 1
+        while page <= last_page:
             if budget:
                 budget.spend()
-            reply = transport.send(PageRequest(repo, page, token))
+            reply = _ask(transport, PageRequest(repo, page, token))
             wait = _wait_after(reply) if reply and reply.status in RATE_LIMITED else 0
             yield {"repo": repo, "page": page, "wait_seconds": wait, **(reply._asdict() if reply else {})}
             if wait:
-                refusals += 1
                 self.clock.sleep(wait)
             elif reply and _has_items(reply):
                 if page == 1 and (announced := re.search(LAST_PAGE_PATTERN, reply.link or "")):
                     last_page = min(int(announced[1]), PAGE_CAP)
-                page, refusals = page + 1, 0
+                page += 1
             else:
                 return
 
 
+def _ask(transport: Transport, request: PageRequest) -> Reply | None:
+    try:
+        reply = transport.send(request)
+    except OSError as error:
+        log.warning("No reply to %s: %s", request, type(error).__name__)
+        return None
+    if reply and reply.status == UNAUTHORIZED:
+        log.error("The host rejected the credential for %s", request.repo)
+    return reply
+
+
+def _names_a_limit(headers: Message, body: str) -> bool:
+    return headers.get("X-RateLimit-Remaining") == "0" or "Retry-After" in headers or "rate limit" in body.lower()
+
+
 def _wait_after(refusal: Reply) -> int:
     if refusal.rate_limit_reset is None:
         return DEFAULT_WAIT + WAIT_MARGIN
