@@ -15,6 +15,11 @@ MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
+def utc_today() -> date:
+    """The current day in UTC."""
+    return datetime.now(timezone.utc).date()
+
+
 def time_slot(instant: Column | str, seconds: int) -> Column:
     """Number of the slot that holds the instant, when time since 1970 is cut into slots of equal length."""
     return F.floor(F.unix_seconds(instant) / seconds)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.analytics import audiences, communities, networks
-from starloom.jobs.defaults import FEATURED_REPO
 from starloom.sources.inputs import read_input
 
 
@@ -32,9 +31,7 @@ def repo_attention_rank(spark: SparkSession, data_dir: str, iterations: int = 20
     return networks.attention_rank(read_input(spark, data_dir, "raw_stars"), iterations)
 
 
-def related_repos_walk(
-    spark: SparkSession, data_dir: str, origin: str = FEATURED_REPO, iterations: int = 10
-) -> DataFrame:
+def related_repos_walk(spark: SparkSession, data_dir: str, origin: str, iterations: int = 10) -> DataFrame:
     """Score how close every repo is to a chosen one through chains of shared users."""
     return networks.walk_scores(read_input(spark, data_dir, "raw_stars"), origin, iterations)
 

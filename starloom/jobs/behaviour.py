@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.analytics import behaviour, lockstep
-from starloom.jobs.defaults import REPORT_DATE
+from starloom.functions.dates import utc_today
 from starloom.sources.inputs import read_input
 
 
@@ -24,9 +24,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.monthly_retention(read_input(spark, data_dir, "raw_stars"))
 
 
-def user_growth_accounting(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+def user_growth_accounting(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Explain each month's change in active users by those who are new, who return and who lapse."""
-    return behaviour.growth_accounting(read_input(spark, data_dir, "raw_stars"), run_date)
+    return behaviour.growth_accounting(read_input(spark, data_dir, "raw_stars"), run_date or utc_today())
 
 
 def binge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def lockstep_user_pairs(spark: SparkSession, data_dir: str, within_seconds: int
 
 def lockstep_rings(spark: SparkSession, data_dir: str, within_seconds: int = 300, min_repos: int = 3) -> DataFrame:
     """Group accounts that star in lockstep into whole rings, however long the chain between them."""
-    return lockstep.rings(lockstep_user_pairs(spark, data_dir, within_seconds, min_repos))
+    return lockstep.rings(read_input(spark, data_dir, "raw_stars"), within_seconds, min_repos)
 
 
 def lockstep_ring_targets(spark: SparkSession, data_dir: str) -> DataFrame:

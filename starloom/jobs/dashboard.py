@@ -5,10 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.analytics.dashboard import all_drilldowns, default_login, drilldown, gap_bins, leaderboard, login_choices
-from starloom.jobs.defaults import REPORT_DATE
-from starloom.models.activity import activity_of, activity_per_user, repo_counts_per_user
-from starloom.plans.building import build_tables
+from starloom.analytics.dashboard import (
+    all_drilldowns,
+    default_login,
+    drilldown,
+    gap_bins,
+    leaderboard_from_stars,
+    login_choices,
+)
+from starloom.functions.dates import utc_today
+from starloom.models.activity import activity_per_user, repo_counts_per_user, stars_of
+from starloom.plans.building import CurrentTables
 from starloom.plans.panels import deliver_panels
 from starloom.sources.inputs import read_input
 from starloom.sources.warehouse import Warehouse
@@ -19,16 +26,16 @@ def dashboard_report(
     data_dir: str,
     output_dir: str | None = None,
     login: str | None = None,
-    run_date: date = REPORT_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
-    """Write the data of every panel to the warehouse's ``dashboard`` section and return the headline figures.
+    """Deliver the data of every panel and return the headline figures.
 
-    Published tables are only read. A warehouse that has none is first built from all raw rows.
+    User panels go to the warehouse's ``dashboard`` section, and every panel becomes a view ``dashboard_NAME``.
+    Published tables are only read; one that is absent is computed in passing, if need be from all raw rows.
     """
     warehouse = Warehouse(spark, output_dir)
-    if not warehouse.table("star_facts").exists():
-        build_tables(warehouse, read_input(spark, data_dir, "raw_stars"), run_date)
-    return deliver_panels(warehouse, warehouse.section("dashboard"), login)["headline"]
+    tables = CurrentTables(warehouse, read_input(spark, data_dir, "raw_stars"), run_date or utc_today())
+    return deliver_panels(tables, warehouse.section("dashboard"), login)["headline"]
 
 
 def gap_histogram(spark: SparkSession, data_dir: str, limit_days: int = 730, bins: int = 60) -> DataFrame:
@@ -38,7 +45,7 @@ def gap_histogram(spark: SparkSession, data_dir: str, limit_days: int = 730, bin
 
 def top_users_leaderboard(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
     """List the users who starred the most repos."""
-    return leaderboard(activity_per_user(read_input(spark, data_dir, "raw_stars")), size)
+    return leaderboard_from_stars(read_input(spark, data_dir, "raw_stars"), size)
 
 
 def multi_repo_logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +58,8 @@ def user_drilldown(spark: SparkSession, data_dir: str, login: str | None = None)
     stars = read_input(spark, data_dir, "raw_stars")
     if login is None:
         login = default_login(repo_counts_per_user(stars))
-    return drilldown(stars, activity_of(stars, users=stars.where(F.col("user_login") == F.lit(login))), login)
+    their_stars = stars_of(stars, users=stars.where(F.col("user_login") == F.lit(login)))
+    return drilldown(their_stars, activity_per_user(their_stars, list_repos=False), login)
 
 
 def user_drilldown_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.analytics import sketches
 from starloom.analytics.lookalikes import lookalike_users
-from starloom.jobs.defaults import REPORT_DATE
+from starloom.functions.dates import utc_today
 from starloom.models.activity import activity_per_user
 from starloom.sources.inputs import read_input
 from starloom.sources.warehouse import Warehouse
@@ -18,9 +18,9 @@ def approx_distinct_users(spark: SparkSession, data_dir: str, output_dir: str |
     return sketches.user_estimates(Warehouse(spark, output_dir).publish("yearly_user_sketches", yearly))
 
 
-def approx_rolling_active_users(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+def approx_rolling_active_users(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Estimate for every day how many users starred anything in the last week, month and year."""
-    return sketches.rolling_users(read_input(spark, data_dir, "raw_stars"), run_date)
+    return sketches.rolling_users(read_input(spark, data_dir, "raw_stars"), run_date or utc_today())
 
 
 def approx_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.analytics import growth
+from starloom.functions.dates import utc_today
 from starloom.functions.labels import DASHBOARD_ZONE
-from starloom.jobs.defaults import REPORT_DATE
 from starloom.sources.inputs import read_input
 
 
@@ -20,9 +20,9 @@ def local_weekday_profile(spark: SparkSession, data_dir: str, zone: str = DASHBO
     return growth.weekday_hours(read_input(spark, data_dir, "raw_stars"), zone)
 
 
-def trending_repos(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, size: int = 10) -> DataFrame:
+def trending_repos(spark: SparkSession, data_dir: str, run_date: date | None = None, size: int = 10) -> DataFrame:
     """List for every day the repos that gained the most stars in the week ending that day."""
-    return growth.weekly_leaders(read_input(spark, data_dir, "raw_stars"), run_date, size)
+    return growth.weekly_leaders(read_input(spark, data_dir, "raw_stars"), run_date or utc_today(), size)
 
 
 def star_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +40,11 @@ def star_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.streaks(read_input(spark, data_dir, "raw_stars"))
 
 
-def monthly_repo_ranks(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+def monthly_repo_ranks(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Rank all repos by cumulative stars at each month's end and show the places they gained."""
-    return growth.month_end_ranks(read_input(spark, data_dir, "raw_stars"), run_date)
+    return growth.month_end_ranks(read_input(spark, data_dir, "raw_stars"), run_date or utc_today())
 
 
-def launch_curves(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+def launch_curves(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Show how many stars repos typically have in each of their first 52 weeks."""
-    return growth.launch_quartiles(read_input(spark, data_dir, "raw_stars"), run_date)
+    return growth.launch_quartiles(read_input(spark, data_dir, "raw_stars"), run_date or utc_today())

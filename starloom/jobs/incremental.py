@@ -4,11 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.defaults import LAST_LOGGED_NIGHT, REPORT_DATE
-from starloom.models.series import daily_series
+from starloom.functions.dates import utc_today
 from starloom.models.snapshots import latest_runs, refresh_differences, refreshed_stars
 from starloom.plans.history import update_history
-from starloom.plans.increments import APPENDED_STARS, STARS_OVER_TIME, append_newer_stars, update_series
+from starloom.plans.increments import APPENDED_STARS, STARS_OVER_TIME, append_newer_stars, start_series, update_series
 from starloom.plans.merging import MERGED_STARS, merge_changes, update_user_activity
 from starloom.sources.inputs import read_input, read_inputs, start_from_input
 from starloom.sources.warehouse import Warehouse
@@ -35,15 +34,17 @@ def incremental_stars_over_time(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_date: date = LAST_LOGGED_NIGHT,
-    first_run_date: date = REPORT_DATE,
+    run_date: date | None = None,
+    first_run_date: date | None = None,
 ) -> DataFrame:
     """Bring the stored daily series up to date after some repos were refreshed, and return the changed rows.
 
-    A warehouse without the series starts with that of the raw rows through ``first_run_date``.
+    A warehouse without the series starts with that of the raw rows through ``first_run_date``, by default
+    the run date.
     """
     stars, runs, snapshots = _stars_and_runs(spark, data_dir)
-    series = Warehouse(spark, output_dir).table(STARS_OVER_TIME).start_with(lambda: daily_series(stars, first_run_date))
+    series, run_date = Warehouse(spark, output_dir).table(STARS_OVER_TIME), run_date or utc_today()
+    start_series(series, stars, first_run_date or run_date)
     return update_series(series, refreshed_stars(stars, runs, snapshots), latest_runs(runs), run_date)
 
 

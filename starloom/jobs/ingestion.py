@@ -6,9 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.defaults import FEATURED_REPO, LAST_LOGGED_NIGHT
-from starloom.plans.loading import load_repo, load_snapshots, load_sources, preview, resume_night
-from starloom.sources.fetching import FETCH_LOG, fetch, listing_outcomes, page_outcomes, replay
+from starloom.functions.dates import utc_today
+from starloom.plans.downloading import Download, fetch_and_load
+from starloom.plans.loading import load_repo, load_snapshots, load_sources, named_source, preview, resume_night
+from starloom.sources.fetching import (
+    LiveHost,
+    choose_host,
+    listing_outcomes,
+    page_outcomes,
+    read_replies,
+    sources_and_replies,
+)
 from starloom.sources.host import LISTING_URL, Client, HttpTransport, Pacing
 from starloom.sources.inputs import STAR_COLUMNS, read_input, read_inputs
 from starloom.sources.listing import HOURLY_BUDGET, OK, decode_items, distinct_replies, with_reject_reason
@@ -23,16 +31,20 @@ def fetch_live_listing(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    repo: str | None = None,
+    resume: bool = False,
     listing_url: str = LISTING_URL,
     hourly_budget: int = HOURLY_BUDGET,
 ) -> DataFrame:
-    """Pull every tracked repo's listing from the live host, within each credential's hourly budget.
+    """Pull the listing of every tracked repo, or of one, from the live host within each credential's hourly budget.
 
-    Lands the replies in the ``fetch_log`` table and returns a summary of the requests per repo.
+    Lands the replies in the ``fetch_log`` table, group by group, and returns a summary of the requests per repo.
+    With ``resume`` a stopped run goes on after the last group that landed.
     """
-    client = Client(pacing=Pacing(hourly_budget))
-    fetch_log = fetch(read_input(spark, data_dir, "tracked_repos"), HttpTransport(listing_url), client)
-    return listing_outcomes(Warehouse(spark, output_dir).publish(FETCH_LOG, fetch_log))
+    sources = read_input(spark, data_dir, "tracked_repos")
+    host = LiveHost(HttpTransport(listing_url), Client(pacing=Pacing(hourly_budget)))
+    download = Download(Warehouse(spark, output_dir), host, resume)
+    return listing_outcomes(download.land(sources if repo is None else named_source(sources, repo)))
 
 
 def fetch_paged_listing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,14 +52,26 @@ def fetch_paged_listing(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Lands the replies in the ``fetch_log`` table and returns how each page ended and how long it waited.
     """
-    sources, replies = read_inputs(spark, data_dir, "tracked_repos", "api_responses")
-    fetch_log = replay(sources, replies, Client.for_replay())
-    return page_outcomes(Warehouse(spark, output_dir).publish(FETCH_LOG, fetch_log))
+    download = Download(Warehouse(spark, output_dir), choose_host(spark, data_dir, live=False))
+    return page_outcomes(download.land(read_input(spark, data_dir, "tracked_repos")))
+
+
+def fetch_load_with_retry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False, resume: bool = False
+) -> DataFrame:
+    """Fetch and load every tracked repo, downloading a failed repo's listing once more five minutes later.
+
+    Recorded replies stand in for the host unless it is ``live``. Returns one row per repo and attempt; the
+    ``load_report`` table says why a repo failed both.
+    """
+    store = RawStore(Warehouse(spark, output_dir)).start_from(data_dir)
+    download = Download(store.warehouse, choose_host(spark, data_dir, live), resume)
+    return fetch_and_load(store, read_input(spark, data_dir, "tracked_repos"), download)
 
 
 def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, without changing any table, which pages count for each repo and how a load would change its size."""
-    return preview(*read_inputs(spark, data_dir, "tracked_repos", "api_responses", "raw_stars"))
+    return preview(*sources_and_replies(spark, data_dir), read_input(spark, data_dir, "raw_stars"))
 
 
 def extract_load_all_repos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,16 +81,14 @@ def extract_load_all_repos(spark: SparkSession, data_dir: str, output_dir: str |
     gives every raw table's row count.
     """
     store = RawStore(Warehouse(spark, output_dir)).start_from(data_dir)
-    load_sources(store, *read_inputs(spark, data_dir, "tracked_repos", "api_responses"))
+    load_sources(store, *sources_and_replies(spark, data_dir))
     return store.read()
 
 
-def extract_load_one_repo(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, repo: str = FEATURED_REPO
-) -> DataFrame:
+def extract_load_one_repo(spark: SparkSession, data_dir: str, repo: str, output_dir: str | None = None) -> DataFrame:
     """Refresh one repo's raw table and leave the others alone. Returns the size of every raw table."""
     store = RawStore(Warehouse(spark, output_dir)).start_from(data_dir)
-    sources, replies = read_inputs(spark, data_dir, "tracked_repos", "api_responses")
+    sources, replies = sources_and_replies(spark, data_dir)
     try:
         refreshed = load_repo(store, sources, replies, repo).first().failure is None
     except UnknownSourceError:
@@ -85,12 +107,12 @@ def raw_full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def resume_stopped_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, night: date = LAST_LOGGED_NIGHT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, night: date | None = None
 ) -> DataFrame:
-    """Finish a night's refresh, extracting only the repos that didn't complete. Returns each repo's outcome."""
+    """Finish a night's refresh, by default today's, redoing only what didn't complete. Returns each repo's outcome."""
     store = RawStore(Warehouse(spark, output_dir)).start_from(data_dir)
-    inputs = read_inputs(spark, data_dir, "tracked_repos", "extract_runs", "star_snapshots", "api_responses")
-    return resume_night(store, *inputs, night)
+    inputs = read_inputs(spark, data_dir, "tracked_repos", "extract_runs", "star_snapshots")
+    return resume_night(store, *inputs, read_replies(spark, data_dir), night or utc_today())
 
 
 def quarantine_bad_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,7 +121,7 @@ def quarantine_bad_items(spark: SparkSession, data_dir: str, output_dir: str | N
     Good items go to the ``decoded_stars`` table and all others to ``quarantine_bad_items``.
     """
     warehouse = Warehouse(spark, output_dir)
-    replies = distinct_replies(read_input(spark, data_dir, "api_responses").where(F.col("status") == OK))
+    replies = distinct_replies(read_replies(spark, data_dir).where(F.col("status") == OK))
     item = ["response_id", "item_position"]
     items = materialize(with_reject_reason(decode_items(replies)).select(*item, "page", "reason", *STAR_COLUMNS))
     outputs = {

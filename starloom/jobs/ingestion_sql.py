@@ -115,10 +115,13 @@ SELECT repo, outcome, count(extracted_at) AS row_count, max(extracted_at) AS las
 FROM outcomes LEFT JOIN held USING (repo, outcome) GROUP BY ALL
 """
 
-PAGE_OUTCOMES = f"""
+
+def one_pass(sources: str, replies: str) -> str:
+    """The pages due in one pass over the sources' listings, in which the given replies answer."""
+    return f"""
 WITH RECURSIVE
     consumed AS (
-        SELECT *, status IN (403, 429) AS refused FROM (SELECT DISTINCT * FROM api_responses)
+        SELECT *, status IN (403, 429) AS refused FROM (SELECT DISTINCT * FROM {replies})
         QUALIFY count(*) FILTER (status NOT IN (403, 429)) OVER (
             PARTITION BY repo, page ORDER BY fetched_at, response_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) = 0
@@ -135,7 +138,7 @@ WITH RECURSIVE
         FROM consumed WHERE refused GROUP BY ALL
     ),
     due AS (
-        SELECT repo, 1 AS page, NULL::INT AS last_page FROM tracked_repos
+        SELECT repo, 1 AS page, NULL::INT AS last_page FROM {sources}
         UNION ALL
         SELECT repo, page + 1, coalesce(last_page, announced) FROM due JOIN endings USING (repo, page)
         WHERE status = 200 AND item_count > 0 AND page < least(coalesce(last_page, announced), 400)
@@ -144,6 +147,47 @@ SELECT repo, page, response_id, status, coalesce(refusals, 0) AS refusals, coale
 FROM due LEFT JOIN endings USING (repo, page) LEFT JOIN waits USING (repo, page)
 """
 
+
+PAGE_OUTCOMES = one_pass("tracked_repos", "api_responses")
+
+# Defines `passes`, the pages of both attempts; `attempts`, their totals; and `fetched`, the rows of those that loaded.
+DOWNLOADS = f"""
+    decoded AS MATERIALIZED {DECODED_ITEMS},
+    sound AS (
+        SELECT response_id FROM api_responses WHERE status = 422 OR (status = 200 AND {ITEM_COUNT} IS NOT NULL)
+        EXCEPT SELECT response_id FROM decoded WHERE NOT loadable
+    ),
+    first_pass AS MATERIALIZED ({PAGE_OUTCOMES}),
+    retried AS (SELECT DISTINCT repo FROM first_pass ANTI JOIN sound USING (response_id)),
+    unconsumed AS (
+        SELECT reply.* FROM api_responses reply
+        LEFT JOIN first_pass asked USING (repo, page)
+        LEFT JOIN api_responses ending ON ending.response_id = asked.response_id
+        WHERE asked.repo IS NULL OR reply.fetched_at > ending.fetched_at
+            OR (reply.fetched_at = ending.fetched_at AND reply.response_id > ending.response_id)
+    ),
+    second_pass AS MATERIALIZED ({one_pass("retried", "unconsumed")}),
+    passes AS (SELECT *, 1 AS attempt FROM first_pass UNION ALL SELECT *, 2 FROM second_pass),
+    attempts AS (
+        SELECT repo, attempt, count(sound.response_id) = count(*) AS succeeded, count(*) AS pages,
+            sum(refusals)::BIGINT AS refusals, sum(wait_seconds)::BIGINT + 300 * (attempt - 1) AS wait_seconds
+        FROM passes LEFT JOIN sound USING (response_id) GROUP BY repo, attempt
+    ),
+    fetched AS (
+        SELECT attempt, decoded.* FROM attempts JOIN passes USING (repo, attempt) JOIN decoded USING (response_id)
+        WHERE succeeded
+    )"""
+
+LOAD_ATTEMPTS = f"""
+WITH {DOWNLOADS},
+    held AS (
+        SELECT repo, true AS succeeded, extracted_at FROM fetched
+        UNION ALL SELECT repo, false, extracted_at FROM raw_stars
+    )
+SELECT attempts.*, count(extracted_at) AS row_count, max(extracted_at) AS last_extracted_at
+FROM attempts LEFT JOIN held USING (repo, succeeded) GROUP BY ALL
+"""
+
 LISTING_OUTCOMES = f"""
 SELECT repo, count(*) AS pages, last(status ORDER BY page) AS last_status,
     sum(refusals)::BIGINT AS refusals, sum(wait_seconds)::BIGINT AS wait_seconds

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.defaults import FORECAST_CUTOFF, RECOMMENDATION_CUTOFF, REPORT_DATE, RETURN_CUTOFF
+from starloom.functions.dates import utc_today
 from starloom.learning import automation
 from starloom.learning.embeddings import repo_vectors
 from starloom.learning.forecasts import monthly_forecasts
@@ -24,24 +24,22 @@ def recommend_repos(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    cutoff: date = RECOMMENDATION_CUTOFF,
+    cutoff: date | None = None,
     size: int = 10,
 ) -> DataFrame:
     """Learn from the stars before the cutoff which repos each user is likely to star next, and publish them."""
-    recommended = recommendations(read_input(spark, data_dir, "raw_stars"), cutoff, size)
+    recommended = recommendations(read_input(spark, data_dir, "raw_stars"), cutoff or utc_today(), size)
     return Warehouse(spark, output_dir).publish("recommendations", recommended)
 
 
-def forecast_repo_stars(
-    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF, months: int = 3
-) -> DataFrame:
+def forecast_repo_stars(spark: SparkSession, data_dir: str, cutoff: date | None = None, months: int = 3) -> DataFrame:
     """Forecast each repo's new stars for the months from the cutoff, and show them beside what happened."""
-    return monthly_forecasts(read_input(spark, data_dir, "raw_stars"), cutoff, months)
+    return monthly_forecasts(read_input(spark, data_dir, "raw_stars"), cutoff or utc_today().replace(day=1), months)
 
 
-def predict_returning_users(spark: SparkSession, data_dir: str, cutoff: date = RETURN_CUTOFF) -> DataFrame:
+def predict_returning_users(spark: SparkSession, data_dir: str, cutoff: date | None = None) -> DataFrame:
     """Predict which users will star another repo within a year of the cutoff."""
-    return return_probabilities(read_input(spark, data_dir, "raw_stars"), cutoff)
+    return return_probabilities(read_input(spark, data_dir, "raw_stars"), cutoff or utc_today())
 
 
 def segment_users(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
@@ -81,6 +79,6 @@ def repo_embeddings(
     return Warehouse(spark, output_dir).publish("repo_embeddings", vectors)
 
 
-def repo_growth_turning_points(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+def repo_growth_turning_points(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Find the dates on which each repo's growth rate changed for good, as opposed to a passing spike."""
-    return turning_points(read_input(spark, data_dir, "raw_stars"), run_date)
+    return turning_points(read_input(spark, data_dir, "raw_stars"), run_date or utc_today())

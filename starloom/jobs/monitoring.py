@@ -5,19 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.analytics import monitoring
-from starloom.jobs.defaults import REPORT_DATE
+from starloom.functions.dates import utc_today
+from starloom.sources.fetching import read_replies, sources_and_replies
 from starloom.sources.inputs import read_input, read_inputs
 from starloom.sources.listing import HOURLY_BUDGET
 
 
 def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the repos whose landed listing has holes or is cut off by the page cap."""
-    return monitoring.page_coverage(*read_inputs(spark, data_dir, "tracked_repos", "api_responses"))
+    return monitoring.page_coverage(*sources_and_replies(spark, data_dir))
 
 
 def token_hourly_usage(spark: SparkSession, data_dir: str, hourly_budget: int = HOURLY_BUDGET) -> DataFrame:
     """Show how much of each credential's hourly request budget the extraction uses."""
-    sources, replies = read_inputs(spark, data_dir, "tracked_repos", "api_responses")
+    sources, replies = sources_and_replies(spark, data_dir)
     return monitoring.budget_usage(sources, replies, hourly_budget)
 
 
@@ -27,9 +28,9 @@ def source_freshness(spark: SparkSession, data_dir: str, stale_hours: float = 24
     return monitoring.freshness(sources, stars, stale_hours)
 
 
-def reconcile_published_totals(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+def reconcile_published_totals(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Explain why each repo's total differs from the end of its cumulative series and from its audience."""
-    return monitoring.total_breakdown(read_input(spark, data_dir, "raw_stars"), run_date)
+    return monitoring.total_breakdown(read_input(spark, data_dir, "raw_stars"), run_date or utc_today())
 
 
 def request_budget_plan(spark: SparkSession, data_dir: str, hourly_budget: int = HOURLY_BUDGET) -> DataFrame:
@@ -39,7 +40,7 @@ def request_budget_plan(spark: SparkSession, data_dir: str, hourly_budget: int =
 
 def listing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fields and JSON types in the landed items, so that a change in the host's format is noticed."""
-    return monitoring.field_profile(read_input(spark, data_dir, "api_responses"))
+    return monitoring.field_profile(read_replies(spark, data_dir))
 
 
 def feed_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,20 @@
 """Jobs that build and check the published tables, one at a time or all together."""
 
-from datetime import date, datetime, timezone
-from functools import reduce
+import logging
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import utc_day
-from starloom.jobs.defaults import REFRESH_DATE, REPORT_DATE
+from starloom.functions.dates import utc_day, utc_today
 from starloom.models.calendar import calendar
-from starloom.models.catalog import AGGREGATES, PUBLISHED_TABLES, in_serving_order
+from starloom.models.catalog import AGGREGATES, in_serving_order
 from starloom.models.identity import login_versions, newest_star_rows
 from starloom.plans.building import (
     SUCCESS,
     ChecksFailedError,
+    CurrentTables,
     build_and_check,
     build_tables,
     check_tables,
@@ -21,12 +22,19 @@ from starloom.plans.building import (
     publish_views,
     set_aside_incomplete,
 )
-from starloom.plans.refresh import healthy_sources, refresh
-from starloom.sources.fetching import FETCH_LOG, landed_replies
+from starloom.plans.downloading import Download, fetch_and_load
+from starloom.plans.loading import LOAD_REPORT, extract, named_source
+from starloom.plans.refresh import RETRIES, build_after_loads, healthy_sources, refresh
+from starloom.session import retried, side_by_side, small_frame
+from starloom.sources.fetching import choose_host, sources_and_replies
 from starloom.sources.inputs import read_input, read_inputs
-from starloom.sources.raw_store import RawStore
+from starloom.sources.raw_store import RawStore, UnknownSourceError
 from starloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+_REFRESHED_SERIES = "repo string, starred_date date, stars_on_day bigint, cumulative_stars bigint, refreshed boolean"
+
 # For each table, a figure that changes when its content does, to compare between builds.
 CONTROL_TOTALS = {
     "star_facts": "count(starred_at)",
@@ -59,7 +67,7 @@ def stars_per_repo(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def stars_over_time(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Publish gap-free daily and cumulative stars for each repo, from its first star to the run date."""
     return _publish_aggregate(spark, data_dir, output_dir, "stars_over_time", run_date)
@@ -76,10 +84,11 @@ def user_activity(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def build_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Rebuild the views and the six tables without checks. Returns each table's row count and control total."""
-    tables = build_tables(Warehouse(spark, output_dir), publish_views(*_raw_and_sources(spark, data_dir)), run_date)
+    stars = publish_views(*_raw_and_sources(spark, data_dir))
+    tables = build_tables(Warehouse(spark, output_dir), stars, run_date or utc_today())
     figures = (
         tables[name].selectExpr(
             f"'{name}' AS table_name", "count(*) AS row_count", f"coalesce({total}, 0) AS control_total"
@@ -89,28 +98,32 @@ def build_models(
     return reduce(DataFrame.unionByName, figures)
 
 
-def check_models(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def check_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    run_date: date | None = None,
+) -> DataFrame:
     """Run every declared not-null and uniqueness check and return one row per check.
 
-    Existing tables are only read; a warehouse that has none is built first. Any failure is logged as an
-    error, and with ``strict`` it fails the job.
+    The warehouse is only read; a table that it lacks is checked as a build would make it. Any failure is logged as
+    an error, and with ``strict`` it fails the job.
     """
-    warehouse = Warehouse(spark, output_dir)
     raw, sources = _raw_and_sources(spark, data_dir)
-    if not any(warehouse.table(name).exists() for name in PUBLISHED_TABLES):
-        build_tables(warehouse, publish_views(raw, sources), REPORT_DATE)
-    return conclude(check_tables(warehouse, raw, sources), strict)
+    tables = CurrentTables(Warehouse(spark, output_dir), publish_views(raw, sources), run_date or utc_today())
+    return conclude(check_tables(tables, raw, sources), strict)
 
 
 def build_and_check_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Build each model and check it at once, so that bad data stops the tables that depend on it.
 
     Run 'raw' takes the rows as they are. Run 'quarantined' first sets aside those that would fail staging.
     Each has its own section of the warehouse. Returns every model's status in both runs.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse, run_date = Warehouse(spark, output_dir), run_date or utc_today()
     raw, sources = _raw_and_sources(spark, data_dir)
     as_is, quarantined = warehouse.section("raw"), warehouse.section("quarantined")
     return _stack_runs(
@@ -120,7 +133,7 @@ def build_and_check_models(
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = REFRESH_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Load every source from the landed replies, then build and check all tables. Returns each task's status.
 
@@ -128,35 +141,68 @@ def daily_refresh(
     loaded cleanly. Each has its own section of the warehouse.
     """
     warehouse = Warehouse(spark, output_dir)
-    sources, replies = read_inputs(spark, data_dir, "tracked_repos", "api_responses")
+    sources, replies = sources_and_replies(spark, data_dir)
+    extraction, through = retried(lambda: extract(sources, replies), RETRIES), run_date or utc_today()
+    healthy = healthy_sources(sources, extraction)
     stores = {run: RawStore(warehouse.section(run)).start_from(data_dir) for run in ("all", "healthy")}
-    everything = refresh(stores["all"], sources, replies, run_date)
-    healthy = refresh(stores["healthy"], healthy_sources(stores["all"], sources), replies, run_date)
-    return _stack_runs(all=everything, healthy=healthy)
+    runs = {
+        "all": partial(refresh, stores["all"], sources, extraction, through),
+        "healthy": partial(refresh, stores["healthy"], healthy, extraction.of(healthy), through),
+    }
+    return _stack_runs(**side_by_side(spark, runs))
 
 
-def refresh_from_fetch_log(
-    spark: SparkSession, data_dir: str, output_dir: str, run_date: date | None = None
+def nightly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    live: bool = False,
+    resume: bool = False,
+    run_date: date | None = None,
 ) -> DataFrame:
-    """Load, build and check from the replies that the last fetch landed: the second step of a scheduled night.
+    """The whole scheduled night: fetch and load every source, retrying those that fail, then build and check.
 
-    The calendar ends today unless a run date is given. Writes each task's status to ``refresh_report`` and
-    fails unless all of them succeeded.
+    Recorded replies stand in for the host unless it is ``live``. Writes each task's status to ``refresh_report``
+    and fails unless all of them succeeded.
     """
-    warehouse = Warehouse(spark, output_dir)
-    tasks = refresh(
-        RawStore(warehouse).start_from(data_dir),
-        read_input(spark, data_dir, "tracked_repos"),
-        landed_replies(warehouse.read(FETCH_LOG)),
-        run_date or datetime.now(timezone.utc).date(),
-    )
-    report = warehouse.publish("refresh_report", tasks)
-    unsuccessful = report.where(F.col("status") != SUCCESS).count()
-    if unsuccessful:
-        raise ChecksFailedError(f"{unsuccessful} tasks failed or were skipped; see {warehouse.root}/refresh_report")
+    store = RawStore(Warehouse(spark, output_dir)).start_from(data_dir)
+    sources = read_input(spark, data_dir, "tracked_repos")
+    fetch_and_load(store, sources, Download(store.warehouse, choose_host(spark, data_dir, live), resume))
+    loads = store.warehouse.read(LOAD_REPORT).join(sources, "repo", "left_semi")
+    tasks = build_after_loads(store, sources, loads, run_date or utc_today())
+    report = store.warehouse.publish("refresh_report", tasks)
+    if unsuccessful := report.where(F.col("status") != SUCCESS).count():
+        raise ChecksFailedError(f"{unsuccessful} tasks failed or were skipped; see {output_dir}/refresh_report")
     return report
 
 
+def refresh_repo_on_demand(
+    spark: SparkSession,
+    data_dir: str,
+    repo: str,
+    output_dir: str | None = None,
+    live: bool = False,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Fetch and load one repo, republish all six tables, and return that repo's series.
+
+    Recorded replies stand in for the host unless it is ``live``. After a failed load the tables are built from the
+    repo's old rows and ``refreshed`` is false. For an untracked repo nothing is requested, changed or returned.
+    """
+    warehouse, sources = Warehouse(spark, output_dir), read_input(spark, data_dir, "tracked_repos")
+    try:
+        source = named_source(sources, repo)
+    except UnknownSourceError:
+        log.error("%s is not a tracked repo; nothing was refreshed", repo)
+        return small_frame(spark, [], _REFRESHED_SERIES)
+    store = RawStore(warehouse).start_from(data_dir)
+    attempt = fetch_and_load(store, source, Download(warehouse, choose_host(spark, data_dir, live)), retries=0).first()
+    series = build_tables(warehouse, publish_views(store.read(), sources), run_date or utc_today())["stars_over_time"]
+    return series.where(F.col("repo") == repo).select(
+        "repo", "starred_date", "stars_on_day", "cumulative_stars", F.lit(attempt.succeeded).alias("refreshed")
+    )
+
+
 def deduplicate_stars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one row per user and repo, the newest extraction. Rows without a user id are quarantined."""
     warehouse = Warehouse(spark, output_dir)
@@ -180,9 +226,9 @@ def _raw_and_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _publish_aggregate(
-    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, run_date: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, run_date: date | None = None
 ) -> DataFrame:
-    rows = AGGREGATES[name].build(read_input(spark, data_dir, "raw_stars"), run_date)
+    rows = AGGREGATES[name].build(read_input(spark, data_dir, "raw_stars"), run_date or utc_today())
     return in_serving_order(name, Warehouse(spark, output_dir).publish(name, rows))
 
 

@@ -1,6 +1,6 @@
 """The results of the publishing jobs in DuckDB SQL."""
 
-from starloom.jobs.ingestion_sql import EXTRACTION
+from starloom.jobs.ingestion_sql import DOWNLOADS, EXTRACTION
 from starloom.jobs.shared_sql import STAR_COLUMNS, activity, days, overlap, series
 
 _REPORT_DATE = "DATE '2025-06-30'"
@@ -170,3 +170,14 @@ SELECT user_id, (row_number() OVER in_order)::INT AS version, user_login, extrac
     user_login IN (SELECT user_login FROM seen GROUP BY ALL HAVING count(DISTINCT user_id) > 1) AS shared_login
 FROM starts WINDOW in_order AS (PARTITION BY user_id ORDER BY extracted_at, user_login)
 """
+
+REFRESHED_REPO_SERIES = f"""
+WITH {DOWNLOADS},
+    named AS (SELECT repo, succeeded AS refreshed FROM attempts WHERE attempt = 1 AND repo = 'vexmorin/quoltdb'),
+    stored AS (
+        SELECT repo, starred_at FROM fetched JOIN named USING (repo) WHERE refreshed
+        UNION ALL SELECT repo, starred_at FROM raw_stars JOIN named USING (repo) WHERE NOT refreshed
+    )
+SELECT repo, starred_date, stars_on_day, cumulative_stars, refreshed
+FROM {series("stored", _REFRESH_DATE)} JOIN named USING (repo)
+"""

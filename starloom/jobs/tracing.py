@@ -7,12 +7,13 @@ from starloom.models.activity import activity_per_user, star_gaps
 from starloom.models.stars import daily_counts
 from starloom.models.totals import first_star_days, repos_per_user
 from starloom.plans.loading import extract
-from starloom.sources.inputs import read_input, read_inputs
+from starloom.sources.fetching import sources_and_replies
+from starloom.sources.inputs import read_input
 
 
 def extracted_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the star rows that a load would take from the landed pages, without storing them."""
-    return extract(*read_inputs(spark, data_dir, "tracked_repos", "api_responses")).stars
+    return extract(*sources_and_replies(spark, data_dir)).stars
 
 
 def daily_star_totals(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
@@ -31,7 +32,7 @@ def user_repo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previous_star_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each timed star beside the same user's previous one: the gaps behind every mean gap."""
+    """Show each star row beside the same user's previous one: the gaps behind every mean gap."""
     return star_gaps(read_input(spark, data_dir, "raw_stars"))
 
 

@@ -6,8 +6,6 @@ from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,8 @@ from starloom.models.calendar import calendar
 from starloom.models.catalog import AGGREGATES, CHECKS, STAR_CHECKS, STAR_FACTS
 from starloom.models.stars import staged_stars, star_union
 from starloom.operators.checks import Checks, count_failures, itemize
-from starloom.session import side_by_side, small_frame
-from starloom.sources.scratch import materialize_measured
+from starloom.session import retried, side_by_side, small_frame
+from starloom.sources.scratch import materialize, materialize_measured
 from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,6 +44,30 @@ class Verdict(NamedTuple):
         return self.failures is not None and not any(self.failures)
 
 
+class CurrentTables(NamedTuple):
+    """The six tables for a job that may only read the warehouse, however much of it has been built.
+
+    A table that isn't published is computed in passing: the facts are then ``stars``, and the calendar ends on
+    ``run_date``.
+    """
+
+    warehouse: Warehouse
+    stars: DataFrame
+    run_date: date
+
+    def read(self, name: str, repeatedly: bool = False) -> DataFrame:
+        """A table's rows. If they have to be computed and will be read ``repeatedly``, they go to scratch space."""
+        table = self.warehouse.table(name)
+        if table.exists():
+            return table.read()
+        if name == "star_facts":
+            return self.stars
+        if name == "date_series":
+            return calendar(self.warehouse.spark, self.run_date)
+        rows = AGGREGATES[name].build(self.read("star_facts"), self.run_date)
+        return materialize(rows) if repeatedly else rows
+
+
 def publish_views(raw: DataFrame, sources: DataFrame) -> DataFrame:
     """Register the ``staging`` and ``star_union`` views in the session and return the union.
 
@@ -68,13 +90,19 @@ def build_tables(warehouse: Warehouse, stars: DataFrame, run_date: date) -> dict
 
 
 def check_tables(
-    warehouse: Warehouse, raw: DataFrame, sources: DataFrame, checks: Mapping[str, Checks] = CHECKS
+    tables: CurrentTables, raw: DataFrame, sources: DataFrame, checks: Mapping[str, Checks] = CHECKS
 ) -> DataFrame:
     """Run the checks of every staged source and every relation in ``checks``. No table is changed."""
-    union = star_union(staged_stars(raw, sources))
-    reports = [itemize(_staging_counts(raw, sources), STAR_CHECKS)]
+    staging = materialize(_staging_counts(raw, sources))
+    reports = [itemize(staging, STAR_CHECKS)]
     for name, declared in checks.items():
-        counted = count_failures(union if name == "star_union" else warehouse.read(name), declared)
+        if name != "star_union":
+            counted = count_failures(tables.read(name), declared)
+        elif declared == STAR_CHECKS:
+            sums = (F.zeroifnull(F.sum(F.col("failures")[index])) for index in range(len(declared.tests())))
+            counted = staging.agg(F.array(*sums).alias("failures"))
+        else:
+            counted = count_failures(star_union(staged_stars(raw, sources)), declared)
         reports.append(itemize(counted.withColumn("relation", F.lit(name)), declared))
     return reduce(DataFrame.unionByName, reports)
 
@@ -163,9 +191,4 @@ def _staging_counts(raw: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _publish(warehouse: Warehouse, name: str, build: Callable[[], DataFrame], retries: int = 0) -> DataFrame:
-    for _ in range(retries):
-        try:
-            return warehouse.publish(name, build())
-        except (PySparkException, Py4JJavaError):
-            log.warning("Building %s failed; trying again", name, exc_info=True)
-    return warehouse.publish(name, build())
+    return retried(lambda: warehouse.publish(name, build()), retries)

@@ -1,4 +1,4 @@
-"""Delivery of the dashboard's data: one table per panel, for any front end to draw."""
+"""Delivery of the dashboard's data: one relation per panel, for any front end to draw."""
 
 from functools import partial
 
@@ -6,25 +6,20 @@ from pyspark.sql import DataFrame
 
 from starloom.analytics.dashboard import default_login, drilldown, gap_bins, headline, leaderboard, login_choices
 from starloom.models.catalog import in_serving_order
+from starloom.plans.building import CurrentTables
 from starloom.session import side_by_side
 from starloom.sources.warehouse import Warehouse
 
 
-def deliver_panels(published: Warehouse, target: Warehouse, login: str | None = None) -> dict[str, DataFrame]:
-    """Compute every panel from the published tables, which are only read, and write it to ``target``.
+def deliver_panels(tables: CurrentTables, target: Warehouse, login: str | None = None) -> dict[str, DataFrame]:
+    """Derive every panel from ``tables``, register it as the view ``dashboard_NAME`` and return all by name.
 
-    The drill-down shows ``login``, or else the first login on offer. Returns the panels by name.
+    The repo panels only show a published table, so they are not stored again. The user panels are written to
+    ``target``. The drill-down shows ``login``, or else the first login on offer.
     """
-    facts, activity = published.read("star_facts"), published.read("user_activity")
-    panels = {
+    facts, activity = tables.read("star_facts"), tables.read("user_activity", repeatedly=True)
+    user_panels = {
         "headline": lambda: headline(facts, activity),
-        "repo_totals": lambda: in_serving_order("stars_per_repo", published.read("stars_per_repo")),
-        "cumulative_stars": lambda: published.read("stars_over_time").select(
-            "repo", "starred_date", "cumulative_stars"
-        ),
-        "overlap": lambda: in_serving_order("audience_overlap", published.read("audience_overlap")).selectExpr(
-            "*", "CAST(repos_starred_count AS string) AS label"
-        ),
         "gap_histogram": lambda: gap_bins(activity),
         "leaderboard": lambda: leaderboard(activity),
         "login_choices": lambda: login_choices(activity),
@@ -32,6 +27,14 @@ def deliver_panels(published: Warehouse, target: Warehouse, login: str | None =
     }
 
     def deliver(name: str) -> DataFrame:
-        return target.publish(name, panels[name]())
+        return target.publish(name, user_panels[name]())
 
-    return side_by_side(target.spark, {name: partial(deliver, name) for name in panels})
+    overlap = in_serving_order("audience_overlap", tables.read("audience_overlap"))
+    panels = side_by_side(target.spark, {name: partial(deliver, name) for name in user_panels}) | {
+        "repo_totals": in_serving_order("stars_per_repo", tables.read("stars_per_repo")),
+        "cumulative_stars": tables.read("stars_over_time").select("repo", "starred_date", "cumulative_stars"),
+        "overlap": overlap.selectExpr("*", "CAST(repos_starred_count AS string) AS label"),
+    }
+    for name, rows in panels.items():
+        rows.createOrReplaceTempView(f"dashboard_{name}")
+    return panels

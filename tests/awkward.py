@@ -4,7 +4,7 @@ import json
 from datetime import datetime, timedelta
 from random import Random
 
-from starloom.jobs.defaults import FEATURED_REPO
+from starloom.jobs.pinned import FEATURED_REPO
 from tests.builders import at, change, item, reply, run, source, star
 
 REPOS = [FEATURED_REPO, "o/a", "o/A", "o/a ", "o/b/c", "ownerless", "é/ü", "z/～", "z/\U0001f600", "q/it's, 100%"]

@@ -1,20 +1,23 @@
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.jobs import publishing
+from starloom.jobs.dashboard import dashboard_report
 from starloom.models.catalog import AGGREGATES, PUBLISHED_TABLES
 from starloom.plans.building import (
     CHECK_REPORT,
     INCOMPLETE_STARS,
     ChecksFailedError,
+    CurrentTables,
     build_and_check,
     check_tables,
     conclude,
     publish_views,
     set_aside_incomplete,
 )
-from tests.builders import at, frame, rows_of, source, star
+from tests.builders import at, frame, rows_of, source, star, write_inputs
 
 RUN_DATE = date(2024, 1, 9)
 CLEAN = [star(1, "o/a"), star(1, "o/b"), star(2, "o/a")]
@@ -55,8 +58,9 @@ def test_renamed_user_fails_only_the_user_table_and_checking_changes_nothing(spa
     assert build(stars) == {"user_activity": "failed"}
 
     loads = [warehouse.table(name).loads() for name in PUBLISHED_TABLES]
+    raw = frame(spark, "raw_stars", stars)
     with pytest.raises(ChecksFailedError, match="1 of 54"):
-        conclude(check_tables(warehouse, frame(spark, "raw_stars", stars), sources), strict=True)
+        conclude(check_tables(CurrentTables(warehouse, raw, RUN_DATE), raw, sources), strict=True)
     assert [warehouse.table(name).loads() for name in PUBLISHED_TABLES] == loads
 
 
@@ -79,3 +83,23 @@ def test_staging_views_turn_text_into_instants(spark, sources):
     publish_views(raw.withColumn("starred_at", F.lit("2024-01-05T10:00:00+02:00")), sources)
     assert rows_of(spark.table("star_union"), "starred_at") == [(at("2024-01-05 08:00"),)] * 3
     assert spark.sql("SELECT * FROM staging WHERE raw_table = 'raw_o__a'").count() == 2
+
+
+@pytest.mark.parametrize("earlier", [None, publishing.star_facts, publishing.stars_over_time, publishing.build_models])
+def test_dashboard_and_checks_only_read_a_warehouse_in_any_state(spark, tmp_path, warehouse, earlier):
+    data_dir = write_inputs(tmp_path, raw_stars=CLEAN, tracked_repos=[source("o/a"), source("o/b")])
+    if earlier:
+        earlier(spark, data_dir, warehouse.root)
+    before = {name: warehouse.table(name).loads() for name in warehouse.table_names()}
+
+    assert rows_of(dashboard_report(spark, data_dir, warehouse.root), "total_users", "multi_repo_users") == [(2, 1)]
+    assert rows_of(spark.table("dashboard_repo_totals")) == [("o/a", 2), ("o/b", 1)]
+    assert publishing.check_models(spark, data_dir, warehouse.root, strict=True).count() == 42
+    assert {name: warehouse.table(name).loads() for name in warehouse.table_names()} == before
+
+
+def test_the_series_ends_today_unless_a_date_is_given(spark, tmp_path):
+    now = datetime.now(timezone.utc)
+    series = publishing.stars_over_time(spark, write_inputs(tmp_path, raw_stars=[star(1, "o/a"), star(2, "o/a", now)]))
+    last_day, total = max(rows_of(series, "starred_date", "cumulative_stars"))
+    assert total == 2 and now.date() <= last_day <= datetime.now(timezone.utc).date()

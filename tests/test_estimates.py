@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from starloom.analytics import sketches
-from starloom.jobs import estimates, estimates_sql
+from starloom.jobs import estimates, estimates_sql, pinned
 from tests.builders import rows_of
 from tests.comparison import run_sql
 
@@ -35,7 +35,7 @@ def test_distinct_users(spark, data_dir):
 
 
 def test_rolling_users(spark, data_dir):
-    assert_close(estimates.approx_rolling_active_users(spark, data_dir), data_dir, estimates_sql.EXACT_ROLLING_USERS, 1)
+    assert_close(pinned.approx_rolling_active_users(spark, data_dir), data_dir, estimates_sql.EXACT_ROLLING_USERS, 1)
 
 
 def test_shared_audience(spark, data_dir):

@@ -8,9 +8,8 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
-from starloom.jobs.ingestion import fetch_live_listing, fetch_paged_listing
+from starloom.jobs.ingestion import fetch_live_listing
 from starloom.jobs.ingestion_sql import LISTING_OUTCOMES
-from starloom.jobs.publishing import refresh_from_fetch_log
 from starloom.sources import host
 from starloom.sources.fetching import fetch, listing_outcomes, replay
 from starloom.sources.host import (
@@ -23,7 +22,7 @@ from starloom.sources.host import (
     Reply,
 )
 from starloom.sources.inputs import read_inputs
-from tests.builders import at, frame, item, reply, rows_of, source, write_inputs
+from tests.builders import frame, item, rows_of, source, write_inputs
 from tests.comparison import assert_matches_sql
 
 PAGE = json.dumps([item(1)])
@@ -40,10 +39,10 @@ class ScriptedHost:
         self.times.append(self.clock.now())
         return self.replies[min(len(self.requests), len(self.replies)) - 1]
 
-    def serve(self, token_names=(None,), **rules) -> list[dict]:
-        queue = [{"token_name": name, "lane": 0, "repo": f"o/{index}"} for index, name in enumerate(token_names)]
+    def serve(self, token_names=(None,), spent=0, repeated=False, **rules) -> list[dict]:
+        queue = [{"token_name": name, "lane": 0, "spent": spent, "repo": f"o/{n}"} for n, name in enumerate(token_names)]
         client = Client(**{"credentials": {None: "shared"}.get, "clock": self.clock, "pacing": None} | rules)
-        return list(client.work_through(iter(queue), lambda _: self))
+        return list(client.work_through(iter(queue), lambda _: self, repeated))
 
 
 def answer(status=200, last_page=None, reset=None, body=PAGE) -> Reply:
@@ -56,8 +55,22 @@ def test_refusals_are_waited_out_on_the_given_clock():
     assert scripted.times == [0, 15, 80, 85]
 
 
-def test_endless_refusals_are_given_up():
-    assert len(ScriptedHost(answer(403)).serve(patience=3)) == 3
+def test_any_number_of_refusals_is_waited_out():
+    assert ScriptedHost(*[answer(403)] * 500, answer()).serve()[-1]["status"] == 200
+
+
+def test_a_rejected_credential_ends_the_listing_with_an_error(caplog):
+    assert len(ScriptedHost(answer(401)).serve()) == 1
+    assert [record.levelno for record in caplog.records] == [logging.ERROR]
+
+
+@pytest.mark.parametrize(("body", "status"), [(b"API rate limit exceeded", 403), (b"Resource not accessible", 401)])
+def test_denied_access_is_not_taken_for_a_rate_limit(monkeypatch, body, status):
+    def refuse(call, timeout):
+        raise HTTPError(call.full_url, 403, "forbidden", Message(), io.BytesIO(body))
+
+    monkeypatch.setattr(host, "urlopen", refuse)
+    assert HttpTransport("https://example.org/{repo}").send(PageRequest("o/a", 1, None)).status == status
 
 
 def test_pages_of_100_are_read_up_to_the_cap():
@@ -101,6 +114,13 @@ def test_a_lane_spends_only_its_share_of_the_hourly_budget():
     assert scripted.times == [0] * 3 + [3_600] * 3 + [7_200] * 2
 
 
+@pytest.mark.parametrize(("earlier", "at_once"), [({"spent": 2}, 1), ({"repeated": True}, 0)])
+def test_requests_of_an_earlier_group_or_a_lost_task_count_against_the_budget(earlier, at_once):
+    scripted = ScriptedHost(answer(last_page=3))
+    scripted.serve(pacing=Pacing(hourly_budget=6, lanes=2), **earlier)
+    assert scripted.times == [0] * at_once + [3_600] * (3 - at_once)
+
+
 def test_http_transport_sends_the_credential_and_keeps_error_replies(monkeypatch):
     calls, headers = [], Message()
     headers["X-RateLimit-Reset"] = "1234"
@@ -148,14 +168,3 @@ def test_live_fetch_reports_repos_whose_host_gives_no_reply(spark, tmp_path):
     # An unknown scheme fails in the executors' HTTP transport before any connection is made.
     data_dir = write_inputs(tmp_path, tracked_repos=[source("o/a")])
     assert rows_of(fetch_live_listing(spark, data_dir, listing_url="nowhere://{repo}")) == [("o/a", 1, None, 0, 0)]
-
-
-def test_a_night_runs_from_the_landed_replies(spark, tmp_path, warehouse):
-    replies = [
-        reply("o/a", 1, status=429), reply("o/a", 1, [1, 2], last_page=2), reply("o/a", 2, [3]), reply("o/b", 1, [1])
-    ]
-    data_dir = write_inputs(tmp_path, tracked_repos=[source("o/a"), source("o/b")], api_responses=replies)
-    fetch_paged_listing(spark, data_dir, warehouse.root)
-    tasks = refresh_from_fetch_log(spark, data_dir, warehouse.root, at("2024-01-09").date())
-    assert rows_of(tasks.groupBy("status").count()) == [("success", 8)]
-    assert rows_of(warehouse.read("stars_per_repo")) == [("o/a", 3), ("o/b", 1)]

@@ -7,6 +7,7 @@ import pytest
 
 from starloom.jobs import incremental, incremental_sql
 from starloom.jobs.ingestion import raw_full_refresh
+from starloom.jobs.pinned import LAST_LOGGED_NIGHT, REPORT_DATE
 from starloom.jobs.shared_sql import REFRESHED_STARS, series
 from starloom.models.series import daily_series
 from starloom.plans.history import STAR_HISTORY
@@ -15,7 +16,7 @@ from starloom.plans.merging import MERGED_STARS, UNUSABLE_CHANGES, USER_ACTIVITY
 from starloom.sources.tables import StoredTable
 from starloom.sources.warehouse import TableSpec, Warehouse
 from tests.awkward import awkward_tables
-from tests.builders import at, frame, rows_of, run, star, write_inputs
+from tests.builders import at, frame, make_rows_unreadable, rows_of, run, star, write_inputs
 from tests.comparison import assert_matches_sql
 
 TABLES = awkward_tables(seed=2)
@@ -57,6 +58,26 @@ def test_history_merged_night_by_night(spark, warehouse, inputs):
         )
 
 
+def test_history_is_the_same_whatever_order_the_runs_succeed_in(spark, warehouse, inputs):
+    runs = sorted(TABLES["extract_runs"], key=lambda row: row["started_at"])
+    for unfinished in (runs[: len(runs) * 2 // 3], runs[: len(runs) * 2 // 3 : 2], []):
+        folder = inputs(extract_runs=[row | {"run_state": "running"} if row in unfinished else row for row in runs])
+        history = incremental.star_history(spark, folder, warehouse.root)
+        assert_matches_sql(history, folder, incremental_sql.STAR_PERIODS)
+
+
+def test_a_late_run_splits_a_stored_period(spark, warehouse, inputs):
+    tables = {"raw_stars": [star(1, "o/a")], "star_snapshots": [star(2, "o/a", run_id=1), star(1, "o/a", run_id=2)]}
+    for state in ("running", "success"):
+        runs = [run(1, "o/a", at("2025-07-02"), state), run(2, "o/a", at("2025-07-03"))]
+        history = incremental.star_history(spark, inputs(extract_runs=runs, **tables), warehouse.root)
+    assert rows_of(history.drop("repo")) == [
+        (1, 1, None, at("2025-07-02")),
+        (1, 2, at("2025-07-03"), None),
+        (2, 1, at("2025-07-02"), at("2025-07-03")),
+    ]
+
+
 def test_restarted_append_adds_no_row_twice(spark, warehouse, inputs):
     older = [row for row in TABLES["raw_stars"] if row["starred_at"] and row["starred_at"] < at("2020-01-01")]
     everything = inputs(raw_stars=older)
@@ -116,8 +137,8 @@ def test_user_table_updated_in_pieces_leaves_other_users_alone(spark, warehouse,
 
 def test_updated_series_equals_a_rebuild_and_needs_no_second_update(spark, warehouse, inputs):
     everything = inputs()
-    incremental.incremental_stars_over_time(spark, everything, warehouse.root)
-    assert incremental.incremental_stars_over_time(spark, everything, warehouse.root).isEmpty()
+    incremental.incremental_stars_over_time(spark, everything, warehouse.root, LAST_LOGGED_NIGHT, REPORT_DATE)
+    assert incremental.incremental_stars_over_time(spark, everything, warehouse.root, LAST_LOGGED_NIGHT).isEmpty()
     assert_matches_sql(
         warehouse.read(STARS_OVER_TIME), everything, "FROM " + series(REFRESHED_STARS, "DATE '2025-07-04'")
     )
@@ -129,3 +150,15 @@ def test_series_can_be_rolled_back_to_an_earlier_day(spark, warehouse):
     changes = update_series(table, stars, refreshed=stars.limit(0), through=date(2024, 1, 2))
     assert rows_of(changes) == [("o/a", date(2024, 1, 3), "delete", None, None)]
     assert table.read().count() == 2
+
+
+def test_extending_the_series_reads_no_earlier_star(spark, tmp_path, warehouse):
+    folder = write_inputs(tmp_path, raw_stars=[star(1, "o/a"), star(2, "o/a")], extract_runs=[], star_snapshots=[])
+    incremental.incremental_stars_over_time(spark, folder, warehouse.root, date(2024, 1, 5))
+    make_rows_unreadable(tmp_path / "raw_stars.parquet")
+    write_inputs(tmp_path, raw_stars=[star(3, repo, at("2024-01-07")) for repo in ("o/a", "o/new")])
+    assert rows_of(incremental.incremental_stars_over_time(spark, folder, warehouse.root, date(2024, 1, 7))) == [
+        ("o/a", date(2024, 1, 6), "insert", 0, 2),
+        ("o/a", date(2024, 1, 7), "insert", 1, 3),
+        ("o/new", date(2024, 1, 7), "insert", 1, 1),
+    ]

@@ -19,6 +19,7 @@ from starloom.jobs import (
     ingestion_sql,
     monitoring,
     monitoring_sql,
+    pinned,
     publishing,
     publishing_sql,
     streams,
@@ -32,22 +33,24 @@ STATEMENTS = {
     publishing.stars_per_repo: publishing_sql.REPO_TOTALS,
     publishing.star_facts: publishing_sql.STAR_FACTS,
     publishing.date_series: publishing_sql.CALENDAR,
-    publishing.stars_over_time: publishing_sql.DAILY_SERIES,
+    pinned.stars_over_time: publishing_sql.DAILY_SERIES,
     publishing.audience_overlap: publishing_sql.USERS_BY_REPO_COUNT,
     publishing.user_activity: publishing_sql.USER_ACTIVITY,
-    publishing.build_models: publishing_sql.CONTROL_TOTALS,
-    publishing.check_models: publishing_sql.CHECK_REPORT,
-    publishing.build_and_check_models: publishing_sql.MODEL_STATUSES,
-    publishing.daily_refresh: publishing_sql.REFRESH_TASKS,
+    pinned.build_models: publishing_sql.CONTROL_TOTALS,
+    pinned.check_models: publishing_sql.CHECK_REPORT,
+    pinned.build_and_check_models: publishing_sql.MODEL_STATUSES,
+    pinned.daily_refresh: publishing_sql.REFRESH_TASKS,
     publishing.deduplicate_stars: publishing_sql.NEWEST_STAR_ROWS,
     publishing.login_history: publishing_sql.LOGIN_VERSIONS,
     ingestion.fetch_paged_listing: ingestion_sql.PAGE_OUTCOMES,
+    ingestion.fetch_load_with_retry: ingestion_sql.LOAD_ATTEMPTS,
+    pinned.refresh_repo_on_demand: publishing_sql.REFRESHED_REPO_SERIES,
     ingestion.extract_load_all_repos: ingestion_sql.STARS_AFTER_LOADING_ALL,
-    ingestion.extract_load_one_repo: ingestion_sql.SIZES_AFTER_LOADING_ONE,
+    pinned.extract_load_one_repo: ingestion_sql.SIZES_AFTER_LOADING_ONE,
     ingestion.raw_full_refresh: ingestion_sql.STARS_AFTER_FULL_REFRESH,
-    ingestion.resume_stopped_refresh: ingestion_sql.OUTCOMES_AFTER_RESUMING,
+    pinned.resume_stopped_refresh: ingestion_sql.OUTCOMES_AFTER_RESUMING,
     ingestion.quarantine_bad_items: ingestion_sql.REJECTED_ITEMS,
-    dashboard.dashboard_report: dashboard_sql.HEADLINE,
+    pinned.dashboard_report: dashboard_sql.HEADLINE,
     dashboard.gap_histogram: dashboard_sql.GAP_BINS,
     dashboard.top_users_leaderboard: dashboard_sql.LEADERBOARD,
     dashboard.multi_repo_logins: dashboard_sql.LOGIN_CHOICES,
@@ -62,24 +65,24 @@ STATEMENTS = {
     monitoring.listing_completeness: monitoring_sql.PAGE_COVERAGE,
     monitoring.token_hourly_usage: monitoring_sql.BUDGET_USAGE,
     monitoring.source_freshness: monitoring_sql.FRESHNESS,
-    monitoring.reconcile_published_totals: monitoring_sql.TOTAL_BREAKDOWN,
+    pinned.reconcile_published_totals: monitoring_sql.TOTAL_BREAKDOWN,
     monitoring.request_budget_plan: monitoring_sql.BUDGET_PLAN,
     monitoring.listing_field_profile: monitoring_sql.FIELD_PROFILE,
     monitoring.feed_snapshot_drift: monitoring_sql.FEED_DRIFT,
     incremental.snapshot_diff: incremental_sql.REFRESH_DIFFERENCES,
     incremental.star_history: incremental_sql.STAR_PERIODS,
     incremental.incremental_append_load: incremental_sql.APPENDED_STARS,
-    incremental.incremental_stars_over_time: incremental_sql.SERIES_CHANGES,
+    pinned.incremental_stars_over_time: incremental_sql.SERIES_CHANGES,
     incremental.merge_star_changes: incremental_sql.MERGED_STARS,
     incremental.incremental_user_activity: incremental_sql.UPDATED_USER_ACTIVITY,
     growth.stars_by_period: growth_sql.PERIOD_TOTALS,
     growth.local_weekday_profile: growth_sql.WEEKDAY_HOURS,
-    growth.trending_repos: growth_sql.WEEKLY_LEADERS,
+    pinned.trending_repos: growth_sql.WEEKLY_LEADERS,
     growth.star_spike_days: growth_sql.SPIKES,
     growth.star_milestones: growth_sql.MILESTONES,
     growth.star_streaks: growth_sql.STREAKS,
-    growth.monthly_repo_ranks: growth_sql.MONTH_END_RANKS,
-    growth.launch_curves: growth_sql.LAUNCH_QUARTILES,
+    pinned.monthly_repo_ranks: growth_sql.MONTH_END_RANKS,
+    pinned.launch_curves: growth_sql.LAUNCH_QUARTILES,
     audiences.owner_rollup: audiences_sql.OWNER_TOTALS,
     audiences.repo_pair_overlap: audiences_sql.PAIR_OVERLAP,
     audiences.similar_repos: audiences_sql.MOST_SIMILAR,
@@ -92,7 +95,7 @@ STATEMENTS = {
     behaviour.lockstep_user_pairs: behaviour_sql.LOCKSTEP_PAIRS,
     behaviour.lockstep_rings: behaviour_sql.LOCKSTEP_RINGS,
     behaviour.lockstep_ring_targets: behaviour_sql.RING_TARGETS,
-    behaviour.user_growth_accounting: behaviour_sql.GROWTH_ACCOUNTING,
+    pinned.user_growth_accounting: behaviour_sql.GROWTH_ACCOUNTING,
     estimates.approx_similar_users: estimates_sql.LOOKALIKE_USERS,
     streams.stream_decode_pages: streams_sql.STREAMED_STARS,
     streams.stream_daily_star_counts: streams_sql.DAILY_STAR_COUNTS,

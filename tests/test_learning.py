@@ -9,15 +9,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.jobs import learning, learning_sql
-from starloom.jobs.defaults import FORECAST_CUTOFF, RECOMMENDATION_CUTOFF, RETURN_CUTOFF
+from starloom.jobs import learning, learning_sql, pinned
+from starloom.jobs.pinned import FORECAST_CUTOFF, RECOMMENDATION_CUTOFF, RETURN_CUTOFF
 from starloom.jobs.shared_sql import DATED_STARS, DISTINCT_STARS, LINKS
 from starloom.learning import automation
 from starloom.learning.embeddings import repo_vectors
 from starloom.learning.forecasts import monthly_forecasts
 from starloom.learning.logistic import LogisticModel
 from starloom.learning.rate_changes import rate_changes
-from starloom.learning.recommendations import recommendations
+from starloom.learning.recommendations import learn, recommendations
 from starloom.learning.returning import return_probabilities
 from starloom.learning.segments import user_segments
 from starloom.learning.turning_points import turning_points
@@ -42,7 +42,7 @@ def stars_around(data_dir: str, cutoff: date) -> tuple[dict, dict]:
 def checked_recommendations(spark, data_dir: str) -> dict[int, set[str]]:
     past, _ = stars_around(data_dir, RECOMMENDATION_CUTOFF)
     known, lists = set().union(*past.values()), defaultdict(list)
-    for user, *entry in rows_of(learning.recommend_repos(spark, data_dir)):
+    for user, *entry in rows_of(pinned.recommend_repos(spark, data_dir)):
         lists[user].append(entry)
     assert lists.keys() == {user for user in past if past[user] != known}
     for user, entries in lists.items():
@@ -65,6 +65,23 @@ def test_recommendations_beat_popularity(spark, sample_dir):
     assert sum(bool(later[user] & recommended[user]) for user in tested) > 1.3 * baseline_hits
 
 
+@pytest.mark.parametrize("size", [2, 10])
+def test_recommendations_are_those_of_scoring_every_repo_with_every_vote(spark, sample_dir, size):
+    stars = read_input(spark, sample_dir, "raw_stars")
+    model = learn(stars, RECOMMENDATION_CUTOFF)
+    repos = rows_of(model.repos, "candidate", "repo", "bonus")
+    votes = {(repo, candidate): vote for repo, candidate, vote in rows_of(model.votes)}
+    expected = []
+    for user, own in sorted(stars_around(sample_dir, RECOMMENDATION_CUTOFF)[0].items()):
+        scored = sorted(
+            (-bonus - sum(votes.get((voter, candidate), 0) for voter in own), candidate, repo)
+            for candidate, repo, bonus in repos
+            if repo not in own
+        )
+        expected += [(user, place, repo, -points / 1e9) for place, (points, _, repo) in enumerate(scored[:size], 1)]
+    assert rows_of(recommendations(stars, RECOMMENDATION_CUTOFF, size)) == expected
+
+
 def test_recommendations_are_complete_on_awkward_rows(spark, awkward_dir):
     checked_recommendations(spark, awkward_dir)
 
@@ -91,7 +108,7 @@ def test_later_stars_change_no_prediction(spark, awkward_dir, model, cutoff, col
 
 
 def test_forecasts_beat_repeating_the_last_month(spark, sample_dir):
-    forecasts = learning.forecast_repo_stars(spark, sample_dir)
+    forecasts = pinned.forecast_repo_stars(spark, sample_dir)
     assert_matches_sql(forecasts.drop("forecast_stars"), sample_dir, learning_sql.ACTUAL_MONTHLY_STARS)
     dated = run_sql(sample_dir, f"FROM {DATED_STARS}").to_pylist()
     in_march = Counter(row["repo"] for row in dated if row["day"].replace(day=1) == date(2025, 3, 1))
@@ -101,7 +118,7 @@ def test_forecasts_beat_repeating_the_last_month(spark, sample_dir):
 
 
 def test_return_probabilities_rank_and_are_calibrated(spark, sample_dir):
-    predicted = learning.predict_returning_users(spark, sample_dir)
+    predicted = pinned.predict_returning_users(spark, sample_dir)
     assert_matches_sql(predicted.drop("probability"), sample_dir, learning_sql.RETURNED_USERS)
     users = predicted.toArrow().to_pandas()
     assert area_under_curve(users.returned, users.probability) > 0.65

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 
 from starloom.jobs.publishing import stars_per_repo
-from starloom.plans import loading
 from starloom.plans.loading import extract, load_repo, load_snapshots, load_sources, preview, resume_night
 from starloom.sources.raw_store import RawStore, UnknownSourceError
 from tests.builders import at, frame, item, reply, rows_of, run, source, star
@@ -55,9 +54,10 @@ def test_where_listings_end_and_why_they_fail(spark):
     )
 
 
-def test_listing_is_cut_at_the_page_cap(spark, sources):
+def test_listing_is_cut_at_the_page_cap_and_the_report_says_so(spark, store, sources):
     replies = frame(spark, "api_responses", [reply("o/a", page, [page], last_page=450) for page in range(1, 420)])
     assert rows_of(extract(sources, replies).stars, "user_id") == [(page,) for page in range(1, 401)]
+    assert rows_of(load_sources(store, sources, replies), "capped", "row_count") == [(False, 1), (False, 1), (True, 400)]
 
 
 def test_each_raw_table_is_replaced_emptied_or_kept(spark, store, sources):
@@ -96,16 +96,6 @@ def test_untracked_repo_is_rejected_before_pages_are_read(store, sources):
         load_repo(store, sources, replies=None, repo="O/A")
 
 
-def test_retry_loads_only_the_repos_that_failed(spark, store, sources, monkeypatch):
-    attempts = [[reply("o/a", 1, [1])], [reply("o/a", 1, [9]), reply("o/b", 1, [2])]]
-    monkeypatch.setattr(
-        loading, "extract", lambda wanted, _: extract(wanted, frame(spark, "api_responses", attempts.pop(0)))
-    )
-    report = load_sources(store, sources, replies=None, retries=1)
-    assert rows_of(report, "repo", "failure") == [("o/a", None), ("o/b", None), ("o/c", "page 1: no reply")]
-    assert rows_of(store.read(), "repo", "user_id")[:3] == [("o/a", 1), ("o/b", 2), ("o/c", 0)]
-
-
 def test_snapshot_refresh_whose_input_fails_keeps_the_old_rows(spark, store):
     before = rows_of(store.read())
     snapshots = store.read().selectExpr(

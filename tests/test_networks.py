@@ -1,12 +1,14 @@
+import math
 from collections import defaultdict
 from itertools import pairwise
 
 import pytest
 
-from starloom.analytics.communities import find_communities
+from starloom.analytics.communities import find_communities, weighted_edges
 from starloom.analytics.networks import engaged_core, walk_scores
-from starloom.jobs import audiences
-from starloom.jobs.defaults import FEATURED_REPO
+from starloom.jobs import audiences, pinned
+from starloom.jobs.pinned import FEATURED_REPO
+from starloom.models.baskets import links_of_users_with, user_baskets
 from tests import brute_force
 from tests.builders import at, frame, rows_of, star, write_inputs
 from tests.comparison import run_sql
@@ -37,7 +39,7 @@ def test_attention_rank(spark, data_dir, stars):
 
 
 def test_walk(spark, data_dir, stars):
-    scores = dict(rows_of(audiences.related_repos_walk(spark, data_dir)))
+    scores = dict(rows_of(pinned.related_repos_walk(spark, data_dir)))
     assert scores == pytest.approx(brute_force.walk_scores(brute_force.links_of(stars), FEATURED_REPO), rel=1e-10)
     assert scores["all/alone"] == 0
 
@@ -62,6 +64,15 @@ def test_communities_are_connected_and_close_to_sequential_louvain(spark, data_d
     assert reached >= 0.9 * brute_force.louvain_modularity(graph)
 
 
+def test_edge_weights_are_exact_for_a_user_with_500_repos(spark):
+    stars = [star(0, f"o/{n}") for n in range(500)] + [star(1 + n % 7, f"o/{n * n % 520}") for n in range(60)]
+    links = links_of_users_with(user_baskets(frame(spark, "raw_stars", stars)), 2)
+    edges = rows_of(weighted_edges(links.selectExpr("*", "repo AS node", "1 AS repos")).where("weight > 0"))
+    graph = brute_force.repo_graph(brute_force.links_of(stars))
+    assert len(edges) == sum(map(len, graph.values()))
+    assert all(math.isclose(weight, graph[node][target]) for node, target, weight in edges)
+
+
 def test_user_who_starred_everything_does_not_blur_communities(spark):
     repos = [f"{topic}/{number}" for topic in "abc" for number in range(5)]
     stars = [star(ord(repo[0]) * 10 + fan, repo) for repo in repos for fan in range(3)]

@@ -11,7 +11,7 @@ from starloom.models.activity import activity_per_user
 from starloom.models.calendar import calendar
 from starloom.models.catalog import in_serving_order
 from starloom.models.series import daily_series
-from starloom.plans.building import build_tables
+from starloom.plans.building import CurrentTables, build_tables
 from starloom.plans.panels import deliver_panels
 from starloom.sources.warehouse import Warehouse
 from tests.builders import at, frame, rows_of, star
@@ -44,7 +44,8 @@ def published(spark) -> Warehouse:
 
 @pytest.fixture(scope="module")
 def panels(published):
-    return deliver_panels(published, published.section("dashboard"))
+    tables = CurrentTables(published, published.read("star_facts"), date(2024, 1, 9))
+    return deliver_panels(tables, published.section("dashboard"))
 
 
 def served(published: Warehouse, name: str, *columns: str) -> list[tuple]:
