@@ -15,6 +15,14 @@ from starloom.operators.joins import lookup
 from starloom.operators.modularity import group_nodes
 from starloom.sources.scratch import materialize, materialize_counted, materialized, release
 
+# A greedy search of a small graph can end far from its best division. Such a graph is searched as several separate
+# copies at once, as many as have this number of links in all, and the best result counts.
+_TRIAL_LINKS = 10_000
+_MOST_TRIALS = 24
+
+_USER = ["trial", "user_id", "user_repos"]
+_INNER_WEIGHT = "sum(repos * (repos - 1) / (user_repos - 1))"
+
 
 def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each repo with an audience, its ``community`` (named after its smallest repo) and that one's size.
@@ -24,18 +32,22 @@ def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int =
     """
     baskets = user_baskets(stars)
     links, total_weight = materialize_counted(links_of_users_with(baskets, 2))
+    trials = min(max(_TRIAL_LINKS // max(total_weight, 1), 1), _MOST_TRIALS)
+    links = links.selectExpr("*", f"explode(sequence(1, {trials})) AS trial")
 
     # Numbers are cheaper to join on than names. Two repos with the same hash would merely move together.
-    placed = links.withColumn("node", F.xxhash64("repo"))
+    placed = links.withColumn("node", F.xxhash64("repo", "trial"))
     node_links = placed.withColumn("repos", F.lit(1))
     while total_weight:
         edges = weighted_edges(node_links, tile_size)
-        grouping = group_nodes(edges, total_weight, tolerance)
+        grouping = group_nodes(edges, total_weight, tolerance, eager=trials == 1)
         release(edges, node_links)
         placed = lookup(placed, grouping.labels, "node").selectExpr(*links.columns, "label AS node")
         if not grouping.improved:
             break
-        node_links = materialize(placed.groupBy("user_id", "user_repos", "node").agg(F.count("*").alias("repos")))
+        node_links = materialize(_node_links(placed))
+    if trials > 1:
+        placed = placed.where(F.col("trial") == _best_trial(_node_links(placed), total_weight))
 
     every_repo = baskets.selectExpr("explode(items) AS node").distinct()
     labels = every_repo.join(_connected_pieces(placed), "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -48,12 +60,11 @@ def weighted_edges(node_links: DataFrame, tile_size: int = TILE_SIZE) -> DataFra
     Every edge is there in both directions, and every node has a loop. The pairs of a user who spans more than
     ``tile_size`` nodes are made by many tasks.
     """
-    user = ["user_id", "user_repos"]
-    loops = node_links.groupBy("node").agg(F.expr("sum(repos * (repos - 1) / (user_repos - 1)) AS weight"))
-    members = node_links.selectExpr(*user, "struct(node, repos) AS member")
-    with materialized(in_tiles(members, user, "member", tile_size)) as tiled:
+    loops = node_links.groupBy("node").agg(F.expr(f"{_INNER_WEIGHT} AS weight"))
+    members = node_links.selectExpr(*_USER, "struct(node, repos) AS member")
+    with materialized(in_tiles(members, _USER, "member", tile_size)) as tiled:
         between = (
-            co_occurring(tiled, user)
+            co_occurring(tiled, _USER)
             .groupBy(F.expr("a.node AS one"), F.expr("b.node AS other"))
             .agg(F.expr("sum(a.repos * b.repos / (user_repos - 1)) AS weight"))
             .selectExpr("stack(2, one, other, other, one) AS (node, target)", "weight")
@@ -61,6 +72,16 @@ def weighted_edges(node_links: DataFrame, tile_size: int = TILE_SIZE) -> DataFra
         return materialize(between.unionByName(loops.withColumn("target", F.col("node"))))
 
 
+def _node_links(placed: DataFrame) -> DataFrame:
+    return placed.groupBy(*_USER, "node").agg(F.count("*").alias("repos"))
+
+
+def _best_trial(node_links: DataFrame, total_weight: int) -> int | None:
+    modularity = F.expr(f"{_INNER_WEIGHT} - pow(sum(repos), 2) / {total_weight} AS part")
+    totals = node_links.groupBy("trial", "node").agg(modularity).groupBy("trial").agg(F.sum("part").alias("total"))
+    return totals.selectExpr("max_by(trial, struct(round(total, 6), trial))").first()[0]
+
+
 def _connected_pieces(placed: DataFrame) -> DataFrame:
     """Label the connected parts of each community. Separating them can only raise modularity.
 

@@ -28,11 +28,12 @@ class Grouping(NamedTuple):
     improved: bool
 
 
-def group_nodes(edges: DataFrame, total_weight: float, tolerance: float) -> Grouping:
+def group_nodes(edges: DataFrame, total_weight: float, tolerance: float, eager: bool = True) -> Grouping:
     """Let nodes move to their best neighbouring group until less than the relative ``tolerance`` is left to gain.
 
     ``edges`` has ``node, target, weight`` in both directions, with a loop at every node. Simultaneous moves
-    can do harm, so each sweep measures the grouping it starts from and the best of these is returned.
+    can do harm, so each sweep measures the grouping it starts from and the best of these is returned. An
+    ``eager`` search moves every lone node at once, which takes fewer sweeps but leaves less to chance.
     """
     degrees = edges.groupBy("node").agg(F.expr("round(sum(weight), 6) AS degree"))
     labels = materialize(degrees.withColumn("label", F.col("node")))
@@ -54,7 +55,7 @@ def group_nodes(edges: DataFrame, total_weight: float, tolerance: float) -> Grou
             move_share /= 2
         if measured["left_to_gain"] <= tolerance * max(modularity, 0) or move_share < _LEAST_MOVE_SHARE:
             break
-        labels = materialize(_move(wishes, total_weight, move_share, seed=sweep))
+        labels = materialize(_move(wishes, total_weight, move_share, eager, seed=sweep))
         release(wishes)
 
     release(wishes)
@@ -94,14 +95,14 @@ def _wishes(edges: DataFrame, labels: DataFrame, total_weight: float) -> DataFra
     )
 
 
-def _move(wishes: DataFrame, total_weight: float, move_share: float, seed: int) -> DataFrame:
-    """The next ``node, degree, label``. Lone nodes and a random share of the others try to move.
+def _move(wishes: DataFrame, total_weight: float, move_share: float, eager: bool, seed: int) -> DataFrame:
+    """The next ``node, degree, label``. A random share of the nodes try to move, and if ``eager`` all lone ones.
 
     Nodes that all rush to one group would spoil it for each other. So besides the keenest, it admits only
     those that would still gain if all the others came too.
     """
     is_drawn = f"pmod(xxhash64(node, {seed}), 1000) < {1000 * move_share}"
-    movers = wishes.withColumn("tries", F.expr(f"gain > 0 AND (alone OR {is_drawn})"))
+    movers = wishes.withColumn("tries", F.expr(f"gain > 0 AND (alone AND {eager} OR {is_drawn})"))
     rushes = (
         movers.where("tries")
         .groupBy("wish")

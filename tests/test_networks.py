@@ -1,6 +1,7 @@
 import math
 from collections import defaultdict
 from itertools import pairwise
+from random import Random
 
 import pytest
 
@@ -67,12 +68,22 @@ def test_communities_are_connected_and_close_to_sequential_louvain(spark, data_d
 def test_edge_weights_are_exact_for_a_user_with_500_repos(spark):
     stars = [star(0, f"o/{n}") for n in range(500)] + [star(1 + n % 7, f"o/{n * n % 520}") for n in range(60)]
     links = links_of_users_with(user_baskets(frame(spark, "raw_stars", stars)), 2)
-    edges = rows_of(weighted_edges(links.selectExpr("*", "repo AS node", "1 AS repos")).where("weight > 0"))
+    node_links = links.selectExpr("*", "1 AS trial", "repo AS node", "1 AS repos")
+    edges = rows_of(weighted_edges(node_links).where("weight > 0"))
     graph = brute_force.repo_graph(brute_force.links_of(stars))
     assert len(edges) == sum(map(len, graph.values()))
     assert all(math.isclose(weight, graph[node][target]) for node, target, weight in edges)
 
 
+def test_a_small_graph_on_which_one_greedy_search_gets_stuck(spark):
+    random = Random(8)
+    baskets = [random.sample(range(8), random.randrange(2, 5)) for _ in range(random.randrange(5, 30))]
+    stars = [star(user, f"o/{number}") for user, basket in enumerate(baskets) for number in basket]
+    graph = brute_force.repo_graph(brute_force.links_of(stars))
+    found = dict(rows_of(find_communities(frame(spark, "raw_stars", stars)), "repo", "community"))
+    assert brute_force.modularity(brute_force.merge_nodes(graph, found)) >= 0.9 * brute_force.louvain_modularity(graph)
+
+
 def test_user_who_starred_everything_does_not_blur_communities(spark):
     repos = [f"{topic}/{number}" for topic in "abc" for number in range(5)]
     stars = [star(ord(repo[0]) * 10 + fan, repo) for repo in repos for fan in range(3)]
