@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,21 +48,21 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: value
-        for module in JOB_MODULES
+        for module in modules
         for name, value in vars(module).items()
         if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser whose subcommands and options mirror the jobs' names and signatures."""
-    parser = argparse.ArgumentParser(prog="starloom", description="Star analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="starloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -90,9 +90,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Parse the command line, run one job in a session of its own and remove its scratch data."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     with build_session() as spark, scratch_cleared_afterwards(spark):

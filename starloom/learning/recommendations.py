@@ -140,4 +140,5 @@ def _points(model: Model, votes: DataFrame) -> DataFrame:
         .agg(F.expr("coalesce(sum(vote), 0) AS votes"), F.expr("count(starred) = 0 AS is_new"))
         .where("is_new")
     )
-    return lookup(totals, model.repos, "candidate").selectExpr("user_id", "candidate", "repo", "votes + bonus AS points")
+    named = lookup(totals, model.repos, "candidate")
+    return named.selectExpr("user_id", "candidate", "repo", "votes + bonus AS points")

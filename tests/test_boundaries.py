@@ -113,7 +113,8 @@ def test_steps_and_origins_break_ties_by_repo(stars):
         [star(3, "a"), star(3, "c", at("2024-01-02")), star(4, "a"), star(4, "a", at("2024-05-01"))],
     )
     assert rows_of(behaviour.transition_summary(rows)) == [("a", "b", 2, 2 / 3, 1.5), ("a", "c", 1, 1 / 3, 1.0)]
-    assert rows_of(behaviour.audience_origins(rows)) == [("a", 4, 1, 3, 0, 0.75), ("b", 2, 0, 0, 2, 1), ("c", 1, 0, 0, 1, 1)]
+    origins = rows_of(behaviour.audience_origins(rows))
+    assert origins == [("a", 4, 1, 3, 0, 0.75), ("b", 2, 0, 0, 2, 1), ("c", 1, 0, 0, 1, 1)]
 
 
 def test_months_turn_at_midnight_in_utc(stars):
@@ -180,12 +181,14 @@ def test_budgets_by_clock_hour_and_by_full_page(spark, stars):
         ("own", at("2025-07-05 01:00"), 1, 0, 1, 1, 0.25),
     ]
     rows = stars(many(100, "a", "2024-01-01"), many(101, "b", "2024-01-01"))
-    assert rows_of(monitoring.budget_plan(sources, rows, hourly_budget=4)) == [("own", 1, 0, 1, 0.25), (None, 2, 0, 3, 0.75)]
+    plan = monitoring.budget_plan(sources, rows, hourly_budget=4)
+    assert rows_of(plan) == [("own", 1, 0, 1, 0.25), (None, 2, 0, 3, 0.75)]
 
 
 def test_a_field_that_changes_its_type_is_counted_twice(spark):
     page = reply("a", 1, body='[{"user": {"id": 1}}, {"user": {"id": "1"}}, {"user": null}]')
-    assert rows_of(monitoring.field_profile(frame(spark, "api_responses", [page, page])), "field", "json_type", "items") == [
+    profile = monitoring.field_profile(frame(spark, "api_responses", [page, page]))
+    assert rows_of(profile, "field", "json_type", "items") == [
         ("user", "null", 1),
         ("user", "object", 2),
         ("user.id", "number", 1),

@@ -107,7 +107,8 @@ def test_one_repo_on_demand_lands_where_the_other_jobs_read(spark, tmp_path):
     series = publishing.refresh_repo_on_demand(spark, folder, "o/a", folder, run_date=date(2024, 1, 2))
     assert rows_of(series) == [("o/a", date(2024, 1, 1), 2, 2, True), ("o/a", date(2024, 1, 2), 0, 2, True)]
     assert rows_of(monitoring.token_hourly_usage(spark, folder).groupBy().sum("requests")) == [(2,)]
-    assert rows_of(ingestion.extract_load_one_repo(spark, folder, "o/a"), "repo", "row_count") == [("o/a", 2), ("o/b", 1)]
+    sizes = ingestion.extract_load_one_repo(spark, folder, "o/a")
+    assert rows_of(sizes, "repo", "row_count") == [("o/a", 2), ("o/b", 1)]
 
 
 def test_a_passing_error_does_not_block_the_night_but_a_lasting_one_does(spark, tmp_path, warehouse):

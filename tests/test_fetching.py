@@ -40,7 +40,8 @@ class ScriptedHost:
         return self.replies[min(len(self.requests), len(self.replies)) - 1]
 
     def serve(self, token_names=(None,), spent=0, repeated=False, **rules) -> list[dict]:
-        queue = [{"token_name": name, "lane": 0, "spent": spent, "repo": f"o/{n}"} for n, name in enumerate(token_names)]
+        lane = {"lane": 0, "spent": spent}
+        queue = [lane | {"token_name": name, "repo": f"o/{index}"} for index, name in enumerate(token_names)]
         client = Client(**{"credentials": {None: "shared"}.get, "clock": self.clock, "pacing": None} | rules)
         return list(client.work_through(iter(queue), lambda _: self, repeated))
 

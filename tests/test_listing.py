@@ -81,4 +81,5 @@ def test_a_repeated_ignored_key_and_a_time_without_separators_load_in_batch_and_
     data_dir = write_inputs(tmp_path, **tables)
     assert quarantine_bad_items(spark, data_dir).isEmpty()
     for job in (extract_load_all_repos, stream_decode_pages):
-        assert rows_of(job(spark, data_dir), "user_id", "starred_at") == [(1, at("2024-01-05 10")), (2, at("2024-01-01"))]
+        times = rows_of(job(spark, data_dir), "user_id", "starred_at")
+        assert times == [(1, at("2024-01-05 10")), (2, at("2024-01-01"))]

@@ -57,7 +57,8 @@ def test_where_listings_end_and_why_they_fail(spark):
 def test_listing_is_cut_at_the_page_cap_and_the_report_says_so(spark, store, sources):
     replies = frame(spark, "api_responses", [reply("o/a", page, [page], last_page=450) for page in range(1, 420)])
     assert rows_of(extract(sources, replies).stars, "user_id") == [(page,) for page in range(1, 401)]
-    assert rows_of(load_sources(store, sources, replies), "capped", "row_count") == [(False, 1), (False, 1), (True, 400)]
+    report = load_sources(store, sources, replies)
+    assert rows_of(report, "capped", "row_count") == [(False, 1), (False, 1), (True, 400)]
 
 
 def test_each_raw_table_is_replaced_emptied_or_kept(spark, store, sources):

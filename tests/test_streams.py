@@ -84,7 +84,8 @@ def test_a_new_star_extends_a_long_binge_without_reading_older_history(spark, tm
 
 def test_a_change_updates_the_totals_without_reading_other_pairs(spark, tmp_path, warehouse):
     def deliver(change_type, user_id, day):
-        data_dir = write_inputs(tmp_path, star_changes=[change(change_type, user_id, "o/a", at("2025-07-01", days=day))])
+        delivered = change(change_type, user_id, "o/a", at("2025-07-01", days=day))
+        data_dir = write_inputs(tmp_path, star_changes=[delivered])
         return rows_of(streams.stream_live_repo_totals(spark, data_dir, warehouse.root))
 
     write_inputs(tmp_path, raw_stars=[star(user_id, "o/a") for user_id in (1, 2, 3)])
