@@ -113,8 +113,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
         for name, verdict in (("trust", ALLOW), ("distrust", BLOCK))
     ]
     scores = materialize(reduce(DataFrame.unionByName, waves).groupBy("host").agg(*totals))
-    for stored in (edges, degrees, *waves):
-        release(stored)
+    release(edges, degrees, *waves)
     return scores
 
 

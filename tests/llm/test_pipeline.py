@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     docs = with_clashing_columns(table_of(spark, [*texts.items(), *ODD_DOCS]), "n_words", "n_lines", "length")
     schema = docs.schema.simpleString()
     for (_, stage), change in zip(corpus_pipeline.STAGES, changes):
-        docs, texts = materialize(stage(spark, docs, "unused")), {i: text for i, text in (texts | change).items() if text}
+        docs = materialize(stage(spark, docs, "unused"))
+        texts = {i: text for i, text in (texts | change).items() if text}
         rows = docs.where("doc_id BETWEEN 1 AND 6").collect()
         assert docs.schema.simpleString() == schema
         assert {row.doc_id: row.text for row in rows} == texts
