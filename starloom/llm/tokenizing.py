@@ -5,6 +5,8 @@ training files store them.
 """
 
 import os
+import string
+from collections.abc import Iterable
 from functools import cached_property
 from itertools import pairwise
 from operator import itemgetter
@@ -20,10 +22,10 @@ from starloom.llm.batches import cut_bytes, flat_bytes, is_ascii_space
 ID_TYPE = np.dtype("<u4")
 
 # The most segments, of about 150 bytes each, that a worker remembers, and the longest that it does.
-_MEMO_SEGMENTS = 680_000
+_MEMO_SEGMENTS = 1_300_000
 _MEMO_SEGMENT_BYTES = 48
-_SEGMENTS_PER_CALL = 100
-_PROBE_SEGMENTS = [b"Two ", b" words,\n", b"\nit's", b" a", b"\ttest:", b" 12 \n", b" of", b" the", b" end "]
+_SEGMENTS_PER_CALL = 50
+_PROBE_SEGMENTS = [b"Two ", b" words", b",\n", b"\nit's", b" a", b"\ttest", b":", b" 12 \n", b" of", b" the", b". "]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,10 +39,10 @@ def valid_text() -> Column:
 
 
 class Encoder:
-    """A tokenizer whose tokens never span the start of a word, applied to each distinct word only once.
+    """A tokenizer whose tokens never span the start or end of a word, applied to each distinct word only once.
 
-    Texts are cut into segments before each white space character that precedes a word. Broadcast an encoder, and
-    each worker keeps what it has learned from one task to the next.
+    Texts are cut into segments before each white space character that precedes a word, and between a letter and
+    punctuation. Broadcast an encoder, and each worker keeps what it has learned from one task to the next.
     """
 
     def __init__(self, definition: str):
@@ -59,6 +61,8 @@ class Encoder:
         data, bounds = flat_bytes(texts)
         is_cut = _word_openings(data, bounds)
         is_cut[bounds] = True
+        marks = np.flatnonzero(self._is_closing_mark[data[1:]])
+        is_cut[marks + 1] |= _byte_set(string.ascii_letters)[data[marks]]
         cuts = np.flatnonzero(is_cut)
         segments = cut_bytes(data, cuts).dictionary_encode()
         ids, id_bounds = flat_bytes(self._look_up(segments.dictionary).take(segments.indices))
@@ -72,6 +76,12 @@ class Encoder:
         tokenizer.post_processor = None
         return tokenizer
 
+    @cached_property
+    def _is_closing_mark(self) -> np.ndarray:
+        """The punctuation that ends a word, which excludes the apostrophe and what a special token may hold."""
+        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return _byte_set(set(string.punctuation) - set(f"'{special}"))
+
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         segments = distinct.to_numpy(zero_copy_only=False)
         found = np.fromiter(map(self._memo.get, segments), object, len(segments))
@@ -79,7 +89,7 @@ class Encoder:
 
         data, bounds = flat_bytes(distinct)
         is_short = np.diff(bounds)[missing] <= _MEMO_SEGMENT_BYTES
-        # The first segment of a text would fuse with one put before it, so it has to start a call.
+        # Any other segment than one that opens a word would fuse with the one put before it.
         starts_call = ~_word_openings(data, bounds)[bounds[missing]] | ~is_short
         starts_call[::_SEGMENTS_PER_CALL] = True
         for some in np.split(missing, np.flatnonzero(starts_call))[1:]:
@@ -102,6 +112,10 @@ class Encoder:
         return [ids[start:end] for start, end in pairwise(bounds.tolist())]
 
 
+def _byte_set(characters: Iterable[str]) -> np.ndarray:
+    return np.isin(np.arange(256), list(map(ord, characters)))
+
+
 def _word_openings(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each byte and the end, whether it is ASCII white space that a word follows in the same text.
 

@@ -30,7 +30,7 @@ def by_ranks() -> tiktoken.Encoding:
 
 def tangled_texts(count: int) -> list[str]:
     """Made-up runs of white space, marks, scripts and contractions, which try every kind of boundary."""
-    parts = [*"    \n\n\t\r\v\f\x1c\x85\xa0  　", "'s", "'", "the", "Ab", "12", "!?", "<|endoftext|>"]
+    parts = [*"    \n\n\t\r\v\f\x1c\x85\xa0  　", "'s", "'", "the", "Ab", "12", "!?", ".", "<|endoftext|>"]
     parts += [*"ẹ́İßΣ中각Åﬁ̈́\U0001f600…\x00", "aaaaaaa", "======"]
     chance = random.Random(count)
     return ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(count)]
