@@ -1,6 +1,6 @@
 """The user figures and panels of the dashboard, computed from activity rows and star facts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import MICROS_PER_DAY, utc_day
@@ -83,7 +83,7 @@ def leaderboard(activity: DataFrame, size: int = 50) -> DataFrame:
 
 def leaderboard_from_stars(stars: DataFrame, size: int = 50) -> DataFrame:
     """The leaderboard without an activity table. Users are ranked first, and only the winners get lists and gaps."""
-    winners = materialize(top_overall(multi_repo_users(repo_counts_per_user(stars)), activity_order(), size))
+    winners = multi_repo_users(repo_counts_per_user(stars)).orderBy(*activity_order()).limit(size)
     return leaderboard(activity_of(stars, winners), size)
 
 
@@ -105,13 +105,20 @@ def login_cards(activity: DataFrame) -> DataFrame:
     )
 
 
-def drilldown(stars: DataFrame, activity: DataFrame, login: str | None) -> DataFrame:
-    """Every star row of a login in time order, each with the login's card. No rows for an unknown login."""
+def drilldown(stars: DataFrame, activity: DataFrame, login: str | None, few_rows: bool = False) -> DataFrame:
+    """Every star row of a login in time order, each with the login's card. No rows for an unknown login.
+
+    If the login is known to have ``few_rows``, one task numbers them.
+    """
     is_chosen = F.col("user_login") == F.lit(login)
     own_stars = stars.where(is_chosen).select("user_login", "repo", "starred_at")
-    counted = own_stars.groupBy(own_stars.columns).agg(F.count("*").alias("copies"))
-    ordered = with_running_total(counted, [], [F.asc_nulls_last("starred_at"), "repo"], "copies")
-    timeline = repeat_rows(ordered, "copies").withColumn("position", F.expr("running_total - copies + copy"))
+    order = [F.asc_nulls_last("starred_at"), "repo"]
+    if few_rows:
+        place = F.row_number().over(Window.partitionBy("user_login").orderBy(*order))
+        timeline = own_stars.withColumn("position", place.cast("bigint"))
+    else:
+        ordered = with_running_total(own_stars.groupBy(own_stars.columns).count(), [], order, "count")
+        timeline = repeat_rows(ordered, "count").withColumn("position", F.expr("running_total - count + copy"))
     one_card = login_cards(activity.where(is_chosen))
     return timeline.join(F.broadcast(one_card), "user_login").select(
         "position",

@@ -14,7 +14,7 @@ from starloom.analytics.dashboard import (
     login_choices,
 )
 from starloom.functions.dates import utc_today
-from starloom.models.activity import activity_per_user, repo_counts_per_user, stars_of
+from starloom.models.activity import activity_by_sorting, activity_per_user, repo_counts_per_user, stars_of
 from starloom.plans.building import CurrentTables
 from starloom.plans.panels import deliver_panels
 from starloom.sources.inputs import read_input
@@ -58,8 +58,8 @@ def user_drilldown(spark: SparkSession, data_dir: str, login: str | None = None)
     stars = read_input(spark, data_dir, "raw_stars")
     if login is None:
         login = default_login(repo_counts_per_user(stars))
-    their_stars = stars_of(stars, users=stars.where(F.col("user_login") == F.lit(login)))
-    return drilldown(their_stars, activity_per_user(their_stars, list_repos=False), login)
+    their_stars, are_few = stars_of(stars, users=stars.where(F.col("user_login") == F.lit(login)))
+    return drilldown(their_stars, activity_by_sorting(their_stars, list_repos=False), login, are_few)
 
 
 def user_drilldown_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

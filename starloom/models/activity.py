@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import MICROS_PER_DAY, SECONDS_PER_HOUR, elapsed_micros, time_slot
+from starloom.functions.dates import MICROS_PER_DAY, SECONDS_PER_HOUR, time_slot
 from starloom.operators.joins import lookup, repeat_rows, with_key_in
 from starloom.operators.sequences import with_neighbours
-from starloom.sources.scratch import materialize, materialize_counted
+from starloom.sources.scratch import Gathered, gather, materialize
 
 USER = ("user_login", "user_id")
 
@@ -23,40 +23,24 @@ def activity_per_user(stars: DataFrame, list_repos: bool = True) -> DataFrame:
     repeated rows add gaps of 0. For an id with one login the gaps add up to the time from its first star to
     its last, and nothing needs sorting. Only the stars of renamed ids are put in order.
     """
-    if list_repos:
-        repo_columns = [
-            "bigint(size(collect_set(repo))) AS repos_starred_count",
-            "array_join(sort_array(collect_set(repo)), ', ') AS repos_starred",
-        ]
-    else:
-        repo_columns = ["count(DISTINCT repo) AS repos_starred_count"]
-    totals = materialize(
-        stars.groupBy("user_id", "user_login").agg(
-            *map(F.expr, repo_columns),
-            F.expr("min(starred_at) AS first_starred_at"),
-            F.expr("max(starred_at) AS last_starred_at"),
-            F.expr("count(starred_at) AS timed_rows"),
-        )
-    )
-    figures = totals.drop(*USER, "timed_rows").columns
-    gap_micros, gaps = elapsed_micros("first_starred_at", "last_starred_at"), F.col("timed_rows") - 1
-
-    renamed, any_renamed = materialize_counted(totals.groupBy("user_id").count().where("count > 1").drop("count"))
-    if any_renamed:
-        totals = lookup(totals, _gaps_by_login(lookup(stars, renamed, "user_id", "left_semi")), USER, "left")
-        gap_micros, gaps = F.coalesce("gap_micros", gap_micros), F.coalesce("gaps", gaps)
-    mean_gap = F.when(gaps > 0, gap_micros / gaps / MICROS_PER_DAY)
-    return totals.select(*USER, *figures, mean_gap.alias("avg_days_between_stars"))
+    totals = materialize(_totals(stars, list_repos))
+    renamed = totals.groupBy("user_id").agg(F.expr("count(*) > 1 AS ordered")).where("ordered")
+    return _with_mean_gap(lookup(totals, renamed, "user_id", "left"), lookup(stars, renamed, "user_id"))
 
 
 def activity_of(stars: DataFrame, users: DataFrame) -> DataFrame:
     """The activity rows of the ids in ``users``."""
-    return activity_per_user(stars_of(stars, users))
+    return activity_by_sorting(stars_of(stars, users).rows)
+
+
+def activity_by_sorting(stars: DataFrame, list_repos: bool = True) -> DataFrame:
+    """The same rows as ``activity_per_user`` in fewer steps, which suits the stars of few users."""
+    return _with_mean_gap(_totals(stars, list_repos).withColumn("ordered", F.lit(True)), stars)
 
 
-def stars_of(stars: DataFrame, users: DataFrame) -> DataFrame:
-    """User, repo and time of the stars of the ids in ``users``, materialized. Only those stars are shuffled."""
-    return materialize(with_key_in(stars.select(*USER, "repo", "starred_at"), users, "user_id"))
+def stars_of(stars: DataFrame, users: DataFrame) -> Gathered:
+    """User, repo and time of the stars of the ids in ``users``. No other star is shuffled."""
+    return gather(with_key_in(stars.select(*USER, "repo", "starred_at"), users, "user_id"))
 
 
 def repo_counts_per_user(stars: DataFrame) -> DataFrame:
@@ -80,21 +64,43 @@ def star_gaps(stars: DataFrame) -> DataFrame:
     return repeat_rows(ordered, "copies").selectExpr(*star, previous_time)
 
 
-def _gaps_by_login(stars: DataFrame) -> DataFrame:
-    """The number of ``gaps`` of each id and login with a timed star, and their total ``gap_micros``.
+def _totals(stars: DataFrame, list_repos: bool) -> DataFrame:
+    if list_repos:
+        repo_columns = [
+            "bigint(size(collect_set(repo))) AS repos_starred_count",
+            "array_join(sort_array(collect_set(repo)), ', ') AS repos_starred",
+        ]
+    else:
+        repo_columns = ["count(DISTINCT repo) AS repos_starred_count"]
+    return stars.groupBy("user_id", "user_login").agg(
+        *map(F.expr, repo_columns),
+        F.expr("min(starred_at) AS first_starred_at"),
+        F.expr("max(starred_at) AS last_starred_at"),
+        F.expr("count(starred_at) AS timed_rows"),
+    )
+
+
+def _with_mean_gap(totals: DataFrame, stars: DataFrame) -> DataFrame:
+    """Finish the activity rows. ``stars`` are those of the ids whose ``totals`` are marked as ``ordered``.
 
     Of the rows that share an instant, only the first has a gap other than 0. So only instants are put in order,
     and as the host gives whole seconds an hour has no more than 3,600 of them.
     """
-    timed = stars.where("starred_at IS NOT NULL")
     first_login = F.expr("min(struct(repo, user_login IS NULL, user_login)).user_login AS user_login")
-    instants = timed.groupBy("user_id", "starred_at").agg(first_login)
+    instants = stars.where("starred_at IS NOT NULL").groupBy("user_id", "starred_at").agg(first_login)
     hour = time_slot("starred_at", SECONDS_PER_HOUR)
-    openers = with_neighbours(instants, ["user_id"], ["starred_at"], ["starred_at"], chunk=hour).select(
+    measured = (
+        with_neighbours(instants, ["user_id"], ["starred_at"], ["starred_at"], chunk=hour)
+        .groupBy(*USER)
+        .agg(
+            F.expr("sum(unix_micros(starred_at) - unix_micros(previous.starred_at)) AS gap_micros"),
+            F.expr("count_if(previous IS NULL) AS first_rows"),
+        )
+    )
+    micros = "IF(ordered, zeroifnull(gap_micros), unix_micros(last_starred_at) - unix_micros(first_starred_at))"
+    gaps = "(timed_rows - IF(ordered, zeroifnull(first_rows), 1))"
+    return lookup(totals, measured, USER, "left").selectExpr(
         *USER,
-        elapsed_micros("previous.starred_at", "starred_at").alias("gap_micros"),
-        F.expr("IF(previous IS NULL, -1, 0) AS gaps"),
+        *(name for name in totals.columns if name not in (*USER, "timed_rows", "ordered")),
+        f"IF({gaps} > 0, {micros} / {gaps} / {MICROS_PER_DAY}, NULL) AS avg_days_between_stars",
     )
-    every_row = timed.selectExpr(*USER, "0L AS gap_micros", "1 AS gaps")
-    sums = (F.sum(name).alias(name) for name in ("gap_micros", "gaps"))
-    return every_row.unionByName(openers).groupBy(*USER).agg(*sums)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import shuffle_width
@@ -33,13 +33,10 @@ def with_key_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     keys = wanted.select(key).distinct()
     values = [value for (value,) in keys.take(PUSHED_KEYS + 1)]
-    return rows.where(is_one_of(key, values)) if len(values) <= PUSHED_KEYS else lookup(rows, keys, key, "left_semi")
-
-
-def is_one_of(column: str, values: Sequence) -> Column:
-    """Like ``isin``, but None matches null."""
-    among_known = F.col(column).isin([value for value in values if value is not None])
-    return among_known | F.isnull(column) if None in values else among_known
+    if len(values) > PUSHED_KEYS:
+        return lookup(rows, keys, key, "left_semi")
+    among_known = F.col(key).isin([value for value in values if value is not None])
+    return rows.where(among_known | F.isnull(key) if None in values else among_known)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], key_size: str, tile_size: int) -> DataFrame:

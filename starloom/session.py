@@ -28,6 +28,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Page bodies and baskets are small in a shuffle but costly after it. This keeps all cores busy with them.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # Unlike Spark's default INT96, this type has the statistics that let time filters skip files.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Loops and multi-step jobs repeat the same generated code. These let Spark compile it once.

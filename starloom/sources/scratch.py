@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The most rows that one task handles faster than a shuffle would.
+FEW_ROWS = 100_000
+
 # All scratch data of this process lies in one new folder of this name. Nothing outside it is ever removed.
 _RUN_FOLDER = f"starloom-{uuid4().hex}"
 _materialized_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -53,6 +56,19 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["row_count"]
 
 
+class Gathered(NamedTuple):
+    """Materialized rows, and whether they are so few that one task reads them all."""
+
+    rows: DataFrame
+    are_few: bool
+
+
+def gather(rows: DataFrame) -> Gathered:
+    """Materialize narrow rows that are usually few. If they are, no later step on them needs a shuffle."""
+    stored, count = materialize_counted(rows)
+    return Gathered(stored.coalesce(1), True) if count <= FEW_ROWS else Gathered(stored, False)
+
+
 def release(*frames: DataFrame) -> None:
     """Free the files of DataFrames that ``materialize`` returned. Any other DataFrame is left alone."""
     for stored in frames:

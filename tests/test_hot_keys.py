@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from starloom.analytics.audiences import association_rules, most_similar
 from starloom.analytics.lockstep import lockstep_pairs, rings
 from starloom.analytics.lookalikes import lookalike_users
-from starloom.jobs import audiences_sql, behaviour_sql, estimates_sql
+from starloom.jobs import audiences_sql, behaviour_sql, dashboard, dashboard_sql, estimates_sql
 from starloom.models.stars import star_steps
+from starloom.operators import joins
+from starloom.sources import scratch
 from starloom.sources.inputs import read_input
 from tests.builders import rows_of
 from tests.comparison import assert_matches_sql
@@ -34,6 +36,28 @@ def test_result_is_the_same_when_everything_counts_as_hot(spark, on_both_dataset
     on_both_datasets(check)
 
 
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (dashboard.user_drilldown, dashboard_sql.DEFAULT_DRILLDOWN),
+        (dashboard.top_users_leaderboard, dashboard_sql.LEADERBOARD),
+    ],
+    ids=["drilldown", "leaderboard"],
+)
+class TestJobsAboutFewUsers:
+    def test_result_is_the_same_when_they_are_many(self, spark, awkward_dir, monkeypatch, job, statement):
+        monkeypatch.setattr(scratch, "FEW_ROWS", 0)
+        monkeypatch.setattr(joins, "PUSHED_KEYS", 0)
+        assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement)
+
+    def test_their_rows_are_selected_once_and_never_shuffled(self, spark, sample_dir, job, statement):
+        result = job(spark, sample_dir)
+        result.collect()
+        assert len({path.rpartition("/")[0] for path in result.inputFiles()}) == 1
+        assert not any("raw_stars" in path for path in result.inputFiles())
+        assert "hashpartitioning" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_viral_moment_and_popular_repo_are_not_paired_up(spark):
     # 100,000 users star one repo in the same second, and four repos of their own. Users 0 and 1 share theirs.
     stars = spark.range(500_000).selectExpr(
