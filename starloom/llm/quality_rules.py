@@ -39,17 +39,17 @@ class RuleEstimate(NamedTuple):
 
 def word_chars(words: Column) -> Column:
     """The characters in all words."""
-    return F.length(F.array_join(words, "")).cast("bigint")
+    return F.length(F.concat_ws("", words)).cast("bigint")
 
 
-def count_characters(text: Column, character_class: str) -> Column:
-    """The characters that a class of a regular expression matches."""
-    return (F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))).cast("bigint")
+def count_characters(text: Column, characters: str) -> Column:
+    """The characters of the text that belong to a set, written as inside the brackets of a regular expression."""
+    return F.length(F.regexp_replace(text, f"[^{characters}]++", "")).cast("bigint")
 
 
 def symbols(text: Column) -> Column:
     """The characters that are typical of markup, menus and spam."""
-    return count_characters(text, "[#*$%&|<>]")
+    return count_characters(text, "#*$%&|<>")
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -63,9 +63,9 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     Runs are spelled out and sorted only for the few texts in which two of them have the same hash.
     """
 
-    def per_run(value: Callable[[list[Column], Column], Column]) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - window)
-        return F.transform(starts, lambda start: value([words[start + step] for step in range(window)], start))
+    def spelled(start: Column) -> Column:
+        run = F.concat_ws(" ", *(words[start + step] for step in range(window)))
+        return F.struct(run.alias("words"), start.alias("start"))
 
     def starts_of_repeats(runs: Column) -> Column:
         def repeats(run: Column, index: Column) -> Column:
@@ -77,16 +77,37 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
         added = F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(window)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    hashes = per_run(lambda run, _: F.xxhash64(*run))
-    runs = per_run(lambda run, start: F.struct(F.concat_ws(" ", *run).alias("words"), start.alias("start")))
+    runs = F.transform(F.sequence(F.lit(0), F.size(words) - window), spelled)
     return (
         F.when(F.size(words) <= window, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(words) - window, 0)
+        .when(F.size(F.array_distinct(_run_hashes(words, window))) > F.size(words) - window, 0)
         .otherwise(_let(_let(F.sort_array(runs), starts_of_repeats), covered))
         .cast("bigint")
     )
 
 
+def _run_hashes(words: Column, window: int) -> Column:
+    """A hash of each run of ``window`` words, of which there must be one. Each pass doubles the runs' length."""
+
+    def lengthened(hashes: Column, step: int) -> Column:
+        return _let(
+            hashes,
+            lambda shorter: F.transform(
+                F.slice(shorter, step + 1, F.size(shorter)),
+                lambda later, index: F.shiftleft(shorter[index], step).bitwiseXOR(later),
+            ),
+        )
+
+    hashes, length = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(length, window - length):
+        hashes, length = lengthened(hashes, step), length + step
+    return hashes
+
+
+def _non_letters(text: Column) -> Column:
+    return F.length(F.regexp_replace(text, r"[a-z\s\p{L}\p{M}]++", ""))
+
+
 def _worded_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
@@ -108,7 +129,7 @@ STYLE_RULES = (
     Rule("symbols", lambda text, words: _over(symbols(text), 10, F.size(words))),
     Rule("duplicate_lines", lambda text, words: _over(duplicate_lines(text), 50, F.size(_worded_lines(text)))),
     Rule("word_length", lambda text, words: ~word_chars(words).between(2 * F.size(words), 12 * F.size(words))),
-    Rule("few_letters", lambda text, words: _over(count_characters(text, r"[^\s\p{L}\p{M}]"), 50, word_chars(words))),
+    Rule("few_letters", lambda text, words: _over(_non_letters(text), 50, word_chars(words))),
     Rule("capitals", lambda text, words: _over(count_characters(text, r"\p{Lu}"), 50, word_chars(words))),
     Rule("echoed_words", lambda text, words: _over(_echoes(words), 30, F.size(words))),
 )
@@ -142,7 +163,7 @@ def cheapest_order(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size:
     return [estimate.rule for estimate in sorted(estimates, key=lambda e: -e.rejection_rate / e.seconds)]
 
 
-def estimate_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = SAMPLE_SIZE) -> list[RuleEstimate]:
+def estimate_rules(docs: DataFrame, rules: Sequence[Rule], sample_size: int = SAMPLE_SIZE) -> list[RuleEstimate]:
     """Count and time each rule on about ``sample_size`` random texts."""
     share = min(1.0, sample_size / max(docs.count(), 1))
     with materialized(docs.select("text").sample(share, seed=0)) as sample:
