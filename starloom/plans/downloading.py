@@ -17,20 +17,17 @@ from starloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 RETRY_DELAY_SECONDS = 300
-# The repos whose replies are landed together. A stopped run loses the requests of one such group at most.
-GROUP_SIZE = 2_000
 
 
 class Download:
-    """One numbered run of requests, which lands its replies in the warehouse's fetch log.
+    """One numbered run of requests, which lands its replies in the warehouse's fetch log, a group of repos at a time.
 
     With ``resume`` it continues the latest run, and asks for nothing that this has landed.
     """
 
-    def __init__(self, warehouse: Warehouse, host: Host, resume: bool = False, group_size: int = GROUP_SIZE):
+    def __init__(self, warehouse: Warehouse, host: Host, resume: bool = False):
         self.host = host
         self._log = warehouse.table(FETCH_LOG)
-        self._group_size = group_size
         last_run = int(self._log.last_tag().partition(".")[0] or 0)
         self._run = last_run if resume else last_run + 1
 
@@ -43,7 +40,7 @@ class Download:
         done = self._log.read().where(this_pass).select("repo").distinct()
         pending, count = materialize_counted(sources.join(done, "repo", "left_anti"))
         write = self._log.upsert if attempt == 1 else self._log.append
-        groups = math.ceil(count / self._group_size)
+        groups = math.ceil(count / self.host.group_size)
         for group in range(groups):
             members = pending.where(F.pmod(F.hash("repo"), F.lit(groups)) == group)
             earlier = self._log.read().withColumn("same_run", F.col("run") == self._run)

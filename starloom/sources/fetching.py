@@ -5,6 +5,7 @@ the credential that paid for it. A request that got no reply has nulls for the r
 requests, so land it before anything else reads it.
 """
 
+import sys
 from collections.abc import Callable, Iterator
 from itertools import islice
 from typing import NamedTuple, Protocol
@@ -36,30 +37,36 @@ _LOG_BATCH_ROWS = 256
 
 
 class Host(Protocol):
-    """Where listings come from, and the ``client`` whose rules and clock apply."""
+    """Where listings come from, the ``client`` whose rules and clock apply, and how many repos to land at a time."""
 
     client: Client
+    group_size: int
 
     def fetch(self, sources: DataFrame, earlier: DataFrame) -> DataFrame:
         """One pass over the sources' listings, given the fetch log so far with a column ``same_run``."""
 
 
 class LiveHost(NamedTuple):
-    """A host behind a transport. The requests of the last hour count against each credential's budget."""
+    """A host behind a transport. The requests of the last hour count against each credential's budget.
+
+    A stopped run loses the requests of one group at most.
+    """
 
     transport: Transport
     client: Client
+    group_size: int = 2_000
 
     def fetch(self, sources: DataFrame, earlier: DataFrame) -> DataFrame:
-        recent = earlier.where(F.unix_seconds("fetched_at") >= self.client.clock.now() - SECONDS_PER_HOUR)
-        return fetch(sources, self.transport, self.client, recent)
+        an_hour_ago = F.timestamp_seconds(F.lit(self.client.clock.now() - SECONDS_PER_HOUR))
+        return fetch(sources, self.transport, self.client, earlier.where(F.col("fetched_at") >= an_hour_ago))
 
 
 class RecordedHost(NamedTuple):
-    """Recorded replies standing in for the host. Each answers once in a run."""
+    """Recorded replies standing in for the host. Each answers once in a run. Asking again costs no budget."""
 
     replies: DataFrame
     client: Client
+    group_size: int = sys.maxsize
 
     def fetch(self, sources: DataFrame, earlier: DataFrame) -> DataFrame:
         consumed = earlier.where("same_run").select("response_id")

@@ -83,7 +83,7 @@ def test_a_stopped_download_resumes_after_its_last_group_and_within_its_budget(s
             return super().fetch(sources, earlier)
 
     with pytest.raises(InterruptedError):
-        Download(warehouse, StoppingHost(*host), group_size=6).land(sources)
+        Download(warehouse, StoppingHost(host.transport, host.client, group_size=6)).land(sources)
     assert 0 < len(requests_in(tmp_path / "journal")) <= 9
     landed = Download(warehouse, host, resume=True).land(sources)
     assert list(requests_in(tmp_path / "journal").values()) == [1] * 12
