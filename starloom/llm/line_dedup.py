@@ -1,10 +1,11 @@
 """Removal of boilerplate: lines that many documents have in common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import DIGEST, ROW_KEY, Documents, ascii_lower, digest, or_empty
 from starloom.llm.salting import salt, salted_lookup, salts_seen
+from starloom.sources.scratch import materialize, materialized
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
@@ -22,33 +23,45 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
     below all others. Other columns are kept, unless they have a result's name. No rows give no rows.
     """
     documents = Documents(docs)
-    lines = F.split(or_empty("text"), "\n")
-    hashed = (
-        documents.rows.select(*ROW_KEY, "doc_id", lines.alias("lines"))
-        .select(*ROW_KEY, "doc_id", F.posexplode_outer("lines").alias("position", "line"))
+    with materialized(_hashed_lines(documents.rows, min_length)) as hashed:
+        dropped = materialize(_positions_to_drop(hashed, min_documents))
+
+    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), position -> lines[position])")
+    results = {
+        "text": F.when(F.isnull("dropped"), F.col("text")).otherwise(F.array_join(kept, "\n")),
+        "n_lines": F.size("lines").cast("bigint"),
+        "n_dropped": F.zeroifnull(F.array_size("dropped")).cast("bigint"),
+    }
+    reassembled = documents.beside(dropped).withColumn("lines", _lines()).withColumns(results)
+    return documents.result(reassembled, "n_lines", "n_dropped") if report else documents.result(reassembled)
+
+
+def _lines() -> Column:
+    return F.split(or_empty("text"), "\n")
+
+
+def _hashed_lines(rows: DataFrame, min_length: int) -> DataFrame:
+    """The ``position`` and digest of every normalised line that is long enough to be dropped."""
+    return (
+        rows.select(*ROW_KEY, "doc_id", F.posexplode(_lines()).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
-        .where(F.length("line") >= min_length)
+        .where(F.length(F.substring("line", 1, min_length)) >= min_length)
         .withColumn("line", ascii_lower(F.col("line")))
         .select(*ROW_KEY, "doc_id", "position", *digest("line"), salt(*ROW_KEY))
     )
+
+
+def _positions_to_drop(hashed: DataFrame, min_documents: int) -> DataFrame:
+    """For each document that loses lines, the positions of the ``dropped`` ones."""
     holders = hashed.groupBy(*DIGEST, "doc_id").agg(salts_seen())
     common = (
         holders.groupBy(DIGEST)
         .agg(F.count("*").alias("holders"), F.max("doc_id").alias("keeper"), F.bit_or("salts").alias("salts"))
         .where(F.col("holders") >= min_documents)
     )
-    dropped = (
+    return (
         salted_lookup(hashed, common, DIGEST)
         .where("NOT doc_id <=> keeper")
         .groupBy(ROW_KEY)
         .agg(F.collect_set("position").alias("dropped"))
     )
-
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), position -> lines[position])")
-    results = {
-        "text": F.when(F.isnull("dropped"), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        "n_lines": F.size("lines").cast("bigint"),
-        "n_dropped": F.zeroifnull(F.array_size("dropped")).cast("bigint"),
-    }
-    reassembled = documents.beside(dropped).withColumn("lines", lines).withColumns(results)
-    return documents.result(reassembled, "n_lines", "n_dropped") if report else documents.result(reassembled)
