@@ -3,6 +3,9 @@
 Cheap stages come first, so that costly ones see less text. Common lines go before near duplicates are sought, so
 that boilerplate neither joins different documents nor parts copies. Near duplicates go before repeated passages,
 since that stage would otherwise erase every copy of a document.
+
+Every stage reads texts of any length whole, accepts null and shared ids, and gives no rows for no rows. All but the
+last return exactly the columns that they were given, whatever their names, and leave nulls in them as they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,27 +23,40 @@ from starloom.sources.scratch import materialize, release, shuffles_freed
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that no quality rule rejects."""
+    """Keep the documents that no quality rule rejects. Null and empty texts go, and repeated rows are judged alike."""
     return drop_rejected(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that three or more documents share in only one of them."""
+    """Leave each line that three or more documents share in only the one with the largest id.
+
+    Every row stays, even if its text is or becomes empty; a null text stays null. Repeated rows count as one document.
+    """
     return _as_documents(drop_common_lines(docs.drop("n_chars"), report=False), docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: that with the smallest id, then the smallest hash.
+
+    Repeated rows are one group, and so are all null and empty texts.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 35 words or more that occurs twice."""
+    """Cut out every passage of 35 words or more that occurs twice, from all its places.
+
+    Every row stays, even if its text is or becomes empty; a null text stays null. Repeated rows erase each other.
+    """
     return _as_documents(remove_repeated_passages(docs.drop("n_chars"), report=False), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and return their pieces, each with its ids, their checksum and its place in a sequence."""
+    """Tokenize the documents and return their pieces, each with its ids, their checksum and its place in a sequence.
+
+    A null or empty text is one piece that holds the end id. Repeated rows are each packed, pieces of equal length are
+    placed in the order of their ids, and other columns are ignored.
+    """
     placed = place_pieces(cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
     checksum = F.crc32("packed_ids").alias("ids_crc32")
     return placed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "packed_ids")
