@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -44,3 +45,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_a_run_that_rejects_everything_packs_nothing(spark, tmp_path):
     table_of(spark, [(1, "short"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(("stage", "rows"), list(zip(dict(corpus_pipeline.STAGES).values(), (7, 14, 10, 14, 14))))
+def test_each_stage_alone_takes_odd_rows(spark, stage, rows):
+    result = stage(spark, with_clashing_columns(table_of(spark, ODD_DOCS), "piece", "outcome", "row"), "unused")
+    assert (result.where("piece = 0") if stage is corpus_pipeline.pack_sequences else result).toArrow().num_rows == rows
