@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.dates import SECONDS_PER_HOUR
 from starloom.operators.joins import lookup, spread
 from starloom.operators.ordering import first_per_group
+from starloom.session import shuffle_width
 from starloom.sources import host
 from starloom.sources.files import Folder
 from starloom.sources.host import Client, HttpTransport, ReplayTransport, Transport
@@ -175,5 +176,6 @@ def _run(
         while chunk := list(islice(log_rows, _LOG_BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    queued = spread(work, *_LANE).sortWithinPartitions(*_LANE, "repo", *order)
-    return queued.mapInArrow(fetch_partition, schema)
+    # Paced lanes are few and sleep. Ranges give each a task of its own where hashing would let two share one.
+    dealt = work.repartitionByRange(shuffle_width(work.sparkSession), *_LANE) if client.pacing else spread(work, *_LANE)
+    return dealt.sortWithinPartitions(*_LANE, "repo", *order).mapInArrow(fetch_partition, schema)

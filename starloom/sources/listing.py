@@ -31,6 +31,7 @@ _USER_FIELDS = {
     "avatar_url": ("_item.user.avatar_url", "STRING"),
     "html_url": ("_item.user.html_url", "STRING"),
 }
+_FIELDS = _USER_FIELDS | {"starred_at": ("_item.starred_at", "STRING")}
 
 # An ISO 8601 date and time with Z or an offset. Separators, seconds and their fraction are optional.
 _INSTANT_PATTERN = r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
@@ -94,16 +95,15 @@ def decode_items(replies: DataFrame) -> DataFrame:
         .selectExpr("*", "items IS NOT NULL AS valid_body")
         .selectExpr(*kept, "valid_body", "posexplode_outer(items) AS (_index, _item)")
     )
-    readable = " AND ".join(
-        f"schema_of_variant({field}) IN ('{kind}', 'VOID')" for field, kind in _USER_FIELDS.values()
-    )
-    return items.selectExpr(
+    readable = " AND ".join(f"_{name}_kind IN ('{kind}', 'VOID')" for name, (_, kind) in _USER_FIELDS.items())
+    kinds = (f"schema_of_variant({field}) AS _{name}_kind" for name, (field, _) in _FIELDS.items())
+    return items.selectExpr("*", *kinds).selectExpr(
         *kept,
         "valid_body",
         "coalesce(_index + 1, 0) AS item_position",
-        *(f"{_if_typed(field, kind)} AS {name}" for name, (field, kind) in _USER_FIELDS.items()),
+        *map(_if_typed, _USER_FIELDS),
         f"coalesce({readable}, false) AS user_readable",
-        f"{_if_typed('_item.starred_at', 'STRING')} AS starred_at",
+        _if_typed("starred_at"),
         "_item.starred_at IS NOT NULL AND NOT is_variant_null(_item.starred_at) AS has_time",
         "fetched_at AS extracted_at",
     ).withColumn("starred_at", parse_instant(F.col("starred_at")))
@@ -120,5 +120,6 @@ def with_reject_reason(items: DataFrame) -> DataFrame:
     return items.where("item_position > 0 OR NOT valid_body").withColumn("reason", F.expr(reason))
 
 
-def _if_typed(field: str, kind: str) -> str:
-    return f"IF(schema_of_variant({field}) = '{kind}', try_cast({field} AS {kind}), NULL)"
+def _if_typed(name: str) -> str:
+    field, kind = _FIELDS[name]
+    return f"IF(_{name}_kind = '{kind}', try_cast({field} AS {kind}), NULL) AS {name}"
