@@ -55,9 +55,9 @@ class Features:
 class Ftrl:
     """The learning rate ``alpha / (beta + root of the squared gradients)`` and the two penalties."""
 
-    alpha: float = 4.0
-    beta: float = 0.5
-    l1: float = 0.05
+    alpha: float = 8.0
+    beta: float = 1.0
+    l1: float = 0.2
     l2: float = 0.001
 
     def weights(self, pulls: np.ndarray, squares: np.ndarray) -> np.ndarray:

@@ -50,7 +50,8 @@ def test_without_examples_every_score_is_a_half(spark):
 
 def test_held_out_accuracy_and_no_use_of_held_out_labels(spark, sample_dir, tmp_path):
     scores, labels = quality_scores(spark, sample_dir), read_corpus_table(spark, sample_dir, "labels")
-    recall = scores.where("held_out").join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(int(predicted = quality))"))
+    held_out = scores.where("held_out").join(labels, "doc_id")
+    recall = held_out.groupBy("quality").agg(F.expr("avg(int(predicted = quality))"))
     assert sum(dict(recall.collect()).values()) / 2 >= 0.9
 
     flip = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
