@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starloom.llm.batches import hash_words, share, text_function
 from starloom.llm.corpus import Documents, or_empty
 from starloom.operators.joins import spread
-from starloom.sources.scratch import materialize_counted, materialized, release
+from starloom.sources.scratch import materialize_counted, materialized, release, shuffles_freed
 
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -130,7 +130,7 @@ def train_quality_model(
         .withColumns({"lot": lot, "shard": F.pmod(lot, F.lit(shards))})
     )
     sums = np.zeros((2, features.count))
-    with materialized(labelled) as examples:
+    with materialized(labelled) as examples, shuffles_freed(docs.sparkSession):
         for _ in range(epochs):
             sums = sums + _added_by_shards(examples, sums, features, ftrl) / shards
     release(chosen)
