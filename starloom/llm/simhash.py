@@ -1,14 +1,14 @@
 """Near-duplicate documents by SimHash: texts are linked if their 64-bit fingerprints differ in few bits.
 
-The bits are divided into one block more than may differ, so linked fingerprints agree on a whole block. Each
-distinct fingerprint goes to one shard per block, chosen by that block's bits. A shard is indexed by BK-trees of
-bounded size, as many as it needs, and its fingerprints search only those.
+The bits are divided into more blocks than bits may differ, so linked fingerprints agree on whole blocks. Each
+distinct fingerprint goes to one shard for every choice of such blocks, picked by their bits. A shard is indexed by
+BK-trees of bounded size, as many as it needs, and its fingerprints search only those.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -78,17 +78,31 @@ def hamming_links(
     """Enough links (``node, target``) to connect the ``count`` distinct fingerprints ``node`` as all close pairs do."""
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits")
-    blocks = max_distance + 1
-    members = _shard_parts(nodes, blocks, max(1, math.ceil(2 * blocks * count / tree_size)), tree_size)
+    masks = shard_masks(count, max_distance, tree_size)
+    entries = len(masks) * count
+    members = _shard_parts(nodes, masks, max(1, math.ceil(2 * entries / tree_size)), tree_size)
     built = members.mapInArrow(_build_trees, "shard bigint, part bigint, values array<bigint>, edges array<bigint>")
     with materialized(built) as trees:
         # Links have no direction, so a part searches its own tree and those of the parts before it.
         probes = trees.selectExpr("shard", "explode(sequence(0, part)) AS part", "values AS probes")
-        shipped = F.broadcast(trees) if blocks * count <= broadcast_nodes else trees.hint("merge")
+        shipped = F.broadcast(trees) if entries <= broadcast_nodes else trees.hint("merge")
         searches = spread(probes.join(shipped, ["shard", "part"]), "shard", "part", "probes")
         return materialize(searches.mapInArrow(partial(_search, radius=max_distance), "node bigint, target bigint"))
 
 
+def shard_masks(count: int, max_distance: int, tree_size: int) -> list[int]:
+    """Signed masks such that two fingerprints within ``max_distance`` agree on all bits of at least one.
+
+    A mask has one block of bits, or up to three where ``count`` fingerprints would otherwise overfill the shards.
+    """
+    for agreeing in (1, 2, 3):
+        blocks = min(max_distance + agreeing, 64)
+        if count <= tree_size << 64 * agreeing // blocks:
+            break
+    block_masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
+    return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(block_masks, blocks - max_distance)]
+
+
 def _grouped(documents: Documents, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key, id and fingerprint (``node``), with the key and id of its group's ``leader``."""
     if shingle_words < 1:
@@ -101,11 +115,9 @@ def _grouped(documents: Documents, shingle_words: int, max_distance: int) -> Dat
     return salted_lookup(prints, with_component_minimum(nodes, links, "leader"), ["node"])
 
 
-def _shard_parts(nodes: DataFrame, blocks: int, shards: int, tree_size: int) -> DataFrame:
+def _shard_parts(nodes: DataFrame, masks: list[int], shards: int, tree_size: int) -> DataFrame:
     """The fingerprints (``values``) of each ``shard``, hashed into ``part``s of about ``tree_size`` at most."""
-    masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-    block_bits = [F.col("node").bitwiseAND(mask - (mask >> 63 << 64)) for mask in masks]
-    homes = [F.pmod(F.xxhash64(F.lit(block), bits), F.lit(shards)) for block, bits in enumerate(block_bits)]
+    homes = [F.expr(f"pmod(xxhash64({mask}L, node & {mask}L), {shards})") for mask in masks]
     entries = nodes.select("node", salt("node"), F.explode(F.array_distinct(F.array(*homes))).alias("shard"))
     sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("parts"), salts_seen())
     return (

@@ -7,7 +7,7 @@ import xxhash
 
 from starloom.llm import bk_tree
 from starloom.llm.bk_tree import BkTree, hamming
-from starloom.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
+from starloom.llm.simhash import drop_near_duplicates, hamming_links, shard_masks, simhash_groups
 from starloom.session import small_frame
 from tests.llm.texts import ODD_DOCS, components, documents, in_order, prose, rows_of, with_clashing_columns
 
@@ -45,6 +45,14 @@ def test_tree_search_skips_most_nodes(monkeypatch):
     assert sum(compared) < 0.15 * 2000**2
 
 
+@pytest.mark.parametrize(("count", "radius", "expected"), [(10**6, 2, 3), (10**11, 2, 6), (10**11, 3, 20), (5, 0, 1)])
+def test_some_mask_avoids_any_bits_that_may_differ(count, radius, expected):
+    masks = shard_masks(count, radius, tree_size=2048)
+    assert len(masks) == expected
+    for bits in combinations(range(64), radius):
+        assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
+
+
 @pytest.mark.parametrize(("radius", "broadcast_nodes"), [(2, 0), (3, 10_000)])
 def test_split_shards_connect_what_all_pairs_connect(spark, radius, broadcast_nodes):
     values = clustered_fingerprints(900).tolist()
