@@ -149,6 +149,8 @@ def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
     values, starts = vectors.flatten().to_numpy().astype(np.float64), np.cumsum(lengths) - lengths
     values /= np.repeat(np.hypot.reduceat(np.abs(values), starts), lengths)
+    if (lengths == width).all():
+        return values.reshape(-1, width)
     rows, columns = np.repeat(np.arange(len(lengths)), lengths), ranges(np.zeros_like(starts), lengths)
     inside = columns < width
     units = np.zeros((len(lengths), width))
