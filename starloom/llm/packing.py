@@ -19,7 +19,7 @@ from starloom.llm.packing_plan import Run, plan_runs
 from starloom.llm.tokenizing import ID_TYPE, Encoder, valid_text
 from starloom.operators.ordering import with_position
 from starloom.session import small_frame
-from starloom.sources.scratch import materialized
+from starloom.sources.scratch import materialize
 
 CAPACITY = 2048
 
@@ -62,35 +62,40 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, e
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add a ``sequence_id`` and an ``offset`` to ``pieces`` (``doc_id, piece, length``); both count from 0 without gaps.
+    """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id, piece, length``); both count from 0 without gaps.
 
     Pieces of equal length take their places in the order of id and piece, a null id first. Repeated rows each get
-    a place. Other columns are kept, unless they have a result's name. No rows give no rows.
+    a place. Other columns are kept, unless they have a result's name, and are shuffled once. No rows give no rows.
     """
-    whole_rows = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece"))
     # The hash settles ties between different rows, and the serial number lets a flood of equal ones be split.
-    with materialized(whole_rows.withColumn("serial", F.monotonically_increasing_id())) as stored:
-        histogram = dict(stored.groupBy("length").count().collect())
-        ranked = with_position(stored, ["length"], ["piece.doc_id", "piece.piece", F.xxhash64("piece"), "serial"])
+    order = ["doc_id", "piece", "row_hash", "serial"]
+    stored = materialize(
+        pieces.drop("sequence_id", "offset")
+        .select("length", "doc_id", "piece", F.struct("*").alias("row"))
+        .withColumns({"row_hash": F.xxhash64("row"), "serial": F.monotonically_increasing_id()})
+    )
+    histogram = dict(stored.groupBy("length").count().collect())
 
     # Each length adds a few groups of sequences, and filling a group at least halves its room. So the number of
     # runs is of the order of capacity * log(capacity), whatever the corpus.
     schema = ", ".join(f"{name} bigint" for name in Run._fields)
     runs = small_frame(pieces.sparkSession, plan_runs(histogram, capacity), schema)
-    return (
-        ranked.join(F.broadcast(runs), "length")
+    places = (
+        with_position(stored.drop("row"), ["length"], order)
+        .join(F.broadcast(runs), "length")
         .withColumn("index", F.expr("position - 1 - first_rank"))
         .where("index >= 0 AND index < pieces")
         .selectExpr(
-            "piece.*",
+            "serial",
             "first_sequence + index DIV per_sequence AS sequence_id",
             "first_offset + index % per_sequence * length AS offset",
         )
     )
+    return stored.join(places.hint("shuffle_hash"), "serial").select("row.*", "sequence_id", "offset")
 
 
 def join_pieces(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``, with its ``packed_ids`` and the ``doc_ids`` and ``lengths`` of its pieces in order."""
+    """One row per ``sequence_id``: its ``packed_ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "packed_ids")))
     return (
         placed.groupBy("sequence_id")
