@@ -5,14 +5,15 @@ training files store them.
 """
 
 import os
+import re
 import string
+import struct
 from collections.abc import Iterable
 from functools import cached_property
-from itertools import pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,10 +23,11 @@ from starloom.llm.batches import cut_bytes, flat_bytes, is_ascii_space
 ID_TYPE = np.dtype("<u4")
 
 # The most segments, of about 150 bytes each, that a worker remembers, and the longest that it does.
-_MEMO_SEGMENTS = 1_300_000
+_MEMO_SEGMENTS = 680_000
 _MEMO_SEGMENT_BYTES = 48
-_SEGMENTS_PER_CALL = 50
-_PROBE_SEGMENTS = [b"Two ", b" words", b",\n", b"\nit's", b" a", b"\ttest", b":", b" 12 \n", b" of", b" the", b". "]
+# The letters of the Latin, Greek and Cyrillic blocks, none of which combines with another when normalised.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_PROBE = "Two  words,\n\nit's a\ttest: 12 \n of the. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,8 +51,7 @@ class Encoder:
         """``definition`` is a tokenizer in the library's JSON format. Its truncation and padding are ignored."""
         self._definition = definition
         self._memo: dict[bytes, bytes] = {}
-        alone = [ids for segment in _PROBE_SEGMENTS for ids in self._encode_together([segment])]
-        if self._encode_together(_PROBE_SEGMENTS) != alone:
+        if self.encode(pa.array([_PROBE]))[0].as_py() != self._encode_segment(_PROBE.encode()):
             raise ValueError("The tokenizer must treat each word, with the white space before it, on its own")
 
     def __getstate__(self) -> dict:
@@ -79,37 +80,49 @@ class Encoder:
     @cached_property
     def _is_closing_mark(self) -> np.ndarray:
         """The punctuation that ends a word, which excludes the apostrophe and what a special token may hold."""
-        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        return _byte_set(set(string.punctuation) - set(f"'{special}"))
+        return _byte_set(set(string.punctuation).difference("'", *self._added_tokens()))
+
+    @cached_property
+    def _plain_words(self) -> tuple[re.Pattern, dict[int, str]]:
+        """The segments that reach the tokenizer's model as one piece, and how it sees each of their characters."""
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def pieces(text: str) -> list[str]:
+            text = text if normalizer is None else normalizer.normalize_str(text)
+            return [text] if pre_tokenizer is None else [piece for piece, _ in pre_tokenizer.pre_tokenize_str(text)]
+
+        letters = "".join(letter for letter in _LETTERS if len(pieces(f"a{letter}a")) == 1)
+        spellings = {ord(letter): "".join(pieces(letter)) for letter in letters} | {32: "".join(pieces(" a"))[:-1]}
+        longest_word = f" {letters}{letters[::-1]}"
+        is_reliable = pieces(longest_word) == [longest_word.translate(spellings)] and not any(
+            token.strip().isalpha() for token in self._added_tokens()
+        )
+        return re.compile(f" [{letters}]+" if is_reliable else "(?!)"), spellings
+
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         segments = distinct.to_numpy(zero_copy_only=False)
         found = np.fromiter(map(self._memo.get, segments), object, len(segments))
         missing = np.flatnonzero(np.equal(found, None))
+        found[missing] = np.fromiter(map(self._encode_segment, segments[missing]), object, len(missing))
 
-        data, bounds = flat_bytes(distinct)
-        is_short = np.diff(bounds)[missing] <= _MEMO_SEGMENT_BYTES
-        # Any other segment than one that opens a word would fuse with the one put before it.
-        starts_call = ~_word_openings(data, bounds)[bounds[missing]] | ~is_short
-        starts_call[::_SEGMENTS_PER_CALL] = True
-        for some in np.split(missing, np.flatnonzero(starts_call))[1:]:
-            found[some] = np.fromiter(self._encode_together(segments[some]), object, len(some))
-
-        new = missing[is_short][:_MEMO_SEGMENTS]
+        new = missing[pc.binary_length(distinct).to_numpy()[missing] <= _MEMO_SEGMENT_BYTES][:_MEMO_SEGMENTS]
         # Common words are met early, so the latest arrivals are the least useful.
         for _ in range(len(self._memo) + len(new) - _MEMO_SEGMENTS):
             self._memo.popitem()
         self._memo.update(zip(segments[new], found[new]))
         return pa.array(found, pa.large_binary())
 
-    def _encode_together(self, segments: list[bytes]) -> list[bytes]:
-        """Encode segments as one text, which is faster than one by one, and part the ids by their offsets."""
-        texts = list(map(bytes.decode, segments))
-        encoding = self._tokenizer.encode("".join(texts), add_special_tokens=False)
-        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-        bounds = starts.searchsorted(np.cumsum([0, *map(len, texts)])) * ID_TYPE.itemsize
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+    def _encode_segment(self, segment: bytes) -> bytes:
+        """A plain word goes straight to the model, since normalising and splitting it would cost twice as much."""
+        text, (plain_word, spellings) = segment.decode(), self._plain_words
+        if plain_word.fullmatch(text):
+            ids = [token.id for token in self._tokenizer.model.tokenize(text.translate(spellings))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _byte_set(characters: Iterable[str]) -> np.ndarray:

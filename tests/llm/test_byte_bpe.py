@@ -33,7 +33,9 @@ def tangled_texts(count: int) -> list[str]:
     parts = [*"    \n\n\t\r\v\f\x1c\x85\xa0  　", "'s", "'", "the", "Ab", "12", "!?", ".", "<|endoftext|>"]
     parts += [*"ẹ́İßΣ中각Åﬁ̈́\U0001f600…\x00", "aaaaaaa", "======"]
     chance = random.Random(count)
-    return ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(count)]
+    letters = list(filter(str.isalpha, map(chr, range(0x600))))
+    words = " ".join("".join(chance.choices(letters, k=chance.randrange(1, 6))) for _ in range(count))
+    return [words, *("".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(count))]
 
 
 def unpacked(packed: pa.Array) -> list[list[int]]:
