@@ -24,8 +24,9 @@ def stock_of(lengths: list[int], capacity: int) -> np.ndarray:
 def fewest_sequences(lengths: tuple[int, ...], capacity: int, rooms: tuple[int, ...] = ()) -> int:
     if not lengths:
         return len(rooms)
-    choices = [(*rooms, capacity - lengths[-1])]
-    choices += [(*rooms[:i], room - lengths[-1], *rooms[i + 1 :]) for i, room in enumerate(rooms) if room >= lengths[-1]]
+    length = lengths[-1]
+    choices = [(*rooms, capacity - length)]
+    choices += [(*rooms[:i], room - length, *rooms[i + 1 :]) for i, room in enumerate(rooms) if room >= length]
     return min(fewest_sequences(lengths[:-1], capacity, tuple(sorted(choice))) for choice in choices)
 
 
@@ -115,7 +116,8 @@ def test_every_piece_gets_a_place_and_little_room_is_wasted(spark):
     length = "if(id % 3 = 0, 7, 1 + pmod(hash(id), 100)) AS length"
     pieces = spark.range(3000).selectExpr("nullif(id % 50, 0) AS doc_id", "0 AS piece", length)
     placed = place_pieces(with_clashing_columns(pieces, "offset", "index", "pieces", "serial"), capacity=100)
-    assert rows_of(placed, "doc_id", "length", "serial") == [(*row, "mine") for row in rows_of(pieces, "doc_id", "length")]
+    given_rows = rows_of(pieces, "doc_id", "length")
+    assert rows_of(placed, "doc_id", "length", "serial") == [(*row, "mine") for row in given_rows]
     fills = fills_of(rows_of(placed, "sequence_id", "offset", "length"), 100)
     assert len(fills) <= 1.01 * sum(fills) / 100
 
