@@ -4,7 +4,8 @@ Unit vectors have a cosine of at least t exactly if they lie within epsilon = sq
 are sorted by their cells in a grid of that width over the leading principal axes. The sorted sequence is then
 joined with itself recursively: two intervals are skipped if the boxes around them are more than epsilon apart,
 and split otherwise. Projecting never lengthens a distance, so no link is lost. Spark joins carry the recursion
-down to pairs of blocks, and the task of each pair carries it on to short runs, which it compares in full.
+down to pairs of blocks, and the task of each pair carries it on to short runs. There the leading axes bound each
+cosine from above, and only the vectors that this cannot rule out are compared in full.
 
 How much is skipped depends on the data. Vectors that spread over several cells along their leading axes are
 joined in close to linear time; for vectors that point evenly in all of many directions the work is quadratic.
@@ -12,7 +13,6 @@ joined in close to linear time; for vectors that point evenly in all of many dir
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,25 +28,32 @@ from starloom.llm.salting import salt, salted_lookup, salts_seen
 from starloom.operators.joins import lookup, spread
 from starloom.operators.ordering import with_position
 from starloom.session import small_frame
-from starloom.sources.scratch import materialize, materialize_counted
+from starloom.sources.scratch import materialize, materialize_counted, release
 
 # The parts into which Spark splits an interval, and the run length at which a task stops splitting.
 _FAN = 8
 _RUN = 256
 # Added to epsilon, so that rounding in the projection cannot skip a pair.
 _SLACK = 1e-6
+# The axes that bound a cosine from above, and what that bound may lose to single precision.
+_BOUNDING_AXES = 31
+_BOUND_SLACK = 1e-4
+# A block holds about this many numbers at most, and is not made smaller than this many vectors to gain tasks.
+_BLOCK_NUMBERS = 4 << 20
+_SMALL_BLOCK = 8192
 
 _HAS_DIRECTION = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.95, grid_axes: int = 12, block_size: int = 8192
+    vectors: DataFrame, threshold: float = 0.95, grid_axes: int = 12, block_size: int | None = None
 ) -> DataFrame:
     """Link the ``vectors`` (``vec_id, embedding``) whose cosine in double precision is at least ``threshold``.
 
     Returns for each row ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the smallest
-    id that links lead to) and ``kept`` (it is the row's own). A task holds two blocks of ``block_size`` vectors.
-    Copies are merged before the join and pairs are counted where they are found, never listed.
+    id that links lead to) and ``kept`` (it is the row's own). A task holds two blocks of ``block_size`` vectors,
+    by default the ``fitting_block_size``; the result doesn't depend on it. Copies are merged before the join and
+    pairs are counted where they are found, never listed.
 
     Vectors that are null, empty, zero or hold a null or non-finite number link with nothing, and vectors link
     only with those of their own length. Repeated rows and rows with shared or null ids each count, and each get
@@ -66,11 +73,15 @@ def embedding_groups(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("smallest_id"), salts_seen())
     )
     epsilon = math.sqrt(2 - 2 * threshold) + _SLACK
-    nodes, count = materialize_counted(_in_grid_order(materialize(merged), epsilon, grid_axes))
+    distinct, count = materialize_counted(merged)
+    axes = _principal_axes(distinct.select("vector"), max(grid_axes, _BOUNDING_AXES))
+    block_size = block_size or fitting_block_size(count, len(axes), rows.sparkSession.sparkContext.defaultParallelism)
+    nodes = materialize(_in_grid_order(distinct, epsilon, axes[:, :grid_axes]))
     nodes = nodes.withColumn("block", F.expr(f"node DIV {block_size}"))
+    release(distinct)
 
     pairs = close_blocks(nodes, math.ceil(count / block_size), epsilon)
-    found = materialize(_join_blocks(nodes, pairs, threshold, epsilon))
+    found = materialize(_join_blocks(nodes, pairs, axes, threshold, epsilon))
     degrees = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     groups = with_component_minimum(nodes, found.where("node <> target"), "smallest_id").join(degrees, "node", "left")
     groups = groups.select(*DIGEST, "salts", "smallest_id", F.expr("copies - 1 + zeroifnull(partners) AS n_links"))
@@ -81,6 +92,15 @@ def embedding_groups(
     )
 
 
+def fitting_block_size(count: int, width: int, cores: int) -> int:
+    """The largest blocks of ``count`` vectors that fit a task and still make two pairs of blocks for each core.
+
+    A block is shuffled once for each block close to it, so large blocks mean a small shuffle.
+    """
+    for_all_cores = max(math.ceil(count / math.ceil(2 * math.sqrt(cores))), _SMALL_BLOCK)
+    return min(for_all_cores, math.ceil(_BLOCK_NUMBERS / (width + _BOUNDING_AXES)))
+
+
 def close_blocks(nodes: DataFrame, blocks: int, epsilon: float) -> DataFrame:
     """The pairs (``left <= right``) of the numbered ``block``s whose ``coordinates`` may come within ``epsilon``."""
     extents = materialize(
@@ -109,9 +129,8 @@ def close_blocks(nodes: DataFrame, blocks: int, epsilon: float) -> DataFrame:
     return pairs
 
 
-def _in_grid_order(distinct: DataFrame, epsilon: float, grid_axes: int) -> DataFrame:
-    """Add the ``coordinates`` along the principal axes, and ``node``: the place in the order of cells, from 0."""
-    axes = _principal_axes(distinct.select("vector"), grid_axes)
+def _in_grid_order(distinct: DataFrame, epsilon: float, axes: np.ndarray) -> DataFrame:
+    """Add the ``coordinates`` along the ``axes``, and ``node``: the place in the order of cells, from 0."""
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
@@ -158,39 +177,54 @@ def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     return units
 
 
-def _join_blocks(nodes: DataFrame, pairs: DataFrame, threshold: float, epsilon: float) -> DataFrame:
+def _join_blocks(nodes: DataFrame, pairs: DataFrame, axes: np.ndarray, threshold: float, epsilon: float) -> DataFrame:
     """For each pair of blocks and each ``node`` with links in it: its ``partners`` there and a connected ``target``."""
     wanted = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    members = lookup(nodes.select("block", "node", "copies", "vector", "coordinates"), wanted, "block")
+    members = lookup(nodes.select("block", "node", "copies", "vector"), wanted, "block")
 
     def join(pair: pa.Table) -> pa.Table:
         lengths = pc.list_value_length(pair["vector"])
         alike = (pair.filter(pc.equal(lengths, length)).sort_by("node") for length in pc.unique(lengths))
-        return pa.concat_tables(map(partial(_join_pair, threshold=threshold, epsilon=epsilon), alike))
+        return pa.concat_tables(_join_pair(part, axes, threshold, epsilon) for part in alike)
 
     by_pair = spread(members, "left", "right").groupBy("left", "right")
     return by_pair.applyInArrow(join, "node bigint, partners bigint, target bigint")
 
 
-def _join_pair(pair: pa.Table, threshold: float, epsilon: float) -> pa.Table:
-    vectors, coordinates = pair["vector"].combine_chunks(), pair["coordinates"].combine_chunks()
+def _join_pair(pair: pa.Table, axes: np.ndarray, threshold: float, epsilon: float) -> pa.Table:
+    vectors = pair["vector"].combine_chunks()
     units = _unit_rows(vectors, len(vectors[0]))
+    coordinates = units[:, : len(axes)] @ axes[: units.shape[1]]
+    outlines = _outlines(coordinates)
     nodes, copies, blocks = (pair[name].to_numpy() for name in ("node", "copies", "block"))
     left, right = (_Interval(*blocks.searchsorted(pair[side][0].as_py() + np.arange(2))) for side in ("left", "right"))
 
     partners, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
-    for one, other in _close_runs(coordinates.flatten().to_numpy().reshape(len(nodes), -1), left, right, epsilon):
-        linked = units[one.rows] @ units[other.rows].T >= threshold
+    for one, other in _close_runs(coordinates, left, right, epsilon):
+        possible = outlines[one.rows] @ outlines[other.rows].T >= threshold - _BOUND_SLACK
         if one == other:
-            linked = np.triu(linked, 1)
-        if linked.any():
-            partners[one.rows] += linked @ copies[other.rows]
-            partners[other.rows] += copies[one.rows] @ linked
-            in_one, in_other = np.nonzero(linked)
-            forest.link(one.start + in_one, other.start + in_other)
+            possible = np.triu(possible, 1)
+        if not possible.any():
+            continue
+        firsts = one.start + np.flatnonzero(possible.any(axis=1))
+        seconds = other.start + np.flatnonzero(possible.any(axis=0))
+        linked = (units[firsts] @ units[seconds].T >= threshold) & (firsts[:, None] < seconds)
+        partners[firsts] += linked @ copies[seconds]
+        partners[seconds] += copies[firsts] @ linked
+        in_firsts, in_seconds = np.nonzero(linked & (forest.roots[firsts, None] != forest.roots[seconds]))
+        forest.link(firsts[in_firsts], seconds[in_seconds])
     return pa.table({"node": nodes, "partners": partners, "target": nodes[forest.roots]}).filter(partners > 0)
 
 
+def _outlines(coordinates: np.ndarray) -> np.ndarray:
+    """The coordinates of unit vectors, then the length of what they leave out.
+
+    By the Cauchy-Schwarz inequality, the product of two outlines is at least the cosine of their vectors.
+    """
+    left_out = np.sqrt((1 - np.square(coordinates).sum(axis=1)).clip(min=0))
+    return np.column_stack([coordinates, left_out]).astype(np.float32)
+
+
 class _Interval(NamedTuple):
     start: int
     end: int

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starloom.llm.embedding_dedup import close_blocks, embedding_groups
+from starloom.llm.embedding_dedup import close_blocks, embedding_groups, fitting_block_size
 from starloom.session import small_frame
 from tests.llm.texts import components, in_order, rows_of, with_clashing_columns
 
@@ -58,3 +58,22 @@ def test_distant_blocks_are_never_paired(spark):
     on_a_line = spark.range(2000).selectExpr("id DIV 10 AS block", "array(id / 10d, 0d) AS coordinates")
     pairs = close_blocks(on_a_line, blocks=200, epsilon=0.5)
     assert rows_of(pairs, "left", "right") == in_order((i, j) for i in range(200) for j in (i, i + 1) if j < 200)
+
+
+def test_cosines_closer_to_the_threshold_than_single_precision_are_told_apart(spark):
+    chance = np.random.default_rng(0)
+    rows = []
+    for pair in range(200):
+        along, across = np.linalg.qr(chance.normal(size=(96, 2))).Q.T
+        cosine = 0.95 + (1e-12 if pair % 2 else -1e-12)
+        turned = cosine * along + math.sqrt(1 - cosine**2) * across
+        rows += [(2 * pair, along.tolist()), (2 * pair + 1, turned.tolist())]
+    result = embedding_groups(small_frame(spark, rows, "vec_id bigint, embedding array<double>"))
+    assert rows_of(result, "vec_id", "n_links") == in_order((vec_id, vec_id // 2 % 2) for vec_id in range(400))
+
+
+def test_blocks_grow_with_the_table_until_they_fill_a_task():
+    blocks = [math.ceil(count / fitting_block_size(count, width=64, cores=9)) for count in (100, 60_000, 240_000)]
+    assert blocks == [1, 6, 6]
+    for width in (2, 64, 4096):
+        assert 0 < width * fitting_block_size(10**10, width, cores=9) <= 4 << 20
