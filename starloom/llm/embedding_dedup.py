@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import ranges
+from starloom.llm.batches import ranges, slices
 from starloom.llm.components import Forest, with_component_minimum
 from starloom.llm.corpus import DIGEST, digest
 from starloom.llm.salting import salt, salted_lookup, salts_seen
@@ -74,7 +74,7 @@ def embedding_groups(
     )
     epsilon = math.sqrt(2 - 2 * threshold) + _SLACK
     distinct, count = materialize_counted(merged)
-    axes = _principal_axes(distinct.select("vector"), max(grid_axes, _BOUNDING_AXES))
+    axes = principal_axes(distinct.select("vector"), max(grid_axes, _BOUNDING_AXES))
     block_size = block_size or fitting_block_size(count, len(axes), rows.sparkSession.sparkContext.defaultParallelism)
     nodes = materialize(_in_grid_order(distinct, epsilon, axes[:, :grid_axes]))
     nodes = nodes.withColumn("block", F.expr(f"node DIV {block_size}"))
@@ -143,24 +143,31 @@ def _in_grid_order(distinct: DataFrame, epsilon: float, axes: np.ndarray) -> Dat
     return ordered.withColumn("node", F.col("position") - 1).drop("cells", "position", "group_size")
 
 
-def _principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
-    """The directions of greatest variance, as columns, in the space of the most common vector length."""
+def principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
+    """The directions of greatest variance, as columns, in the space of the most common vector length.
+
+    All vectors count, but their scatter matrix is summed only along some random directions, so that its size is
+    linear in the length. For longer vectors than there are directions the axes are approximate. They are still
+    orthonormal, which is all that an exact join needs.
+    """
     commonest = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return np.ones((1, 1))
     width = commonest["length"]
+    directions = np.linalg.qr(np.random.default_rng(0).normal(size=(width, 2 * count + 2))).Q
+    shape = (width + 1, directions.shape[1] + 1)
 
     def sum_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((width + 1, width + 1))
-        for batch in batches:
-            extended = np.column_stack([_unit_rows(batch["vector"], width), np.ones(batch.num_rows)])
-            sums += extended.T @ extended
+        sums = np.zeros(shape)
+        for batch in slices(batches, "vector"):
+            units, ones = _unit_rows(batch["vector"], width), np.ones(batch.num_rows)
+            sums += np.column_stack([units, ones]).T @ np.column_stack([units @ directions, ones])
         yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
 
     cells = vectors.mapInArrow(sum_products, "cell bigint, total double").groupBy("cell").sum("total").toArrow()
-    sums = cells.sort_by("cell").column(1).to_numpy().reshape(width + 1, width + 1)
-    scatter = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / sums[-1, -1]
-    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :count].copy()
+    sums = cells.sort_by("cell").column(1).to_numpy().reshape(shape)
+    scatter = sums[:-1, :-1] - np.outer(sums[:-1, -1], sums[-1, :-1]) / sums[-1, -1]
+    return np.linalg.svd(scatter, full_matrices=False).U[:, :count].copy()
 
 
 def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:

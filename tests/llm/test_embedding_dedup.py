@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starloom.llm.embedding_dedup import close_blocks, embedding_groups, fitting_block_size
+from starloom.llm.embedding_dedup import close_blocks, embedding_groups, fitting_block_size, principal_axes
 from starloom.session import small_frame
 from tests.llm.texts import components, in_order, rows_of, with_clashing_columns
 
@@ -77,3 +77,13 @@ def test_blocks_grow_with_the_table_until_they_fill_a_task():
     assert blocks == [1, 6, 6]
     for width in (2, 64, 4096):
         assert 0 < width * fitting_block_size(10**10, width, cores=9) <= 4 << 20
+
+
+def test_the_axes_of_long_vectors_are_orthonormal_and_follow_the_variance(spark):
+    chance = np.random.default_rng(0)
+    plane = np.linalg.qr(chance.normal(size=(20_000, 2))).Q
+    points = chance.normal(size=(30, 2)) @ plane.T + chance.normal(scale=1e-5, size=(30, 20_000))
+    vectors = small_frame(spark, [(point,) for point in points.tolist()], "vector array<double>")
+    axes = principal_axes(vectors.coalesce(2), count=3)
+    assert axes.T @ axes == pytest.approx(np.eye(3), abs=1e-9)
+    assert np.linalg.norm(plane.T @ axes[:, :2], axis=0) == pytest.approx([1, 1], abs=0.01)
