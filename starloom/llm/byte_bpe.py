@@ -24,6 +24,8 @@ from starloom.llm.tokenizing import ID_TYPE, Encoder, valid_text
 # GPT-2's pattern for the stretches of text within which tokens are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_OFFSETS = "starts array<int>, ends array<int>"
+
 
 def byte_characters() -> str:
     """The character that stands for each byte: itself if visible in Latin-1, else the next free one from U+0100."""
@@ -66,12 +68,19 @@ class ByteBpe:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def spell(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """The bytes of the ``ids`` between consecutive ``bounds``."""
-        data, token_bounds = self._spelled_tokens(ids)
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        """Three lists for each text: the ids of its tokens, their first characters and their ends."""
+        data, byte_bounds = flat_bytes(self.encoder.encode(texts))
+        ids, bounds = data.view(ID_TYPE), byte_bounds // ID_TYPE.itemsize
+        return [pa.ListArray.from_arrays(bounds, flat.astype(np.int32)) for flat in (ids, *self._offsets(ids, bounds))]
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each list of ids spells."""
+        bounds = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0)))
+        data, token_bounds = self._spelled_tokens(ids.flatten().fill_null(-1).to_numpy())
         return cut_bytes(data, token_bounds[bounds])
 
-    def offsets(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _offsets(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first character of each token in its text, and the one after its last."""
         data, token_bounds = self._spelled_tokens(ids)
         opens_character = data & 0xC0 != 0x80
@@ -94,12 +103,7 @@ def encode(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     whole. Each row is encoded alone, whatever its id and however often it is repeated. Other columns are ignored.
     No rows give no rows.
     """
-
-    def work(codec: ByteBpe, texts: pa.Array) -> list[pa.Array]:
-        ids, bounds = _unpacked(codec.encoder.encode(texts))
-        return [pa.ListArray.from_arrays(bounds, flat.astype(np.int32)) for flat in (ids, *codec.offsets(ids, bounds))]
-
-    return _apply(docs.select("doc_id", valid_text()), bpe, work, "ids array<int>, starts array<int>, ends array<int>")
+    return _apply(docs.select("doc_id", valid_text()), bpe, ByteBpe.encode, f"ids array<int>, {_OFFSETS}")
 
 
 def decode(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
@@ -108,32 +112,28 @@ def decode(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     In ``text``, a character of which the ids hold only a part becomes U+FFFD. So does a null or unknown id, in
     both columns. A null array counts as empty. Rows are otherwise treated as in ``encode``.
     """
-
-    def work(codec: ByteBpe, ids: pa.Array) -> list[pa.Array]:
-        bounds = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0)))
-        return [codec.spell(ids.flatten().fill_null(-1).to_numpy(), bounds)]
-
-    decoded = _apply(encoded.select("doc_id", "ids"), bpe, work, "bytes binary")
-    return decoded.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))
+    decoded = _apply(encoded.select("doc_id", "ids"), bpe, lambda codec, ids: [codec.decode(ids)], "bytes binary")
+    return _with_text(decoded)
 
 
 def round_trip(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Encode and decode in one pass, to store the ids and prove that they lose nothing.
+    """``encode`` and then ``decode`` in one pass, to store the ids and prove that they lose nothing.
 
-    Returns ``doc_id``, ``packed_ids`` (little-endian unsigned 32-bit integers) and the ``bytes`` that they decode
-    to. Rows are treated as in ``encode``.
+    Returns the columns of both, with the ids as ``packed_ids`` (little-endian unsigned 32-bit integers). Rows are
+    treated as in ``encode``.
     """
 
     def work(codec: ByteBpe, texts: pa.Array) -> list[pa.Array]:
-        packed = codec.encoder.encode(texts)
-        return [packed, codec.spell(*_unpacked(packed))]
+        ids, starts, ends = codec.encode(texts)
+        packed = cut_bytes(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy() * ID_TYPE.itemsize)
+        return [packed, starts, ends, codec.decode(ids)]
 
-    return _apply(docs.select("doc_id", valid_text()), bpe, work, "packed_ids binary, bytes binary")
+    texts = docs.select("doc_id", valid_text())
+    return _with_text(_apply(texts, bpe, work, f"packed_ids binary, {_OFFSETS}, bytes binary"))
 
 
-def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = flat_bytes(packed)
-    return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
+def _with_text(decoded: DataFrame) -> DataFrame:
+    return decoded.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))
 
 
 def _apply(rows: DataFrame, bpe: ByteBpe, work: Callable[[ByteBpe, pa.Array], list], schema: str) -> DataFrame:

@@ -65,13 +65,14 @@ def quality_scores(spark: SparkSession, data_dir: str, max_examples: int = 20_00
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode each document with byte-level BPE and decode it again, and report digests of both."""
+    """Encode each document with byte-level BPE and decode it again; report digests and the characters covered."""
     bpe = ByteBpe.from_rank_file(tokenizer_file(BYTE_RANKS, tokenizer_dir))
     return round_trip(_texts(spark, data_dir), bpe).selectExpr(
         "doc_id",
         "length(packed_ids) DIV 4 AS n_tokens",
         "sha2(packed_ids, 256) AS ids_sha256",
         "sha2(bytes, 256) AS decoded_sha256",
+        "bigint(zeroifnull(try_element_at(ends, -1))) AS n_characters",
     )
 
 

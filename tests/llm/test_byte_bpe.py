@@ -80,6 +80,16 @@ def test_offsets_are_the_librarys_and_decoding_restores_the_text(spark, bpe):
     assert rows_of(decode(encoded, bpe), "doc_id", "text") == in_order((doc_id, text or "") for doc_id, text in rows)
 
 
+def test_the_round_trip_is_encoding_followed_by_decoding(spark, bpe):
+    docs = documents(spark, [*enumerate(tangled_texts(200)), (-1, None), (-2, "")]).coalesce(2)
+    encoded = encode(docs, bpe)
+    apart = {row.doc_id: row.asDict() for row in encoded.join(decode(encoded, bpe), "doc_id").collect()}
+    together = {row.doc_id: row.asDict() for row in round_trip(docs, bpe).collect()}
+    for row in together.values():
+        row["ids"] = np.frombuffer(row.pop("packed_ids"), "<u4").tolist()
+    assert together == apart
+
+
 def test_split_characters_and_unknown_ids_decode_to_replacement_marks(spark, bpe, by_ranks):
     ids = by_ranks.encode_ordinary("a\U0001f600")
     rows = [(1, ids), (2, ids[:-1]), (3, None), (4, []), (5, [ids[0], None, -1, 10**6])]

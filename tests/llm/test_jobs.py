@@ -16,7 +16,7 @@ COLUMNS = {
     ),
     jobs.document_licenses: "doc_id:bigint,license:string,dice:double,licenses:string,n_matches:bigint",
     jobs.quality_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
-    jobs.token_round_trip: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
+    jobs.token_round_trip: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string,n_characters:bigint",
     jobs.common_lines: "doc_id:bigint,n_lines:bigint,n_dropped:bigint,kept_sha256:string",
     jobs.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string,trust:double,distrust:double",
     jobs.quality_verdicts: (
