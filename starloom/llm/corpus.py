@@ -15,12 +15,28 @@ ROW_KEY = ["row_id", "row_hash"]
 # The two halves of a 128-bit hash. With only 64 bits, a trillion values would hold thousands of collisions.
 DIGEST = ["digest_high", "digest_low"]
 
+# The usual size of a Parquet row group, which a scan cannot split.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` with all columns that it has; ``SCHEMAS`` lists the usual ones."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the table ``documents``, dealt to all cores if scanning it would leave half of them idle.
+
+    Working on a text costs far more than moving it. A table of many files or row groups is not shuffled.
+    """
+    docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if 2 * len(docs.inputFiles()) > cores:
+        return docs
+    files = spark.read.format("binaryFile").load(f"{data_dir}/documents.parquet")
+    size = files.agg(F.zeroifnull(F.sum("length"))).first()[0]
+    return docs.repartition(cores, "doc_id") if 2 * size <= cores * _ROW_GROUP_BYTES else docs
+
+
 class Documents:
     """Document rows inside an operator that must find its way back to them.
 

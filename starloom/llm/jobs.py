@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import quality_rules
 from starloom.llm.byte_bpe import ByteBpe, round_trip
-from starloom.llm.corpus import or_empty, read_corpus_table, words_of
+from starloom.llm.corpus import or_empty, read_corpus_table, read_documents, words_of
 from starloom.llm.embedding_dedup import embedding_groups
 from starloom.llm.licenses import scan_licenses
 from starloom.llm.line_dedup import drop_common_lines
@@ -112,4 +112,4 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str, threshold: float
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")

@@ -1,13 +1,17 @@
 from functools import partial
+from hashlib import sha256
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.llm import jobs, jobs_sql
-from starloom.llm.corpus import SCHEMAS
+from starloom.llm.corpus import SCHEMAS, read_documents
 from starloom.session import side_by_side, small_frame
 from tests.comparison import assert_same_table
+from tests.llm.texts import components, in_order, rows_of
 
 COLUMNS = {
     jobs.repeated_passages: "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
@@ -41,6 +45,32 @@ def test_job_matches_its_sql(spark, sample_dir, job):
     assert_same_table(job(spark, sample_dir).toArrow(), expected)
 
 
+def test_every_sample_text_survives_the_token_round_trip(spark, sample_dir):
+    texts = {row["doc_id"]: row["text"] or "" for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    expected = in_order((doc_id, sha256(text.encode()).hexdigest(), len(text)) for doc_id, text in texts.items())
+    assert rows_of(jobs.token_round_trip(spark, sample_dir), "doc_id", "decoded_sha256", "n_characters") == expected
+
+
+def test_sample_vectors_are_grouped_as_by_all_their_cosines(spark, sample_dir):
+    table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
+    ids, vectors = table["vec_id"].to_pylist(), np.array(table["embedding"].to_pylist())
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    groups = components(len(ids), np.argwhere(linked).tolist())
+    expected = in_order(zip(ids, (linked.sum(axis=1) - 1).tolist(), (ids[min(group)] for group in groups)))
+    assert rows_of(jobs.near_duplicate_vectors(spark, sample_dir), "vec_id", "n_links", "component_id") == expected
+
+
+def test_documents_are_dealt_to_the_cores_only_if_they_lie_in_few_files(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in {1, cores}:
+        rows = spark.range(1000, numPartitions=files).selectExpr("id AS doc_id", "'some words' AS text")
+        rows.write.parquet(f"{tmp_path}/{files}/documents.parquet")
+        docs = read_documents(spark, f"{tmp_path}/{files}")
+        assert docs.sameSemantics(spark.read.parquet(f"{tmp_path}/{files}/documents.parquet")) == (files == cores)
+        assert rows_of(docs, "*") == rows_of(rows, "*")
+
+
 def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         small_frame(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
