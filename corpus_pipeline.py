@@ -11,7 +11,7 @@ last return exactly the columns that they were given, whatever their names, and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import read_corpus_table
+from starloom.llm.corpus import read_documents
 from starloom.llm.jobs import PACKING_TOKENIZER
 from starloom.llm.line_dedup import drop_common_lines
 from starloom.llm.packing import cut_pieces, place_pieces
@@ -73,7 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     with shuffles_freed(spark):
         for _, stage in STAGES:
             previous, docs = docs, materialize(stage(spark, docs, sf_dir))
