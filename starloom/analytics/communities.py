@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 from starloom.models.baskets import links_of_users_with, user_baskets
 from starloom.operators.cooccurrence import TILE_SIZE, co_occurring, in_tiles
 from starloom.operators.graphs import connected_components, name_groups
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, spread
 from starloom.operators.modularity import group_nodes
 from starloom.sources.scratch import materialize, materialize_counted, materialized, release
 
-# A greedy search of a small graph can end far from its best division. Such a graph is searched as several separate
-# copies at once, as many as have this number of links in all, and the best result counts.
-_TRIAL_LINKS = 10_000
-_MOST_TRIALS = 24
+# A greedy search can end far from the best division. So the graph of repos is searched as this many separate copies
+# at once, whatever its size, and the best result counts.
+_TRIALS = 24
 
-_USER = ["trial", "user_id", "user_repos"]
-_INNER_WEIGHT = "sum(repos * (repos - 1) / (user_repos - 1))"
+_USER = ["user_id", "user_repos"]
 
 
 def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -32,22 +30,12 @@ def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int =
     """
     baskets = user_baskets(stars)
     links, total_weight = materialize_counted(links_of_users_with(baskets, 2))
-    trials = min(max(_TRIAL_LINKS // max(total_weight, 1), 1), _MOST_TRIALS)
-    links = links.selectExpr("*", f"explode(sequence(1, {trials})) AS trial")
 
     # Numbers are cheaper to join on than names. Two repos with the same hash would merely move together.
-    placed = links.withColumn("node", F.xxhash64("repo", "trial"))
-    node_links = placed.withColumn("repos", F.lit(1))
-    while total_weight:
-        edges = weighted_edges(node_links, tile_size)
-        grouping = group_nodes(edges, total_weight, tolerance, eager=trials == 1)
-        release(edges, node_links)
-        placed = lookup(placed, grouping.labels, "node").selectExpr(*links.columns, "label AS node")
-        if not grouping.improved:
-            break
-        node_links = materialize(_node_links(placed))
-    if trials > 1:
-        placed = placed.where(F.col("trial") == _best_trial(_node_links(placed), total_weight))
+    placed = links.withColumn("node", F.xxhash64("repo"))
+    if total_weight:
+        division = _best_division(weighted_edges(placed, tile_size), total_weight, tolerance)
+        placed = _relabelled(placed, division, "node")
 
     every_repo = baskets.selectExpr("explode(items) AS node").distinct()
     labels = every_repo.join(_connected_pieces(placed), "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -55,31 +43,56 @@ def find_communities(stars: DataFrame, tolerance: float = 0.03, tile_size: int =
 
 
 def weighted_edges(node_links: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """The exact graph of one level, from how many ``repos`` each user has in each ``node``. It is materialized.
+    """The exact graph of the repos, from a row for each user and ``node``. It is materialized.
 
-    Every edge is there in both directions, and every node has a loop. The pairs of a user who spans more than
-    ``tile_size`` nodes are made by many tasks.
+    Every edge is there in both directions, and every node has a loop without weight. The pairs of a user who spans
+    more than ``tile_size`` nodes are made by many tasks.
     """
-    loops = node_links.groupBy("node").agg(F.expr(f"{_INNER_WEIGHT} AS weight"))
-    members = node_links.selectExpr(*_USER, "struct(node, repos) AS member")
-    with materialized(in_tiles(members, _USER, "member", tile_size)) as tiled:
+    loops = node_links.select("node").distinct().selectExpr("node", "node AS target", "0D AS weight")
+    with materialized(in_tiles(node_links, _USER, "node", tile_size)) as tiled:
         between = (
             co_occurring(tiled, _USER)
-            .groupBy(F.expr("a.node AS one"), F.expr("b.node AS other"))
-            .agg(F.expr("sum(a.repos * b.repos / (user_repos - 1)) AS weight"))
-            .selectExpr("stack(2, one, other, other, one) AS (node, target)", "weight")
+            .groupBy("a", "b")
+            .agg(F.expr("sum(1 / (user_repos - 1)) AS weight"))
+            .selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
         )
-        return materialize(between.unionByName(loops.withColumn("target", F.col("node"))))
-
-
-def _node_links(placed: DataFrame) -> DataFrame:
-    return placed.groupBy(*_USER, "node").agg(F.count("*").alias("repos"))
-
-
-def _best_trial(node_links: DataFrame, total_weight: int) -> int | None:
-    modularity = F.expr(f"{_INNER_WEIGHT} - pow(sum(repos), 2) / {total_weight} AS part")
-    totals = node_links.groupBy("trial", "node").agg(modularity).groupBy("trial").agg(F.sum("part").alias("total"))
-    return totals.selectExpr("max_by(trial, struct(round(total, 6), trial))").first()[0]
+        return materialize(between.unionByName(loops))
+
+
+def _best_division(graph: DataFrame, total_weight: int, tolerance: float) -> DataFrame:
+    """Each ``node`` of the graph, which is released, with its ``label`` in the best of the trials."""
+    copies = spread(graph, "node").selectExpr("*", f"explode(sequence(1, {_TRIALS})) AS trial")
+    own_numbers = {end: F.xxhash64(end, "trial") for end in ("node", "target")}
+    edges = materialize(copies.withColumns(own_numbers))
+    nodes = copies.where("node = target").selectExpr("trial", "node", "node AS original")
+    placed = materialize(nodes.withColumn("node", own_numbers["node"]))
+    release(graph)
+
+    improved = True
+    while improved:
+        labels, improved = group_nodes(edges, total_weight, tolerance)
+        placed = _relabelled(placed, labels, "node")
+        between_groups = _relabelled(_relabelled(edges, labels, "target"), labels, "node")
+        merged = materialize(between_groups.groupBy("trial", "node", "target").agg(F.expr("sum(weight) AS weight")))
+        release(edges)
+        edges = merged
+
+    best = _best_trial(edges, total_weight)
+    release(edges)
+    return placed.where(F.col("trial") == best).selectExpr("original AS node", "node AS label")
+
+
+def _relabelled(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """Replace each node in the column by its ``label``."""
+    labelled = lookup(rows, labels.withColumnRenamed("node", column), column)
+    return labelled.drop(column).withColumnRenamed("label", column)
+
+
+def _best_trial(edges: DataFrame, total_weight: int) -> int:
+    """The trial with the highest modularity if each node of its graph is a community."""
+    modularity = F.expr(f"sum(IF(node = target, weight, 0)) - pow(sum(weight), 2) / {total_weight} AS part")
+    totals = edges.groupBy("trial", "node").agg(modularity).groupBy("trial").agg(F.sum("part").alias("total"))
+    return totals.selectExpr(f"max_by(trial, struct(round(total / {total_weight}, 9), trial))").first()[0]
 
 
 def _connected_pieces(placed: DataFrame) -> DataFrame:

@@ -28,12 +28,11 @@ class Grouping(NamedTuple):
     improved: bool
 
 
-def group_nodes(edges: DataFrame, total_weight: float, tolerance: float, eager: bool = True) -> Grouping:
+def group_nodes(edges: DataFrame, total_weight: float, tolerance: float) -> Grouping:
     """Let nodes move to their best neighbouring group until less than the relative ``tolerance`` is left to gain.
 
     ``edges`` has ``node, target, weight`` in both directions, with a loop at every node. Simultaneous moves
-    can do harm, so each sweep measures the grouping it starts from and the best of these is returned. An
-    ``eager`` search moves every lone node at once, which takes fewer sweeps but leaves less to chance.
+    can do harm, so each sweep measures the grouping it starts from and the best of these is returned.
     """
     degrees = edges.groupBy("node").agg(F.expr("round(sum(weight), 6) AS degree"))
     labels = materialize(degrees.withColumn("label", F.col("node")))
@@ -55,7 +54,7 @@ def group_nodes(edges: DataFrame, total_weight: float, tolerance: float, eager:
             move_share /= 2
         if measured["left_to_gain"] <= tolerance * max(modularity, 0) or move_share < _LEAST_MOVE_SHARE:
             break
-        labels = materialize(_move(wishes, total_weight, move_share, eager, seed=sweep))
+        labels = materialize(_move(wishes, total_weight, move_share, seed=sweep))
         release(wishes)
 
     release(wishes)
@@ -69,15 +68,15 @@ def _improves(before: float, after: float, tolerance: float) -> bool:
 def _wishes(edges: DataFrame, labels: DataFrame, total_weight: float) -> DataFrame:
     """Each node's label and part in the modularity, the group it would ``wish`` and the ``gain`` of going there."""
     groups = labels.groupBy("label").agg(F.expr("round(sum(degree), 6) AS volume"), F.expr("count(*) AS size"))
+    members = lookup(labels, groups, "label").selectExpr("node AS target", "label", "volume", "size")
     ties = (
-        lookup(edges, labels.selectExpr("node AS target", "label"), "target")
-        .groupBy("node", "label")
+        lookup(edges, members, "target")
+        .groupBy("node", "label", "volume", "size")
         .agg(F.expr("sum(weight) AS with_loop"), F.expr("sum(IF(node = target, 0, weight)) AS tie"))
     )
     expected_tie = f"degree * (volume - IF(label = home, degree, 0)) / {total_weight}"
     options = (
-        lookup(ties, groups, "label")
-        .transform(lookup, labels.withColumnRenamed("label", "home"), "node")
+        lookup(ties, labels.withColumnRenamed("label", "home"), "node")
         # Of two lone nodes only the lighter may go to the other, or they would swap places.
         .where("label = home OR size > 1 OR (volume, label) > (degree, home)")
         .withColumn("appeal", F.expr(f"rint((tie - {expected_tie}) * 1e9) / 1e9"))
@@ -88,21 +87,20 @@ def _wishes(edges: DataFrame, labels: DataFrame, total_weight: float) -> DataFra
         .agg(
             F.expr("max_by(label, struct(appeal, label = home, xxhash64(label))) AS wish"),
             F.expr(f"max(appeal) - max(appeal) {at_home} AS gain"),
-            F.expr(f"max(size) {at_home} = 1 AS alone"),
             F.expr(f"max((with_loop - degree * volume / {total_weight}) / {total_weight}) {at_home} AS modularity"),
         )
         .withColumnRenamed("home", "label")
     )
 
 
-def _move(wishes: DataFrame, total_weight: float, move_share: float, eager: bool, seed: int) -> DataFrame:
-    """The next ``node, degree, label``. A random share of the nodes try to move, and if ``eager`` all lone ones.
+def _move(wishes: DataFrame, total_weight: float, move_share: float, seed: int) -> DataFrame:
+    """The next ``node, degree, label``. A random share of the nodes try to move.
 
     Nodes that all rush to one group would spoil it for each other. So besides the keenest, it admits only
     those that would still gain if all the others came too.
     """
     is_drawn = f"pmod(xxhash64(node, {seed}), 1000) < {1000 * move_share}"
-    movers = wishes.withColumn("tries", F.expr(f"gain > 0 AND (alone AND {eager} OR {is_drawn})"))
+    movers = wishes.withColumn("tries", F.expr(f"gain > 0 AND {is_drawn}"))
     rushes = (
         movers.where("tries")
         .groupBy("wish")

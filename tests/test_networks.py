@@ -84,6 +84,20 @@ def test_a_small_graph_on_which_one_greedy_search_gets_stuck(spark):
     assert brute_force.modularity(brute_force.merge_nodes(graph, found)) >= 0.9 * brute_force.louvain_modularity(graph)
 
 
+def test_more_users_with_the_same_baskets_give_the_same_communities(spark):
+    random = Random(8)
+    baskets = [random.sample(range(8), random.randrange(2, 5)) for _ in range(random.randrange(5, 30))]
+    few, many = (
+        [star(user, f"o/{number}") for user, basket in enumerate(baskets * times) for number in basket]
+        for times in (1, 148)
+    )
+    assert len(many) > 5_000
+    graph = brute_force.repo_graph(brute_force.links_of(many))
+    found = dict(rows_of(find_communities(frame(spark, "raw_stars", many)), "repo", "community"))
+    assert brute_force.modularity(brute_force.merge_nodes(graph, found)) >= 0.9 * brute_force.louvain_modularity(graph)
+    assert found == dict(rows_of(find_communities(frame(spark, "raw_stars", few)), "repo", "community"))
+
+
 def test_user_who_starred_everything_does_not_blur_communities(spark):
     repos = [f"{topic}/{number}" for topic in "abc" for number in range(5)]
     stars = [star(ord(repo[0]) * 10 + fan, repo) for repo in repos for fan in range(3)]
