@@ -63,8 +63,9 @@ def judge_urls(
     The longest of the ``rules`` that fits decides; of equally long ones that with the longer host, then one that
     blocks. Other pages get their host's verdict. A host is a seed, and keeps that verdict, if ``seeds``
     (``host, verdict``) lists it, or else if its name has one of the ``blocked_words``, or else if the rules give
-    over half of its pages one verdict. Any other host is blocked if its distrust reaches ``min_distrust`` and
-    exceeds its trust; see ``propagate``. Returns ``page_id, host, path, rule, verdict, trust, distrust``.
+    over half of its pages one verdict. Any other host is blocked if its distrust exceeds its trust and its exposure,
+    which doesn't shrink when more hosts link to a seed, reaches ``min_distrust``; see ``propagate``. Returns
+    ``page_id, host, path, rule, verdict, trust, distrust``.
 
     A url that is null or has no ``://`` has an empty host and path, gives no links and is allowed. Null html has no
     links, and html of any length is read whole. A host listed with both verdicts is blocked. Repeated rows and rows
@@ -79,8 +80,8 @@ def judge_urls(
     links = pages.select(host, F.explode(targets).alias("target")).withColumn("target", ascii_lower(F.col("target")))
     scores = propagate(links.where("host <> ''"), hosts.selectExpr("host", "seed AS verdict"), damping, steps)
 
-    distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
-    reputations = hosts.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
+    distrusted = (F.col("exposure") >= min_distrust) & (F.col("distrust") > F.col("trust"))
+    reputations = hosts.join(scores, "host", "left").fillna(0.0, ["trust", "distrust", "exposure"])
     verdict = F.coalesce("fit.verdict", "seed", F.when(distrusted, BLOCK).otherwise(ALLOW))
     return salted_lookup(ruled, reputations, ["host"]).select(
         "page_id", "host", "path", "fit.rule", verdict.alias("verdict"), "trust", "distrust"
@@ -88,29 +89,37 @@ def judge_urls(
 
 
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20) -> DataFrame:
-    """The ``trust`` and ``distrust`` of each ``host`` within ``steps`` links (``host, target``) of a seed.
+    """The ``trust, distrust, exposure`` of each ``host`` within ``steps`` links (``host, target``) of a seed.
 
     Each of the ``seeds`` (``host, verdict``) starts one unit, so that scores don't shrink as the graph grows. A host
     keeps ``1 - damping`` of what reaches it and shares the rest evenly among its neighbours. Repeated links count
     once, and links within a host not at all.
+
+    Exposure is the distrust that a host would have if every blocked seed started one unit for each host that links
+    to it. So a link to a seed weighs the same however many others there are.
     """
     both_ways = F.expr(f"stack(2, '{ALLOW}', host, target, '{BLOCK}', target, host) AS (verdict, host, target)")
     edges = materialize(links.where("host <> target").select(both_ways).distinct().select("*", salt("target")))
     sender = ["verdict", "host"]
     degrees = materialize(edges.groupBy(sender).agg(F.count("*").alias("degree"), salts_seen()))
 
-    waves = [seeds.select(sender).dropna().withColumn("score", F.lit(1 - damping))]
-    for _ in range(steps):
-        shares = waves[-1].join(degrees, sender).withColumn("score", damping * F.col("score") / F.col("degree"))
+    waves = [seeds.select(sender).dropna().withColumns({"score": F.lit(1 - damping), "per_link": F.lit(1 - damping)})]
+    for step in range(steps):
+        passed_on = {
+            "score": damping * F.col("score") / F.col("degree"),
+            "per_link": damping * F.col("per_link") / (F.col("degree") if step else 1),
+        }
+        shares = waves[-1].join(degrees, sender).withColumns(passed_on)
         arriving = salted_lookup(edges, shares, sender).groupBy("verdict", F.col("target").alias("host"))
-        wave, reached = materialize_counted(arriving.agg(F.sum("score").alias("score")))
+        wave, reached = materialize_counted(arriving.agg(*(F.sum(name).alias(name) for name in passed_on)))
         waves.append(wave)
         if not reached:
             break
 
+    measures = (("trust", ALLOW, "score"), ("distrust", BLOCK, "score"), ("exposure", BLOCK, "per_link"))
     totals = [
-        F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0.0)).alias(name)
-        for name, verdict in (("trust", ALLOW), ("distrust", BLOCK))
+        F.sum(F.when(F.col("verdict") == verdict, F.col(column)).otherwise(0.0)).alias(name)
+        for name, verdict, column in measures
     ]
     scores = materialize(reduce(DataFrame.unionByName, waves).groupBy("host").agg(*totals))
     release(edges, degrees, *waves)

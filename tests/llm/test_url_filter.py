@@ -58,6 +58,19 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     assert verdicts == {host: "block" if host in blocked else "allow" for host in sites}
 
 
+@pytest.mark.parametrize("count", [13, 1_000])
+def test_all_hosts_that_link_to_a_much_linked_blocked_host_are_blocked(spark, count):
+    blocked = {f"fan{number}.org": linking_to("casino.org") for number in range(count)}
+    blocked |= {"casino.org": "", "friend.org": linking_to("fan0.org")}
+    allowed = {f"reader{number}.org": linking_to("library.org") for number in range(50)}
+    allowed |= {"library.org": linking_to("casino.org")}
+    sites = blocked | allowed
+    pages = pages_of(spark, [(i, f"http://{host}/", html) for i, (host, html) in enumerate(sites.items())])
+    verdicts = dict(rows_of(judge_urls(pages, [UrlRule("allow", "library.org")]), "host", "verdict"))
+    assert list(verdicts.values()).count("block") == len(blocked)
+    assert verdicts == {host: "block" if host in blocked else "allow" for host in sites}
+
+
 def test_scores_match_matrix_powers(spark):
     chance = random.Random(0)
     links = [(chance.randrange(90), chance.choice([0, chance.randrange(90)])) for _ in range(400)]
