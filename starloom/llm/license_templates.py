@@ -10,9 +10,13 @@ class Template(NamedTuple):
     text: str
 
 
+class Name(Template):
+    """A wording so short that it counts only word for word: without its version it would fit several licences."""
+
+
 # The names that one-line notices use.
 _NAMES = {
-    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3", "Affero GPL v3"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
@@ -23,13 +27,16 @@ _NAMES = {
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
     "ISC": ["ISC License"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "Lesser GPL v2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3", "Lesser GPL v3"],
     "MIT": ["MIT License"],
     "MPL-2.0": ["Mozilla Public License, v. 2.0"],
     "Unlicense": [],
 }
 
+# Identifiers that on their own also mean something else, such as a web server or a university.
+_AMBIGUOUS = frozenset({"Apache-2.0", "BSL-1.0", "EPL-2.0", "ISC", "MIT", "MPL-2.0", "Unlicense"})
+
 # The Creative Commons licences and their versions.
 _COMMONS = {
     "BY": "Attribution",
@@ -98,14 +105,13 @@ def _notices() -> list[Template]:
         for terms, name in _COMMONS.items()
         for version in _COMMONS_VERSIONS
     }
-    return [
-        Template(identifier, wording)
-        for identifier, names in (_NAMES | commons).items()
-        for wording in (
-            f"SPDX-License-Identifier: {identifier}",
-            *(f"Licensed under the {name}" for name in (identifier, *names)),
-        )
-    ]
+    notices = []
+    for identifier, names in (_NAMES | commons).items():
+        shortest = f"License: {identifier}" if identifier in _AMBIGUOUS else identifier
+        notices.append(Template(identifier, f"SPDX-License-Identifier: {identifier}"))
+        notices += (Template(identifier, f"Licensed under the {name}") for name in (identifier, *names))
+        notices += (Name(identifier, name) for name in (shortest, *names))
+    return notices
 
 
 TEMPLATES = (

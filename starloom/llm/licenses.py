@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import share, text_function
 from starloom.llm.corpus import Documents
-from starloom.llm.license_templates import TEMPLATES, Template
+from starloom.llm.license_templates import TEMPLATES, Name, Template
 
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 # Wordings that mean the same in a notice, each with what it becomes.
@@ -47,7 +47,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
 
     Adds ``matches`` (``license, dice, start, end``, the best first, none overlapping), the sorted distinct
     ``licenses`` among them, and the ``license`` and ``dice`` of the best, which are null if there is none. Of equally
-    good matches the longer wins, then the earlier, then the first by name.
+    good matches the longer wins, then the earlier, then the first by name. A template that is only a ``Name`` must
+    occur word for word.
 
     Null and empty texts match nothing. Texts of any length are read whole. Each row is scanned alone, whatever its
     id and however often it is repeated. Other columns are kept, unless they have a result's name. No rows give
@@ -77,19 +78,23 @@ def normalised_words(text: str) -> list[str]:
 
 
 class TemplateIndex:
-    """The templates' numbered bigrams, from the smallest template to the largest."""
+    """The templates' numbered bigrams, from the smallest template to the largest, and names by their first bigram."""
 
     def __init__(self, templates: Sequence[Template], threshold: float):
         if not 0 < threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1")
         self._threshold = threshold
         self._numbers: dict[tuple[str, str], int] = {}
+        self._names: dict[int, list[tuple[str, list[int]]]] = {}
         numbered = []
         for template in templates:
             bigrams = [self._numbers.setdefault(pair, len(self._numbers)) for pair in _bigrams(template.text)]
             if not bigrams:
                 raise ValueError(f"A template of {template.license} has fewer than two words")
-            numbered.append((template.license, np.sort(bigrams)))
+            if isinstance(template, Name):
+                self._names.setdefault(bigrams[0], []).append((template.license, bigrams))
+            else:
+                numbered.append((template.license, np.sort(bigrams)))
         self._templates = sorted(numbered, key=lambda template: len(template[1]))
         sizes = np.array([len(bigrams) for _, bigrams in self._templates])
         self._least_shared = sizes * threshold / (2 - threshold) - _SLACK
@@ -98,7 +103,12 @@ class TemplateIndex:
         """The best passages that don't overlap, the best first."""
         numbers = np.fromiter(map(self._numbers.get, _bigrams(text), repeat(-1)), np.int64)
         places = np.flatnonzero(numbers >= 0)
-        candidates = []
+        candidates = [
+            Match(name, 1.0, place, place + len(bigrams) + 1)
+            for place, first in zip(places.tolist(), numbers[places].tolist())
+            for name, bigrams in self._names.get(first, ())
+            if numbers[place : place + len(bigrams)].tolist() == bigrams
+        ]
         for index in range(self._least_shared.searchsorted(len(places), "right")):
             name, bigrams = self._templates[index]
             wanted = bigrams.searchsorted(numbers[places], "right") - bigrams.searchsorted(numbers[places])

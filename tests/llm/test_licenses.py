@@ -50,6 +50,23 @@ def test_notices_in_other_words(text, licenses):
     assert sorted(match.license for match in INDEX.matches(text)) == licenses
 
 
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        ("CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+        ("Apache License, Version 2.0", ["Apache-2.0"]),
+        ("License: MIT", ["MIT"]),
+        ("Licence: GPL-3.0", ["GPL-3.0"]),
+        ("Affero GPL v3", ["AGPL-3.0"]),
+        ("MIT License, CC BY-NC-SA 3.0", ["CC-BY-NC-SA-3.0", "MIT"]),
+        ("MIT runs Apache 2.0 in a BSL-1 lab.", []),
+        ("A talk on the GNU General Public License and CC BY-NC-SA.", []),
+    ],
+)
+def test_short_notices_count_if_they_name_one_licence(text, licenses):
+    assert sorted(match.license for match in INDEX.matches(text)) == licenses
+
+
 def test_scan_of_edited_texts_and_odd_rows(spark):
     full = max((t.text for t in TEMPLATES if t.license == "MIT"), key=len)
     edited = "# " + full.replace("AUTHORS", "EXAMPLE COMPANY").replace("\n", "\n# ")
