@@ -6,13 +6,13 @@ requests, so land it before anything else reads it.
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,9 +23,10 @@ from starloom.operators.ordering import first_per_group
 from starloom.session import shuffle_width
 from starloom.sources import host
 from starloom.sources.files import Folder
-from starloom.sources.host import Client, HttpTransport, ReplayTransport, Transport
+from starloom.sources.host import DEFAULT_WAIT, WAIT_MARGIN, Client, HttpTransport, Transport
 from starloom.sources.inputs import SCHEMAS, read_input
-from starloom.sources.listing import PAGE_CAP, RATE_LIMITED
+from starloom.sources.listing import ITEM_SCHEMA, OK, PAGE_CAP, RATE_LIMITED, announced_pages, with_parsed_body
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import TableSpec, Warehouse
 
 # The code that tasks run travels with them, so executors need no copy of this package.
@@ -79,21 +80,21 @@ def fetch(sources: DataFrame, transport: Transport, client: Client, recent: Data
     work = _assign_lanes(sources, client)
     if recent is not None:
         work = lookup(work, recent.groupBy(*_LANE).count(), _LANE, "left").withColumn("spent", F.zeroifnull("count"))
-    return _run(work, [], lambda _: transport, client)
+    return _run(work, transport, client)
 
 
 def replay(sources: DataFrame, replies: DataFrame, client: Client) -> DataFrame:
-    """The fetch log of one pass in which each page's recorded replies answer in their order of arrival."""
-    arrival = ["fetched_at", "response_id"]
-    # One pass can use each refusal of a page once, and only the first of its other replies.
-    marked = replies.where(f"page BETWEEN 1 AND {PAGE_CAP}").selectExpr(
-        "*", f"IF(status IN {RATE_LIMITED}, response_id, NULL) AS refusal_id"
-    )
-    usable = first_per_group(marked, ["repo", "page", "refusal_id"], arrival).drop("refusal_id")
-    recorded = usable.withColumn("fetched_at", F.unix_micros("fetched_at"))
-    lanes = _assign_lanes(sources, client)
-    work = lookup(recorded, lanes, "repo").unionByName(lanes, allowMissingColumns=True)
-    return _run(work, ["page", *arrival], ReplayTransport, client)
+    """The fetch log of one pass in which each page's recorded replies answer in their order of arrival.
+
+    No request is made. All pages are judged independently; where a listing stops is decided afterwards.
+    """
+    wanted = lookup(replies.where(f"page BETWEEN 1 AND {PAGE_CAP}"), sources.select("repo"), "repo", "left_semi")
+    answers = materialize(_page_answers(wanted))
+    listings = lookup(_assign_lanes(sources, client), _last_pages(answers), "repo", "left").fillna({"last_page": 1})
+    answered = lookup(answers, listings, "repo").where("page <= last_page")
+    last_requests = listings.selectExpr("*", "last_page AS page", "0L AS wait_seconds")
+    unanswered = lookup(last_requests, answers.where("ends_page").select("repo", "page"), ["repo", "page"], "left_anti")
+    return answered.unionByName(unanswered, allowMissingColumns=True).select(StructType.fromDDL(_REQUEST_SCHEMA).names)
 
 
 def choose_host(spark: SparkSession, data_dir: str, live: bool) -> Host:
@@ -150,6 +151,38 @@ def listing_outcomes(fetch_log: DataFrame) -> DataFrame:
     )
 
 
+def _page_answers(replies: DataFrame) -> DataFrame:
+    """Each page's replies up to the one that ``ends_page``, with their ``wait_seconds`` and ``has_items``."""
+    arrival = ["fetched_at", "response_id"]
+    # One pass can use each refusal of a page once, and only the first of its other replies.
+    marked = replies.withColumn("ends_page", ~F.col("status").isin(*RATE_LIMITED))
+    marked = marked.selectExpr("*", "IF(ends_page, NULL, response_id) AS refusal_id")
+    earlier = Window.partitionBy("repo", "page").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
+    until_reset = f"coalesce(rate_limit_reset - unix_seconds(fetched_at), {DEFAULT_WAIT})"
+    return (
+        first_per_group(marked, ["repo", "page", "refusal_id"], arrival)
+        .withColumn("earlier_endings", F.count_if("ends_page").over(earlier))
+        .where("earlier_endings = 0")
+        .withColumn("recorded_body", F.col("body"))
+        .transform(with_parsed_body, ITEM_SCHEMA)
+        .withColumnRenamed("recorded_body", "body")
+        .selectExpr(
+            *replies.columns,
+            "ends_page",
+            f"IF(ends_page, 0, greatest({until_reset}, 0) + {WAIT_MARGIN}) AS wait_seconds",
+            f"status = {OK} AND size(items) > 0 AS has_items",
+        )
+    )
+
+
+def _last_pages(answers: DataFrame) -> DataFrame:
+    """The ``last_page`` due of each repo with items: its first without any, the last announced or the cap."""
+    first_without_items = F.expr(f"array_min(array_except(sequence(1, {PAGE_CAP}), collect_set(page)))")
+    announced = F.greatest(F.max(F.when(F.col("page") == 1, announced_pages("link"))), F.lit(1))
+    last_page = F.least(first_without_items, announced, F.lit(PAGE_CAP))
+    return answers.where("has_items").groupBy("repo").agg(last_page.alias("last_page"))
+
+
 def _assign_lanes(sources: DataFrame, client: Client) -> DataFrame:
     unspent = F.lit(0).alias("spent")
     if client.pacing is None:
@@ -164,18 +197,16 @@ def _assign_lanes(sources: DataFrame, client: Client) -> DataFrame:
     return sources.select("repo", credential_in_use("token_name").alias("token_name"), lane.alias("lane"), unspent)
 
 
-def _run(
-    work: DataFrame, order: list[str], connect: Callable[[Iterator[dict]], Transport], client: Client
-) -> DataFrame:
+def _run(work: DataFrame, transport: Transport, client: Client) -> DataFrame:
     schema = StructType.fromDDL(_REQUEST_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queue = (row for batch in batches for row in batch.to_pylist())
-        log_rows = client.work_through(queue, connect, repeated=TaskContext.get().attemptNumber() > 0)
+        log_rows = client.work_through(queue, lambda _: transport, repeated=TaskContext.get().attemptNumber() > 0)
         while chunk := list(islice(log_rows, _LOG_BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     # Paced lanes are few and sleep. Ranges give each a task of its own where hashing would let two share one.
     dealt = work.repartitionByRange(shuffle_width(work.sparkSession), *_LANE) if client.pacing else spread(work, *_LANE)
-    return dealt.sortWithinPartitions(*_LANE, "repo", *order).mapInArrow(fetch_partition, schema)
+    return dealt.sortWithinPartitions(*_LANE, "repo").mapInArrow(fetch_partition, schema)

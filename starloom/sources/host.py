@@ -1,7 +1,7 @@
 """Requests to the code host. This module runs inside Spark tasks; ``fetching`` distributes the work.
 
 The transport, the clock and the credentials are small replaceable objects, so that the same paging and
-waiting rules serve the live host, recorded replies and tests.
+waiting rules serve the live host and tests.
 """
 
 import json
@@ -158,17 +158,6 @@ class HttpTransport:
             return refusal
 
 
-class ReplayTransport:
-    """Answers from one repo's recorded replies, which arrive sorted by page and time and are read once."""
-
-    def __init__(self, recorded: Iterator[dict]):
-        self._recorded = recorded
-
-    def send(self, request: PageRequest) -> Reply | None:
-        row = next((row for row in self._recorded if row["page"] == request.page), None)
-        return row and Reply(*(row[name] for name in Reply._fields))
-
-
 class HourlyBudget:
     """Holds requests back so that no hour has more than ``limit`` of them, of which ``spent`` were just made."""
 

@@ -3,10 +3,12 @@
 import io
 import json
 import logging
+from collections import Counter
 from email.message import Message
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.jobs.ingestion import fetch_live_listing
 from starloom.jobs.ingestion_sql import LISTING_OUTCOMES
@@ -165,6 +167,26 @@ def test_pacing_changes_no_outcome(spark, awkward_dir):
     assert_matches_sql(listing_outcomes(fetch_log), awkward_dir, LISTING_OUTCOMES)
 
 
+def test_a_recorded_pass_needs_no_python_worker_and_logs_what_the_client_would(spark, on_both_datasets):
+    def check(folder):
+        sources, replies = read_inputs(spark, folder, "tracked_repos", "api_responses")
+        recorded = {}
+        in_micros = replies.distinct().withColumn("fetched_at", F.unix_micros("fetched_at"))
+        for row in in_micros.orderBy("fetched_at", "response_id").collect():
+            recorded.setdefault((row.repo, row.page), []).append([row[name] for name in Reply._fields])
+
+        class Recording:
+            def send(self, request):
+                waiting = recorded.get((request.repo, request.page))
+                return Reply(*waiting.pop(0)) if waiting else None
+
+        fetch_log = replay(sources, replies, Client.for_replay())
+        assert "MapInArrow" not in fetch_log._jdf.queryExecution().toString()
+        assert Counter(fetch_log.collect()) == Counter(fetch(sources, Recording(), Client.for_replay()).collect())
+
+    on_both_datasets(check)
+
+
 def test_live_fetch_reports_repos_whose_host_gives_no_reply(spark, tmp_path):
     # An unknown scheme fails in the executors' HTTP transport before any connection is made.
     data_dir = write_inputs(tmp_path, tracked_repos=[source("o/a")])
