@@ -28,7 +28,7 @@ class Download:
     def __init__(self, warehouse: Warehouse, host: Host, resume: bool = False):
         self.host = host
         self._log = warehouse.table(FETCH_LOG)
-        last_run = int(self._log.last_tag().partition(".")[0] or 0)
+        last_run = self._log.read().agg(F.zeroifnull(F.max("run"))).first()[0]
         self._run = last_run if resume else last_run + 1
 
     def land(self, sources: DataFrame, attempt: int = 1) -> DataFrame:
@@ -45,7 +45,7 @@ class Download:
             members = pending.where(F.pmod(F.hash("repo"), F.lit(groups)) == group)
             earlier = self._log.read().withColumn("same_run", F.col("run") == self._run)
             rows = self.host.fetch(members, earlier).withColumns({"run": F.lit(self._run), "attempt": F.lit(attempt)})
-            write(rows, tag=f"{self._run}.{attempt}.{count}.{group}")
+            write(rows)
         release(pending)
         return self._log.read().where(this_pass)
 

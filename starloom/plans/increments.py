@@ -1,7 +1,6 @@
 """Applying new extraction runs to stored tables without rebuilding them."""
 
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,8 +45,7 @@ def append_newer_stars(warehouse: Warehouse, runs: DataFrame, snapshots: DataFra
 
 def start_series(series: StoredTable, stars: DataFrame, through: date) -> None:
     """Store the daily series of ``stars`` through a day, unless the table exists."""
-    if not series.exists():
-        series.overwrite(daily_series(stars, through), _series_tag(through))
+    series.start_with(lambda: daily_series(stars, through))
 
 
 def update_series(series: StoredTable, stars: DataFrame, refreshed: DataFrame, through: date) -> DataFrame:
@@ -56,7 +54,8 @@ def update_series(series: StoredTable, stars: DataFrame, refreshed: DataFrame, t
     Only the ``refreshed`` repos may differ from what the series was built on, so only they are compared day
     by day. The other repos go on from their last total, and only their stars since then are read.
     """
-    stored, stored_through = series.read(), _last_day(series)
+    stored = series.read()
+    stored_through = stored.agg(F.max("starred_date")).first()[0]
     if stored_through is None or not CALENDAR_START <= stored_through <= through:
         changes = _differences(stored, daily_series(stars, through))
     else:
@@ -70,21 +69,10 @@ def update_series(series: StoredTable, stars: DataFrame, refreshed: DataFrame, t
             changes = changes.unionByName(new_days.select(changes.columns))
 
     changes = materialize(changes)
-    series.replace(changes, with_day_attributes(changes.where("change_kind <> 'delete'")), _series_tag(through))
+    series.replace(changes, with_day_attributes(changes.where("change_kind <> 'delete'")))
     return changes
 
 
-def _series_tag(through: date) -> str:
-    """Names the series' last day. It differs from write to write, since a repeated tag would mean a replay."""
-    return f"{through}_{uuid4().hex[:8]}"
-
-
-def _last_day(series: StoredTable) -> date | None:
-    if tag := series.last_tag():
-        return date.fromisoformat(tag.partition("_")[0])
-    return series.read().agg(F.max("starred_date")).first()[0]
-
-
 def _catch_up(latest: StoredTable, stars: StoredTable) -> None:
     """Advance each repo's latest time over the loads it hasn't seen, such as one just before a crash."""
     seen = int(latest.last_tag() or 0)

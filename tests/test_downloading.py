@@ -97,6 +97,15 @@ def test_a_new_run_replaces_what_earlier_runs_landed(spark, warehouse):
     assert rows_of(warehouse.read(FETCH_LOG), "run", "page") == [(2, 1)]
 
 
+def test_a_resumed_run_lands_a_further_repo_and_takes_its_number_from_the_rows(spark, warehouse):
+    replies = frame(spark, "api_responses", [reply("o/a", 1, [1]), reply("o/b", 1, [2])])
+    host = RecordedHost(replies, Client.for_replay())
+    for repo, resume in (("o/a", False), ("o/b", True)):
+        Download(warehouse, host, resume).land(frame(spark, "tracked_repos", [source(repo)]))
+    assert rows_of(warehouse.read(FETCH_LOG), "repo", "run") == [("o/a", 1), ("o/b", 1)]
+    assert not warehouse.table(FETCH_LOG).last_tag()
+
+
 def test_one_repo_on_demand_lands_where_the_other_jobs_read(spark, tmp_path):
     replies = [reply("o/a", 1, [1, 2]), reply("o/a", 1, [9]), reply("o/b", 1, [3])]
     tables = {"tracked_repos": [source("o/a"), source("o/b")], "raw_stars": [star(7, "o/a"), star(8, "o/b")]}

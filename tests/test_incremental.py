@@ -150,6 +150,7 @@ def test_series_can_be_rolled_back_to_an_earlier_day(spark, warehouse):
     changes = update_series(table, stars, refreshed=stars.limit(0), through=date(2024, 1, 2))
     assert rows_of(changes) == [("o/a", date(2024, 1, 3), "delete", None, None)]
     assert table.read().count() == 2
+    assert not table.last_tag()
 
 
 def test_extending_the_series_reads_no_earlier_star(spark, tmp_path, warehouse):
