@@ -1,110 +1,140 @@
-"""Grouping the nodes of a weighted graph for high modularity, with all nodes moving at once.
+"""Grouping the nodes of a weighted graph for high modularity, with all blocks of nodes moving at once.
 
-Sums are rounded before they are compared, so that the order of a distributed sum doesn't decide a tie.
+The edges are dealt into blocks once and stay there. A sweep sends each block only the groups of the nodes that it
+touches. Sums are rounded to single precision, so that the order of a distributed sum doesn't decide a tie.
 """
 
 import logging
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 from typing import NamedTuple
 
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize, materialize_measured, release
+from starloom.operators import local_moves
+from starloom.operators.joins import lookup, spread
+from starloom.sources.scratch import materialize, materialize_measured, materialized, release
 
 log = logging.getLogger(__name__)
 
+# The code that tasks run travels with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(local_moves)
+
+# A greedy search can end far from the best division. So each block makes its first sweep in this many random
+# orders, whatever the graph's size, and the best result counts.
+_TRIALS = 24
+
 # The share of nodes that may move in one sweep. It is halved after each sweep that doesn't help enough.
 _FIRST_MOVE_SHARE = 0.75
 _LEAST_MOVE_SHARE = 0.15
 
+# A graph has the usual number of blocks, unless they would then hold fewer or more edges than this on average.
+_USUAL_BLOCKS = 32
+_LEAST_BLOCK_EDGES = 20_000
+_MOST_BLOCK_EDGES = 1_000_000
+
+_EDGE_SCHEMA = "node bigint, target bigint, weight double"
+_WISH_SCHEMA = "node bigint, degree double, label bigint, modularity double, wish bigint, gain double"
+
 
 class Grouping(NamedTuple):
-    """Each ``node`` with its ``label``, and whether that is notably better than leaving every node alone."""
+    """Each ``node`` with its ``label``, and the materialized graph of the groups.
+
+    That graph is None unless the grouping is notably better than leaving every node alone.
+    """
 
     labels: DataFrame
-    improved: bool
+    merged: DataFrame | None
+
 
+class _Blocks(NamedTuple):
+    """The ``edges``, partitioned by their node's ``block``, and the ``nodes`` with their degree and ``readers``."""
 
-def group_nodes(edges: DataFrame, total_weight: float, tolerance: float) -> Grouping:
+    edges: DataFrame
+    nodes: DataFrame
+    block_count: int
+
+    def apply(self, task: Callable, labels: DataFrame, schema: str, **options: float) -> DataFrame:
+        """Run the task on each block's edges and the ``label``, group ``volume`` and group ``size`` of their ends."""
+        groups = labels.groupBy("label").agg(F.expr("float(sum(degree)) AS volume"), F.expr("count(*) AS size"))
+        members = lookup(labels, groups, "label").join(self.nodes.select("node", "readers"), "node")
+        ends = members.selectExpr("explode(readers) AS block", "node", "label", "volume", "size")
+        together = self.edges.groupBy("block").cogroup(spread(ends, "block").groupBy("block"))
+        return together.applyInArrow(lambda edges, ends: task(edges, ends, **options), schema)
+
+
+def group_nodes(edges: DataFrame, tolerance: float) -> Grouping:
     """Let nodes move to their best neighbouring group until less than the relative ``tolerance`` is left to gain.
 
-    ``edges`` has ``node, target, weight`` in both directions, with a loop at every node. Simultaneous moves
-    can do harm, so each sweep measures the grouping it starts from and the best of these is returned.
+    ``edges`` has ``node, target, weight`` in both directions, with a loop at every node. It is read twice.
+    """
+    with _in_blocks(edges) as blocks:
+        labels, improved = _best_labels(blocks, tolerance)
+        if not improved:
+            return Grouping(labels.select("node", "label"), None)
+        parts = blocks.apply(local_moves.merge_edges, labels, _EDGE_SCHEMA)
+        merged = materialize(parts.groupBy("node", "target").agg(F.expr("sum(weight) AS weight")))
+        return Grouping(labels.select("node", "label"), merged)
+
+
+@contextmanager
+def _in_blocks(edges: DataFrame) -> Iterator[_Blocks]:
+    """Keep the edges on the executors' disks, by block and with weights that add up to 1."""
+    edge_count, total_weight = edges.selectExpr("count(*)", "sum(weight)").first()
+    usual = min(_USUAL_BLOCKS, math.ceil(edge_count / _LEAST_BLOCK_EDGES))
+    block_count = max(usual, math.ceil(edge_count / _MOST_BLOCK_EDGES))
+    shares = edges.selectExpr(
+        f"int(pmod(xxhash64(node), {block_count})) AS block",
+        "node",
+        "target",
+        f"float(weight / {total_weight}D) AS weight",
+    )
+    stored = spread(shares, "block").sortWithinPartitions("block").persist(StorageLevel.DISK_ONLY)
+    # The graph is symmetric, so the edges that lead to a node give its degree as well as the blocks that read it.
+    touched = stored.groupBy("block", "target").agg(F.expr("sum(weight) AS weight"))
+    totals = F.expr("sum(weight) AS degree"), F.expr("collect_list(block) AS readers")
+    try:
+        with materialized(touched.groupBy(F.col("target").alias("node")).agg(*totals)) as nodes:
+            yield _Blocks(stored, nodes, block_count)
+    finally:
+        stored.unpersist()
+
+
+def _best_labels(blocks: _Blocks, tolerance: float) -> tuple[DataFrame, bool]:
+    """``node, degree, label``, and whether that is notably better than leaving every node alone.
+
+    Simultaneous moves can do harm, so each sweep measures the grouping it starts from and the best of these counts.
     """
-    degrees = edges.groupBy("node").agg(F.expr("round(sum(weight), 6) AS degree"))
-    labels = materialize(degrees.withColumn("label", F.col("node")))
-    best_labels, history, move_share = degrees, [], _FIRST_MOVE_SHARE
+    labels = blocks.nodes.selectExpr("node", "degree", "node AS label")
+    sweeps, history, move_share = [], [], _FIRST_MOVE_SHARE
 
     for sweep in count():
+        options = {"trials": 1 if sweep else _TRIALS, "move_share": move_share, "tolerance": tolerance, "seed": sweep}
         wishes, measured = materialize_measured(
-            _wishes(edges, labels, total_weight),
-            modularity=F.sum("modularity"),
-            left_to_gain=2 * F.sum("gain") / total_weight,
+            blocks.apply(local_moves.sweep, labels, _WISH_SCHEMA, blocks=blocks.block_count, **options),
+            modularity=F.round(F.sum("modularity"), 9),
+            left_to_gain=F.sum("gain") / move_share,
         )
-        modularity, best = measured["modularity"], max(history, default=-math.inf)
-        history.append(modularity)
+        modularity = measured["modularity"]
         log.info("Sweep %d: modularity %.4f", sweep, modularity)
-        if modularity > best:
-            best_labels, labels = labels, best_labels
-        release(labels)
-        if not _improves(best, modularity, tolerance):
+        if not _improves(max(history, default=-math.inf), modularity, tolerance):
             move_share /= 2
-        if measured["left_to_gain"] <= tolerance * max(modularity, 0) or move_share < _LEAST_MOVE_SHARE:
+        sweeps.append(wishes)
+        history.append(modularity)
+        # The moves of the first sweep are always tried, so that no small group is left stranded beside its own kind.
+        negligible = tolerance * max(modularity, 0) if sweep else 0
+        if measured["left_to_gain"] <= negligible or move_share < _LEAST_MOVE_SHARE:
             break
-        labels = materialize(_move(wishes, total_weight, move_share, seed=sweep))
-        release(wishes)
+        labels = wishes.selectExpr("node", "degree", "wish AS label")
 
-    release(wishes)
-    return Grouping(best_labels.select("node", "label"), _improves(history[0], max(history), tolerance))
+    best = sweeps.pop(history.index(max(history)))
+    release(*sweeps)
+    return best.select("node", "degree", "label"), _improves(history[0], max(history), tolerance)
 
 
 def _improves(before: float, after: float, tolerance: float) -> bool:
     return after - before > tolerance * abs(after) + 1e-12
-
-
-def _wishes(edges: DataFrame, labels: DataFrame, total_weight: float) -> DataFrame:
-    """Each node's label and part in the modularity, the group it would ``wish`` and the ``gain`` of going there."""
-    groups = labels.groupBy("label").agg(F.expr("round(sum(degree), 6) AS volume"), F.expr("count(*) AS size"))
-    members = lookup(labels, groups, "label").selectExpr("node AS target", "label", "volume", "size")
-    ties = (
-        lookup(edges, members, "target")
-        .groupBy("node", "label", "volume", "size")
-        .agg(F.expr("sum(weight) AS with_loop"), F.expr("sum(IF(node = target, 0, weight)) AS tie"))
-    )
-    expected_tie = f"degree * (volume - IF(label = home, degree, 0)) / {total_weight}"
-    options = (
-        lookup(ties, labels.withColumnRenamed("label", "home"), "node")
-        # Of two lone nodes only the lighter may go to the other, or they would swap places.
-        .where("label = home OR size > 1 OR (volume, label) > (degree, home)")
-        .withColumn("appeal", F.expr(f"rint((tie - {expected_tie}) * 1e9) / 1e9"))
-    )
-    at_home = "FILTER (WHERE label = home)"
-    return (
-        options.groupBy("node", "degree", "home")
-        .agg(
-            F.expr("max_by(label, struct(appeal, label = home, xxhash64(label))) AS wish"),
-            F.expr(f"max(appeal) - max(appeal) {at_home} AS gain"),
-            F.expr(f"max((with_loop - degree * volume / {total_weight}) / {total_weight}) {at_home} AS modularity"),
-        )
-        .withColumnRenamed("home", "label")
-    )
-
-
-def _move(wishes: DataFrame, total_weight: float, move_share: float, seed: int) -> DataFrame:
-    """The next ``node, degree, label``. A random share of the nodes try to move.
-
-    Nodes that all rush to one group would spoil it for each other. So besides the keenest, it admits only
-    those that would still gain if all the others came too.
-    """
-    is_drawn = f"pmod(xxhash64(node, {seed}), 1000) < {1000 * move_share}"
-    movers = wishes.withColumn("tries", F.expr(f"gain > 0 AND {is_drawn}"))
-    rushes = (
-        movers.where("tries")
-        .groupBy("wish")
-        .agg(F.expr("round(sum(degree), 6) AS arriving"), F.expr("max(struct(gain, node)).node AS keenest"))
-    )
-    admitted = f"tries AND (node = keenest OR gain > degree * (arriving - degree) / {total_weight})"
-    return lookup(movers, rushes, "wish", "left").selectExpr("node", "degree", f"IF({admitted}, wish, label) AS label")

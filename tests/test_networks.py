@@ -13,6 +13,7 @@ from starloom.models.baskets import links_of_users_with, user_baskets
 from tests import brute_force
 from tests.builders import at, frame, rows_of, star, write_inputs
 from tests.comparison import run_sql
+from tests.disk import with_shuffled_megabytes
 
 
 @pytest.fixture(scope="module", params=["awkward_dir", "sample_dir"])
@@ -106,6 +107,16 @@ def test_user_who_starred_everything_does_not_blur_communities(spark):
     assert rows_of(found) == [(repo, f"{repo[0]}/0", 5) for repo in repos]
 
 
+def test_a_graph_of_several_blocks_is_divided_without_shuffling_it_for_every_trial(spark):
+    # Each topic has 50 repos and three fans. User -1 stars all 300 repos, which makes 90,000 edges.
+    stars = spark.range(1_200).selectExpr(
+        "IF(id < 300, -1, id DIV 50) AS user_id", "format_string('%d/%02d', id % 300 DIV 50, id % 50) AS repo"
+    )
+    found, shuffled = with_shuffled_megabytes(spark, lambda: rows_of(find_communities(stars)))
+    assert found == [(f"{topic}/{number:02}", f"{topic}/00", 50) for topic in range(6) for number in range(50)]
+    assert shuffled < 6
+
+
 def test_walk_from_a_repo_without_known_users_is_empty(spark):
     assert walk_scores(frame(spark, "raw_stars", [star(None, "o/a"), star(1, "o/b")]), "o/a").isEmpty()
 
