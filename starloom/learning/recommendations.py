@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import elapsed_days, utc_midnight
 from starloom.models.stars import star_steps
+from starloom.operators.cooccurrence import in_tiles
 from starloom.operators.joins import lookup, spread
 from starloom.operators.ordering import top_per_group, with_position
-from starloom.sources.scratch import materialize, materialize_counted, materialize_measured
+from starloom.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialized,
+    release,
+    shuffles_freed,
+)
 
 # A star's heat halves in this many days.
 _HALF_LIFE_DAYS = 180
@@ -42,13 +50,21 @@ def recommendations(stars: DataFrame, cutoff: date, size: int = 10) -> DataFrame
     """For each user with a star before ``cutoff``, the ``size`` best known repos that they hadn't starred.
 
     A repo's score is the sum of the votes of all the user's repos for it, plus a bonus for its popularity. The lists
-    are exactly those that scoring every repo would give, but only contenders are scored.
+    are exactly those that scoring every repo would give, but only contenders are scored, and only once for all users
+    with the same repos.
     """
-    model = learn(stars, cutoff)
-    asked = lookup(spread(_contenders(model, size), "user_id", "candidate"), model.starred, "user_id")
-    votes = lookup(asked, model.votes, ["repo", "candidate"], "left").drop("repo")
-    best = top_per_group(_points(model, votes), ["user_id"], [F.desc("points"), "candidate"], size)
-    return best.select("user_id", "position", "repo", (F.col("points") / _WHOLE_VOTE).alias("score"))
+    with shuffles_freed(stars.sparkSession):
+        model = learn(stars, cutoff)
+        members, starred = _distinct_baskets(_numbered(model.starred, model))
+        bonuses = model.repos.selectExpr("candidate", "int(bonus) AS bonus")
+        votes = materialize(lookup(_numbered(model.votes, model), bonuses, "candidate"))
+        bars = _bars(model, starred, votes, size)
+        contenders = _contenders(model, lookup(starred, bars, "basket"), votes, size)
+        best = top_per_group(_points(contenders, votes), ["basket"], [F.desc("points"), "candidate"], size)
+        lists = materialize(lookup(best, model.repos, "candidate").select("basket", "position", "repo", "points"))
+        release(model.votes, starred, votes, bars, contenders)
+    recommended = lookup(members, lists, "basket")
+    return recommended.select("user_id", "position", "repo", (F.col("points") / _WHOLE_VOTE).alias("score"))
 
 
 def learn(stars: DataFrame, cutoff: date) -> Model:
@@ -92,53 +108,116 @@ def _votes(past: DataFrame, repos: DataFrame) -> DataFrame:
     )
 
 
-def _contenders(model: Model, size: int) -> DataFrame:
-    """``user_id, candidate`` for a set of unstarred repos that certainly holds each user's ``size`` best.
+def _numbered(rows: DataFrame, model: Model) -> DataFrame:
+    """Replace the ``repo`` by a ``voter``: the number that it has as a candidate."""
+    return lookup(rows, model.repos.selectExpr("repo", "int(candidate) AS voter"), "repo").drop("repo")
 
-    The strongest few votes of each repo already prove a ``bar`` that the user's last choice reaches. Votes so weak
-    that one from each of the user's repos would add up to less than a ``slack`` are then left unread. A candidate
-    contends if the votes that were read bring it within that slack of the bar, which a candidate without any
-    and outside the most popular cannot do.
-    """
-    sizes = spread(model.starred.groupBy("user_id").agg(F.count("*").alias("repos")), "user_id")
-    # The user's own repos can take up only so many of the first places, so these always leave enough.
-    popular = sizes.selectExpr("user_id", f"explode(sequence(1L, least(repos + {size}, {model.repo_count}))) candidate")
 
-    def proven(votes: DataFrame) -> DataFrame:
-        voted = votes.select("user_id", "candidate", "vote")
-        return _points(model, voted.unionByName(popular, allowMissingColumns=True))
+def _distinct_baskets(starred: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``user_id`` with its ``basket``, and each basket's repos once: ``basket, repos, voter, is_first``.
 
-    strongest = top_per_group(model.votes, ["repo"], [F.desc("vote"), "candidate"], size)
-    leaders = top_per_group(proven(lookup(model.starred, strongest, "repo")), ["user_id"], [F.desc("points")], size)
+    A basket is named after its first user. One that needs several tiles isn't compared with others.
+    """
+    with materialized(starred) as links, materialized(in_tiles(links, ["user_id"], "voter")) as tiled:
+        whole, split = tiled.where("tiles = 1"), tiled.where("tiles > 1")
+        with materialized(whole.groupBy("items").agg(F.min("user_id").alias("basket"))) as shared:
+            large = split.groupBy("user_id").agg(F.expr("sum(size(items)) AS repos"), F.expr("min(items[0]) AS first"))
+            members = lookup(whole, shared, "items").select("user_id", "basket")
+            baskets = shared.selectExpr("basket", "size(items) AS repos", "items[0] AS first", "items").union(
+                lookup(split, large, "user_id").select("user_id", "repos", "first", "items")
+            )
+            voters = baskets.selectExpr("*", "explode(items) AS voter")
+            return (
+                materialize(members.union(large.select("user_id", "user_id"))),
+                materialize(voters.selectExpr("basket", "repos", "voter", "voter = first AS is_first")),
+            )
+
+
+def _bars(model: Model, starred: DataFrame, votes: DataFrame, size: int) -> DataFrame:
+    """For each basket, the weakest vote worth reading (``floor``) and the points that a contender will ``need``.
+
+    The strongest few votes of each repo already prove a bar that the basket's last choice reaches. Votes so weak
+    that one from each of its repos would add up to less than a slack are left unread. A candidate contends only
+    if the other votes bring it within that slack of the bar, which one without any and outside the most popular
+    cannot do. Floors are powers of two, so that many baskets ask a repo for the same votes.
+    """
+    strongest = top_per_group(votes, ["voter"], [F.desc("vote"), "candidate"], size)
+    starred = starred.withColumn("need", F.lit(0))
+    read = lookup(starred, _ballots(strongest, "voter"), "voter", "left")
     unlisted_bonus = model.repos.where(F.col("candidate") > size).agg(F.zeroifnull(F.max("bonus"))).scalar()
-    bars = materialize(
-        leaders.groupBy("user_id")
-        .agg(F.min("points").alias("bar"))
-        .join(sizes, "user_id")
+    return materialize(
+        _tallies(model, starred, read, size)
         .withColumn("slack", F.greatest(F.floor((F.col("bar") - unlisted_bonus) / 2), F.lit(0)))
+        .selectExpr("basket", "shiftleft(1L, length(bin(slack DIV repos)) - 1) AS floor", "bar - slack AS need")
     )
 
-    # Votes are filed by their number of binary digits, so that a join reaches only those that are strong enough.
-    filed = model.votes.withColumn("digits", F.length(F.bin("vote")))
-    most_digits = filed.groupBy("repo").agg(F.max("digits").alias("most"))
-    wanted = (
-        lookup(lookup(model.starred, bars, "user_id"), most_digits, "repo")
-        .withColumn("least", F.expr("length(bin(slack DIV repos))"))
-        .where("least <= most")
-        .selectExpr("user_id", "repo", "explode(sequence(least, most)) AS digits")
+
+def _contenders(model: Model, starred: DataFrame, votes: DataFrame, size: int) -> DataFrame:
+    """Each basket's ``pending`` voters, and the ``leaders`` that their unread votes could bring into its list."""
+    with materialized(starred) as asking:
+        floors = asking.groupBy("voter").agg(F.collect_set("floor").alias("floors"))
+        asked = spread(lookup(votes, floors, "voter"), "voter").withColumn("floor", F.explode("floors"))
+        read = lookup(asking, _ballots(asked, "voter", "floor", is_read="vote >= floor"), ["voter", "floor"], "left")
+        within_reach = "filter(leaders, leader -> leader.points + unread >= bar) AS leaders"
+        return materialize(_tallies(model, asking, read, size).selectExpr("basket", "pending", within_reach))
+
+
+def _ballots(votes: DataFrame, *keys: str, is_read: str = "true") -> DataFrame:
+    """One row per key: the votes that are read, as three parallel arrays, and the strongest ``unread`` one."""
+    cast = f"sort_array(collect_list(struct(int(candidate) AS candidate, vote, bonus)) FILTER (WHERE {is_read}))"
+    return (
+        votes.groupBy(*keys)
+        .agg(F.expr(f"{cast} AS read"), F.expr(f"max(vote) FILTER (WHERE NOT {is_read}) AS unread"))
+        .selectExpr(*keys, "read.candidate AS candidates", "read.vote AS votes", "read.bonus AS bonuses", "unread")
     )
-    read = lookup(spread(wanted, "user_id", "repo"), filed, ["repo", "digits"])
-    return lookup(proven(read), bars, "user_id").where("points + slack >= bar").select("user_id", "candidate")
-
-
-def _points(model: Model, votes: DataFrame) -> DataFrame:
-    """For each ``user_id`` and unstarred ``candidate`` in ``votes``, its ``repo`` and ``points``: votes plus bonus."""
-    own = lookup(model.starred, model.repos, "repo").selectExpr("user_id", "candidate", "true AS starred")
-    totals = (
-        votes.unionByName(own, allowMissingColumns=True)
-        .groupBy("user_id", "candidate")
-        .agg(F.expr("coalesce(sum(vote), 0) AS votes"), F.expr("count(starred) = 0 AS is_new"))
-        .where("is_new")
+
+
+def _tallies(model: Model, starred: DataFrame, read: DataFrame, size: int) -> DataFrame:
+    """Add up the ballots that each basket has ``read``, and the bonuses of the most popular repos.
+
+    That gives its ``leaders``, the unstarred candidates that have the points they ``need``, and the ``bar`` that the
+    last of the ``size`` best reaches. Its ``pending`` voters can still add at most ``unread`` to any of them. Ballots
+    are shuffled whole and unpacked only in the task that adds them up.
+    """
+    # A basket's own repos can take up only so many of the first places, so these always leave enough.
+    first_places = f"explode(sequence(1L, least(repos + {size}, {model.repo_count}))) AS candidate"
+    baskets = starred.where("is_first").drop("voter")
+    places = lookup(baskets.select("repos").distinct().selectExpr("repos", first_places), model.repos, "candidate")
+    popular = _ballots(places.selectExpr("repos", "candidate", "0L AS vote", "int(bonus) AS bonus"), "repos")
+
+    ballots = spread(read.unionByName(lookup(baskets, popular, "repos"), allowMissingColumns=True), "basket")
+    # Place -1 stands for the voter itself, which rules it out as a candidate.
+    unpacked = ballots.selectExpr(
+        "*", "explode(sequence(IF(voter IS NULL, 0, -1), coalesce(array_size(votes), 0) - 1)) AS place"
+    ).selectExpr(
+        "basket",
+        "coalesce(get(candidates, place), voter) AS candidate",
+        "get(votes, place) AS vote",
+        "get(bonuses, place) AS bonus",
+        "IF(place < 0, coalesce(unread, 0), NULL) AS unread",
+        "need",
+    )
+    totals = unpacked.groupBy("basket", "candidate", "need").agg(
+        F.expr("sum(vote) + max(bonus) AS points"), F.expr("max(unread) AS unread")
+    )
+    return (
+        totals.where("unread IS NOT NULL OR points >= need")
+        .groupBy("basket")
+        .agg(
+            F.expr("sort_array(collect_list(struct(points, candidate)) FILTER (WHERE unread IS NULL), false) leaders"),
+            F.expr("collect_list(struct(candidate AS voter, unread)) FILTER (WHERE unread > 0) AS pending"),
+            F.expr("sum(unread) AS unread"),
+            F.expr("count(unread) AS repos"),
+        )
+        .withColumn("bar", F.expr(f"get(leaders, least({size}, size(leaders)) - 1).points"))
+    )
+
+
+def _points(contenders: DataFrame, votes: DataFrame) -> DataFrame:
+    """The whole ``points`` of each ``basket`` and contending ``candidate``, with the votes that were left unread."""
+    asked = contenders.selectExpr("basket", "leaders.candidate AS candidates", "inline(pending)").selectExpr(
+        "basket", "voter", "unread", "explode(candidates) AS candidate"
     )
-    named = lookup(totals, model.repos, "candidate")
-    return named.selectExpr("user_id", "candidate", "repo", "votes + bonus AS points")
+    late = lookup(asked, votes.hint("shuffle_hash"), ["voter", "candidate"]).where("vote <= unread")
+    parts = contenders.selectExpr("basket", "inline(leaders)").union(late.select("basket", "vote", "candidate"))
+    return spread(parts, "basket").groupBy("basket", "candidate").agg(F.sum("points").alias("points"))

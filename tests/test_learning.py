@@ -24,6 +24,7 @@ from starloom.learning.turning_points import turning_points
 from starloom.sources.inputs import read_input
 from tests.builders import at, frame, rows_of, star
 from tests.comparison import assert_matches_sql, run_sql
+from tests.disk import with_shuffled_megabytes
 
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -82,6 +83,31 @@ def test_recommendations_are_those_of_scoring_every_repo_with_every_vote(spark,
     assert rows_of(recommendations(stars, RECOMMENDATION_CUTOFF, size)) == expected
 
 
+def test_recommendations_shuffle_no_row_per_user_and_candidate(spark):
+    # 30,000 users have 100 different baskets. User -1 has one that needs several tiles.
+    random = Random(3)
+    baskets = [random.sample(range(60), 4) for _ in range(100)]
+    owned = {-1: list(range(30, 700)), **dict(enumerate(baskets))}
+    stars = frame(spark, "raw_stars", [star(user, f"o/{number}") for user in owned for number in owned[user]])
+    stars = stars.withColumn("user_id", F.expr("explode(sequence(user_id, IF(user_id < 0, -1, 29999), 100))"))
+    found, shuffled = with_shuffled_megabytes(spark, lambda: rows_of(recommendations(stars, RECOMMENDATION_CUTOFF)))
+
+    model = learn(stars, RECOMMENDATION_CUTOFF)
+    repos = rows_of(model.repos, "candidate", "repo", "bonus")
+    votes = {(repo, candidate): vote for repo, candidate, vote in rows_of(model.votes)}
+    lists = {}
+    for user, numbers in owned.items():
+        own = {f"o/{number}" for number in numbers}
+        scored = sorted(
+            (-bonus - sum(votes.get((voter, candidate), 0) for voter in own), candidate, repo)
+            for candidate, repo, bonus in repos
+            if repo not in own
+        )
+        lists[user] = [(place, repo, -points / 1e9) for place, (points, _, repo) in enumerate(scored[:10], 1)]
+    assert found == [(user, *entry) for user in range(-1, 30_000) for entry in lists[min(user, user % 100)]]
+    assert shuffled < 15
+
+
 def test_recommendations_are_complete_on_awkward_rows(spark, awkward_dir):
     checked_recommendations(spark, awkward_dir)
 
