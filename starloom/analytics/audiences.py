@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.models.baskets import audience_sizes, links_of_users_with, user_baskets, user_count
 from starloom.models.circles import Circles, find_circles
-from starloom.operators.cooccurrence import TILE_SIZE, co_occurring, in_tiles
+from starloom.operators.cooccurrence import TILE_SIZE, co_occurring, count_pairs, in_tiles, later_items
 from starloom.operators.joins import lookup, spread
-from starloom.operators.ordering import top_per_group
-from starloom.sources.scratch import materialize, materialized
+from starloom.operators.ordering import top_per_group, with_position
+from starloom.sources.scratch import materialize, materialized, shuffles_freed
 
 
 def owner_totals(stars: DataFrame) -> DataFrame:
@@ -61,16 +61,22 @@ def most_similar(stars: DataFrame, size: int = 10, tile_size: int = TILE_SIZE) -
     The repos of heavy users aren't paired up. Among partners that share the same number of heavy users with a repo
     and nothing else, the smallest audiences are the most similar, so only those are candidates.
     """
-    circles = find_circles(user_baskets(stars, tile_size), tile_size)
+    baskets = user_baskets(stars, tile_size)
+    repos = _numbered(audience_sizes(baskets), ["repo"])
+    circles = find_circles(_numbered_baskets(baskets, repos, 1, tile_size), tile_size)
     scored = (
         _count_shared(circles, None if circles.overlaps is None else _smallest_partners(circles, size))
         .selectExpr(
-            "stack(2, repo_a, repo_b, repo_b, repo_a) AS (repo, similar_repo)",
+            "stack(2, repo_a, repo_b, repo_b, repo_a) AS (number, partner)",
             "shared_users",
             "shared_users / (users_a + users_b - shared_users) AS jaccard",
         )
     )
-    best = top_per_group(scored, ["repo"], [F.desc("jaccard"), F.desc("shared_users"), "similar_repo"], size)
+    best = (
+        top_per_group(scored, ["number"], [F.desc("jaccard"), F.desc("shared_users"), "partner"], size)
+        .transform(lookup, repos, "number")
+        .transform(lookup, repos.selectExpr("number AS partner", "repo AS similar_repo"), "partner")
+    )
     return best.select("repo", "position", "similar_repo", "shared_users", "jaccard")
 
 
@@ -79,41 +85,62 @@ def association_rules(stars: DataFrame, min_users: int = 10, tile_size: int = TI
 
     Repos with fewer users are removed before any are paired, and triples grow only from frequent pairs.
     """
-    baskets = user_baskets(stars, tile_size)
-    large_repos = audience_sizes(baskets).where(f"users >= {min_users}")
-    links = materialize(lookup(links_of_users_with(baskets, 2), large_repos, "repo"))
-    frequent = _frequent_pairs(links, min_users, tile_size)
-    triples = _frequent_triples(links.where("user_repos > 2"), frequent, min_users, tile_size)
-    rules = triples.selectExpr("users", "stack(3, x, y, z, x, z, y, y, z, x) AS (one, other, target)").selectExpr(
-        "least(one.repo, other.repo) AS repo_a", "greatest(one.repo, other.repo) AS repo_b", "target", "users"
-    )
+    with shuffles_freed(stars.sparkSession):
+        baskets = user_baskets(stars, tile_size)
+        repos = _numbered(audience_sizes(baskets).where(f"users >= {min_users}"), ["users", "repo"])
+        numbered = _numbered_baskets(baskets, repos, 2, tile_size)
+        frequent = _frequent_pairs(numbered, min_users, tile_size)
+        triples = _frequent_triples(numbered, frequent, min_users, tile_size)
+    rules = triples.selectExpr("users", "stack(3, x, y, z, x, z, y, y, z, x) AS (a, b, c)")
     return (
-        lookup(rules, frequent, ["repo_a", "repo_b"])
+        lookup(rules, frequent, ["a", "b"])
+        .transform(lookup, repos.selectExpr("number AS a", "repo AS one"), "a")
+        .transform(lookup, repos.selectExpr("number AS b", "repo AS other"), "b")
+        .transform(lookup, repos.selectExpr("number AS c", "repo AS then_repo", "users AS audience"), "c")
         .withColumn("all_users", user_count(baskets).scalar())
         .selectExpr(
-            "repo_a",
-            "repo_b",
-            "target.repo AS then_repo",
+            "least(one, other) AS repo_a",
+            "greatest(one, other) AS repo_b",
+            "then_repo",
             "users",
             "users / pair_users AS confidence",
-            "(users / pair_users) / (target.users / all_users) AS lift",
+            "(users / pair_users) / (audience / all_users) AS lift",
         )
     )
 
 
-def _count_shared(circles: Circles, proposed: DataFrame | None) -> DataFrame:
-    """The exact ``shared_users`` of the ``proposed`` pairs and of all pairs that share an ordinary user."""
-    candidates = _repo_pairs(circles.ordinary)
+def _numbered(repos: DataFrame, order: list[str]) -> DataFrame:
+    """``repo, users`` with a ``number`` that follows the order. Pairs of numbers are far smaller than of names."""
+    return materialize(with_position(repos, [], order).selectExpr("repo", "users", "int(position) AS number"))
+
+
+def _numbered_baskets(baskets: DataFrame, repos: DataFrame, min_repos: int, tile_size: int) -> DataFrame:
+    """The baskets of the users with ``min_repos``, holding the numbers of those that are among the ``repos``."""
+    links = lookup(links_of_users_with(baskets, min_repos), repos, "repo")
+    with materialized(links.selectExpr("user_id", "number AS repo")) as numbered:
+        return user_baskets(numbered, tile_size)
+
+
+def _count_shared(circles: Circles, proposed: DataFrame | None, min_users: int = 1) -> DataFrame:
+    """The exact ``shared_users`` of the ``proposed`` pairs and of all pairs that share an ordinary user.
+
+    Only those with ``min_users`` are returned. Most others fall short even if all heavy users of their first repo
+    are added, and never leave the task that counts them.
+    """
+    pairs = count_pairs(later_items(circles.ordinary, ["user_id"]))
+    # A plain join, since it can use the partitions in which the pairs were counted.
+    bounded = pairs.join(circles.repos.selectExpr("repo AS a", "heavy").hint("shuffle_hash"), "a")
+    counted = bounded.where(f"count + heavy >= {min_users}").selectExpr("a AS repo_a", "b AS repo_b", "count")
     if proposed is not None:
-        candidates = candidates.unionByName(proposed, allowMissingColumns=True)
-    counted = candidates.groupBy("repo_a", "repo_b").agg(F.count("user_id").alias("ordinary_users"))
+        candidates = counted.unionByName(proposed.withColumn("count", F.lit(0)))
+        counted = candidates.groupBy("repo_a", "repo_b").agg(F.sum("count").alias("count"))
     completed = circles.with_heavy_users(_with_both_sides(counted, circles.repos))
-    return completed.withColumn("shared_users", F.expr("ordinary_users + heavy_users"))
+    return completed.withColumn("shared_users", F.expr("count + heavy_users")).where(f"shared_users >= {min_users}")
 
 
 def _smallest_partners(circles: Circles, size: int) -> DataFrame:
     """Pair each repo with the ``size`` smallest others for every number of heavy users that it shares with any."""
-    members, by_size = circles.repos.where("circle IS NOT NULL"), ["users", "other"]
+    members, by_size = circles.repos.where("circle IS NOT NULL").drop("heavy"), ["users", "other"]
     smallest = top_per_group(members.toDF("other", "users", "circle_b"), ["circle_b"], by_size, size + 1)
     best = top_per_group(lookup(circles.overlaps, smallest, "circle_b"), ["circle_a", "heavy_users"], by_size, size + 1)
     return (
@@ -123,9 +150,9 @@ def _smallest_partners(circles: Circles, size: int) -> DataFrame:
     )
 
 
-def _frequent_pairs(links: DataFrame, min_users: int, tile_size: int) -> DataFrame:
-    """The pairs with ``min_users``, each with a ``pair_id`` and the facts of its ``rarer`` and ``commoner`` repo."""
-    circles = find_circles(user_baskets(links, tile_size), tile_size)
+def _frequent_pairs(baskets: DataFrame, min_users: int, tile_size: int) -> DataFrame:
+    """The repos ``a < b`` that share ``min_users``, and their ``pair_users``."""
+    circles = find_circles(baskets, tile_size)
     by_heavy_users_alone = None
     if circles.overlaps is not None:
         pairs = circles.overlaps.where(f"heavy_users >= {min_users}")
@@ -133,34 +160,33 @@ def _frequent_pairs(links: DataFrame, min_users: int, tile_size: int) -> DataFra
             members = circles.repos.selectExpr(f"repo AS repo_{side}", f"circle AS circle_{side}")
             pairs = lookup(spread(pairs, *pairs.columns), members, f"circle_{side}")
         by_heavy_users_alone = pairs.where("repo_a < repo_b").select("repo_a", "repo_b")
-    counted = _count_shared(circles, by_heavy_users_alone).selectExpr("repo_a", "repo_b", "shared_users AS pair_users")
-    sides = ", ".join(f"struct(users_{side} AS users, repo_{side} AS repo)" for side in "ab")
-    return materialize(
-        _with_both_sides(counted.where(f"pair_users >= {min_users}"), links.select("repo", "users").distinct())
-        .selectExpr("repo_a", "repo_b", "pair_users", f"least({sides}) AS rarer", f"greatest({sides}) AS commoner")
-        .withColumn("pair_id", F.monotonically_increasing_id())
-    )
+    counted = _count_shared(circles, by_heavy_users_alone, min_users)
+    return materialize(counted.selectExpr("repo_a AS a", "repo_b AS b", "shared_users AS pair_users"))
 
 
-def _frequent_triples(links: DataFrame, frequent: DataFrame, min_users: int, tile_size: int) -> DataFrame:
-    """The repos ``x, y, z`` that share ``min_users``, and their ``users``.
+def _frequent_triples(baskets: DataFrame, frequent: DataFrame, min_users: int, tile_size: int) -> DataFrame:
+    """The repos ``x < y < z`` that share ``min_users``, and their ``users``. Rarer repos have smaller numbers.
 
     Two frequent pairs of one user with the same rarer repo make a triple. Growing triples from their rarest
-    repo, which has the fewest frequent partners, keeps the number tried small.
+    repo, which has the fewest frequent partners, keeps the number tried small. A whole basket is intersected with
+    those partners; only in a split one are they looked up one by one.
     """
-    anchor = ["user_id", "anchor"]
-    pair_ids = frequent.selectExpr("rarer.repo AS anchor", "commoner.repo AS repo", "pair_id")
-    possible = lookup(links.selectExpr("user_id", "repo AS anchor"), pair_ids, "anchor")
-    with materialized(lookup(possible, links, ["user_id", "repo"], "left_semi").drop("repo")) as held:
-        by_anchor = materialize(in_tiles(held, anchor, "pair_id", tile_size).where("size(items) > 1 OR tiles > 1"))
-    return (
-        co_occurring(by_anchor, anchor)
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("users"))
-        .where(f"users >= {min_users}")
-        .transform(lookup, frequent.selectExpr("pair_id AS a", "rarer AS x", "commoner AS y"), "a")
-        .transform(lookup, frequent.selectExpr("pair_id AS b", "commoner AS z"), "b")
+    anchor, pairs = ["user_id", "x"], frequent.selectExpr("a AS x", "b AS repo")
+    of_whole = (
+        baskets.where("tiles = 1")
+        .selectExpr("*", "posexplode(items) AS (place, x)")
+        .where("size(items) - place > 2")
+        .selectExpr(*anchor, "tile", "tiles", "slice(items, place + 2, size(items)) AS later")
+        .transform(lookup, pairs.groupBy("x").agg(F.collect_list("repo").alias("partners")), "x")
+        .selectExpr(*anchor, "tile", "tiles", "sort_array(array_intersect(partners, later)) AS items")
     )
+    links = baskets.where("tiles > 1").selectExpr("user_id", "explode(items) AS repo")
+    possible = lookup(links.withColumnRenamed("repo", "x"), pairs, "x")
+    with materialized(lookup(possible, links, ["user_id", "repo"], "left_semi")) as held:
+        partners = of_whole.unionByName(in_tiles(held, anchor, "repo", tile_size))
+        with materialized(partners.where("size(items) > 1 OR tiles > 1")) as by_anchor:
+            counted = count_pairs(later_items(by_anchor, anchor), ["x"])
+            return materialize(counted.where(f"count >= {min_users}").toDF("x", "y", "z", "users"))
 
 
 def _repo_pairs(baskets: DataFrame) -> DataFrame:

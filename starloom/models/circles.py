@@ -9,16 +9,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.cooccurrence import co_occurring, in_tiles
+from starloom.operators.cooccurrence import count_pairs, in_tiles, later_items
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize, materialize_measured, materialized
 
 
 class Circles(NamedTuple):
-    """The other users' baskets (``ordinary``), ``repos`` (``repo, users, circle``) and the circles' ``overlaps``.
+    """The other users' baskets (``ordinary``), ``repos`` (``repo, users, heavy, circle``) and circles' ``overlaps``.
 
-    The circle is null for a repo without heavy users. ``overlaps`` has ``circle_a, circle_b, heavy_users`` in both
-    directions and for each circle with itself; it is None if no user is heavy.
+    A circle is named after its smallest repo, and is null for a repo without ``heavy`` users. ``overlaps`` has
+    ``circle_a, circle_b, heavy_users`` in both directions and for each circle with itself; it is None if no user is
+    heavy.
     """
 
     ordinary: DataFrame
@@ -39,16 +40,18 @@ def find_circles(baskets: DataFrame, tile_size: int) -> Circles:
     repos, measured = materialize_measured(
         baskets.selectExpr("user_id", "tiles", "explode(items) AS repo")
         .groupBy("repo")
-        .agg(F.expr("count(*) AS users"), F.expr(f"unhex({high} || {low}) AS circle")),
-        in_circles=F.count("circle"),
+        .agg(*map(F.expr, ["count(*) AS users", "count_if(tiles > 1) AS heavy", f"unhex({high} || {low}) AS digest"])),
+        in_circles=F.count("digest"),
     )
     ordinary = baskets.where("tiles = 1")
     if not measured["in_circles"]:
-        return Circles(ordinary, repos, None)
+        return Circles(ordinary, repos.withColumnRenamed("digest", "circle"), None)
 
+    names = repos.where("digest IS NOT NULL").groupBy("digest").agg(F.min("repo").alias("circle"))
+    repos = materialize(lookup(repos, names, "digest", "left").drop("digest"))
     heavy_links = lookup(baskets.where("tiles > 1").selectExpr("user_id", "explode(items) AS repo"), repos, "repo")
     with materialized(in_tiles(heavy_links, ["user_id"], "circle", tile_size)) as tiled:
         own = tiled.selectExpr("explode(items) AS a").withColumn("b", F.col("a"))
-        counted = co_occurring(tiled, ["user_id"]).drop("user_id").unionByName(own).groupBy("a", "b").count()
+        counted = count_pairs(later_items(tiled, ["user_id"])).unionByName(own.groupBy("a", "b").count())
         both_ways = "inline(array_distinct(array(struct(a, b), struct(b AS a, a AS b)))) AS (circle_a, circle_b)"
         return Circles(ordinary, repos, materialize(counted.selectExpr(both_ways, "count AS heavy_users")))

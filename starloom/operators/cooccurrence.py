@@ -35,6 +35,39 @@ def co_occurring(tiled: DataFrame, group: Sequence[str]) -> DataFrame:
     tasks. The total still grows with the square of a group's size, so callers first remove what can't affect
     their result.
     """
+    return (
+        _cells(tiled, group)
+        .selectExpr("*", "posexplode(items) AS (place, one)")
+        .selectExpr(*group, "one", "explode(coalesce(other_items, slice(items, 1, place))) AS other")
+        .selectExpr(*group, "least(one, other) AS a", "greatest(one, other) AS b")
+    )
+
+
+def later_items(tiled: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The pairs of ``co_occurring`` in a fraction of the space: each item ``a`` with arrays of the ``later`` ones."""
+    sides = "IF(other_items IS NULL, array(items), array(items, other_items))"
+    return (
+        _cells(tiled, group)
+        .selectExpr("*", f"posexplode({sides}) AS (side, own)")
+        .selectExpr(*group, "IF(side = 0, coalesce(other_items, items), items) AS others", "explode(own) AS a")
+        .where("a < element_at(others, -1)")
+        .selectExpr(*group, "a", "filter(others, b -> b > a) AS later")
+    )
+
+
+def count_pairs(packed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys..., a, b, count`` from the rows of ``later_items``, partitioned by the keys and ``a``.
+
+    The arrays are unpacked only in the task that counts them, so no pair is shuffled. Equal arrays are merged
+    first, so those of a hot item don't pile up there.
+    """
+    distinct = packed.groupBy(*keys, "a", "later").count()
+    pairs = spread(distinct, *keys, "a").selectExpr(*keys, "a", "explode(later) AS b", "count")
+    return pairs.groupBy(*keys, "a", "b").agg(F.sum("count").alias("count"))
+
+
+def _cells(tiled: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The ``items`` of each tile, alone and with the ``other_items`` of each earlier tile of its group."""
     within = tiled.where("size(items) > 1").selectExpr(*group, "tile", "tile AS other_tile", "items")
     split = tiled.where("tiles > 1")
     between = lookup(
@@ -42,9 +75,4 @@ def co_occurring(tiled: DataFrame, group: Sequence[str]) -> DataFrame:
         split.selectExpr(*group, "tile AS other_tile", "items AS other_items").hint("shuffle_hash"),
         [*group, "other_tile"],
     )
-    return (
-        spread(within.unionByName(between, allowMissingColumns=True), *group, "tile", "other_tile")
-        .selectExpr("*", "posexplode(items) AS (place, one)")
-        .selectExpr(*group, "one", "explode(coalesce(other_items, slice(items, 1, place))) AS other")
-        .selectExpr(*group, "least(one, other) AS a", "greatest(one, other) AS b")
-    )
+    return spread(within.unionByName(between, allowMissingColumns=True), *group, "tile", "other_tile")

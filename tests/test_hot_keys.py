@@ -16,6 +16,7 @@ from starloom.sources import scratch
 from starloom.sources.inputs import read_input
 from tests.builders import rows_of
 from tests.comparison import assert_matches_sql
+from tests.disk import with_shuffled_megabytes
 
 
 @pytest.mark.parametrize(
@@ -91,6 +92,17 @@ def test_repos_of_fifty_heavy_users_are_not_paired_up(spark):
     assert rows_of(favourites.groupBy("jaccard", "place").count()) == [(1.0, 0, 54 * 3999), (1.0, 1, 54)]
 
 
+def test_rules_shuffle_no_row_per_user_and_frequent_partner(spark, configure):
+    # Each of 100 left repos shares ten users with each of 100 right ones, and all these users star one hub as well.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stars = spark.range(100_000).selectExpr(
+        "id AS user_id", "explode(array(concat('left/', id % 100), concat('right/', id DIV 1000), 'the/hub')) AS repo"
+    )
+    found, shuffled = with_shuffled_megabytes(spark, lambda: rows_of(association_rules(stars), "users", "confidence"))
+    assert Counter(found) == {(10, 1.0): 10_000, (10, 0.01): 20_000}
+    assert shuffled < 40
+
+
 def test_a_ring_of_20000_accounts_is_found_without_its_pairs(spark):
     # The ring stars five repos, each within 400 seconds. As many other users join in on only two of them.
     stars = spark.range(200_000).selectExpr(
