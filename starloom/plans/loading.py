daily_refresh: reuse what the load already has

Symptom: After a load, the refresh went back to stored rows for what the load had just produced, so the old raw table and the decoded items were read again.
Evidence: On 0.09 GB the build scanned the 1,312,865 old raw rows twice and kept none, and choosing the healthy sources rescanned all 1,092,186 decoded items.
Fix: Build from the write that replaced the sources, and note incomplete stars in the pass that decides each source's outcome.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1018 -> 932 s, shuffle 2.47 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 2.82 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 307 -> 307 MB; at 6 GB of input CPU 3649 -> 3790 s, shuffle 20.35 -> 14.77 GB, spill 0.00 -> 0.00 GB, read 26.96 -> 16.62 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 707 -> 707 MB; with hot keys, at 1 GB of input CPU 721 -> 764 s, shuffle 1.16 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.75 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 307 -> 307 MB.

@@ -11,6 +11,7 @@ from starloom.functions.dates import utc_day
 from starloom.models.snapshots import latest_runs, rows_of_runs
 from starloom.operators.joins import lookup, with_key_in
 from starloom.operators.ordering import first_per_group
+from starloom.plans.building import IS_INCOMPLETE
 from starloom.sources.inputs import STAR_COLUMNS
 from starloom.sources.listing import (
     END_OF_DATA,
@@ -47,7 +48,10 @@ END"""
 
 
 class Extraction(NamedTuple):
-    """``outcomes`` has each source with its ``failure``, or null; ``stars`` are the rows of those that have none."""
+    """``outcomes`` has each source with its ``failure``, or null; ``stars`` are the rows of those that have none.
+
+    A source's outcome also says whether it ``has_incomplete_stars``, which would fail the checks of staging.
+    """
 
     outcomes: DataFrame
     stars: DataFrame
@@ -82,7 +86,8 @@ def extract(sources: DataFrame, replies: DataFrame) -> Extraction:
     """
     pages = current_pages(sources, replies).withColumn("announced", announced_pages("link"))
     decoded = decode_items(pages.select("repo", "page", "status", "announced", "fetched_at", "body"))
-    items = materialize(decoded.selectExpr(*STAR_COLUMNS, "page", "announced", f"{_STOP_REASON} AS stop_reason"))
+    flaws = (f"{_STOP_REASON} AS stop_reason", f"{IS_INCOMPLETE} AS incomplete")
+    items = materialize(decoded.selectExpr(*STAR_COLUMNS, "page", "announced", *flaws))
     outcomes, measured = materialize_measured(_outcomes(sources, items), failed=F.count("failure"))
     extents = outcomes.where("failure IS NULL").select("repo", "pages_read")
     stars = lookup(items, extents, "repo").where("page <= pages_read").select(*STAR_COLUMNS)
@@ -178,6 +183,7 @@ def _outcomes(sources: DataFrame, items: DataFrame) -> DataFrame:
         F.expr("max(announced) FILTER (WHERE page = 1) AS announced"),
         F.expr("collect_set(page) AS answered"),
         F.expr("min(struct(page, stop_reason AS reason)) FILTER (WHERE stop_reason IS NOT NULL) AS stop"),
+        F.expr("min(page) FILTER (WHERE incomplete) AS first_incomplete_page"),
     )
     return (
         sources.select("repo", "raw_table")
@@ -190,6 +196,7 @@ def _outcomes(sources: DataFrame, items: DataFrame) -> DataFrame:
             "raw_table",
             "pages_read",
             f"pages_read = {PAGE_CAP} AND announced > {PAGE_CAP} AS capped",
+            "coalesce(first_incomplete_page <= pages_read, false) AS has_incomplete_stars",
             """CASE
                 WHEN pages_read = last_page THEN NULL
                 WHEN pages_read + 1 = hole THEN concat('page ', hole, ': no reply')

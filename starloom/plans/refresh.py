@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.models.catalog import PUBLISHED_TABLES
-from starloom.plans.building import FAILED, IS_INCOMPLETE, SKIPPED, SUCCESS, build_and_check
+from starloom.plans.building import FAILED, SKIPPED, SUCCESS, build_and_check
 from starloom.plans.loading import Extraction, store_extraction
 from starloom.session import retried, small_frame
 from starloom.sources.raw_store import RawStore
@@ -17,25 +17,29 @@ RETRIES = 1
 
 
 def refresh(store: RawStore, sources: DataFrame, extraction: Extraction, run_date: date) -> DataFrame:
-    """Store the sources' extraction and ``build_after_loads``. Running a day again gives the same tables.
+    """Store the extraction of all ``sources`` and ``build_after_loads``. Running a day again gives the same tables.
 
     A load that raises is tried again. One whose replies are bad would fail in the same way, so its retry belongs to
     the fetch: see ``plans.downloading``.
     """
     report = retried(lambda: store_extraction(store, extraction), RETRIES)
-    return build_after_loads(store, sources, report, run_date)
+    # The build starts only if every source was replaced, and then this one write holds all their rows.
+    return build_after_loads(store, sources, report, run_date, raw=store.table.last_written())
 
 
-def build_after_loads(store: RawStore, sources: DataFrame, report: DataFrame, run_date: date) -> DataFrame:
+def build_after_loads(
+    store: RawStore, sources: DataFrame, report: DataFrame, run_date: date, raw: DataFrame | None = None
+) -> DataFrame:
     """Build and check the six tables unless the load ``report`` has a failure.
 
+    The sources' rows are taken from the whole store, or from ``raw``, a part of it that holds them all.
     Returns ``task, status, row_count`` for one load per source and for each table.
     """
     loads = report.selectExpr(
         "concat('load:', repo) AS task", f"IF(failure IS NULL, '{SUCCESS}', '{FAILED}') AS status", "row_count"
     )
     if report.where("failure IS NOT NULL").isEmpty():
-        models = build_and_check(store.warehouse, store.read(), sources, run_date, RETRIES)
+        models = build_and_check(store.warehouse, store.read() if raw is None else raw, sources, run_date, RETRIES)
         tables = models.where(F.col("model").isin(*PUBLISHED_TABLES)).selectExpr("model AS task", "status", "row_count")
     else:
         skipped = [(name, SKIPPED, None) for name in PUBLISHED_TABLES]
@@ -45,5 +49,4 @@ def build_after_loads(store: RawStore, sources: DataFrame, report: DataFrame, ru
 
 def healthy_sources(sources: DataFrame, extraction: Extraction) -> DataFrame:
     """The sources that extracted cleanly, with rows that pass the checks of staging."""
-    incomplete = extraction.stars.where(IS_INCOMPLETE).select("repo").distinct()
-    return materialize(sources.join(extraction.loaded, "repo", "left_semi").join(incomplete, "repo", "left_anti"))
+    return materialize(sources.join(extraction.loaded.where("NOT has_incomplete_stars"), "repo", "left_semi"))
