@@ -228,8 +228,9 @@ def _raw_and_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def _publish_aggregate(
     spark: SparkSession, data_dir: str, output_dir: str | None, name: str, run_date: date | None = None
 ) -> DataFrame:
-    rows = AGGREGATES[name].build(read_input(spark, data_dir, "raw_stars"), run_date or utc_today())
-    return in_serving_order(name, Warehouse(spark, output_dir).publish(name, rows))
+    run_date = run_date or utc_today()
+    rows = AGGREGATES[name].build(read_input(spark, data_dir, "raw_stars"), run_date)
+    return in_serving_order(name, Warehouse(spark, output_dir).publish(name, rows), whole_as_of=run_date)
 
 
 def _stack_runs(**runs: DataFrame) -> DataFrame:

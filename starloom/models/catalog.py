@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.models.activity import activity_order, activity_per_user
-from starloom.models.series import daily_series
+from starloom.models.series import daily_series, sorted_series
 from starloom.models.totals import repo_totals, users_by_repo_count
 from starloom.operators.checks import Checks
 from starloom.sources.inputs import STAR_SCHEMA
@@ -45,11 +45,15 @@ CHECKS = {
 
 
 class Aggregate(NamedTuple):
-    """A table computed from the star facts and the run date."""
+    """A table computed from the star facts and the run date.
+
+    ``sort_whole`` is a cheaper way, if there is one, to put the whole table of a run date in its ``order``.
+    """
 
     build: Callable[[DataFrame, date], DataFrame]
     order: Callable[[], list[Column | str]]
     needs: tuple[str, ...] = ("star_facts",)
+    sort_whole: Callable[[DataFrame, date], DataFrame] | None = None
 
 
 AGGREGATES = {
@@ -61,6 +65,7 @@ AGGREGATES = {
         build=daily_series,
         order=lambda: ["repo", "starred_date"],
         needs=("star_facts", "date_series"),
+        sort_whole=sorted_series,
     ),
     "audience_overlap": Aggregate(
         build=lambda stars, _: users_by_repo_count(stars),
@@ -75,6 +80,12 @@ AGGREGATES = {
 PUBLISHED_TABLES = ("star_facts", "date_series", *AGGREGATES)
 
 
-def in_serving_order(name: str, rows: DataFrame) -> DataFrame:
-    """An aggregate's rows in the order that readers expect. Order is applied on reading, not stored."""
-    return rows.orderBy(*AGGREGATES[name].order())
+def in_serving_order(name: str, rows: DataFrame, whole_as_of: date | None = None) -> DataFrame:
+    """An aggregate's rows in the order that readers expect. Order is applied on reading, not stored.
+
+    If ``rows`` are the whole table, ``whole_as_of`` may name the run date for which it was built.
+    """
+    aggregate = AGGREGATES[name]
+    if whole_as_of and aggregate.sort_whole:
+        return aggregate.sort_whole(rows, whole_as_of)
+    return rows.orderBy(*aggregate.order())

@@ -6,12 +6,13 @@ and how long that total lasts, and expands into those days. The dense rows are n
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_name, is_weekend, local_day, utc_midnight
 from starloom.models.calendar import CALENDAR_START
 from starloom.operators.joins import spread
+from starloom.session import shuffle_width
 
 
 def daily_series(stars: DataFrame, through: date, start: date = CALENDAR_START, zone: str = "UTC") -> DataFrame:
@@ -31,15 +32,25 @@ def series_steps(stars: DataFrame, through: date, start: date = CALENDAR_START,
         .groupBy("repo", F.greatest("day", F.lit(start)).alias("first_day"))
         .agg(F.count_if(F.col("day") >= start).alias("stars_on_first_day"))
     )
-    by_day = Window.partitionBy("repo").orderBy("first_day")
     return spread(steps, "repo").withColumns(
-        {
-            "cumulative_stars": F.sum("stars_on_first_day").over(by_day),
-            "last_day": F.coalesce(F.date_sub(F.lead("first_day").over(by_day), 1), F.lit(through)),
-        }
+        {"cumulative_stars": F.sum("stars_on_first_day").over(_steps_by_day()), "last_day": _last_day(through)}
     )
 
 
+def sorted_series(series: DataFrame, through: date, start: date = CALENDAR_START) -> DataFrame:
+    """All rows of a ``daily_series`` with the same ``through`` and ``start``, ordered by repo and then day.
+
+    A step begins on a day with stars or on ``start``, and its other rows follow from that one. So only those
+    rows are shuffled and sorted, and then expanded in place.
+    """
+    steps = series.where((F.col("stars_on_day") > 0) | (F.col("starred_date") == start)).selectExpr(
+        "repo", "starred_date AS first_day", "stars_on_day AS stars_on_first_day", "cumulative_stars"
+    )
+    # At the full width, as in ``spread``, because the rows are about to multiply.
+    ranged = steps.repartitionByRange(shuffle_width(series.sparkSession), "repo")
+    return expand_steps(ranged.withColumn("last_day", _last_day(through)).sortWithinPartitions("repo", "first_day"))
+
+
 def steps_after(last_rows: DataFrame, stars: DataFrame, day: date, through: date) -> DataFrame:
     """The steps that continue a series in UTC from its ``last_rows``, those of ``day``. No earlier star is read."""
     start = day + timedelta(days=1)
@@ -75,3 +86,11 @@ def with_day_attributes(counts: DataFrame) -> DataFrame:
         "stars_on_day",
         "cumulative_stars",
     )
+
+
+def _steps_by_day() -> WindowSpec:
+    return Window.partitionBy("repo").orderBy("first_day")
+
+
+def _last_day(through: date) -> Column:
+    return F.coalesce(F.date_sub(F.lead("first_day").over(_steps_by_day()), 1), F.lit(through))
