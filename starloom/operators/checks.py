@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,24 @@ def count_failures(rows: DataFrame, checks: Checks, by: Sequence[str] = ()) -> D
     return rows.groupBy(*by).agg(F.expr(f"array({failures}) AS failures"), F.expr(f"{row_count} AS row_count"))
 
 
+def observe_nulls(rows: DataFrame, checks: Checks, observation: Observation) -> DataFrame:
+    """The same rows, which are counted for ``observed_failures`` while they are written."""
+    nulls = ((F.count("*") - F.count(column)).alias(f"_null_{column}") for column in checks.not_null)
+    return rows.observe(observation, F.count("*").alias("row_count"), *nulls)
+
+
+def observed_failures(stored: DataFrame, checks: Checks, observation: Observation) -> tuple[list[int], int]:
+    """The ``failures`` and ``row_count`` of rows that were ``stored`` through ``observe_nulls``.
+
+    Only a uniqueness test reads the stored rows, and of those only its own column.
+    """
+    counted = observation.get
+    failures = [counted[f"_null_{column}"] for column in checks.not_null]
+    if checks.unique:
+        failures += count_failures(stored, checks._replace(not_null=())).first().failures
+    return failures, counted["row_count"]
+
+
 def itemize(counted: DataFrame, checks: Checks) -> DataFrame:
     """Turn the ``failures`` of each ``relation`` into a report with one row per test."""
     results = ", ".join(

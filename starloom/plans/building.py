@@ -6,13 +6,13 @@ from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.models.calendar import calendar
 from starloom.models.catalog import AGGREGATES, CHECKS, STAR_CHECKS, STAR_FACTS
 from starloom.models.stars import staged_stars, star_union
-from starloom.operators.checks import Checks, count_failures, itemize
+from starloom.operators.checks import Checks, count_failures, itemize, observe_nulls, observed_failures
 from starloom.session import retried, side_by_side, small_frame
 from starloom.sources.scratch import materialize, materialize_measured
 from starloom.sources.warehouse import Warehouse
@@ -135,8 +135,7 @@ def build_and_check(
     union = publish_views(raw, sources)
 
     def checked_build(name: str, build: Callable[[], DataFrame]) -> Verdict:
-        rows = _publish(warehouse, name, build, retries)
-        return Verdict(*count_failures(rows, CHECKS[name]).first())
+        return retried(partial(_publish_checked, warehouse, name, build), retries)
 
     staging, staged = materialize_measured(
         _staging_counts(raw, sources),
@@ -190,5 +189,11 @@ def _staging_counts(raw: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def _publish(warehouse: Warehouse, name: str, build: Callable[[], DataFrame], retries: int = 0) -> DataFrame:
-    return retried(lambda: warehouse.publish(name, build()), retries)
+def _publish(warehouse: Warehouse, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    return warehouse.publish(name, build())
+
+
+def _publish_checked(warehouse: Warehouse, name: str, build: Callable[[], DataFrame]) -> Verdict:
+    checks, observation = CHECKS[name], Observation()
+    stored = _publish(warehouse, name, lambda: observe_nulls(build(), checks, observation))
+    return Verdict(*observed_failures(stored, checks, observation))

@@ -1,4 +1,5 @@
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from starloom.plans.building import (
     publish_views,
     set_aside_incomplete,
 )
-from tests.builders import at, frame, rows_of, source, star, write_inputs
+from starloom.sources.warehouse import Warehouse
+from tests.builders import at, frame, make_rows_unreadable, rows_of, source, star, write_inputs
 
 RUN_DATE = date(2024, 1, 9)
 CLEAN = [star(1, "o/a"), star(1, "o/b"), star(2, "o/a")]
@@ -72,6 +74,34 @@ def test_a_build_that_raises_is_tried_again(build, monkeypatch):
     assert not attempts
 
 
+def test_the_series_is_checked_without_being_read_back(spark, warehouse, sources, monkeypatch):
+    def publish_unreadable_series(name, rows):
+        stored = Warehouse.publish(warehouse, name, rows)
+        if name == "stars_over_time":
+            make_rows_unreadable(Path(warehouse.table(name).path))
+        return stored
+
+    monkeypatch.setattr(warehouse, "publish", publish_unreadable_series)
+    statuses = build_and_check(warehouse, frame(spark, "raw_stars", CLEAN), sources, RUN_DATE)
+    assert ("stars_over_time", "success", 0, 18) in rows_of(statuses)
+
+
+@pytest.mark.parametrize("stars, failures", [(CLEAN * 2, [1, 2, 9]), ([], [])], ids=["repeated rows", "no rows"])
+def test_a_build_reports_what_checking_its_tables_finds(spark, warehouse, sources, build, monkeypatch, stars, failures):
+    def spoil(name, flaw):
+        model = AGGREGATES[name]
+        monkeypatch.setitem(AGGREGATES, name, model._replace(build=lambda *inputs: flaw(model.build(*inputs))))
+
+    # These flaws are made up for the test.
+    spoil("stars_over_time", lambda rows: rows.withColumn("repo", F.expr("nullif(repo, 'o/b')")))
+    spoil("stars_per_repo", lambda rows: rows.selectExpr("'o/a' AS repo", "bigint(NULL) AS total_stars"))
+    build(stars)
+
+    raw, report = frame(spark, "raw_stars", stars), warehouse.read(CHECK_REPORT)
+    assert rows_of(report.where("NOT passed"), "failures") == [(count,) for count in failures]
+    assert rows_of(report) == rows_of(check_tables(CurrentTables(warehouse, raw, RUN_DATE), raw, sources))
+
+
 def test_incomplete_rows_of_sources_are_quarantined(spark, warehouse, sources):
     raw = frame(spark, "raw_stars", [*CLEAN, star(3, "o/a", None), star(None, "o/b"), star(4, "un/tracked", None)])
     assert set_aside_incomplete(warehouse, raw, sources).count() == len(CLEAN)
