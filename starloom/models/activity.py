@@ -24,8 +24,10 @@ def activity_per_user(stars: DataFrame, list_repos: bool = True) -> DataFrame:
     its last, and nothing needs sorting. Only the stars of renamed ids are put in order.
     """
     totals = materialize(_totals(stars, list_repos))
-    renamed = totals.groupBy("user_id").agg(F.expr("count(*) > 1 AS ordered")).where("ordered")
-    return _with_mean_gap(lookup(totals, renamed, "user_id", "left"), lookup(stars, renamed, "user_id"))
+    # Stored, the renamed ids are found only once, and the planner knows both sizes before it shuffles the other side.
+    renamed = materialize(totals.groupBy("user_id").agg(F.expr("count(*) > 1 AS ordered")).where("ordered"))
+    measured = materialize(_measure_gaps(lookup(stars, renamed, "user_id")))
+    return _with_mean_gap(lookup(totals, renamed, "user_id", "left"), measured)
 
 
 def activity_of(stars: DataFrame, users: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def activity_of(stars: DataFrame, users: DataFrame) -> DataFrame:
 
 def activity_by_sorting(stars: DataFrame, list_repos: bool = True) -> DataFrame:
     """The same rows as ``activity_per_user`` in fewer steps, which suits the stars of few users."""
-    return _with_mean_gap(_totals(stars, list_repos).withColumn("ordered", F.lit(True)), stars)
+    return _with_mean_gap(_totals(stars, list_repos).withColumn("ordered", F.lit(True)), _measure_gaps(stars))
 
 
 def stars_of(stars: DataFrame, users: DataFrame) -> Gathered:
@@ -80,8 +82,8 @@ def _totals(stars: DataFrame, list_repos: bool) -> DataFrame:
     )
 
 
-def _with_mean_gap(totals: DataFrame, stars: DataFrame) -> DataFrame:
-    """Finish the activity rows. ``stars`` are those of the ids whose ``totals`` are marked as ``ordered``.
+def _measure_gaps(stars: DataFrame) -> DataFrame:
+    """For each login and id, the sum of its gaps as ``gap_micros``, and its ``first_rows``, which have no gap.
 
     Of the rows that share an instant, only the first has a gap other than 0. So only instants are put in order,
     and as the host gives whole seconds an hour has no more than 3,600 of them.
@@ -89,7 +91,7 @@ def _with_mean_gap(totals: DataFrame, stars: DataFrame) -> DataFrame:
     first_login = F.expr("min(struct(repo, user_login IS NULL, user_login)).user_login AS user_login")
     instants = stars.where("starred_at IS NOT NULL").groupBy("user_id", "starred_at").agg(first_login)
     hour = time_slot("starred_at", SECONDS_PER_HOUR)
-    measured = (
+    return (
         with_neighbours(instants, ["user_id"], ["starred_at"], ["starred_at"], chunk=hour)
         .groupBy(*USER)
         .agg(
@@ -97,6 +99,10 @@ def _with_mean_gap(totals: DataFrame, stars: DataFrame) -> DataFrame:
             F.expr("count_if(previous IS NULL) AS first_rows"),
         )
     )
+
+
+def _with_mean_gap(totals: DataFrame, measured: DataFrame) -> DataFrame:
+    """Finish the activity rows. ``measured`` has the gaps of the ids whose ``totals`` are marked as ``ordered``."""
     micros = "IF(ordered, zeroifnull(gap_micros), unix_micros(last_starred_at) - unix_micros(first_starred_at))"
     gaps = "(timed_rows - IF(ordered, zeroifnull(first_rows), 1))"
     return lookup(totals, measured, USER, "left").selectExpr(
